@@ -23,10 +23,11 @@ ship_with_tasks(__name__)
 
 MIN_BARS = 50
 
-# Alpha and beta are chosen among the multiples of 1 / GRID_STEPS with a sum below 1.
+# Alpha and beta are chosen among the multiples of 1 / GRID_STEPS with a sum below 1. With an alpha of 0
+# the variance never moves whatever beta is, so only a beta of 0 is tried with it.
 GRID_STEPS = 20
 _BETAS = np.arange(GRID_STEPS) / GRID_STEPS
-_ALPHA_STEP, _BETA_STEP = np.array([(a, b) for a in range(GRID_STEPS) for b in range(GRID_STEPS - a)]).T
+_ALPHA_STEP, _BETA_STEP = np.array([(0, 0), *((a, b) for a in range(1, GRID_STEPS) for b in range(GRID_STEPS - a))]).T
 
 _CHUNKS_AT_ONCE = 128
 _FITS_SCHEMA = "stock_code string, mean_square double, chunk long, scores array<double>, variances array<double>"

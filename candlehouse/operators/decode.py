@@ -5,7 +5,9 @@ single pattern validates and splits at a fraction of the cost of strict JSON par
 the general route, and both routes give the same answer.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlehouse.functions import json_tokens as tokens
@@ -42,15 +44,9 @@ def classify(log: DataFrame, lenient: bool = False) -> DataFrame:
     ``lenient`` forgives two known producer faults: the code under the key ``stock_code``, and prices
     sent as quoted digits.
     """
-    usual = F.col("_usual")
-    fields = [usual[index].cast(data_type).alias(name) for index, (name, data_type) in enumerate(FIELD_TYPES.items())]
-    quick = F.struct(F.lit(None).cast("string").alias("reject_reason"), *fields)
-    return (
-        log.withColumn("_usual", _usual_values())
-        .withColumn("_general", F.when(usual[FIELDS.index("open")] == "", _parsed_strictly(lenient)))
-        # A one-row generator keeps later filters above the parsing; pushed below it, each would parse again.
-        .select(*log.columns, F.inline(F.array(F.coalesce("_general", quick))))
-    )
+    usual, general, either = _routes(log.sparkSession, lenient)
+    # A one-row generator keeps later filters above the parsing; pushed below it, each would parse again.
+    return log.withColumn("_usual", usual).withColumn("_general", general).select(*log.columns, F.inline(F.array(either)))
 
 
 def accepted(log: DataFrame) -> DataFrame:
@@ -69,6 +65,16 @@ def records(log: DataFrame) -> DataFrame:
     return accepted(log).withColumn("timestamp", F.unix_millis("timestamp")).select(*RECORDS.names)
 
 
+@lru_cache(maxsize=4)
+def _routes(_: SparkSession, lenient: bool) -> tuple[Column, Column, Column]:
+    """The two routes and the choice between them. They are slow to build, so a session's are kept."""
+    usual = F.col("_usual")
+    fields = [usual[index].cast(data_type).alias(name) for index, (name, data_type) in enumerate(FIELD_TYPES.items())]
+    well_formed = F.struct(F.lit(None).cast("string").alias("reject_reason"), *fields)
+    general = F.when(usual[FIELDS.index("open")] == "", _parsed_strictly(lenient))
+    return _usual_values(), general, F.coalesce("_general", well_formed)
+
+
 def _usual_values() -> Column:
     """The eight values of a message in the usual layout; eight empty strings for any other message."""
     text = F.coalesce(F.col("value").cast("string"), F.lit(""))

@@ -1,6 +1,7 @@
 """Spark sessions: a ready-made one for the command line, and small helpers for any session."""
 
 import sys
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. The library works in any other session too."""
@@ -25,16 +28,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    """Change one SQL setting for the length of a block. Threads take turns, so none restores another's value."""
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

@@ -43,6 +43,11 @@ def folder_name(key: str, value: object) -> str:
     return f"{key}=" + (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", text) or NULL_FOLDER)
 
 
+def _as_text(values: DataFrame) -> DataFrame:
+    """Folder values as Spark writes them in names."""
+    return values.select(*(F.col(name).cast("string") for name in values.columns))
+
+
 class FolderTable:
     """Rows of ``schema`` under ``path``, in one level of folders for each of ``keys``."""
 
@@ -82,13 +87,13 @@ class FolderTable:
         named = [key for key in self.keys if key in folders.columns]
         folders = folders.select(*named).distinct()
         if set(self._branch_keys) <= set(named):
-            wanted = folders.select(*self._branch_keys).distinct().collect()
+            wanted = _as_text(folders.select(*self._branch_keys)).distinct().collect()
             rows = self._load(filter(self.files.exists, map(self.folder, wanted)))
         else:
             rows = self.read()
         if named == self._branch_keys:
             return rows
-        last = F.col(named[-1])
+        last = F.col(named[-1]).cast("string")
         values = [value for (value,) in folders.select(last).distinct().limit(MAX_VALUES_IN_FILTER + 1).collect()]
         if len(values) <= MAX_VALUES_IN_FILTER:
             rows = rows.where(last.isin(values) | last.isNull())
@@ -192,7 +197,7 @@ class FolderTable:
         folders = self.spark.read.schema(StructType([self.schema[key] for key in self.keys])).parquet(f"{entry}/folders")
         self._overwrite_folders(rows)
         # A dynamic overwrite passes over folders that get no rows, so each of those is written by itself.
-        emptied = not_matching(folders, rows.select(*self.keys).distinct(), self.keys)
+        emptied = _as_text(not_matching(folders, rows.select(*self.keys).distinct(), self.keys))
         nothing = small_table(self.spark, [], self.schema).drop(*self.keys)
         self._concurrently(
             lambda values: nothing.write.mode("overwrite").parquet(self.folder(values)), emptied.toLocalIterator()

@@ -1,8 +1,6 @@
 """The message log: what any source of messages offers, and the source that reads a copy held in files."""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
-from operator import or_
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +46,9 @@ class FileLog:
         self.path = path.rstrip("/")
         self.max_batch_bytes = max_batch_bytes
 
-    @cached_property
+    @property
     def messages(self) -> DataFrame:
-        """All topics. The files are listed once, so every batch read through this object sees the same."""
+        """All topics, in the files that are there now."""
         return self.spark.read.schema(LOG).parquet(self.path)
 
     def topic(self, name: str) -> DataFrame:
@@ -61,10 +59,10 @@ class FileLog:
         return sorted(OffsetRange(*span) for span in spans.collect())
 
     def read(self, topic: str, ranges: Sequence[OffsetRange]) -> DataFrame:
-        offset = F.col("offset")
         if len(ranges) <= MAX_RANGES_IN_FILTER:
-            tests = ((F.col("partition") == partition) & (offset >= low) & (offset < high) for partition, low, high in ranges)
-            return self.topic(topic).where(reduce(or_, tests, F.lit(False)))
+            tests = (f"partition = {each.partition} AND offset >= {each.low} AND offset < {each.high}" for each in ranges)
+            return self.topic(topic).where(" OR ".join(tests) or "false")
+        offset = F.col("offset")
         bounded = self.topic(topic).join(small_table(self.spark, ranges, RANGES), "partition")
         return bounded.where((offset >= F.col("low")) & (offset < F.col("high"))).select(*LOG.names)
 

@@ -67,7 +67,8 @@ class FeedSessions(StreamJob):
         with RunFolder(self.spark, "batch") as run:
             cells = run.stage(cells.drop("cell").withColumn("batch", F.lit(batch_id).cast("long")))
             reach = F.timestamp_micros(F.unix_micros(F.min("first_at")) - self._gap_micros)
-            stored = self.table.read().where(F.col("last_date") >= F.lit(cells.agg(seoul_date(reach)).first()[0]))
+            first_day = cells.agg(F.unix_date(seoul_date(reach))).first()[0]
+            stored = self.table.read().where(F.unix_date("last_date") >= F.lit(first_day))
             # A rewrite is all or nothing, so one session that bears this batch's number shows that it is done.
             if not stored.where(F.col("batch") == batch_id).isEmpty():
                 return

@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -28,3 +29,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable[[pytest.Item, Callable], object]]:
+    """Run one check for all selected cases of a parametrised test at once, and give each case its outcome.
+
+    Jobs on a few rows mostly wait for Spark's scheduler, so running them one by one leaves the cores idle.
+    """
+    outcomes: dict[str, Future] = {}
+
+    def outcome(case: pytest.Item, check: Callable) -> object:
+        if case.nodeid not in outcomes:
+            for item in request.session.items:
+                if item.module is case.module and item.originalname == case.originalname:
+                    outcomes[item.nodeid] = pool.submit(check, **item.callspec.params)
+        return outcomes[case.nodeid].result()
+
+    pool = ThreadPoolExecutor(4)
+    yield outcome
+    pool.shutdown(cancel_futures=True)
