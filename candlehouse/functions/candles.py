@@ -29,13 +29,14 @@ def prices_in_range() -> Column:
     return F.col("open").between(F.col("low"), F.col("high")) & F.col("close").between(F.col("low"), F.col("high"))
 
 
-def is_sound() -> Column:
-    """A candle with a code, an end time in ``bar_end``, and finite, positive, consistent prices.
+def has_code_and_prices() -> Column:
+    """A code, and finite, positive, consistent prices. Spark orders NaN above infinity, so one bound excludes both."""
+    return filled("stock_code") & (F.col("low") > 0) & (F.col("high") < _INFINITY) & prices_in_range()
+
 
-    Spark orders NaN above infinity, so the one upper bound excludes both.
-    """
-    bounded = (F.col("low") > 0) & (F.col("high") < _INFINITY)
-    return filled("stock_code") & bounded & prices_in_range() & F.col("bar_end").isNotNull()
+def is_sound() -> Column:
+    """A candle fit for analysis: it has a code, good prices, and an end time in ``bar_end``."""
+    return has_code_and_prices() & F.col("bar_end").isNotNull()
 
 
 def problem() -> Column:

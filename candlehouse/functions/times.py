@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from candlehouse.schemas import TIMESTAMP
+
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
@@ -15,7 +17,7 @@ _READABLE = r"\A\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d\.\d{1,3}[Zz]\z"
 def instant(text: Column | str) -> Column:
     """The timestamp that a window bound names; null for any other format or an impossible date."""
     upper = F.replace(F.replace(text, F.lit("t"), F.lit("T")), F.lit("z"), F.lit("Z"))
-    return F.when(F.rlike(text, F.lit(_READABLE)), upper.try_cast("timestamp"))
+    return F.when(F.rlike(text, F.lit(_READABLE)), upper.try_cast(TIMESTAMP))
 
 
 def utc_date(time: Column | str) -> Column:

@@ -35,22 +35,29 @@ _RANK_BLOCKS_PER_E_FOLD = 256
 
 def feed_candles(messages: DataFrame, archive: DataFrame) -> DataFrame:
     """Each sound, labelled candle of the feed with its signals, and whether it ``is_new`` to the archive."""
-    candles = latest(_labelled(messages), _CANDLE, PUBLICATION_ORDER, [*PRICES, "timestamptype"], F.count("*").alias("repeats"))
+    repeats = F.count("*").alias("repeats")
+    candles = latest(_labelled(messages), _CANDLE, PUBLICATION_ORDER, [*PRICES, "timestamptype"], repeats)
     seconds = F.when(F.col("timestamptype") != NO_TIMESTAMP, F.abs(publish_delay()) / 1000)
     horizons = stage(_labelled(archive).groupBy("stock_code").agg(F.max("bar_end").alias("archived_until")))
-    signalled = join_lookup(_with_shape(candles), horizons, ["stock_code"], spread_by=F.col("bar_end"), how="left")
     is_new = F.coalesce(F.col("bar_end") > F.col("archived_until"), F.lit(True))
-    return signalled.withColumns({"delay": F.log1p(seconds), "is_new": is_new}).select(*_CANDLE, "trade_date", "is_new", *LEAST_SPREAD)
+    return (
+        join_lookup(_with_shape(candles), horizons, ["stock_code"], spread_by=F.col("bar_end"), how="left")
+        .withColumns({"delay": F.log1p(seconds), "is_new": is_new})
+        .select(*_CANDLE, "is_new", *LEAST_SPREAD)
+    )
 
 
 def learn_baselines(candles: DataFrame, archive: DataFrame) -> DataFrame:
     """The ``usual`` value and the ``spread`` of each signal per stock and width; a null code is the market."""
     archived = _with_shape(latest(_labelled(archive), _CANDLE, ["high"], ["low", "open", "close"]))
-    history = _signals(archived, "range", "wick", "jump").union(_signals(candles.where(~F.col("is_new")), "delay", "repeats"))
-    groups = history.groupingSets([["candle", "signal", "stock_code"], ["candle", "signal"]], "candle", "signal", "stock_code")
+    known = candles.where(~F.col("is_new"))
+    history = _signals(archived, "range", "wick", "jump").union(_signals(known, "delay", "repeats"))
+    market, stock = ["candle", "signal"], ["candle", "signal", "stock_code"]
+    quantiles = F.percentile_approx("value", [0.5, 0.95], _QUANTILE_ACCURACY)
     median, upper = F.col("quantiles")[0], F.col("quantiles")[1]
     return (
-        groups.agg(F.count("*").alias("observations"), F.percentile_approx("value", [0.5, 0.95], _QUANTILE_ACCURACY).alias("quantiles"))
+        history.groupingSets([market, stock], *stock)
+        .agg(F.count("*").alias("observations"), quantiles.alias("quantiles"))
         .where(F.col("observations") >= MIN_OBSERVATIONS)
         .withColumns({"usual": median, "spread": F.greatest(upper - median, _by_signal(LEAST_SPREAD))})
         .drop("quantiles")
@@ -75,10 +82,15 @@ def score_new_candles(candles: DataFrame, baselines: DataFrame) -> DataFrame:
         F.sqrt(F.sum(excess * excess)).alias("score"),
         F.max(F.when(excess > 0, F.struct(excess, "signal")))["signal"].alias("reason"),
     )
-    scored = stage(scored)
-    odd, block = F.col("score") > 0, -F.floor(F.log("score") * _RANK_BLOCKS_PER_E_FOLD)
-    ranked = running(scored.where(odd), "rank", F.sum, F.lit(1), keys=["trade_date"], order=[F.desc("score"), *_CANDLE], block=block)
-    return ranked.unionByName(scored.where(~odd), allowMissingColumns=True).select("trade_date", "rank", *_CANDLE, "score", "reason")
+    return _ranked_by_day(stage(scored)).select("trade_date", "rank", *_CANDLE, "score", "reason")
+
+
+def _ranked_by_day(scored: DataFrame) -> DataFrame:
+    """Number each day's odd candles, highest score first, in blocks of nearly equal scores."""
+    odd, order = F.col("score") > 0, [F.desc("score"), *_CANDLE]
+    block = -F.floor(F.log("score") * _RANK_BLOCKS_PER_E_FOLD)
+    ranked = running(scored.where(odd), "rank", F.sum, F.lit(1), keys=["trade_date"], order=order, block=block)
+    return ranked.unionByName(scored.where(~odd), allowMissingColumns=True)
 
 
 def _labelled(candles: DataFrame) -> DataFrame:

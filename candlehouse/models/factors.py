@@ -1,8 +1,8 @@
 """Statistical factors: the leading singular vectors of the time-by-stock matrix of returns.
 
 The stock-by-stock covariance matrix is never formed. Subspace iteration multiplies a thin block of trial
-loadings by the returns and back again, each product being a join and an aggregation. Only matrices of
-``TRIAL_FACTORS`` rows and columns ever leave the cluster.
+loadings by the returns and back again, each product being a join and an aggregation. Only square matrices
+as wide as that block are ever collected.
 """
 
 import json
@@ -11,12 +11,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlehouse.operators.joins import join_lookup
 from candlehouse.operators.market import MIN_BARS, returns_of
 from candlehouse.storage import stage
 
 # Carrying more factors than are wanted makes the wanted ones converge in a few passes.
-TRIAL_FACTORS = 24
+SPARE_FACTORS = 21
 MAX_PASSES = 60
 
 # Iteration ends when as many passes again, at the current pace, would add less than this share.
@@ -30,12 +29,11 @@ def return_factors(bars: DataFrame, factors: int = 3, min_bars: int = MIN_BARS)
     """Each stock's ``loading`` on each ``factor``: orthonormal, and in falling order of what they explain."""
     returns = stage(returns_of(bars))
     stocks = returns.groupBy("stock_code").count().where(F.col("count") >= min_bars)
-    start = F.transform(F.sequence(F.lit(1), F.lit(TRIAL_FACTORS)), lambda place: F.xxhash64("stock_code", place) / 2.0**63)
-    loadings = stage(stocks.select("stock_code", start.alias("vector")))
-    width = min(max(TRIAL_FACTORS, factors), loadings.count())
+    width = min(factors + SPARE_FACTORS, stocks.count())
     if width == 0:
-        return loadings.select("stock_code", F.lit(1).alias("factor"), F.lit(0.0).alias("loading"))
-    loadings = loadings.withColumn("vector", F.slice("vector", 1, width))
+        return stocks.select("stock_code", F.lit(1).alias("factor"), F.lit(0.0).alias("loading"))
+    arbitrary = F.transform(F.lit(list(range(width))), lambda place: F.xxhash64("stock_code", place) / 2.0**63)
+    loadings = stage(stocks.select("stock_code", arbitrary.alias("vector")))
 
     explained = 0.0
     for passes in range(1, MAX_PASSES + 1):
@@ -45,7 +43,8 @@ def return_factors(bars: DataFrame, factors: int = 3, min_bars: int = MIN_BARS)
         if passes == MAX_PASSES or (passes > 1 and gain * passes <= TOLERANCE * explained):
             break
         shift = _SHIFT * strengths[0] or 1.0
-        pulled = _weighted(returns, scores, "bar_end", "stock_code").unionByName(loadings.withColumn("value", F.lit(shift)))
+        carried = loadings.withColumn("value", F.lit(shift))
+        pulled = _weighted(returns, scores, "bar_end", "stock_code").unionByName(carried)
         # Returns of stocks with too few bars are in the table, but those stocks are not in the matrix.
         products = _summed(pulled, "stock_code", width).join(loadings, "stock_code", "left_semi")
         loadings = stage(products.withColumn("vector", _times(rotation / (strengths + shift))))
@@ -55,8 +54,8 @@ def return_factors(bars: DataFrame, factors: int = 3, min_bars: int = MIN_BARS)
 
 
 def _weighted(returns: DataFrame, vectors: DataFrame, on: str, by: str) -> DataFrame:
-    joined = join_lookup(returns, vectors, [on], spread_by=F.col(by), max_broadcast_rows=100_000)
-    return joined.select(by, "vector", "value")
+    """Each return with its vector. Spark broadcasts staged vectors only if small, and else splits hot keys."""
+    return returns.join(vectors, on).select(by, "vector", "value")
 
 
 def _summed(weighted: DataFrame, by: str, width: int) -> DataFrame:
@@ -67,7 +66,8 @@ def _summed(weighted: DataFrame, by: str, width: int) -> DataFrame:
 def _best_rotation(loadings: DataFrame, scores: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """What the best orthonormal mixes of the trial loadings explain, in falling order, and those mixes."""
     both = loadings.select(F.lit(0).alias("matrix"), "vector").union(scores.select(F.lit(1), "vector"))
-    products = both.select("*", F.posexplode("vector").alias("i", "x")).select("*", F.posexplode("vector").alias("j", "y"))
+    entries = both.select("*", F.posexplode("vector").alias("i", "x"))
+    products = entries.select("*", F.posexplode("vector").alias("j", "y"))
     overlap, captured = grams = np.zeros((2, width, width))
     for matrix, i, j, total in products.groupBy("matrix", "i", "j").agg(F.sum(F.col("x") * F.col("y"))).collect():
         grams[matrix, i, j] = total
@@ -79,5 +79,9 @@ def _best_rotation(loadings: DataFrame, scores: DataFrame, width: int) -> tuple[
 
 def _times(matrix: np.ndarray) -> Column:
     """``vector`` multiplied by a small matrix."""
-    columns = F.from_json(F.lit(json.dumps(matrix.T.tolist())), "array<array<double>>")
-    return F.transform(columns, lambda column: F.aggregate(F.zip_with("vector", column, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y))
+
+    def dot(column: Column) -> Column:
+        return F.aggregate(F.zip_with("vector", column, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+
+    # As JSON the matrix is one literal, not hundreds.
+    return F.transform(F.from_json(F.lit(json.dumps(matrix.T.tolist())), "array<array<double>>"), dot)

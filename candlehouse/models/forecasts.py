@@ -1,4 +1,4 @@
-"""Forecasts with Spark ML. Each model is trained on the days before a cut-off, saved, and scored on the rest."""
+"""Forecasts with Spark ML. Each is trained before a cut-off date, saved to a new path, and scored on the rest."""
 
 from datetime import date
 
@@ -38,7 +38,8 @@ def range_examples(bars: DataFrame) -> DataFrame:
 
 def score_ranges(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Apply a fitted or loaded range model to ``range_examples``."""
-    return model.transform(examples).select("stock_code", "trade_date", "actual", F.col("prediction").alias("predicted"))
+    scored = model.transform(examples)
+    return scored.select("stock_code", "trade_date", "actual", F.col("prediction").alias("predicted"))
 
 
 def forecast_ranges(bars: DataFrame, cutoff: date, model_path: str) -> DataFrame:
@@ -60,13 +61,15 @@ def direction_examples(bars: DataFrame) -> DataFrame:
     return (
         looking_back(numbered(bars), reach, earlier_returns)
         .where((F.col("position") >= reach) & (F.col("close") != F.col("open")))
-        .select("stock_code", "bar_end", "trade_date", (F.col("close") > F.col("open")).alias("went_up"), *DIRECTION_FEATURES)
+        .withColumn("went_up", F.col("close") > F.col("open"))
+        .select("stock_code", "bar_end", "trade_date", "went_up", *DIRECTION_FEATURES)
     )
 
 
 def score_directions(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Apply a fitted or loaded direction model to ``direction_examples``."""
-    chance = F.least(F.greatest(vector_to_array(F.col("probability"))[1], F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
+    chance = vector_to_array(F.col("probability"))[1]
+    chance = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
     return model.transform(examples).select("stock_code", "bar_end", "went_up", chance.alias("probability"))
 
 
@@ -76,7 +79,8 @@ def forecast_directions(bars: DataFrame, cutoff: date, model_path: str) -> DataF
     if training.select("went_up").distinct().count() < 2:
         return later.limit(0).select("stock_code", "bar_end", "went_up", F.lit(0.5).alias("probability"))
     labelled = training.withColumn("label", F.col("went_up").cast("double"))
-    return score_directions(_fit(LogisticRegression(family="binomial"), DIRECTION_FEATURES, labelled, model_path), later)
+    model = _fit(LogisticRegression(family="binomial"), DIRECTION_FEATURES, labelled, model_path)
+    return score_directions(model, later)
 
 
 def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:

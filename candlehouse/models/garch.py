@@ -46,7 +46,8 @@ def fit_garch(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
     chunks = series.groupBy("stock_code", chunk_of().alias("chunk")).agg(
         F.sort_array(F.collect_list(F.struct("position", "square")))["square"].alias("squares")
     )
-    inputs = join_lookup(chunks.join(carried, ["stock_code", "chunk"], "left"), stocks, ["stock_code"], spread_by=F.col("chunk"))
+    started = chunks.join(carried, ["stock_code", "chunk"], "left")
+    inputs = join_lookup(started, stocks, ["stock_code"], spread_by=F.col("chunk"))
 
     fits = inputs.mapInArrow(_score_chunks, _FITS_SCHEMA).select(
         "stock_code", "mean_square", "chunk", "variances", F.posexplode("scores").alias("pair", "score")
@@ -76,13 +77,14 @@ def _score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             squares = [each.values.to_numpy() for each in chunks["squares"]]
             sums = _decayed_sums(squares, chunks["carried"].to_pylist())
             scores, variances = [], []
-            for row, (chunk, mean_square) in enumerate(zip(chunks["chunk"].to_pylist(), chunks["mean_square"].to_pylist())):
+            kept = chunks.select(["stock_code", "mean_square", "chunk"])
+            for row, chunk in enumerate(kept.to_pylist()):
                 steps = len(squares[row]) + 1
-                start_weight = fading[:, :steps] * beta ** (chunk * CHUNK_ROWS)
-                variance = mean_square * (level + (1 - level) * start_weight) + alpha * sums[:steps, row].T[_BETA_STEP]
+                start_weight = fading[:, :steps] * beta ** (chunk["chunk"] * CHUNK_ROWS)
+                without_shocks = chunk["mean_square"] * (level + (1 - level) * start_weight)
+                variance = without_shocks + alpha * sums[:steps, row].T[_BETA_STEP]
                 scores.append(-0.5 * (np.log(variance[:, :-1]) + squares[row] / variance[:, :-1]).sum(axis=1))
                 variances.append(variance[:, -1].copy())
-            kept = chunks.select(["stock_code", "mean_square", "chunk"])
             yield kept.append_column("scores", pa.array(scores)).append_column("variances", pa.array(variances))
 
 

@@ -34,9 +34,8 @@ def activity_profiles(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
     """Per stock, the share of its summed log ranges that falls in each part of the day."""
     clock = seoul_clock_ms("bar_end")
     part = F.when(clock < MIDDAY_MS, "morning").when(clock < AFTERNOON_MS, "midday").otherwise("afternoon")
-    sums = bars.groupBy("stock_code").agg(
-        F.count("*").alias("bars"), *(F.sum(F.when(part == name, log_range()).otherwise(0.0)).alias(name) for name in SHARES)
-    )
+    by_part = (F.sum(F.when(part == name, log_range()).otherwise(0.0)).alias(name) for name in SHARES)
+    sums = bars.groupBy("stock_code").agg(F.count("*").alias("bars"), *by_part)
     total = reduce(add, map(F.col, SHARES))
     moving = sums.where((F.col("bars") >= min_bars) & (total > 0))
     return moving.select("stock_code", *((F.col(name) / total).alias(name) for name in SHARES))
@@ -71,8 +70,8 @@ def _centres(profiles: DataFrame, assignment: Column, before: Column) -> tuple[d
 
 
 def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
-    def distance(centre: Sequence[float]) -> Column:
-        return reduce(add, ((F.col(name) - value) ** 2 for name, value in zip(SHARES, centre)))
+    def choice(cluster: int) -> Column:
+        distance = reduce(add, ((F.col(name) - value) ** 2 for name, value in zip(SHARES, centres[cluster])))
+        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
 
-    choices = (F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster")) for number, centre in centres.items())
-    return F.array_min(F.array(*choices))["cluster"]
+    return F.array_min(F.array(*map(choice, centres)))["cluster"]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlehouse.functions.candles import FIVE_MINUTES, is_sound, rolled_up
+from candlehouse.functions.candles import FIVE_MINUTES, has_code_and_prices, is_sound, rolled_up
 from candlehouse.functions.times import MINUTE_MS, ceil_time, instant, seoul_date
 
 RESAMPLED_MINUTES = (15, 30, 60)
@@ -23,8 +23,15 @@ def five_minute_bars(archive: DataFrame) -> DataFrame:
     one: highest high, then lowest low, then highest close, then highest open.
     """
     version = F.struct("high", (-F.col("low")).alias("depth"), "close", "open")
-    candles = sound(archive.where(F.col("candle") == FIVE_MINUTES))
-    best = candles.groupBy("stock_code", "bar_end").agg(F.max(version).alias("best"))
+    candles = archive.where((F.col("candle") == FIVE_MINUTES) & has_code_and_prices())
+    # Unreadable times are dropped after the aggregation. That parses each text once, and it keeps the shuffle
+    # the same whichever columns are used, so a plan that reads the bars twice scans the archive once.
+    best = (
+        candles.withColumn("bar_end", instant("window_end"))
+        .groupBy("stock_code", "bar_end")
+        .agg(F.max(F.when(F.col("bar_end").isNotNull(), version)).alias("best"))
+        .where(F.col("best").isNotNull())
+    )
     return best.select(
         "stock_code",
         "bar_end",

@@ -5,6 +5,7 @@ single pattern validates and splits at a fraction of the cost of strict JSON par
 the general route, and both routes give the same answer.
 """
 
+import json
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from candlehouse.functions import json_tokens as tokens
 from candlehouse.functions.json_tokens import MARK
 from candlehouse.schemas import FIELD_TYPES, FIELDS, POSITION, PRICES, RECORDS
+from candlehouse.sources.log import across_cores
 
 # The payload's keys: at the top level, and inside "window".
 CODE_KEY = "종목코드"
@@ -23,6 +25,9 @@ WINDOW_KEYS = ("start", "end")
 FAULTS = ("tombstone", "invalid_utf8", "malformed_json", "missing_field", "type_mismatch")
 TOMBSTONE, INVALID_UTF8, MALFORMED_JSON, MISSING_FIELD, TYPE_MISMATCH = FAULTS
 
+# What is kept of a rejected message.
+REJECT_COLUMNS = (*POSITION, "timestamp", "value", "reject_reason")
+
 _TEXT = r'"([0123456789TZm:.-]*)"'
 _NUMBER = r"([1-9][0-9]*(?:\.[0-9]+|))"
 _USUAL_LAYOUT = (
@@ -30,6 +35,7 @@ _USUAL_LAYOUT = (
     rf'"open":{_NUMBER},"high":{_NUMBER},"low":{_NUMBER},"close":{_NUMBER},"candle":{_TEXT}'
     r'(?:,"volume":[1-9][0-9]*|)\}'
 )
+_USUAL_TYPES = dict(zip(PAYLOAD_KEYS, ("object", "string", "number", "number", "number", "number", "string")))
 
 
 def message_text() -> Column:
@@ -45,8 +51,9 @@ def classify(log: DataFrame, lenient: bool = False) -> DataFrame:
     sent as quoted digits.
     """
     usual, general, either = _routes(log.sparkSession, lenient)
+    routed = across_cores(log).withColumn("_usual", usual).withColumn("_general", general)
     # A one-row generator keeps later filters above the parsing; pushed below it, each would parse again.
-    return log.withColumn("_usual", usual).withColumn("_general", general).select(*log.columns, F.inline(F.array(either)))
+    return routed.select(*log.columns, F.inline(F.array(either)))
 
 
 def accepted(log: DataFrame) -> DataFrame:
@@ -56,8 +63,7 @@ def accepted(log: DataFrame) -> DataFrame:
 
 def rejected(log: DataFrame) -> DataFrame:
     """The other messages, bytes untouched, with the reason for each."""
-    faulty = classify(log).where(F.col("reject_reason").isNotNull())
-    return faulty.select(*POSITION, "timestamp", "value", "reject_reason")
+    return classify(log).where(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def records(log: DataFrame) -> DataFrame:
@@ -65,6 +71,19 @@ def records(log: DataFrame) -> DataFrame:
     return accepted(log).withColumn("timestamp", F.unix_millis("timestamp")).select(*RECORDS.names)
 
 
+def payload_shape() -> Column:
+    """A JSON object with the message's top-level keys, each marked, and the names of their types.
+
+    Null unless the message is exactly one JSON object. Repeated keys stay repeated.
+    """
+    text = F.col("value").cast("string")
+    plain = {MARK + key: json_type for key, json_type in _USUAL_TYPES.items()}
+    usual = F.when(text.endswith('"}'), json.dumps(plain)).otherwise(json.dumps(plain | {MARK + "volume": "number"}))
+    payload = tokens.sole_object(message_text(), tokens.ANY_KEYS)
+    types = F.transform_values(payload, lambda _, token: tokens.json_type(token))
+    return F.when(text.rlike(rf"\A{_USUAL_LAYOUT}\z"), usual).otherwise(F.to_json(types))
+
+
 @lru_cache(maxsize=4)
 def _routes(_: SparkSession, lenient: bool) -> tuple[Column, Column, Column]:
     """The two routes and the choice between them. They are slow to build, so a session's are kept."""

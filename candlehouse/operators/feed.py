@@ -3,16 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlehouse.functions import json_tokens as tokens
 from candlehouse.functions.candles import FIVE_MINUTES, ONE_MINUTE
+from candlehouse.functions.json_tokens import ANY_KEYS
 from candlehouse.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SEOUL_OFFSET_MS, ceil_time, instant, seoul_date
 from candlehouse.operators.bars import sound
-from candlehouse.operators.decode import accepted, classify, message_text, rejected
+from candlehouse.operators.decode import accepted, classify, payload_shape, rejected
 from candlehouse.operators.joins import join_lookup
 from candlehouse.operators.offsets import PARTITION
 from candlehouse.operators.series import running
 from candlehouse.operators.versions import latest
 from candlehouse.schemas import POSITION, PRICES, PUBLICATION_ORDER
+from candlehouse.sources.log import across_cores
 from candlehouse.storage import stage
 
 # The nightly run starts at this hour, Seoul time.
@@ -45,15 +46,13 @@ def schema_drift(log: DataFrame) -> DataFrame:
 
     Messages are first reduced to their shape, of which there are few, and only the shapes are taken apart.
     """
-    payload = tokens.sole_object(message_text(), tokens.ANY_KEYS)
-    shape = F.map_entries(F.transform_values(payload, lambda _, token: tokens.json_type(token)))
     millis = F.unix_millis("timestamp")
-    shapes = log.groupBy("topic", shape.alias("shape")).agg(
+    shapes = across_cores(log).groupBy("topic", payload_shape().alias("shape")).agg(
         F.count("*").alias("messages"), F.min(millis).alias("first_seen_ms"), F.max(millis).alias("last_seen_ms")
     )
-    entries = shapes.select("*", F.posexplode("shape").alias("index", "entry"))
-    last_of_key = entries.groupBy("topic", "shape", F.col("entry.key").alias("key")).agg(
-        F.max_by("entry.value", "index").alias("json_type"),
+    entries = shapes.select("*", F.posexplode(F.from_json("shape", ANY_KEYS)).alias("index", "key", "type"))
+    last_of_key = entries.groupBy("topic", "shape", "key").agg(
+        F.max_by("type", "index").alias("json_type"),
         *(F.first(name).alias(name) for name in ("messages", "first_seen_ms", "last_seen_ms")),
     )
     return last_of_key.groupBy("topic", F.substr("key", F.lit(2)).alias("field"), "json_type").agg(
@@ -102,6 +101,22 @@ def late_candles(log: DataFrame) -> DataFrame:
     )
 
 
+def wrong_clocks(log: DataFrame) -> DataFrame:
+    """Per partition and trading date: messages stamped before their window began, by whole hours of error.
+
+    A draft can precede its window's end but not its start, so these come from a producer whose clock or
+    time zone is wrong. They matter because a candle's latest version is chosen by timestamp.
+    """
+    timed = _with_end_time(log.where(F.col("timestamptype") != NO_TIMESTAMP))
+    early_ms = F.unix_millis(instant("window_start")) - F.unix_millis("timestamp")
+    return (
+        timed.withColumn("hours_slow", F.floor(early_ms / HOUR_MS + 0.5).cast("int"))
+        .where(F.col("hours_slow") > 0)
+        .groupBy(*PARTITION, "trade_date", "hours_slow")
+        .agg(F.count("*").alias("messages"), F.min("offset").alias("first_offset"))
+    )
+
+
 def partition_skew(log: DataFrame) -> DataFrame:
     """Per partition: its load, its share of the topic, and the stock that it carries most."""
     code = F.when(F.col("reject_reason").isNull(), F.col("stock_code")).alias("code")

@@ -7,6 +7,7 @@ from candlehouse.functions.times import MINUTE_MS, utc_date
 from candlehouse.operators.joins import join_lookup
 from candlehouse.operators.series import running
 from candlehouse.schemas import PRICES
+from candlehouse.storage import stage
 
 _SLOT_MICROS = 5 * MINUTE_MS * 1000
 
@@ -17,10 +18,12 @@ def missing_ranges(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     The expected slots are never listed. Gaps are the steps between a stock's filled slots, with a
     boundary post added at either end of the session.
     """
+    ends = stage(bars.select("stock_code", "bar_end"))
     slots = _sessions(calendar).withColumn("slot", F.explode(F.sequence(F.lit(1), "slots")))
     slots = slots.select("trade_date", "opens_at", "slot", _slot_time("slot").alias("bar_end"))
-    filled = join_lookup(bars.select("stock_code", "bar_end"), slots, ["bar_end"], spread_by=F.col("stock_code"))
-    posts = _stock_sessions(bars, calendar).withColumn("slot", F.explode(F.array(F.col("first") - 1, F.col("last") + 1)))
+    filled = join_lookup(ends, slots, ["bar_end"], spread_by=F.col("stock_code"))
+    outside = F.array(F.col("first") - 1, F.col("last") + 1)
+    posts = _stock_sessions(ends, calendar).withColumn("slot", F.explode(outside))
 
     columns = ["stock_code", "trade_date", "opens_at", "slot"]
     in_session = Window.partitionBy("stock_code", "trade_date").orderBy("slot")
@@ -51,7 +54,8 @@ def filled_grid(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     newest = F.col("newest")
     filled = newest["bar_end"] != F.col("bar_end")
     prices = (F.when(filled, newest["close"]).otherwise(newest[name]).alias(name) for name in PRICES)
-    return timeline.where(F.col("bar").isNull()).select("stock_code", "trade_date", "bar_end", *prices, filled.alias("filled"))
+    on_grid = timeline.where(F.col("bar").isNull())
+    return on_grid.select("stock_code", "trade_date", "bar_end", *prices, filled.alias("filled"))
 
 
 def _sessions(calendar: DataFrame) -> DataFrame:
@@ -68,12 +72,16 @@ def _stock_sessions(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     def years(start: str, end: str) -> Column:
         return F.explode(F.sequence(F.year(utc_date(start)), F.year(utc_date(end))))
 
-    spans = bars.groupBy("stock_code").agg(F.min("bar_end").alias("first_end"), F.max("bar_end").alias("last_end"))
+    spans = (
+        bars.groupBy("stock_code")
+        .agg(F.min("bar_end").alias("first_end"), F.max("bar_end").alias("last_end"))
+        .withColumn("year", years("first_end", "last_end"))
+    )
     sessions = _sessions(calendar).withColumn("year", years("opens_at", "closes_at"))
-    met = join_lookup(spans.withColumn("year", years("first_end", "last_end")), sessions, ["year"], spread_by=F.col("stock_code"))
     first_shared_year = F.year(utc_date(F.greatest("first_end", "opens_at")))
     return (
-        met.withColumn("first", F.greatest(F.ceil(_slots_until("first_end")), F.lit(1)))
+        join_lookup(spans, sessions, ["year"], spread_by=F.col("stock_code"))
+        .withColumn("first", F.greatest(F.ceil(_slots_until("first_end")), F.lit(1)))
         .withColumn("last", F.least(F.floor(_slots_until("last_end")), "slots"))
         .where((F.col("year") == first_shared_year) & (F.col("first") <= F.col("last")))
         .select("stock_code", "trade_date", "opens_at", "first", "last")

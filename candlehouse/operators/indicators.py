@@ -79,9 +79,9 @@ def bollinger_bands(bars: DataFrame, length: int = 20, deviations: float = 2.0)
 
     middle = F.when(F.col("position") >= length - 1, F.col("mean"))
     width = deviations * F.col("deviation")
-    return looking_back(numbered(bars), length - 1, moments).select(
-        "stock_code", "bar_end", "close", middle.alias("middle"), (middle + width).alias("upper"), (middle - width).alias("lower")
-    )
+    bands = {"middle": middle, "upper": middle + width, "lower": middle - width}
+    banded = looking_back(numbered(bars), length - 1, moments).withColumns(bands)
+    return banded.select("stock_code", "bar_end", "close", *bands)
 
 
 def exponential_averages(bars: DataFrame, lengths: Sequence[int] = (12, 26)) -> DataFrame:

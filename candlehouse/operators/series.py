@@ -17,6 +17,9 @@ from candlehouse.storage import stage
 
 CHUNK_ROWS = 1024
 
+# Below this, a decay's inverse powers over one chunk come close to overflowing.
+MIN_SMOOTHING_DECAY = 0.6
+
 
 def running(
     rows: DataFrame,
@@ -38,7 +41,8 @@ def running(
     frame = (Window.unboundedPreceding, -1 if exclusive else 0)
     valued = rows.withColumn(name, value)
     if block is None:
-        return valued.withColumn(name, aggregate(name).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)))
+        whole_key = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*frame)
+        return valued.withColumn(name, aggregate(name).over(whole_key))
 
     blocks = valued.withColumn("_block", block)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -110,10 +114,12 @@ def carried_in(series: DataFrame, recursions: Mapping[str, Recursion]) -> DataFr
     slowest = max(decay for _, decay in recursions.values())
     reach = math.ceil(math.log(sys.float_info.min * sys.float_info.epsilon, slowest) / CHUNK_ROWS)
     between = F.col("_between")
+    steps = between * CHUNK_ROWS
+    decayed = (F.sum(F.col(name) * F.pow(decay, steps)).alias(name) for name, (_, decay) in recursions.items())
     return (
         left_behind.withColumn("_between", F.explode(F.sequence(F.lit(0), F.lit(reach))))
         .groupBy("stock_code", (F.col("chunk") + between + 1).alias("chunk"))
-        .agg(*(F.sum(F.col(name) * F.pow(decay, between * CHUNK_ROWS)).alias(name) for name, (_, decay) in recursions.items()))
+        .agg(*decayed)
     )
 
 
@@ -121,8 +127,10 @@ def smoothed(series: DataFrame, recursions: Mapping[str, Recursion]) -> DataFram
     """Add each recursion's value at every bar of a ``numbered`` series, which is read twice.
 
     Inside a chunk, y[i] = decay^i * (decay * carried + sum of term[j] / decay^j for j <= i), which is a
-    running sum. The powers stay finite for a decay above 0.6, and with no negative terms nothing cancels.
+    running sum. With no negative terms nothing cancels in it.
     """
+    if not all(MIN_SMOOTHING_DECAY <= decay < 1 for _, decay in recursions.values()):
+        raise ValueError(f"a decay must be at least {MIN_SMOOTHING_DECAY} and below 1; use a longer average")
     carried = carried_in(series, {f"_carried_{name}": each for name, each in recursions.items()})
     place = F.col("position") % CHUNK_ROWS
     so_far = Window.partitionBy("stock_code", "chunk").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)

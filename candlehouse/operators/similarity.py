@@ -23,9 +23,11 @@ from candlehouse.operators.tiles import (
     Cell,
     compare,
     dense_strips,
+    in_code_order,
     seat_all_pairs,
+    seat_opposite,
     segments,
-    slab_count,
+    stock_numbers,
     tile_of,
 )
 from candlehouse.session import ship_with_tasks
@@ -40,7 +42,7 @@ MAX_STOCKS_UNSCREENED = 2 * SIGNATURE_BITS
 
 # The chance that a pair right at the threshold shares no bucket, and the bucket size aimed for.
 MISS_RATE = 0.01
-BUCKET_STOCKS = 64
+BUCKET_STOCKS = 256
 
 # Signatures pass if their agreement is within this many standard errors of the threshold's.
 _SCREEN_MARGIN = 3.0
@@ -52,50 +54,67 @@ def similar_stocks(
     threshold: float = 0.5,
     min_bars: int = MIN_BARS,
     tile_stocks: int = TILE_STOCKS,
+    bucket_stocks: int = BUCKET_STOCKS,
     max_unscreened: int = MAX_STOCKS_UNSCREENED,
 ) -> DataFrame:
     """Pairs of stocks whose return vectors, with 0 for a missing bar, have a cosine of at least ``threshold``."""
 
     def report(cell: Cell) -> pa.RecordBatch:
-        (cosine,) = cell.sums
+        cosine = np.minimum(cell.sums[0], 1)
         i, j = np.nonzero(cell.pairs & (cosine >= threshold))
-        return pa.record_batch({"a": cell.left.take(i), "b": cell.right.take(j), "similarity": np.minimum(cosine[i, j], 1)})
+        return pa.record_batch({"a": cell.left.take(i), "b": cell.right.take(j), "similarity": cosine[i, j]})
 
     returns = stage(returns_of(bars))
-    measured = returns.groupBy("stock_code").agg(F.count("*").alias("bars"), F.sqrt(F.sum(F.pow("value", 2))).alias("length"))
-    stocks = stage(measured.where((F.col("bars") >= min_bars) & (F.col("length") > 0)))
-    unit = join_lookup(returns, stocks, ["stock_code"], spread_by=F.col("bar_end")).select(
-        "stock_code", "bar_end", (F.col("value") / F.col("length")).alias("value")
+    stocks = stage(
+        returns.groupBy("stock_code")
+        .agg(F.count("*").alias("bars"), F.sqrt(F.sum(F.pow("value", 2))).alias("length"))
+        .where((F.col("bars") >= min_bars) & (F.col("length") > 0))
     )
+    scaled = join_lookup(returns, stocks.drop("bars"), ["stock_code"], spread_by=F.col("bar_end"))
+    unit = scaled.withColumn("value", F.col("value") / F.col("length"))
     members = stocks.select("stock_code", "bars", F.lit("").alias("group"))
-    count, longest = stocks.agg(F.count("*"), F.max("bars")).first()
+
+    count = stocks.count()
     if count <= max_unscreened:
         seats = seat_all_pairs(members, tile_stocks)
     else:
-        seats = stage(_screened_seats(unit, count, longest, threshold, tile_stocks).join(members, "stock_code"))
-    return compare(unit, seats, _dot_products, report, "a string, b string, similarity double").select(
-        F.least("a", "b").alias("stock_a"), F.greatest("a", "b").alias("stock_b"), "similarity"
-    )
+        tile_count, agreement = math.ceil(count / tile_stocks), 1 - math.acos(threshold) / math.pi
+        band_bits = max(1, int(math.log2(count / bucket_stocks)))
+        signatures = stage(_signatures(unit, members, tile_count, band_bits, agreement))
+        seats = stage(_promising_seats(signatures, tile_count, tile_stocks, agreement).join(members, "stock_code"))
+    pairs = compare(unit, seats, _dot_products, report, "a string, b string, similarity double")
+    return pairs.select(*in_code_order("a", "b"), "similarity")
 
 
-def _screened_seats(unit: DataFrame, stocks: int, longest: int, threshold: float, tile_stocks: int) -> DataFrame:
-    """A seat for each stock opposite each tile that holds a stock with a close signature."""
-    agreement = 1 - math.acos(threshold) / math.pi
-    band_bits = max(1, int(math.log2(stocks / BUCKET_STOCKS)))
+def _signatures(unit: DataFrame, members: DataFrame, tile_count: int, band_bits: int, agreement: float) -> DataFrame:
+    """Each stock's ``signature``, and its ``buckets``: one for each of the bands that ``MISS_RATE`` calls for."""
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(agreement**band_bits)))
-    needed = agreement - _SCREEN_MARGIN * math.sqrt(agreement * (1 - agreement) / SIGNATURE_BITS)
-    tiles = math.ceil(stocks / tile_stocks)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        choice = np.random.default_rng(_SEED).random((bands, SIGNATURE_BITS)).argsort()[:, :band_bits]
+        rng = np.random.default_rng(_SEED)
+        places = np.array([rng.choice(SIGNATURE_BITS, band_bits, replace=False) for _ in range(bands)])
         for batch in batches:
-            parts = batch["projections"]
-            sums = np.zeros((len(batch), SIGNATURE_BITS), np.float32)
+            parts, sums = batch["projections"], np.zeros((len(batch), SIGNATURE_BITS), np.float32)
             np.add.at(sums, pc.list_parent_indices(parts).to_numpy(), _matrix(parts.flatten(), np.float32))
-            bits = sums > 0
-            buckets = sum(bits[:, choice[:, place]].astype(np.int64) << place for place in range(band_bits))
-            columns = {"signature": [row.tobytes() for row in np.packbits(bits, axis=1)], "buckets": list(buckets)}
-            yield pa.record_batch({"stock_code": batch["stock_code"], **columns})
+            signatures = [np.packbits(bits).tobytes() for bits in sums > 0]
+            buckets = [bits[places] @ (1 << np.arange(band_bits)) for bits in sums > 0]
+            yield pa.record_batch({"stock_code": batch["stock_code"], "signature": signatures, "buckets": buckets})
+
+    home = tile_of(tile_count)
+    return (
+        segments(unit, members.withColumn("home", home), ["home"])
+        .withColumn("home", home)
+        .groupBy("home", "slab")
+        .applyInArrow(_project, "stock_code string, projection binary")
+        .groupBy("stock_code")
+        .agg(F.collect_list("projection").alias("projections"))
+        .mapInArrow(sign, "stock_code string, signature binary, buckets array<long>")
+    )
+
+
+def _promising_seats(signatures: DataFrame, tile_count: int, tile_stocks: int, agreement: float) -> DataFrame:
+    """A seat for each stock opposite each tile in which a bucket-mate has a close signature."""
+    needed = agreement - _SCREEN_MARGIN * math.sqrt(agreement * (1 - agreement) / SIGNATURE_BITS)
 
     def screen(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         _, tile_a, tile_b = (part.as_py() for part in key)
@@ -104,35 +123,26 @@ def _screened_seats(unit: DataFrame, stocks: int, longest: int, threshold: float
         sides = np.unpackbits(_matrix(table["signature"], np.uint8), axis=1).astype(np.float32) - 0.5
         i, j = np.nonzero(0.5 + 2 * (sides[left] @ sides[right].T) / SIGNATURE_BITS >= needed)
         stock, partner = np.concatenate([left[i], right[j]]), np.concatenate([right[j], left[i]])
-        wanted = np.unique((stock * tiles + table["home"].to_numpy()[partner])[stock != partner])
-        return pa.table({"stock_code": table["stock_code"].take(wanted // tiles), "other": wanted % tiles})
+        wanted = np.unique((stock * tile_count + table["home"].to_numpy()[partner])[stock != partner])
+        return pa.table({"stock_code": table["stock_code"].take(wanted // tile_count), "other": wanted % tile_count})
 
-    home = tile_of("stock_code", tiles)
-    signatures = stage(
-        segments(unit, slab_count(unit, longest, tiles))
-        .withColumn("home", home)
-        .groupBy("home", "slab")
-        .applyInArrow(_project, "stock_code string, projection binary")
-        .groupBy("stock_code")
-        .agg(F.collect_list("projection").alias("projections"))
-        .mapInArrow(sign, "stock_code string, signature binary, buckets array<long>")
-    )
-    bucketed = signatures.select("stock_code", "signature", home.alias("home"), F.posexplode("buckets").alias("band", "bucket"))
-    members = bucketed.withColumn("group", F.concat_ws(":", "band", "bucket")).drop("band", "bucket")
-    promising = seat_all_pairs(members, tile_stocks).groupBy(*CELL).applyInArrow(screen, "stock_code string, other long")
-    other = F.col("other")
-    return promising.distinct().select(
-        "stock_code", F.least(home, other).alias("tile_a"), F.greatest(home, other).alias("tile_b"), (home <= other).alias("is_left")
-    )
+    home = tile_of(tile_count)
+    bucketed = signatures.select("*", home.alias("home"), F.posexplode("buckets").alias("band", "bucket"))
+    members = bucketed.select("stock_code", "signature", "home", F.concat_ws(":", "band", "bucket").alias("group"))
+    cells = seat_all_pairs(members, tile_stocks).groupBy(*CELL)
+    promising = cells.applyInArrow(screen, "stock_code string, other long").distinct()
+    return promising.withColumns(seat_opposite(home, F.col("other"))).drop("other")
 
 
 def _project(table: pa.Table) -> pa.Table:
     """Project segments onto the hyperplanes' normals. Seeding by end time gives every task the same ones."""
-    projections = np.zeros((len(table), SIGNATURE_BITS), np.float32)
-    for times, matrix in dense_strips(table["points"]):
-        normals = [np.random.default_rng([_SEED, seed]).standard_normal(SIGNATURE_BITS, np.float32) for seed in times.view(np.uint64)]
-        projections += np.nan_to_num(matrix).astype(np.float32) @ np.stack(normals)
-    return pa.table({"stock_code": table["stock_code"], "projection": [row.tobytes() for row in projections]})
+    codes, _ = stock_numbers(table)
+    projections = np.zeros((len(codes), SIGNATURE_BITS), np.float32)
+    for times, matrix in dense_strips(table):
+        generators = (np.random.default_rng([_SEED, seed]) for seed in times.view(np.uint64))
+        normals = np.stack([rng.standard_normal(SIGNATURE_BITS, np.float32) for rng in generators])
+        projections += np.nan_to_num(matrix).astype(np.float32) @ normals
+    return pa.table({"stock_code": codes, "projection": [row.tobytes() for row in projections]})
 
 
 def _matrix(rows: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:

@@ -21,10 +21,8 @@ QUANTILE_ACCURACY = 10_000
 
 def candle_sketches(**sources: DataFrame) -> DataFrame:
     """Per named source and trading date: the number of sound candles, and a HyperLogLog sketch of which."""
-    candles = reduce(
-        DataFrame.union,
-        (sound(rows).select(F.lit(name).alias("source"), "stock_code", "candle", "bar_end") for name, rows in sources.items()),
-    )
+    named = (sound(rows).withColumn("source", F.lit(name)) for name, rows in sources.items())
+    candles = reduce(DataFrame.union, (rows.select("source", "stock_code", "candle", "bar_end") for rows in named))
     # The hash skips nulls, so a missing label is told apart by a flag.
     identity = F.xxhash64("stock_code", F.col("candle").isNull(), "candle", "bar_end")
     return candles.groupBy("source", seoul_date("bar_end").alias("trade_date")).agg(
@@ -63,7 +61,5 @@ def busiest_stocks(messages: DataFrame, share: float = 0.015, error: float = 0.0
     tracked = max(places, math.ceil(3.5 / error))
     top = F.call_function("approx_top_k", F.col("stock_code"), F.lit(places), F.lit(tracked))
     summary = messages.where(F.col("stock_code").isNotNull()).agg(top.alias("top"), F.count("*").alias("total"))
-    return (
-        summary.select(F.inline("top").alias("stock_code", "approx_messages"), "total")
-        .where(F.col("approx_messages") > share * F.col("total"))
-    )
+    counted = summary.select(F.inline("top").alias("stock_code", "approx_messages"), "total")
+    return counted.where(F.col("approx_messages") > share * F.col("total"))

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +35,10 @@ def is_identified() -> Column:
 
 def latest_versions(messages: DataFrame) -> DataFrame:
     """The fields of each candle's last message, plus those of every message that identifies no candle."""
-    alone = F.when(~is_identified(), F.struct("partition", "offset"))
+    # A message that identifies no candle gets a key of its own.
+    keyed = messages.withColumn("_alone", F.when(~is_identified(), F.struct("partition", "offset")))
     values = [name for name in FIELDS if name not in CANDLE_KEY]
-    return latest(messages.withColumn("_alone", alone), [*CANDLE_KEY, "_alone"], PUBLICATION_ORDER, values).select(*FIELDS)
+    return latest(keyed, [*CANDLE_KEY, "_alone"], PUBLICATION_ORDER, values).select(*FIELDS)
 
 
 def republished(messages: DataFrame) -> DataFrame:
@@ -72,8 +74,9 @@ def version_history(messages: DataFrame, max_messages_per_task: int = MAX_MESSAG
     return _revisions(marked.where(F.col("count").isNull()), block=None).unionByName(_revisions(split, F.col("block")))
 
 
-def as_of(history: DataFrame, time_ms: int) -> DataFrame:
-    """The version of each candle that was current at a moment, given in epoch milliseconds."""
+def as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The version of each candle that was current at a moment, which should carry its time zone."""
+    time_ms = F.unix_millis(F.lit(moment))
     still_valid = F.col("valid_to_ms").isNull() | (F.col("valid_to_ms") > time_ms)
     return history.where((F.col("valid_from_ms") <= time_ms) & still_valid)
 

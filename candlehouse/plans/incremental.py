@@ -55,24 +55,23 @@ class IncrementalArchiver:
         return self._positions(self._last_run())
 
     def _append(self, number: int, held: Mapping[int, OffsetRange]) -> int:
-        before, ranges = self._positions(number - 1), []
+        starts, ranges = self._positions(number - 1), []
         for partition, end in self._positions(number).items():
-            if partition not in held:
-                continue
-            earliest = held[partition].low
-            start = before.get(partition, earliest)
+            earliest = held[partition].low if partition in held else end
+            start = starts.get(partition, earliest)
             if start < min(earliest, end):
-                logger.warning("topic %s, partition %d: offsets %d to %d expired unread", self.topic, partition, start, earliest - 1)
+                logger.warning("topic %s, partition %d: offsets from %d expired unread", self.topic, partition, start)
             if max(start, earliest) < end:
                 ranges.append(OffsetRange(partition, max(start, earliest), end))
         rows = archive_rows(accepted(self.source.read(self.topic, ranges)))
-        added = self.archive.append_once(rows, receipt=self._folder(number)) if ranges else 0
+        added = self.archive.append_once(rows, receipt=self._folder(number))
         self._files.touch(f"{self._folder(number)}/done")
         logger.info("topic %s, run %d: appended %d rows", self.topic, number, added)
         return added
 
     def _last_run(self) -> int:
-        numbers = sorted((int(name.removeprefix("run-")) for name in self._files.names(self.progress_path, "run-")), reverse=True)
+        """The number of the last run that got as far as recording its positions, or 0."""
+        numbers = (int(name.removeprefix("run-")) for name in reversed(self._files.names(self.progress_path, "run-")))
         return next((number for number in numbers if self._files.exists(f"{self._folder(number)}/positions.json")), 0)
 
     def _positions(self, number: int) -> dict[int, int]:

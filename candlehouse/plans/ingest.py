@@ -23,6 +23,7 @@ from candlehouse.storage import RunFolder, write_table
 logger = logging.getLogger(__name__)
 
 ARCHIVED, ARCHIVED_UNDATED = "archived", "archived_undated"
+OUTCOMES = (ARCHIVED, ARCHIVED_UNDATED, *decode.FAULTS)
 
 
 class TopicOutcome(NamedTuple):
@@ -116,19 +117,20 @@ def archive_with_quarantine(source: LogSource, topic: str, archive: Archive, qua
     """
     reason = F.col("reject_reason")
     with RunFolder(archive.spark, "snapshot") as run:
-        classified = decode.classify(replay(source, topic)).withColumn("value", F.when(reason.isNotNull(), F.col("value")))
-        snapshot = run.stage(classified.drop("key"))
+        classified = decode.classify(replay(source, topic)).drop("key")
+        snapshot = run.stage(classified.withColumn("value", F.when(reason.isNotNull(), F.col("value"))))
         read = snapshot.count()
-        rejects = snapshot.where(reason.isNotNull()).select(*POSITION, "timestamp", "value", reason)
+        rejects = snapshot.where(reason.isNotNull()).select(*decode.REJECT_COLUMNS)
         outcomes = write_table(rejects, quarantine_path).select(reason)
         try:
             write_records(snapshot.where(reason.isNull()), archive)
         except EmptyInputError as error:
             logger.warning("topic %s: %s", topic, error)
         else:
-            outcomes = outcomes.union(archive.read().select(F.when(F.col("year").isNull(), ARCHIVED_UNDATED).otherwise(ARCHIVED)))
+            filed_as = F.when(F.col("year").isNull(), ARCHIVED_UNDATED).otherwise(ARCHIVED)
+            outcomes = outcomes.union(archive.read().select(filed_as))
 
-    counts = dict.fromkeys((ARCHIVED, ARCHIVED_UNDATED, *decode.FAULTS), 0) | dict(outcomes.groupBy(reason).count().collect())
+    counts = dict.fromkeys(OUTCOMES, 0) | dict(outcomes.groupBy(reason).count().collect())
     if sum(counts.values()) != read:
         raise RowCountError(f"read {read} messages of topic {topic}, but wrote {counts}")
     return counts
@@ -141,5 +143,6 @@ def recover_rejected(rejects: DataFrame, recovered_path: str, quarantine_path: s
     """
     with RunFolder(rejects.sparkSession, "recovery") as run:
         retried = run.stage(retry_rejected(rejects))
-        write_table(retried.where(~F.col("recovered")).select(*POSITION, "timestamp", "value", "reject_reason"), quarantine_path)
-        return write_table(retried.where("recovered").select(*POSITION, "reject_reason", *FIELDS), recovered_path)
+        saved = write_table(retried.where("recovered").select(*POSITION, "reject_reason", *FIELDS), recovered_path)
+        write_table(retried.where(~F.col("recovered")).select(*decode.REJECT_COLUMNS), quarantine_path)
+    return saved

@@ -1,6 +1,8 @@
 """Batch jobs that keep an existing archive correct and cheap to read."""
 
 import logging
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +56,22 @@ def compact(archive: Archive, target_path: str, rows_per_file: int = ROWS_PER_FI
     return monthly
 
 
+def expire(archive: Archive, cutoff: date, delete: Callable[[str], object]) -> list[str]:
+    """Hand each day folder before ``cutoff`` to ``delete``, and return their paths. No kept file is rewritten.
+
+    The library deletes nothing that it has not made itself, so the archive's owner says how that is done:
+    with a file system call, say, or by tagging the folder for the store's lifecycle rules.
+    """
+    archive.recover()
+    expired = archive.expired_folders(cutoff)
+    for folder in expired:
+        delete(folder)
+    logger.info("%d days before %s expired from %s", len(expired), cutoff, archive.path)
+    return expired
+
+
 def validate(rows: DataFrame, clean: Archive, quarantine_path: str) -> DataFrame:
-    """Split archive rows into a clean archive and a quarantine table with each row's ``problem``. Returns the latter."""
+    """Split archive rows into a clean archive and a quarantine table. Returns the latter, with each ``problem``."""
     checked = rows.select(*ARCHIVE.names, problem().alias("problem"))
     expected = rows.count()
     quarantine = write_table(checked.where(F.col("problem").isNotNull()), quarantine_path)

@@ -32,7 +32,9 @@ def read_topic_records(spark: SparkSession, data_dir: str, topic: str = FEED_TOP
     """The reader alone: the topic as its latest run saw it, as typed records with their provenance."""
     tables = Tables(spark, data_dir)
     runs = run_times(tables.marks, topic)
-    return decode.records(ingest.replay_run(tables.log, tables.marks, topic, runs[-1]) if runs else tables.log.read(topic, []))
+    if not runs:
+        return decode.records(tables.log.read(topic, []))
+    return decode.records(ingest.replay_run(tables.log, tables.marks, topic, runs[-1]))
 
 
 def write_records_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +71,8 @@ def archive_available_now(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the feed and quarantine its rejects. Returns the messages per outcome, which add up to the topic."""
-    run = RunFolder(spark, "with_quarantine")
-    counts = ingest.archive_with_quarantine(Tables(spark, data_dir).log, FEED_TOPIC, new_archive(run), run.path("quarantine"))
+    tables, run = Tables(spark, data_dir), RunFolder(spark, "with_quarantine")
+    counts = ingest.archive_with_quarantine(tables.log, FEED_TOPIC, new_archive(run), run.path("quarantine"))
     return small_table(spark, list(counts.items()), schema_of(outcome=STRING, messages=LONG))
 
 
@@ -90,7 +92,8 @@ def archive_each_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = dict(named.groupBy("topic").agg(F.sum("logged")).collect())
     archives = {topic: Archive(spark, run.path(folder_name("topic", topic))) for topic in sorted(messages)}
     rows = [(topic, messages[topic], *rest) for topic, *rest in ingest.archive_topics(tables.log, archives)]
-    return small_table(spark, rows, schema_of(topic=STRING, messages=LONG, written=BOOLEAN, archive_rows=LONG, archive_folders=LONG))
+    schema = schema_of(topic=STRING, messages=LONG, written=BOOLEAN, archive_rows=LONG, archive_folders=LONG)
+    return small_table(spark, rows, schema)
 
 
 def archive_date_range(
@@ -107,7 +110,8 @@ def topic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw, repeatable copy of every topic up to the end offsets of its latest run."""
     tables = Tables(spark, data_dir)
     frozen = offsets.up_to_latest_marks(tables.messages, tables.marks)
-    return published(spark, "snapshot", frozen.select(*POSITION, F.unix_millis("timestamp").alias("timestamp_ms"), "key", "value"))
+    raw = frozen.select(*POSITION, F.unix_millis("timestamp").alias("timestamp_ms"), "key", "value")
+    return published(spark, "snapshot", raw)
 
 
 def topic_partition_subset(spark: SparkSession, data_dir: str, partitions: Iterable[int] = (0, 3, 6)) -> DataFrame:
@@ -132,5 +136,5 @@ def archive_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's rejected messages that known repairs can save. The others go to a quarantine table."""
-    run = RunFolder(spark, "recovered")
-    return ingest.recover_rejected(decode.rejected(Tables(spark, data_dir).feed), run.path("records"), run.path("quarantine"))
+    rejects, run = decode.rejected(Tables(spark, data_dir).feed), RunFolder(spark, "recovered")
+    return ingest.recover_rejected(rejects, run.path("records"), run.path("quarantine"))

@@ -1,5 +1,7 @@
 """Reports on the log: whether all of it arrived, whether it can be read, and how producers behave."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse.operators import decode, feed, inventory, offsets, versions
@@ -70,6 +72,18 @@ def candle_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(spark, "history", versions.version_history(decode.accepted(Tables(spark, data_dir).feed)))
 
 
+def candles_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 1, 6, 1, 5, tzinfo=UTC)
+) -> DataFrame:
+    """Every candle as a subscriber would have known it at one moment, for backtests that must not see ahead."""
+    return versions.as_of(candle_version_history(spark, data_dir), moment)
+
+
+def wrong_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where producers stamp messages hours too early, which lets a draft outrank the candle's final version."""
+    return feed.wrong_clocks(Tables(spark, data_dir).messages)
+
+
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's share of its topic, and the stock that dominates it."""
     return feed.partition_skew(Tables(spark, data_dir).messages)

@@ -1,6 +1,8 @@
 WITH newest AS (
     SELECT * FROM sound_messages
-    QUALIFY row_number() OVER (PARTITION BY stock_code, candle, bar_end ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY stock_code, candle, bar_end ORDER BY timestamp DESC, partition DESC, "offset" DESC
+    ) = 1
 ), rolled AS (
     SELECT stock_code, to_timestamp(ceil(epoch_ms(bar_end) / 300000) * 300) AS slot, count(*) AS minutes,
         [arg_min(open, bar_end), max(high), min(low), arg_max(close, bar_end)] AS expected

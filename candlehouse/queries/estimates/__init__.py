@@ -40,12 +40,14 @@ def approx_similar_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_daily_range(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each later day's price range beside the forecast that a saved model makes from the days before."""
-    return forecasts.forecast_ranges(archived_bars(spark, data_dir), cutoff, RunFolder(spark, "range").path("model"))
+    model_path = RunFolder(spark, "range").path("model")
+    return forecasts.forecast_ranges(archived_bars(spark, data_dir), cutoff, model_path)
 
 
 def next_bar_direction(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Whether each later bar closed up, beside the chance that a saved model gave it beforehand."""
-    return forecasts.forecast_directions(archived_bars(spark, data_dir), cutoff, RunFolder(spark, "direction").path("model"))
+    model_path = RunFolder(spark, "direction").path("model")
+    return forecasts.forecast_directions(archived_bars(spark, data_dir), cutoff, model_path)
 
 
 def cluster_stocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ SELECT stock_code, to_timestamp(ceil(epoch_ms(bar_end) / 3600000) * 3600) AS hou
 FROM (
     SELECT * FROM sound_messages
     WHERE candle = '1m'
-    QUALIFY row_number() OVER (PARTITION BY stock_code, bar_end ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY stock_code, bar_end ORDER BY timestamp DESC, partition DESC, "offset" DESC
+    ) = 1
 )
 GROUP BY ALL

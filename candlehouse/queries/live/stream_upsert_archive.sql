@@ -1,4 +1,6 @@
 SELECT window_end, open, high, low, close, candle, year, month, day, stock_code
 FROM feed_rows
 WHERE stock_code <> '' AND candle <> '' AND window_end <> ''
-QUALIFY row_number() OVER (PARTITION BY stock_code, candle, window_end ORDER BY timestamp DESC, partition DESC, "offset" DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY stock_code, candle, window_end ORDER BY timestamp DESC, partition DESC, "offset" DESC
+) = 1

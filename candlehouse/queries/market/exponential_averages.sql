@@ -1,5 +1,6 @@
 WITH RECURSIVE series AS (
-    SELECT stock_code, bar_end, close, row_number() OVER (PARTITION BY stock_code ORDER BY bar_end) AS position FROM bars
+    SELECT stock_code, bar_end, close,
+        row_number() OVER (PARTITION BY stock_code ORDER BY bar_end) AS position FROM bars
 ), averages AS (
     SELECT stock_code, bar_end, position, close AS ema_12, close AS ema_26 FROM series WHERE position = 1
     UNION ALL

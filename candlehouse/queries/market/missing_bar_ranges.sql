@@ -6,7 +6,9 @@ WITH slots AS (
     FROM (SELECT stock_code, min(bar_end) AS first_end, max(bar_end) AS last_end FROM bars GROUP BY ALL)
     JOIN slots ON bar_end BETWEEN first_end AND last_end
 ), missing AS (
-    SELECT *, epoch_us(bar_end) - 300000000 * row_number() OVER (PARTITION BY stock_code, trade_date ORDER BY bar_end) AS run
+    SELECT *, epoch_us(bar_end) - 300000000 * row_number() OVER (
+        PARTITION BY stock_code, trade_date ORDER BY bar_end
+    ) AS run
     FROM expected
     ANTI JOIN bars USING (stock_code, bar_end)
 )

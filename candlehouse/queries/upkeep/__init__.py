@@ -11,7 +11,9 @@ from candlehouse.sources.tables import Tables
 from candlehouse.storage import RunFolder
 
 
-def stock_day_candles(spark: SparkSession, data_dir: str, stock_code: str = "000417", day: date = date(2024, 12, 17)) -> DataFrame:
+def stock_day_candles(
+    spark: SparkSession, data_dir: str, stock_code: str = "000417", day: date = date(2024, 12, 17)
+) -> DataFrame:
     """One stock's candles for one day, read from that one folder of the stored archive."""
     return stored_archive(RunFolder(spark, "stock_day"), Tables(spark, data_dir)).read_stock_day(stock_code, day)
 
@@ -40,13 +42,11 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_old_partitions(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 9)) -> DataFrame:
     """The stored archive after deleting the day folders before ``cutoff``, without rewriting any file.
 
-    The folders deleted are those that this same run has just written. For any other archive,
-    ``Archive.expired_folders`` names them and leaves the deleting to its owner.
+    The folders deleted are those that this same run has just written.
     """
     run = RunFolder(spark, "retention")
     archive = stored_archive(run, Tables(spark, data_dir))
-    for folder in archive.expired_folders(cutoff):
-        run.remove(folder)
+    upkeep.expire(archive, cutoff, delete=run.remove)
     return archive.read()
 
 

@@ -22,6 +22,11 @@ class Archive(FolderTable):
         """One stock's rows for one day, at a cost that does not grow with the archive."""
         return self.read_folder((*_parts(day), stock_code))
 
+    def read_period(self, first: date, last: date) -> DataFrame:
+        """The rows filed under the days from ``first`` to ``last``. No other day is listed."""
+        days = ((_real_date(day), path) for day, path in self._dated_folders().items())
+        return self._load(path for day, path in days if day and first <= day <= last)
+
     def replace_period(self, rows: DataFrame, first: date, last: date) -> int:
         """Replace every day from ``first`` to ``last`` with those of ``rows`` that are dated on it.
 
@@ -29,22 +34,11 @@ class Archive(FolderTable):
         Returns the number of rows written.
         """
         self.recover()
-        dated = self._conform(rows).withColumn("date", F.make_date("year", "month", "day"))
         with RunFolder(self.spark, "period") as run:
-            dated.where(F.col("date").between(first, last)).write.partitionBy("date").parquet(run.path("rows"))
-            staged = self.spark.read.schema(dated.schema).parquet(run.path("rows"))
-            counts = dict(staged.groupBy("date").count().collect())
-            if not counts:
-                return 0
-
-            def replace_day(day: date) -> None:
-                new = staged.where(F.col("date") == day)
-                writer = self._writer(new, counts.get(day, 0), keys=["stock_code"])
-                writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.folder(_parts(day)))
-
-            stored = {day for day in map(_real_date, self._dated_folders()) if day and first <= day <= last}
-            self._concurrently(replace_day, sorted(stored | counts.keys()))
-        return sum(counts.values())
+            staged = run.stage(self._conform(rows).where(F.make_date("year", "month", "day").between(first, last)))
+            if count := staged.count():
+                self.rewrite(self.read_period(first, last).select(*self.keys).distinct(), staged)
+        return count
 
     def expired_folders(self, cutoff: date) -> list[str]:
         """The paths of the day folders before ``cutoff``. A folder with a null date part never expires."""

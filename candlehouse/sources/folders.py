@@ -1,40 +1,40 @@
 """A table kept as plain Parquet in ``key=value`` folders, and safe ways of changing it.
 
 Spark's overwrite clears its target before it computes the rows, so a failed or empty read would destroy
-the table. Every change here therefore stages its rows in the shared folder first, and only then hands
-them to Spark's writer. A table must have one writer at a time.
+the table. Every change here therefore stages its rows in durable files first, and only then hands them to
+Spark's writer. A table must have one writer at a time.
 """
 
 import math
-import random
 import re
+import secrets
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Iterable, Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from candlehouse.errors import EmptyInputError
 from candlehouse.operators.joins import matching, not_matching
-from candlehouse.schemas import require_columns
+from candlehouse.schemas import STRING, require_columns
 from candlehouse.session import session_setting, small_table
 from candlehouse.storage import Files, RunFolder
 
 ROWS_PER_FILE = 8_000_000
-MIN_ROWS_PER_TASK = 250
+MIN_ROWS_PER_TASK = 100
 MAX_VALUES_IN_FILTER = 10_000
-CONCURRENT_WRITES = 8
 
 # How Spark names the folder of a null value, and the characters that it escapes in other names.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+# Readers pass over files and folders whose names start with an underscore.
 _JOURNAL = "_pending"
-_Item = TypeVar("_Item")
+_EMPTIED = "_emptied"
+
+# Parquet pages carry checksums of their own, so on local disks no file needs a .crc file beside it.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def folder_name(key: str, value: object) -> str:
@@ -43,24 +43,27 @@ def folder_name(key: str, value: object) -> str:
     return f"{key}=" + (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", text) or NULL_FOLDER)
 
 
-def _as_text(values: DataFrame) -> DataFrame:
-    """Folder values as Spark writes them in names."""
-    return values.select(*(F.col(name).cast("string") for name in values.columns))
-
-
 class FolderTable:
-    """Rows of ``schema`` under ``path``, in one level of folders for each of ``keys``."""
+    """Rows of ``schema`` under ``path``, in one level of folders for each of ``keys``.
+
+    The innermost level may have any number of folders. The levels above it, the *branches*, must have few,
+    such as one for each day, because they are handled by name. A table with one key has only branches.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        rows_per_file: int = ROWS_PER_FILE,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.rows_per_file = rows_per_file
-        self.files = Files(spark, self.path)
-        # The folders down to this level are few, such as one per day, and are handled by name.
+        self._files = Files(spark, self.path)
         self._branch_keys = self.keys[:-1] or self.keys
 
     def folder(self, values: Sequence) -> str:
@@ -68,10 +71,10 @@ class FolderTable:
         return "/".join([self.path, *map(folder_name, self.keys, values)])
 
     def branches(self) -> list[str]:
-        """The paths of all folders one level above the innermost."""
+        """The paths of all branches."""
         paths = [self.path]
         for key in self._branch_keys:
-            paths = [f"{path}/{name}" for path in paths for name in self.files.names(path, f"{key}=")]
+            paths = [f"{path}/{name}" for path in paths for name in self._files.names(path, f"{key}=")]
         return paths
 
     def read(self) -> DataFrame:
@@ -80,24 +83,24 @@ class FolderTable:
 
     def read_folder(self, values: Sequence) -> DataFrame:
         """The rows of one folder. No other folder is listed or opened."""
-        return self._load(filter(self.files.exists, [self.folder(values)]))
+        return self._load(filter(self._files.exists, [self.folder(values)]))
 
     def read_folders(self, folders: DataFrame) -> DataFrame:
         """The rows in the folders that ``folders`` names, by all of the keys or only some."""
         named = [key for key in self.keys if key in folders.columns]
-        folders = folders.select(*named).distinct()
         if set(self._branch_keys) <= set(named):
-            wanted = _as_text(folders.select(*self._branch_keys)).distinct().collect()
-            rows = self._load(filter(self.files.exists, map(self.folder, wanted)))
+            wanted = folders.select(*(F.col(key).cast("string") for key in self._branch_keys)).distinct().collect()
+            rows = self._load(filter(self._files.exists, map(self.folder, wanted)))
         else:
             rows = self.read()
         if named == self._branch_keys:
             return rows
+        # A filter keeps the files of other folders from being opened, which the join alone would not.
         last = F.col(named[-1]).cast("string")
-        values = [value for (value,) in folders.select(last).distinct().limit(MAX_VALUES_IN_FILTER + 1).collect()]
+        values = [value for (value,) in folders.select(last).distinct().take(MAX_VALUES_IN_FILTER + 1)]
         if len(values) <= MAX_VALUES_IN_FILTER:
             rows = rows.where(last.isin(values) | last.isNull())
-        return matching(rows, folders, named)
+        return matching(rows, folders.select(*named).distinct(), named)
 
     def replace(self, rows: DataFrame, allow_empty: bool = False) -> int:
         """Make ``rows`` the whole table and return their number. A failed or empty read changes nothing."""
@@ -106,7 +109,7 @@ class FolderTable:
             count = staged.count()
             if count == 0 and not allow_empty:
                 raise EmptyInputError(f"no rows to write; {self.path} was left as it was")
-            self._writer(staged, count).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+            self._writer(staged, count, partitionOverwriteMode="static").parquet(self.path, mode="overwrite")
         return count
 
     def replace_folders(self, rows: DataFrame) -> int:
@@ -120,18 +123,22 @@ class FolderTable:
 
         ``receipt`` is a folder that stands for this batch. It keeps a tag that goes into the names of the
         batch's files, by which a later attempt finds the rows that have landed and adds only the others.
+        Until the call has returned once, no other job may rewrite those files.
         """
         self.recover()
         receipts = Files(self.spark, receipt)
         earlier = receipts.names(receipt, "batch-")
         tag = earlier[0] if earlier else f"batch-{uuid.uuid4().hex}"
+        if receipts.exists(f"{receipt}/landed"):
+            return 0
         with RunFolder(self.spark, "append") as run:
             staged = run.stage(self._conform(rows))
             if earlier:
-                landed = self._load(self.branches(), pathGlobFilter=f"{tag}-*")
-                staged = run.stage(staged.exceptAll(landed))
+                staged = run.stage(staged.exceptAll(self._load(self.branches(), pathGlobFilter=f"{tag}-*")))
             receipts.touch(f"{receipt}/{tag}")
-            return self._append(staged, tag)
+            count = self._append(staged, tag)
+        receipts.touch(f"{receipt}/landed")
+        return count
 
     def insert_new(self, rows: DataFrame) -> int:
         """Append one of each row that the table does not hold yet. Safe to repeat."""
@@ -166,73 +173,68 @@ class FolderTable:
         return balance.where(F.col("_balance") != 0).select(*self.keys).distinct()
 
     def rewrite(self, folders: DataFrame, rows: DataFrame) -> None:
-        """Give each of ``folders`` its share of ``rows``, which may be none and may derive from the table.
+        """Replace the folders that ``rows`` belong in, and leave the rest of ``folders`` without rows.
 
-        The new contents go to a journal inside the table first. If the run stops while folders are being
-        swapped, ``recover`` finishes the work from there, so no row is lost. Call that before reading
-        what to rewrite.
+        Both may derive from the table; call ``recover`` before reading it for that. The new contents go
+        to a journal inside the table first. If the run stops while folders are being swapped, ``recover``
+        finishes the work from there, so no row is lost.
         """
-        if folders.isEmpty():
-            return
         entry = RunFolder(self.spark, _JOURNAL, parent=self.path)
         try:
             self._conform(rows).write.parquet(entry.path("rows"))
-            folders.select(*self.keys).write.parquet(entry.path("folders"))
+            filled = self.spark.read.schema(self.schema).parquet(entry.path("rows")).select(*self.keys).distinct()
+            not_matching(folders.select(*self.keys), filled, self.keys).write.parquet(entry.path("emptied"))
         except Exception:
             entry.remove(entry.root)
             raise
-        self.files.touch(entry.path("ready"))
+        self._files.touch(entry.path("ready"))
         self._apply(entry.root)
         entry.remove(entry.root)
 
     def recover(self) -> None:
         """Finish any rewrite that an earlier run began. Its journal stays behind, marked as done."""
-        for name in self.files.names(self.path, _JOURNAL):
-            markers = self.files.names(f"{self.path}/{name}")
+        for name in self._files.names(self.path, _JOURNAL):
+            markers = self._files.names(f"{self.path}/{name}")
             if "ready" in markers and "done" not in markers:
                 self._apply(f"{self.path}/{name}")
 
     def _apply(self, entry: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{entry}/rows")
-        folders = self.spark.read.schema(StructType([self.schema[key] for key in self.keys])).parquet(f"{entry}/folders")
-        self._overwrite_folders(rows)
-        # A dynamic overwrite passes over folders that get no rows, so each of those is written by itself.
-        emptied = _as_text(not_matching(folders, rows.select(*self.keys).distinct(), self.keys))
-        nothing = small_table(self.spark, [], self.schema).drop(*self.keys)
-        self._concurrently(
-            lambda values: nothing.write.mode("overwrite").parquet(self.folder(values)), emptied.toLocalIterator()
-        )
-        self.files.touch(f"{entry}/done")
+        self._overwrite_folders(self.spark.read.schema(self.schema).parquet(f"{entry}/rows"))
+        # Spark replaces only folders that it writes a file to, so a folder left without rows gets a marker.
+        key_schema = StructType([self.schema[key] for key in self.keys])
+        markers = self.spark.read.schema(key_schema).parquet(f"{entry}/emptied").withColumn("line", F.lit(""))
+        if count := markers.count():
+            self._writer(markers, count, _EMPTIED, partitionOverwriteMode="dynamic").mode("overwrite").text(self.path)
+        self._files.touch(f"{entry}/done")
 
     def _overwrite_folders(self, staged: DataFrame) -> int:
-        count = staged.count()
-        if count:
-            self._writer(staged, count).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        if count := staged.count():
+            self._writer(staged, count, partitionOverwriteMode="dynamic").parquet(self.path, mode="overwrite")
         return count
 
-    def _append(self, staged: DataFrame, tag: str = "part") -> int:
-        count = staged.count()
-        if count:
-            self._writer(staged, count).mode("append").option("mapreduce.output.basename", tag).parquet(self.path)
+    def _append(self, staged: DataFrame, file_prefix: str = "part") -> int:
+        if count := staged.count():
+            self._writer(staged, count, file_prefix).parquet(self.path, mode="append")
         return count
 
-    def _writer(self, staged: DataFrame, count: int, keys: Sequence[str] | None = None) -> DataFrameWriter:
-        """Deal staged rows out to tasks in folder order. ``keys`` are the levels below the write's path.
+    def _writer(self, staged: DataFrame, count: int, file_prefix: str = "part", **options: str) -> DataFrameWriter:
+        """Deal staged rows out to tasks in folder order.
 
         Ranges give nearly every folder a single file, yet split a hot folder, even one of identical rows,
         over as many tasks as its size calls for. The split goes by a row's place in the staged file, which
         is the same when a lost task is run again.
         """
-        keys = self.keys if keys is None else keys
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(1, math.ceil(count / self.rows_per_file), min(cores, count // MIN_ROWS_PER_TASK))
-        dealt = staged.withColumn("_place", F.col("_metadata.row_index")).repartitionByRange(tasks, *keys, "_place")
+        placed = staged.withColumn("_place", F.col("_metadata.row_index"))
         return (
-            dealt.select(*(name for name in self.schema.names if name in keys or name not in self.keys))
-            .write.partitionBy(*keys)
-            .option("maxRecordsPerFile", self.rows_per_file)
+            placed.repartitionByRange(tasks, *self.keys, "_place")
+            .drop("_place")
+            .write.partitionBy(*self.keys)
+            .options(maxRecordsPerFile=self.rows_per_file, **_NO_SIDE_FILES, **options)
+            .option("mapreduce.output.basename", file_prefix)
             # Under a new attempt number, the commit cannot pick up task output that a killed job left behind.
-            .option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
+            .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
         )
 
     def _load(self, paths: Iterable[str], **options: str) -> DataFrame:
@@ -247,12 +249,6 @@ class FolderTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in the table's types, with empty folder values as the nulls they read back as."""
         require_columns(rows, self.schema.names)
-        text_keys = [key for key in self.keys if self.schema[key].dataType.typeName() == "string"]
+        text_keys = [key for key in self.keys if self.schema[key].dataType == STRING]
         typed = rows.select(*self.schema.names).to(self.schema)
         return typed.withColumns({key: F.when(F.col(key) != "", F.col(key)) for key in text_keys})
-
-    def _concurrently(self, write: Callable[[_Item], None], items: Iterable[_Item]) -> None:
-        """Run independent small writes side by side. The first error reaches the caller."""
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            for done in [pool.submit(inheritable_thread_target(self.spark)(write), item) for item in items]:
-                done.result()

@@ -1,12 +1,15 @@
 """Partition marks: the low and high offsets that the broker reported at each scheduled run."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlehouse.sources.log import OffsetRange
+from candlehouse.schemas import MARKS
+from candlehouse.session import small_table
+from candlehouse.sources.log import LogSource, OffsetRange
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
@@ -19,6 +22,11 @@ class Mark(NamedTuple):
     high: int | None
 
 
+def capture_marks(spark: SparkSession, source: LogSource, topics: Iterable[str], run_at: datetime) -> DataFrame:
+    """What the topics hold now, as the marks of a run. Append them to a table to make the run repeatable."""
+    return small_table(spark, [(run_at, topic, *held) for topic in topics for held in source.offsets(topic)], MARKS)
+
+
 def run_times(marks: DataFrame, topic: str) -> list[datetime]:
     """When the topic's runs took place, oldest first."""
     runs = marks.where(F.col("topic") == topic).select(F.unix_micros("run_at")).distinct()

@@ -50,7 +50,8 @@ class ArchiveUpserter(StreamJob):
 
     def plan(self, log: DataFrame) -> DataFrame:
         days = F.collect_set(F.struct(utc_date(instant("window_start")).alias("date"))).alias("days")
-        return latest(accepted(log).where(is_identified()), CANDLE_KEY, PUBLICATION_ORDER, ["window_start", *PRICES], days)
+        messages = accepted(log).where(is_identified())
+        return latest(messages, CANDLE_KEY, PUBLICATION_ORDER, ["window_start", *PRICES], days)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with RunFolder(self.spark, "batch") as run:

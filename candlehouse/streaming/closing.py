@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 from candlehouse.functions.candles import FIVE_MINUTES, ONE_MINUTE
 from candlehouse.functions.times import MINUTE_MS, seoul_date
 from candlehouse.operators.versions import latest
-from candlehouse.schemas import DATE, LONG, PRICES, PRICE_TYPES, PUBLICATION_ORDER, PUBLICATION_TYPES, STRING, TIMESTAMP, schema_of
+from candlehouse.schemas import (
+    DATE,
+    LONG,
+    PRICE_TYPES,
+    PRICES,
+    PUBLICATION_ORDER,
+    PUBLICATION_TYPES,
+    STRING,
+    TIMESTAMP,
+    schema_of,
+)
 from candlehouse.session import small_table
 from candlehouse.sources.folders import FolderTable
 from candlehouse.storage import Files, RunFolder, write_table
@@ -66,12 +76,12 @@ class FinalCandles(StreamJob):
             still_open = self._open(batch_id - 1).select(*messages.columns)
             candles = run.stage(_merged(messages.where(on_time).union(still_open)).withColumns(stamp))
 
-            closing = (self._deadline >= before) & (self._deadline < clock)
+            closed_before, closed_now = self._deadline < before, self._deadline < clock
             self.late.append_once(messages.where(~on_time).withColumns(stamp), self.receipt(batch_id, "late"))
-            self.closed.append_once(candles.where(closing), self.receipt(batch_id, "closed"))
+            self.closed.append_once(candles.where(closed_now & ~closed_before), self.receipt(batch_id, "closed"))
             if batch_id:
-                self.amendments.append_once(candles.where(self._deadline < before), self.receipt(batch_id, "amendments"))
-            write_table(candles.where(self._deadline >= clock), self._open_path(batch_id))
+                self.amendments.append_once(candles.where(closed_before), self.receipt(batch_id, "amendments"))
+            write_table(candles.where(~closed_now), self._open_path(batch_id))
         self._files.write_text(self._clock_path(batch_id), str(clock))
 
     def read(self) -> DataFrame:

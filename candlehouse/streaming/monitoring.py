@@ -15,7 +15,8 @@ from candlehouse.streaming.job import AggregationJob, StreamJob
 # A window raises an alert when more than one message in this many is rejected.
 MESSAGES_PER_TOLERATED_REJECT = 20
 
-SESSION_GAP_MINUTES = 15
+# A longer pause than this ends a stock's session.
+GAP_MINUTES = 15
 
 
 class IngestHealth(AggregationJob):
@@ -49,9 +50,11 @@ class FeedSessions(StreamJob):
     cells are then merged with the stored sessions that end late enough to be affected.
     """
 
-    def __init__(self, spark: SparkSession, path: str, checkpoint: str, topic: str, gap_minutes: int = SESSION_GAP_MINUTES):
+    def __init__(self, spark: SparkSession, path: str, checkpoint: str, topic: str, gap_minutes: int = GAP_MINUTES):
         super().__init__(spark, checkpoint, topic)
-        schema = schema_of(stock_code=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, messages=LONG, batch=LONG, last_date=DATE)
+        schema = schema_of(
+            stock_code=STRING, first_at=TIMESTAMP, last_at=TIMESTAMP, messages=LONG, batch=LONG, last_date=DATE
+        )
         self.table = FolderTable(spark, path, schema, ["last_date"])
         self._gap_micros = gap_minutes * MINUTE_MS * 1000
 

@@ -9,11 +9,30 @@ from candlehouse.operators.bars import sound
 from candlehouse.operators.decode import accepted
 from candlehouse.operators.joins import join_lookup, matching
 from candlehouse.operators.versions import latest
-from candlehouse.schemas import DATE, DOUBLE, INT, LONG, PRICES, PRICE_TYPES, PUBLICATION_ORDER, PUBLICATION_TYPES, STRING, TIMESTAMP, schema_of
+from candlehouse.schemas import (
+    DATE,
+    DOUBLE,
+    INT,
+    LONG,
+    PRICE_TYPES,
+    PRICES,
+    PUBLICATION_ORDER,
+    PUBLICATION_TYPES,
+    STRING,
+    TIMESTAMP,
+    schema_of,
+)
 from candlehouse.sources.folders import FolderTable
 from candlehouse.storage import Files, RunFolder, write_table
 from candlehouse.streaming.job import AggregationJob, StreamJob
 
+_LATEST = schema_of(stock_code=STRING, candle=STRING, bar_end=TIMESTAMP, **PRICE_TYPES)
+_MINUTES = schema_of(stock_code=STRING, bar_end=TIMESTAMP, **PUBLICATION_TYPES, **PRICE_TYPES, date=DATE, hour=INT)
+_HOURS = schema_of(stock_code=STRING, hour_end=TIMESTAMP, **PRICE_TYPES, minutes=LONG, date=DATE)
+_ALERTS = schema_of(
+    stock_code=STRING, trade_date=DATE, direction=STRING, reference_close=DOUBLE, first_end=TIMESTAMP, messages=LONG
+)
+
 
 def sound_candles(log: DataFrame, *labels: str) -> DataFrame:
     """The sound candles among raw messages that have one of these labels."""
@@ -27,8 +46,7 @@ class LatestPrices(AggregationJob):
 
     def __init__(self, spark: SparkSession, path: str, checkpoint: str, topic: str):
         super().__init__(spark, checkpoint, topic)
-        schema = schema_of(stock_code=STRING, candle=STRING, bar_end=TIMESTAMP, **PRICE_TYPES)
-        self.table = FolderTable(spark, path, schema, ["candle"])
+        self.table = FolderTable(spark, path, _LATEST, ["candle"])
 
     def plan(self, log: DataFrame) -> DataFrame:
         return latest(sound_candles(log, ONE_MINUTE, FIVE_MINUTES), self.key, ["bar_end", *PUBLICATION_ORDER], PRICES)
@@ -43,10 +61,8 @@ class HourlyBars(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, checkpoint: str, topic: str):
         super().__init__(spark, checkpoint, topic)
-        minute = schema_of(stock_code=STRING, bar_end=TIMESTAMP, **PUBLICATION_TYPES, **PRICE_TYPES, date=DATE, hour=INT)
-        hour = schema_of(stock_code=STRING, hour_end=TIMESTAMP, **PRICE_TYPES, minutes=LONG, date=DATE)
-        self.minutes = FolderTable(spark, f"{self.checkpoint}/minutes", minute, ["date", "hour"])
-        self.hours = FolderTable(spark, path, hour, ["date"])
+        self.minutes = FolderTable(spark, f"{self.checkpoint}/minutes", _MINUTES, ["date", "hour"])
+        self.hours = FolderTable(spark, path, _HOURS, ["date"])
 
     def plan(self, log: DataFrame) -> DataFrame:
         hour_end = ceil_time("bar_end", HOUR_MS)
@@ -58,7 +74,8 @@ class HourlyBars(StreamJob):
         self.minutes.recover()
         with RunFolder(self.spark, "batch") as run:
             fresh = run.stage(latest(batch, key, PUBLICATION_ORDER, PRICES))
-            current = run.stage(latest(self.minutes.read_folders(fresh).unionByName(fresh), key, PUBLICATION_ORDER, PRICES))
+            versions = self.minutes.read_folders(fresh).unionByName(fresh)
+            current = run.stage(latest(versions, key, PUBLICATION_ORDER, PRICES))
             self.minutes.upsert(matching(current, fresh, key), key)
             hours = current.groupBy("stock_code", "date", ceil_time("bar_end", HOUR_MS).alias("hour_end"))
             self.hours.upsert(hours.agg(*rolled_up(), F.count("*").alias("minutes")), ["stock_code", "hour_end"])
@@ -78,19 +95,16 @@ class PriceAlerts(AggregationJob):
 
     def __init__(self, archive: DataFrame, path: str, checkpoint: str, topic: str):
         super().__init__(archive.sparkSession, checkpoint, topic)
-        schema = schema_of(
-            stock_code=STRING, trade_date=DATE, direction=STRING, reference_close=DOUBLE, first_end=TIMESTAMP, messages=LONG
-        )
-        self.table = FolderTable(self.spark, path, schema, ["trade_date"])
+        self.table = FolderTable(self.spark, path, _ALERTS, ["trade_date"])
         self.archive = archive
 
     def plan(self, log: DataFrame) -> DataFrame:
         close = F.col("reference_close")
-        breaches = F.array(F.when(10 * F.col("high") >= 11 * close, "up"), F.when(10 * F.col("low") <= 9 * close, "down"))
+        up, down = 10 * F.col("high") >= 11 * close, 10 * F.col("low") <= 9 * close
         return (
             join_lookup(sound(accepted(log)), self._last_closes(), ["stock_code"], spread_by=F.col("offset"))
             .where(F.col("bar_end") > F.col("closed_at"))
-            .withColumn("direction", F.explode(breaches))
+            .withColumn("direction", F.explode(F.array(F.when(up, "up"), F.when(down, "down"))))
             .where(F.col("direction").isNotNull())
             .groupBy("stock_code", seoul_date("bar_end").alias("trade_date"), "direction", close)
             .agg(F.min("bar_end").alias("first_end"), F.count("*").alias("messages"))
@@ -98,7 +112,8 @@ class PriceAlerts(AggregationJob):
 
     def _last_closes(self) -> DataFrame:
         path, files = f"{self.checkpoint}/closes", Files(self.spark, self.checkpoint)
-        last = latest(sound(self.archive.where(F.col("candle") == FIVE_MINUTES)), ["stock_code"], ["bar_end"], ["close"])
+        candles = sound(self.archive.where(F.col("candle") == FIVE_MINUTES))
+        last = latest(candles, ["stock_code"], ["bar_end"], ["close"])
         closes = last.withColumnsRenamed({"bar_end": "closed_at", "close": "reference_close"})
         if not files.exists(f"{path}/_ready"):
             write_table(closes, path)

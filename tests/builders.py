@@ -1,7 +1,6 @@
 """Small inputs for tests. Every message, code and price here is made up."""
 
 import json
-import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -37,7 +36,9 @@ def text_of(time: datetime) -> str:
     return time.isoformat(timespec="milliseconds").replace("+00:00", "Z")
 
 
-def payload(code: object = "000100", end: datetime = at(5), price: float = 100.0, label: object = "5m", **changes: object) -> bytes:
+def payload(
+    code: object = "000100", end: datetime = at(5), price: float = 100.0, label: object = "5m", **changes: object
+) -> bytes:
     """A candle message in the feed's usual layout. A change to ``ABSENT`` drops the key."""
     start = end - timedelta(minutes=1 if label == "1m" else 5)
     fields = {
@@ -54,7 +55,12 @@ def payload(code: object = "000100", end: datetime = at(5), price: float = 100.0
 
 
 def message(
-    value: bytes | None, offset: int, partition: int = 0, topic: str = "candles", time: datetime = at(6), time_type: int = 0
+    value: bytes | None,
+    offset: int,
+    partition: int = 0,
+    topic: str = "candles",
+    time: datetime = at(6),
+    time_type: int = 0,
 ) -> tuple:
     return None, value, topic, partition, offset, time, time_type
 
@@ -64,7 +70,9 @@ def messages(values: Iterable[bytes | None], first_offset: int = 0, **envelope:
     return [message(value, offset, **envelope) for offset, value in enumerate(values, first_offset)]
 
 
-def archive_row(code: str | None = "000100", end: datetime = at(5), price: float = 100.0, label: str | None = "5m") -> tuple:
+def archive_row(
+    code: str | None = "000100", end: datetime = at(5), price: float = 100.0, label: str | None = "5m"
+) -> tuple:
     """The row that ``payload`` with the same arguments is archived as."""
     start = end - timedelta(minutes=1 if label == "1m" else 5)
     return text_of(end), price, price + 2, price - 1, price + 1, label, start.year, start.month, start.day, code
@@ -109,7 +117,8 @@ def rows_with_returns(returns: Mapping[str, Sequence[float]]) -> list[tuple]:
         for index, value in enumerate(values):
             if not np.isnan(value):
                 end, close = slot_end(index), 100 * float(np.exp(value))
-                rows.append((text_of(end), 100.0, max(100.0, close), min(100.0, close), close, "5m", end.year, end.month, end.day, code))
+                prices = (100.0, max(100.0, close), min(100.0, close), close)
+                rows.append((text_of(end), *prices, "5m", end.year, end.month, end.day, code))
     return rows
 
 
@@ -133,98 +142,3 @@ def file_names(folder: Path | str) -> set[str]:
     """The data files under a folder that a reader would see, as relative paths."""
     paths = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
     return {str(path) for path in paths if not any(part[0] in "_." for part in path.parts)}
-
-
-def odd_log(seed: int = 1, count: int = 700) -> list[tuple]:
-    """A feed in which few candles are sent many times, with ties, slow clocks, odd values and every fault."""
-    rng = random.Random(seed)
-    nan, infinity = float("nan"), float("inf")
-    offsets = {("candles", 0): 2**32 - 40, ("candles", 3): 0, ("candles", 6): 2**24 - 70, ("candles_retry", 0): 5, ("Candles", 0): 0}
-    rows = []
-    for _ in range(count):
-        label = rng.choice(["1m"] * 6 + ["5m"] * 4 + ["5M", "", None])
-        end = at(rng.choice([0, 5, 55, 60, 65, 125]) - (rng.randrange(3) if label == "1m" else 0), rng.choice([14, 14, 17, 21]))
-        code = rng.choice(["000417"] * 8 + ["000100"] * 4 + ["000417 ", "a/b=%41", 417, "", None])
-        changes = rng.choice(
-            [{}] * 24
-            + [{"open": None}, {"close": nan}, {"high": infinity}, {"low": 500}, {"low": 0}, {"open": "100.5"}, {"low": []}]
-            + [{"volume": 7}, {"volume": "7"}, {"note": {"close": [1, None]}}, {"close": ABSENT}, {"window": None}]
-            + [{"window": {"start": start, "end": text_of(end)}} for start in ("pending", None, text_of(end - timedelta(days=2)))]
-            + [{"window": {"start": text_of(end), "end": other}} for other in ("", None, text_of(end).lower(), text_of(end)[:-3] + "Z")]
-            + [{"종목코드": ABSENT, "stock_code": "000100"}]
-        )
-        value = payload(code, end, rng.choice([100.0, 100.0, 101.0, 80.0, 130.0]), label, **changes)
-        damaged = [None, value[:40], b"\xff" + value, b"\xef\xbb\xbf" + value, value + b" x", b"[" + value + b"]", b""]
-        value = rng.choice([value] * 60 + damaged + [value.decode().encode("cp949")])
-        topic, partition = position = rng.choice([*offsets][:3] * 4 + [*offsets])
-        offsets[position] += rng.choice([1] * 30 + [2, 64, 130, 2**25])
-        time = end + timedelta(minutes=rng.choice([-1, 0, 0, 1, 10, 10.001, 25, -540, 780, 3000]))
-        time, time_type = rng.choice([(time, 0)] * 30 + [(time, 1), (datetime.fromtimestamp(-0.001, UTC), -1)])
-        rows.append(message(value, offsets[position], partition, topic, time, time_type))
-    return rows + messages([b'{"alive":true}', b"{}"], 9, topic="heartbeats")
-
-
-def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """All tables, small and full of nulls, repeats, ties, off-grid times and garbled codes."""
-    rng, log = random.Random(seed), odd_log(seed)
-
-    marks = [(at(780, 14), "unused", 0, 0, 0)]
-    for topic, partition in sorted({row[2:4] for row in log} - {("Candles", 0)}):
-        held = [row[4] for row in log if row[2:4] == (topic, partition)]
-        for night, (low, high) in enumerate([(0, 0.3), (0.1, 0.2), (0.5, 0.8), (0.6, 0.99)]):
-            low, high = (held[int(share * len(held))] for share in (low, high))
-            marks.append((at(780, 14 + night), topic, partition, *rng.choice([(low, high + 1)] * 4 + [(None, high), (low, None)])))
-
-    market = [rng.gauss(0, 0.004) for _ in range(400)]
-    archive = []
-    for code, beta, slots in [("000417", 1, range(400)), ("000100", 1, range(30, 330, 2)), ("000200", 0, range(90, 140)), ("000300", -1, range(12))]:
-        price = 100.0
-        for index in slots:
-            end = slot_end(index) + timedelta(seconds=rng.choice([0] * 40 + [61]))
-            close = round(price * (1 + beta * (market[index] + rng.gauss(0, 0.002))) * rng.choice([1] * 80 + [1.2, 0.8]), 1)
-            row = (text_of(end), price, max(price, close) + rng.choice([0, 1]), min(price, close), close, "5m", end.year, end.month, end.day, code)
-            archive += [row] * rng.choice([1] * 12 + [0, 2]) + [(row[0], price, price, price, price, *row[5:])] * (rng.random() < 0.05)
-            price = close if abs(close / price - 1) < 0.1 else price
-    for row in rng.sample(archive, 40):
-        column, value = rng.choice([(0, None), (0, "2024-02-30T00:00:00.000Z"), (1, float("nan")), (2, 1.0), (3, -1.0), (4, None), (5, " 5m")])
-        archive.append((*row[:column], value, *row[column + 1 :]))
-    archive += [archive_row(code, at(5, 1)) for code in (None, "", "A000417", " 417 ", "100", "AA100", "999999")]
-    archive += [(*archive_row()[:6], *date, "000100") for date in [(None,) * 3, (2024, None, 1), (2024, 11, 31), (2024, 12, 8), (2024, 12, 32)]]
-    archive += [archive_row(code, at(5, days)) for code in ("000100", "000900") for days in (-7, 14, 15)]
-
-    records = []
-    for offset, row in enumerate(rng.choices(archive[:40] + archive[-18:], k=90)):
-        start = rng.choice([row[0], row[0], None, text_of(at(0, 2))])
-        records.append((rng.choice("ab"), offset % 2, offset, rng.randrange(3), start, row[0], row[9], rng.choice([row[1], None, 7.0]), *row[2:6]))
-
-    day = [at(0, days).date() for days in range(7)]
-    return {
-        "candle_log": log,
-        "partition_marks": marks,
-        "candle_records": records,
-        "candle_archive": archive,
-        "stock_listings": [
-            ("000417", "tech", "chips", None, None),
-            ("000100", "tech", "chips", day[1], day[3]),
-            ("000200", "Tech", "chips", None, None),
-            ("000300", None, None, None, None),
-            ("000400", "idle", "chips", None, None),
-        ],
-        "stock_splits": [
-            *[("000417", day[2], 1, 2)] * 2,
-            ("000417", day[2], 2, 3),
-            ("000417", day[6], 5, 1),
-            ("000100", None, 1, 2),
-            ("000100", day[1], 0, 2),
-            ("000100", day[1], 1, None),
-            ("000400", day[1], 1, 2),
-        ],
-        "trading_days": [
-            (day[0], at(0), at(390)),
-            (day[1], at(60, 1), at(203, 1)),
-            (day[2], at(2, 2), at(390, 2)),
-            (day[3], at(0, 3), at(4, 3)),
-            (day[4], at(-30, 4), at(390, 4)),
-            (day[6], at(0, 6), at(30, 6)),
-        ],
-    }

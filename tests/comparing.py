@@ -54,8 +54,12 @@ def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Sort by the exact columns first, so that rounding cannot change which rows are compared."""
 
     def place(row: tuple) -> tuple:
-        exact = [(index, value) for index, value in enumerate(row) if value is not None and not isinstance(value, float)]
-        floats = [(index, value != value, value if value == value else 0) for index, value in enumerate(row) if isinstance(value, float)]
+        exact, floats = [], []
+        for index, value in enumerate(row):
+            if isinstance(value, float):
+                floats.append((index, 1, 0.0) if math.isnan(value) else (index, 0, value))
+            elif value is not None:
+                exact.append((index, value))
         return exact, floats
 
     return sorted(map(tuple, rows), key=place)

@@ -77,7 +77,8 @@ def test_replacing_leaves_no_earlier_folder_whatever_the_session_says(spark, arc
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_failed_empty_and_misshapen_input_leave_the_archive_alone(spark, archive, rows, adaptive):
     before = set(Path(archive.path).rglob("*"))
-    failing = rows(MONDAY, WEDNESDAY).repartition(2).withColumn("candle", F.when(F.col("day") == 18, F.raise_error("lost")))
+    fault = F.when(F.col("day") == 18, F.raise_error("lost"))
+    failing = rows(MONDAY, WEDNESDAY).repartition(2).withColumn("candle", fault)
     with session_setting(spark, "spark.sql.adaptive.enabled", adaptive):
         for write in (archive.replace, archive.replace_folders):
             with pytest.raises(Exception, match="lost"):
@@ -113,9 +114,13 @@ def test_replacing_a_period_takes_whole_days_and_no_others(archive, rows):
     assert len(before & file_names(archive.path)) == 2
 
 
-def test_expiry_names_old_days_and_deletes_nothing(archive):
-    assert archive.expired_folders(date(2024, 12, 17)) == [f"{archive.path}/year=2024/month=12/day=16"]
-    assert_rows(archive.read(), STORED)
+def test_expiry_deletes_only_through_the_owner_and_rewrites_nothing(archive):
+    before, cutoff = file_names(archive.path), date(2024, 12, 17)
+    assert upkeep.expire(archive, cutoff, delete=lambda _: None) == [f"{archive.path}/year=2024/month=12/day=16"]
+    assert file_names(archive.path) == before
+    assert [len(upkeep.expire(archive, cutoff, delete=shutil.rmtree)) for _ in range(2)] == [1, 0]
+    assert file_names(archive.path) == {name for name in before if "day=16" not in name}
+    assert_rows(archive.read(), STORED[1:])
 
 
 def test_a_hot_folder_of_identical_rows_is_written_by_several_tasks(spark, tmp_path, rows):
@@ -135,10 +140,18 @@ def test_an_append_cut_short_is_completed_without_doubling(archive, rows, tmp_pa
     leftover = Path(archive.path, "_temporary/0/task_202401010000_0001_m_000000", unmoved)
     leftover.parent.mkdir(parents=True)
     Path(archive.path, unmoved).rename(leftover)
+    Path(receipt, "landed").unlink()
     assert [archive.append_once(rows(*batch), receipt) for _ in range(2)] == [1, 0]
     assert_rows(archive.read(), STORED + batch)
 
 
+def test_a_finished_append_stays_finished_after_its_files_are_rewritten(archive, rows, tmp_path):
+    archive.append_once(rows(WEDNESDAY, WEDNESDAY), str(tmp_path / "receipt"))
+    upkeep.deduplicate(archive)
+    assert archive.append_once(rows(WEDNESDAY, WEDNESDAY), str(tmp_path / "receipt")) == 0
+    assert_rows(archive.read(), {*STORED, WEDNESDAY})
+
+
 def test_an_upsert_follows_a_candle_out_of_its_folder_and_touches_no_other(archive, rows):
     dated, before = archive_row(end=at(10), price=7.0), file_names(archive.path)
     changes = rows(dated, OTHER_STOCK)

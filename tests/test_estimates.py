@@ -23,18 +23,20 @@ from tests.builders import (
     bars_of,
     data_folder,
     frame,
-    message,
-    odd_tables,
+    messages,
     payload,
     rows_with_returns,
     slot_end,
 )
 from tests.comparing import assert_rows, rows_of, run_sql
+from tests.odd_data import odd_tables
 
 
 @pytest.fixture(scope="module", params=["odd", "sample"])
 def data_dir(request, tmp_path_factory, data_root):
-    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables()) if request.param == "odd" else str(data_root / "sf0.01")
+    if request.param == "odd":
+        return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+    return str(data_root / "sf0.01")
 
 
 def exact(sql, data_dir):
@@ -67,8 +69,8 @@ def test_return_quantiles_stand_at_the_right_rank(spark, data_dir):
 def test_busiest_stocks_stand_out_from_more_codes_than_the_sketch_holds(spark):
     codes = ["hot"] * 20_000 + ["busy"] * 1_250 + ["quiet"] * 550 + [str(code) for code in range(38_200)]
     random.Random(1).shuffle(codes)
-    messages = frame(spark, [(code,) for code in [*codes, None]], schema_of(stock_code=STRING)).repartition(5)
-    found, true = rows_of(sketches.busiest_stocks(messages)), Counter(codes)
+    sent = frame(spark, [(code,) for code in [*codes, None]], schema_of(stock_code=STRING)).repartition(5)
+    found, true = rows_of(sketches.busiest_stocks(sent)), Counter(codes)
     assert [code for code, _, _ in found] == ["busy", "hot"]
     assert all(total == len(codes) and abs(count - true[code]) <= 0.005 * total for code, count, total in found)
 
@@ -78,10 +80,18 @@ def test_range_forecasts_match_least_squares_on_later_days(spark, tmp_path):
     ranges = {f"{stock:06d}": rng.uniform(0.01, 0.05) * rng.lognormal(0, 0.3, 30) for stock in range(12)}
     slots = {code: np.kron(days, [1] + [np.nan] * (SLOTS_PER_DAY - 1)) for code, days in ranges.items()}
     bars = bars_of(spark, rows_with_returns(slots | {"young": [0.01]}))
-    examples = {(code, day): [1, days[day - 1], days[day - 5 : day].mean()] for code, days in ranges.items() for day in range(5, 30)}
+    examples = {
+        (code, day): [1, days[day - 1], days[day - 5 : day].mean()]
+        for code, days in ranges.items()
+        for day in range(5, 30)
+    }
     training = [key for key in examples if key[1] < cutoff]
     weights = np.linalg.lstsq([examples[key] for key in training], [ranges[code][day] for code, day in training])[0]
-    expected = [(code, at(days=day).date(), float(ranges[code][day]), float(weights @ x)) for (code, day), x in examples.items() if day >= cutoff]
+    expected = [
+        (code, at(days=day).date(), float(ranges[code][day]), float(weights @ features))
+        for (code, day), features in examples.items()
+        if day >= cutoff
+    ]
 
     path = str(tmp_path / "model")
     assert_rows(forecasts.forecast_ranges(bars, at(days=cutoff).date(), path), expected)
@@ -92,21 +102,33 @@ def test_range_forecasts_match_least_squares_on_later_days(spark, tmp_path):
 
 def test_direction_forecasts_are_as_good_as_newtons_method_on_later_days(spark, tmp_path):
     rng, length, cutoff = np.random.default_rng(2), CHUNK_ROWS + 200, 10
-    returns = {code: np.convolve(rng.normal(0, 0.01, length), [1, -0.6])[:length] * (rng.random(length) < 0.9) for code in "abc"}
-    examples = {(code, index): [1, *r[index - 3 : index]] for code, r in returns.items() for index in range(3, length) if r[index]}
+    # Each move partly undoes the one before, and a tenth of the bars do not move at all.
+    returns = {
+        code: np.convolve(rng.normal(0, 0.01, length), [1, -0.6])[:length] * (rng.random(length) < 0.9)
+        for code in "abc"
+    }
+    examples = {
+        (code, index): [1, *values[index - 3 : index]]
+        for code, values in returns.items()
+        for index in range(3, length)
+        if values[index]
+    }
     x, up = np.array(list(examples.values())), np.array([returns[code][index] > 0 for code, index in examples])
     later, weights = np.array([index >= cutoff * SLOTS_PER_DAY for _, index in examples]), np.zeros(4)
     for _ in range(20):
         chance = 1 / (1 + np.exp(-x[~later] @ weights))
-        weights += np.linalg.solve((x[~later].T * chance * (1 - chance)) @ x[~later], x[~later].T @ (up[~later] - chance))
+        curvature = (x[~later].T * chance * (1 - chance)) @ x[~later]
+        weights += np.linalg.solve(curvature, x[~later].T @ (up[~later] - chance))
 
     def log_loss(chances):
         return -np.log(np.where(up[later], chances, 1 - chances)).mean()
 
-    path = str(tmp_path / "model")
-    found = rows_of(forecasts.forecast_directions(bars_of(spark, rows_with_returns(returns)), at(days=cutoff).date(), path))
-    assert [row[:3] for row in found] == [(code, slot_end(index), returns[code][index] > 0) for code, index in itertools.compress(examples, later)]
-    assert log_loss(np.array([row[3] for row in found])) <= min(0.66, log_loss(1 / (1 + np.exp(-x[later] @ weights))) + 0.0005)
+    bars, path = bars_of(spark, rows_with_returns(returns)), str(tmp_path / "model")
+    found = rows_of(forecasts.forecast_directions(bars, at(days=cutoff).date(), path))
+    scored = [(code, slot_end(index), returns[code][index] > 0) for code, index in itertools.compress(examples, later)]
+    assert [row[:3] for row in found] == scored
+    newtons_loss = log_loss(1 / (1 + np.exp(-x[later] @ weights)))
+    assert log_loss(np.array([row[3] for row in found])) <= min(0.66, newtons_loss + 0.0005)
     assert PipelineModel.load(path).stages[-1].numFeatures == 3
 
 
@@ -156,7 +178,8 @@ def test_factors_capture_what_a_full_decomposition_does(spark, side_by_side, req
         assert [row[:2] for row in found] == list(itertools.product(list(returns)[:-1], range(1, count + 1)))
         loadings = np.array([row[2] for row in found]).reshape(-1, count)
         captured = ((matrix.T @ loadings) ** 2).sum(axis=0)
-        assert np.allclose(loadings.T @ loadings, np.eye(count), rtol=0, atol=1e-8) and (np.diff(captured) <= 1e-15).all()
+        assert np.allclose(loadings.T @ loadings, np.eye(count), rtol=0, atol=1e-8)
+        assert (np.diff(captured) <= 1e-15).all()
         assert captured.sum() >= 0.99 * (np.linalg.svd(matrix, compute_uv=False)[:count] ** 2).sum()
 
     side_by_side(request.node, check)
@@ -193,19 +216,20 @@ def test_planted_anomalies_rank_first_with_their_reason(spark, tmp_path):
             oddity, end = planted.get((code, index)), slot_end(index)
             # The calm stock's odd range is an everyday one for the wild stock.
             move = 10.0 if oddity == "range" else rng.uniform(0.5, 1) * width
-            prices = {"open": 100.0, "high": 100 + move, "low": 100.0, "close": 100.0 + move if oddity == "range" else 100.0}
+            close = 100.0 + move if oddity == "range" else 100.0
+            prices = {"open": 100.0, "high": 100 + move, "low": 100.0, "close": close}
             sent = end + timedelta(seconds=40_000 if oddity == "delay" else rng.uniform(1, 3))
-            log += [message(payload(code, end, **prices), len(log) + copy, time=sent) for copy in range(30 if oddity == "repeats" else 1)]
+            log += messages([payload(code, end, **prices)] * (30 if oddity == "repeats" else 1), len(log), time=sent)
             if index < 2 * SLOTS_PER_DAY:
                 row = archive_row(code, end)
                 archived.append((row[0], *prices.values(), *row[5:]))
-            if oddity == "range":
-                planted[code, index + 1] = None
-    log += [message(value, -offset) for offset, value in enumerate([None, payload(None), payload(label=None), payload(low=0)], 1)]
+    log += messages([None, payload(None), payload(label=None), payload(low=0)], len(log))
 
     found = estimates.candle_anomaly_scores(spark, data_folder(tmp_path, candle_log=log, candle_archive=archived))
     rows = rows_of(found.where("rank IS NOT NULL").select("rank", "stock_code", "bar_end", "reason", "score"))
     assert found.count() == 3 * SLOTS_PER_DAY and [row[0] for row in rows] == list(range(1, len(rows) + 1))
     assert [row[4] for row in rows] == sorted((row[4] for row in rows), reverse=True)
     # The candle after the odd range opens far from that close.
-    assert {row[1:4] for row in rows[:5]} == {(code, slot_end(index), reason or "jump") for (code, index), reason in planted.items()}
+    planted["calm", 171] = "jump"
+    expected = {(code, slot_end(index), reason) for (code, index), reason in planted.items()}
+    assert {row[1:4] for row in rows[:5]} == expected

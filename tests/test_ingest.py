@@ -18,6 +18,7 @@ from candlehouse.schemas import MARKS, RECORDS
 from candlehouse.settings import Settings
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.log import FileLog
+from candlehouse.sources.marks import capture_marks
 from tests.builders import archive_row, at, deliver, file_names, frame, messages, payload, text_of
 from tests.comparing import assert_rows
 
@@ -47,7 +48,8 @@ def test_a_candle_is_filed_by_its_window_and_not_by_its_message_time(spark, tmp_
         assert [ingest.archive_topic(log, "candles", archive) for _ in range(2)] == [2, 2]
     assert "archived 2 accepted messages" in caplog.text
     assert_rows(archive.read(), [archive_row("005930")] * 2)
-    assert {str(Path(name).parent) for name in file_names(archive.path)} == {"year=2024/month=12/day=16/stock_code=005930"}
+    (name,) = file_names(archive.path)
+    assert name.startswith("year=2024/month=12/day=16/stock_code=005930/")
 
 
 def test_a_replay_ignores_what_arrives_after_it_began(spark, tmp_path):
@@ -72,19 +74,29 @@ def test_the_archive_outlives_bad_runs_and_a_restart_needs_no_cleaning(spark, tm
 
 
 def test_a_scheduled_run_reports_the_partitions_it_leaves_out(spark, tmp_path, archive, caplog):
-    log = deliver(spark, tmp_path / "log", [row for partition in range(3) for row in messages(priced(1, 2, 3), partition=partition)])
-    marks = frame(spark, [(at(1), "candles", 0, 1, 2), (at(1), "candles", 1, 0, None), (at(2), "candles", 0, 3, 3)], MARKS)
+    rows = [row for partition in range(3) for row in messages(priced(1, 2, 3), partition=partition)]
+    runs = [(at(1), "candles", 0, 1, 2), (at(1), "candles", 1, 0, None), (at(2), "candles", 0, 3, 3)]
+    log, marks = deliver(spark, tmp_path / "log", rows), frame(spark, runs, MARKS)
     assert ingest.archive_run(log, marks, "candles", at(1), archive) == 1
     assert "partitions [1, 2]" in caplog.text
     assert ingest.archive_run(log, marks, "candles", at(2), archive) == 0
     assert_rows(archive.read(), rows_priced(2))
 
 
+def test_captured_marks_make_a_run_repeatable(spark, tmp_path, archive):
+    log = deliver(spark, tmp_path / "log", messages(priced(1, 2), 5))
+    marks = capture_marks(spark, log, ["candles", "unknown"], at(780))
+    assert_rows(marks, [(at(780), "candles", 0, 5, 7)])
+    deliver(spark, tmp_path / "log", messages(priced(3), 7))
+    assert ingest.archive_run(log, marks, "candles", at(780), archive) == 2
+
+
 def test_the_quarantine_keeps_raw_bytes_and_a_rerun_replaces_it(spark, tmp_path, archive):
-    log, quarantine = deliver(spark, tmp_path / "log", messages([payload(), b"\xff", None])), str(tmp_path / "quarantine")
+    log = deliver(spark, tmp_path / "log", messages([payload(), b"\xff", None]))
+    quarantine = str(tmp_path / "quarantine")
     for _ in range(2):
         counts = ingest.archive_with_quarantine(log, "candles", archive, quarantine)
-    assert {outcome: count for outcome, count in counts.items() if count} == {"archived": 1, "invalid_utf8": 1, "tombstone": 1}
+    assert counts == dict.fromkeys(ingest.OUTCOMES, 0) | {"archived": 1, "invalid_utf8": 1, "tombstone": 1}
     assert_rows(
         spark.read.parquet(quarantine),
         [("candles", 0, 1, at(6), b"\xff", "invalid_utf8"), ("candles", 0, 2, at(6), None, "tombstone")],
@@ -92,7 +104,8 @@ def test_the_quarantine_keeps_raw_bytes_and_a_rerun_replaces_it(spark, tmp_path,
 
 
 def test_recovery_can_work_a_quarantine_table_off_in_place(spark, tmp_path, archive):
-    log, quarantine = deliver(spark, tmp_path / "log", messages([payload(open="5"), b"\xff"])), str(tmp_path / "quarantine")
+    log = deliver(spark, tmp_path / "log", messages([payload(open="5"), b"\xff"]))
+    quarantine = str(tmp_path / "quarantine")
     ingest.archive_with_quarantine(log, "candles", archive, quarantine)
     recovered = ingest.recover_rejected(spark.read.parquet(quarantine), str(tmp_path / "recovered"), quarantine)
     assert_rows(recovered.select("offset", "open"), [(0, 5.0)])
@@ -155,7 +168,12 @@ def test_the_command_runs_from_the_environment_alone(spark, tmp_path, archive):
         "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell",
     }
     done = subprocess.run(
-        [sys.executable, "-m", "candlehouse"], env=os.environ | environment, cwd=tmp_path, capture_output=True, text=True, timeout=300
+        [sys.executable, "-m", "candlehouse"],
+        env=os.environ | environment,
+        cwd=tmp_path,
+        capture_output=True,
+        text=True,
+        timeout=300,
     )
     assert done.returncode == 0 and "archived 1 rows" in done.stdout, done.stderr
     assert_rows(archive.read(), rows_priced(1))

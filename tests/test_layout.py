@@ -53,6 +53,7 @@ def test_refiling_moves_an_opening_auction_candle_to_its_trading_date(spark):
 
 
 def test_garbled_codes_are_undone_once(spark):
-    forms = {" A417 ": "000417", "000417 ": "000417", "AA417": "A417", "a417": "a417", "417\n": "417\n", "1234567": "1234567", "A": ""}
+    forms = {" A417 ": "000417", "000417 ": "000417", "AA417": "A417", "A": ""}
+    forms |= {code: code for code in ("a417", "417\n", "1234567")}
     codes = frame(spark, [(code,) for code in forms], schema_of(code=STRING))
     assert_rows(codes.select("code", listed_form(F.col("code"))), forms.items())

@@ -22,7 +22,10 @@ def market_of(stocks, group_size, seed=1):
     """Groups that move together more or less closely, with gaps, and a few stocks that are hard cases."""
     rng = np.random.default_rng(seed)
     groups = rng.normal(0, 0.01, (stocks // group_size + 1, SLOTS))
-    returns = {f"{index:06d}": groups[index // group_size] + rng.normal(0, rng.uniform(0.004, 0.014), SLOTS) for index in range(stocks)}
+    returns = {
+        f"{index:06d}": groups[index // group_size] + rng.normal(0, rng.uniform(0.004, 0.014), SLOTS)
+        for index in range(stocks)
+    }
     for values in returns.values():
         values[rng.random(SLOTS) < 0.1] = np.nan
     early = np.arange(SLOTS) < 40
@@ -61,17 +64,25 @@ def cosine_pairs(returns):
 @pytest.mark.parametrize("tile_stocks", [4, 512])
 def test_industry_correlations_are_exact(spark, tile_stocks):
     returns = market_of(24, 6)
-    industry = {code: None if code == "000001" else "small" if code < "000004" else "large" for code in returns if code != "000002"}
+    industry = {code: "small" if code < "000004" else "large" for code in returns if code != "000002"}
+    industry["000001"] = None
     listings = frame(spark, [(code, None, name, None, None) for code, name in industry.items()], LISTINGS)
-    expected = [(a, b, industry[a], *rest) for a, b, *rest in pearson_pairs(returns) if industry.get(a) and industry[a] == industry.get(b)]
-    assert_rows(industry_correlations(bars_of(spark, rows_with_returns(returns)), listings, tile_stocks=tile_stocks), expected)
+    expected = [
+        (a, b, industry[a], *figures)
+        for a, b, *figures in pearson_pairs(returns)
+        if industry.get(a) and industry[a] == industry.get(b)
+    ]
+    bars = bars_of(spark, rows_with_returns(returns))
+    assert_rows(industry_correlations(bars, listings, tile_stocks=tile_stocks), expected)
 
 
 @pytest.mark.parametrize("tile_stocks", [7, 512])
 def test_clusters_follow_chains_through_tiles(spark, tile_stocks):
     steps = np.random.default_rng(2).normal(0, 0.01, (22, SLOTS))
-    returns = market_of(24, 6) | {f"chain{(7 * link) % 20:02d}": steps[link : link + 3].sum(axis=0) for link in range(20)}
-    clusters = roots_of(returns, [(a, b) for a, b, _, correlation in pearson_pairs(returns) if (correlation or 0) >= 0.5])
+    chain = {f"chain{(7 * link) % 20:02d}": steps[link : link + 3].sum(axis=0) for link in range(20)}
+    returns = market_of(24, 6) | chain
+    links = [(a, b) for a, b, _, correlation in pearson_pairs(returns) if (correlation or 0) >= 0.5]
+    clusters = roots_of(returns, links)
     assert clusters["chain07"] == ("chain00", 20)
     found = correlation_clusters(bars_of(spark, rows_with_returns(returns)), tile_stocks=tile_stocks)
     assert_rows(found, [(code, *cluster) for code, cluster in clusters.items()])
@@ -93,8 +104,8 @@ def test_a_small_market_is_searched_without_misses(spark):
 
 def test_screening_misses_few_pairs_and_invents_none(spark):
     returns = market_of(520, 3)
-    expected = cosine_pairs(returns)
-    found = rows_of(similar_stocks(bars_of(spark, rows_with_returns(returns)), tile_stocks=32, max_unscreened=0))
+    bars, expected = bars_of(spark, rows_with_returns(returns)), cosine_pairs(returns)
+    found = rows_of(similar_stocks(bars, tile_stocks=32, bucket_stocks=64, max_unscreened=0))
     assert len({(a, b) for a, b, _ in found}) == len(found) >= 0.97 * len(expected) > 100
     assert all(math.isclose(cosine, expected[a, b], rel_tol=1e-9) for a, b, cosine in found)
 

@@ -1,18 +1,18 @@
 """Every query with a fixed result against its DuckDB SQL, and every query on tables that hold nothing."""
 
-import inspect
-
 import pytest
 
 from candlehouse.errors import EmptyInputError
+from candlehouse.queries import __main__ as command
 from candlehouse.queries import archiving, audit, estimates, live, market, sql_of, steps, upkeep
-from tests.builders import data_folder, odd_tables
+from candlehouse.queries.catalogue import all_queries, queries_in
+from tests.builders import data_folder
 from tests.comparing import assert_matches_sql, rows_of
+from tests.odd_data import odd_tables
 
 
-def queries_of(*modules):
-    members = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction) if member[1].__module__ == module.__name__)
-    return [pytest.param(function, id=name) for name, function in members if not name.startswith("_")]
+def queries_of(*groups):
+    return [pytest.param(query, id=name) for name, query in queries_in(*groups).items()]
 
 
 EXACT = queries_of(archiving, steps, audit, upkeep, market, live)
@@ -56,3 +56,14 @@ def test_copes_with_empty_tables(spark, empty_folder, side_by_side, request, que
             assert rows_of(query(spark, empty_folder)) == []
 
     side_by_side(request.node, check)
+
+
+def test_the_command_lists_every_query_with_its_purpose(capsys):
+    command.main([])
+    assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+
+
+def test_the_command_writes_a_result(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(command, "build_session", lambda: spark)
+    command.main(["offset_ranges", odd_folder, "--output", str(tmp_path / "result")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), sql_of(audit.offset_ranges), odd_folder)

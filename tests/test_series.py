@@ -13,16 +13,23 @@ from candlehouse.operators.series import CHUNK_ROWS, running
 from candlehouse.queries import audit, market, sql_of
 from candlehouse.schemas import LONG, STRING, schema_of
 from candlehouse.sources.tables import Tables
-from tests.builders import archive_row, at, data_folder, frame, message, odd_log, payload, slot_end
+from tests.builders import archive_row, at, data_folder, frame, message, payload, slot_end
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.odd_data import odd_log
 
 
 @pytest.mark.parametrize("exclusive", [False, True])
 def test_a_running_sum_carries_across_blocks(spark, exclusive):
     rng = random.Random(1)
-    series = {key: [(place, rng.randrange(9)) for place in sorted(rng.sample(range(-500, 500), 60))] for key in ("a", "", None)}
-    rows = frame(spark, [(key, *pair) for key in series for pair in series[key]], schema_of(key=STRING, place=LONG, value=LONG))
-    summed = running(rows, "sum", F.sum, F.col("value"), keys=["key"], order=["place"], block=F.shiftright("place", 5), exclusive=exclusive)
+    series = {
+        key: [(place, rng.randrange(9)) for place in sorted(rng.sample(range(-500, 500), 60))]
+        for key in ("a", "", None)
+    }
+    schema, block = schema_of(key=STRING, place=LONG, value=LONG), F.shiftright("place", 5)
+    rows = frame(spark, [(key, *pair) for key in series for pair in series[key]], schema)
+    summed = running(
+        rows, "sum", F.sum, F.col("value"), keys=["key"], order=["place"], block=block, exclusive=exclusive
+    )
 
     expected = []
     for key, pairs in series.items():
@@ -35,7 +42,8 @@ def test_a_running_sum_carries_across_blocks(spark, exclusive):
 def long_history(tmp_path_factory):
     """Histories around the chunk size, one of which stands still for more than a chunk and one for ever."""
     rng, rows = random.Random(2), []
-    for code, length in {"long": 3 * CHUNK_ROWS + 5, "exact": CHUNK_ROWS, "flat": CHUNK_ROWS + 1, "short": 15, "one": 1}.items():
+    lengths = {"long": 3 * CHUNK_ROWS + 5, "exact": CHUNK_ROWS, "flat": CHUNK_ROWS + 1, "short": 15, "one": 1}
+    for code, length in lengths.items():
         price = 50_000.0
         for index in range(length):
             still = code == "flat" or 700 < index < 800 + CHUNK_ROWS
@@ -44,7 +52,9 @@ def long_history(tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("long"), candle_archive=rows)
 
 
-@pytest.mark.parametrize("query", [market.exponential_averages, market.wilder_rsi_atr, market.bollinger_bands, market.max_drawdown])
+@pytest.mark.parametrize(
+    "query", [market.exponential_averages, market.wilder_rsi_atr, market.bollinger_bands, market.max_drawdown]
+)
 def test_indicators_run_on_across_chunks(spark, long_history, query):
     assert_matches_sql(query(spark, long_history), sql_of(query), long_history)
 
@@ -60,13 +70,13 @@ def test_the_history_of_a_hot_candle_is_built_in_blocks(spark, tmp_path):
 def test_a_point_in_time_read_gives_the_version_current_then(spark, tmp_path):
     log = [message(payload(price=price), offset, time=at(offset)) for offset, price in enumerate([1.0, 1.0, 2.0, 1.0])]
     history = versions.version_history(accepted(Tables(spark, data_folder(tmp_path, candle_log=log)).feed))
-    current = [rows_of(versions.as_of(history, int(at(minute).timestamp() * 1000)).select("version")) for minute in (-1, 1, 2, 9)]
+    current = [rows_of(versions.as_of(history, at(minute)).select("version")) for minute in (-1, 1, 2, 9)]
     assert current == [[], [(1,)], [(2,)], [(3,)]]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(spark, how):
-    facts = frame(spark, [(key, index) for index, key in enumerate(["hot"] * 50 + ["cold", "none", None])], schema_of(key=STRING, id=LONG))
+    facts = frame(spark, list(enumerate(["hot"] * 50 + ["cold", "none", None])), schema_of(id=LONG, key=STRING))
     lookup = frame(spark, [("hot", 1), ("cold", 2), ("cold", 3), ("unused", 4)], schema_of(key=STRING, value=LONG))
     salted = join_lookup(facts, lookup, ["key"], spread_by=F.col("id"), how=how, max_broadcast_rows=3)
     assert_rows(salted, rows_of(facts.join(lookup, "key", how)))

@@ -1,5 +1,6 @@
 """Sources and settings. The hosts and keys in this file are made up for the tests."""
 
+import itertools
 import json
 from types import SimpleNamespace
 
@@ -31,7 +32,7 @@ def test_a_file_log_reads_exactly_the_given_ranges(spark, tmp_path, partitions):
     log = deliver(spark, tmp_path, rows + messages([payload()] * 5, topic="other"))
     read = log.read("candles", [OffsetRange(partition, 1, 3) for partition in range(partitions)])
     assert read.columns == LOG.names
-    assert_rows(read.select("partition", "offset"), [(partition, offset) for partition in range(partitions) for offset in (1, 2)])
+    assert_rows(read.select("partition", "offset"), itertools.product(range(partitions), (1, 2)))
 
 
 def test_a_file_log_reports_its_offsets(spark, tmp_path):
@@ -41,7 +42,8 @@ def test_a_file_log_reports_its_offsets(spark, tmp_path):
 
 
 def test_kafka_batch_options_pin_both_ends_and_commit_nothing(spark):
-    options = KafkaLog(spark, "broker.test:9092").batch_options("candles", [OffsetRange(0, 5, 9), OffsetRange(3, 0, 2**33)])
+    ranges = [OffsetRange(0, 5, 9), OffsetRange(3, 0, 2**33)]
+    options = KafkaLog(spark, "broker.test:9092").batch_options("candles", ranges)
     assert json.loads(options["assign"]) == {"candles": [0, 3]}
     assert json.loads(options["startingOffsets"]) == {"candles": {"0": 5, "3": 0}}
     assert json.loads(options["endingOffsets"]) == {"candles": {"0": 9, "3": 2**33}}
@@ -84,7 +86,9 @@ def test_settings_come_from_the_environment_and_hide_the_keys():
     assert "made-up" not in repr(settings)
 
 
-@pytest.mark.parametrize("change", [{"TOPIC_NAME": ""}, {"MINIO_SECRET_KEY": ""}, {"KAFKA_URL": ""}, {"LOG_PATH": "/log"}])
+@pytest.mark.parametrize(
+    "change", [{"TOPIC_NAME": ""}, {"MINIO_SECRET_KEY": ""}, {"KAFKA_URL": ""}, {"LOG_PATH": "/log"}]
+)
 def test_incomplete_or_contradictory_settings_are_refused(change):
     with pytest.raises(SettingsError, match=next(iter(change))):
         Settings.from_environment(ENVIRONMENT | change)
@@ -93,7 +97,8 @@ def test_incomplete_or_contradictory_settings_are_refused(change):
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
     with pytest.raises(SettingsError):

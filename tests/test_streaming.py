@@ -13,13 +13,21 @@ from candlehouse.streaming.archiving import ArchiveAppender, ArchiveUpserter, Di
 from candlehouse.streaming.closing import FinalCandles
 from candlehouse.streaming.monitoring import FeedSessions, IngestHealth
 from candlehouse.streaming.prices import HourlyBars, LatestPrices, PriceAlerts
-from tests.builders import archive_row, at, data_folder, deliver, file_names, message, odd_tables, payload
+from tests.builders import archive_row, at, data_folder, deliver, file_names, message, payload
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.odd_data import odd_tables
+
+BOTH_TOPICS = ("candles", "candles_retry")
+
+
+def on_archive(job):
+    return lambda tables, path, checkpoint: job(Archive(tables.spark, path), checkpoint, "candles")
+
 
 JOBS = {
-    archiving.archive_available_now: lambda tables, path, state: ArchiveAppender(Archive(tables.spark, path), state, "candles"),
-    live.stream_upsert_archive: lambda tables, path, state: ArchiveUpserter(Archive(tables.spark, path), state, "candles"),
-    live.stream_dedup_candles: lambda tables, *places: DistinctCandles(tables.spark, *places, "candles", "candles_retry"),
+    archiving.archive_available_now: on_archive(ArchiveAppender),
+    live.stream_upsert_archive: on_archive(ArchiveUpserter),
+    live.stream_dedup_candles: lambda tables, *places: DistinctCandles(tables.spark, *places, *BOTH_TOPICS),
     live.stream_latest_prices: lambda tables, *places: LatestPrices(tables.spark, *places, "candles"),
     live.stream_hourly_bars: lambda tables, *places: HourlyBars(tables.spark, *places, "candles"),
     live.stream_final_candles: lambda tables, *places: FinalCandles(tables.spark, *places, "candles"),
@@ -94,8 +102,8 @@ def test_a_candle_is_published_once_when_the_clock_passes_its_deadline(spark, tm
 def test_a_late_message_joins_two_sessions_across_midnight(spark, tmp_path):
     job, before_midnight = FeedSessions(spark, *places(tmp_path), "candles"), at(15 * 60 - 5)
     first, middle, last, apart = (before_midnight + timedelta(minutes=minutes) for minutes in (0, 15, 30, 45.001))
-    job.catch_up(deliver(spark, tmp_path / "log", [message(payload(), offset, time=time) for offset, time in enumerate([first, last, apart])]))
-    assert job.read().count() == 3
+    punctual = [message(payload(), offset, time=time) for offset, time in enumerate([first, last, apart])]
+    assert job.catch_up(deliver(spark, tmp_path / "log", punctual)).count() == 3
     result = job.catch_up(deliver(spark, tmp_path / "log", [message(payload(), 3, time=middle)]))
     assert_rows(result, [("000100", first, last, 3), ("000100", apart, apart, 1)])
 
