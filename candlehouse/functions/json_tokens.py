@@ -21,6 +21,7 @@ MARK = ":"
 # Possessive, and with an optional closing quote, so that even a cut message is scanned in linear time.
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _TO_MARK = rf'"({_STRING_BODY})"?|(null|NaN|-?Infinity)(?!\s*+:)'
+# The marks again, as they stand in the text of an object or array token, or at the end of a bare word.
 _MARKED = rf'("):({_STRING_BODY}")|"([-\w]+):"|:\z'
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -75,6 +76,7 @@ def json_type(token: Column) -> Column:
 
 
 def is_number_or_null(token: Column) -> Column:
+    """Whether a token starts like none of a string, true, false, an object or an array."""
     return ~token.rlike(r"\A[:tf{\[]")
 
 

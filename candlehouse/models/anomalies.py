@@ -22,7 +22,7 @@ from candlehouse.operators.versions import latest
 from candlehouse.schemas import PRICES, PUBLICATION_ORDER
 from candlehouse.storage import stage
 
-# A stock with fewer observations of a signal is judged by the whole market's.
+# A stock with fewer observations of a signal is measured against the whole market's.
 MIN_OBSERVATIONS = 30
 
 # The least spread of each signal, which keeps a stock that never varies from making every change infinite.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candlehouse.functions import json_tokens as tokens
 from candlehouse.functions.json_tokens import MARK
 from candlehouse.schemas import FIELD_TYPES, FIELDS, POSITION, PRICES, RECORDS
-from candlehouse.sources.log import across_cores
+from candlehouse.session import across_cores
 
 # The payload's keys: at the top level, and inside "window".
 CODE_KEY = "종목코드"
@@ -28,6 +28,8 @@ TOMBSTONE, INVALID_UTF8, MALFORMED_JSON, MISSING_FIELD, TYPE_MISMATCH = FAULTS
 # What is kept of a rejected message.
 REJECT_COLUMNS = (*POSITION, "timestamp", "value", "reject_reason")
 
+# The layout that the feed normally writes. Its values are limited to what times, codes, labels and positive
+# prices consist of, so that a match is valid JSON and no value can contain a comma.
 _TEXT = r'"([0123456789TZm:.-]*)"'
 _NUMBER = r"([1-9][0-9]*(?:\.[0-9]+|))"
 _USUAL_LAYOUT = (
@@ -51,7 +53,7 @@ def classify(log: DataFrame, lenient: bool = False) -> DataFrame:
     sent as quoted digits.
     """
     usual, general, either = _routes(log.sparkSession, lenient)
-    routed = across_cores(log).withColumn("_usual", usual).withColumn("_general", general)
+    routed = across_cores(log, "offset").withColumn("_usual", usual).withColumn("_general", general)
     # A one-row generator keeps later filters above the parsing; pushed below it, each would parse again.
     return routed.select(*log.columns, F.inline(F.array(either)))
 

@@ -13,7 +13,7 @@ from candlehouse.operators.offsets import PARTITION
 from candlehouse.operators.series import running
 from candlehouse.operators.versions import latest
 from candlehouse.schemas import POSITION, PRICES, PUBLICATION_ORDER
-from candlehouse.sources.log import across_cores
+from candlehouse.session import across_cores
 from candlehouse.storage import stage
 
 # The nightly run starts at this hour, Seoul time.
@@ -47,7 +47,7 @@ def schema_drift(log: DataFrame) -> DataFrame:
     Messages are first reduced to their shape, of which there are few, and only the shapes are taken apart.
     """
     millis = F.unix_millis("timestamp")
-    shapes = across_cores(log).groupBy("topic", payload_shape().alias("shape")).agg(
+    shapes = across_cores(log, "offset").groupBy("topic", payload_shape().alias("shape")).agg(
         F.count("*").alias("messages"), F.min(millis).alias("first_seen_ms"), F.max(millis).alias("last_seen_ms")
     )
     entries = shapes.select("*", F.posexplode(F.from_json("shape", ANY_KEYS)).alias("index", "key", "type"))

@@ -31,20 +31,18 @@ class IncrementalArchiver:
     def run(self, ends: Mapping[int, int | None] | None = None) -> int:
         """Append what lies below each partition's end offset, by default all there is. Returns the rows added.
 
-        A partition whose end is missing, None or no further than before waits for a later run.
+        A partition whose end is missing, None or no further than before waits for a later run. So does
+        whatever a lagging copy of the topic does not hold yet.
         """
         held = {each.partition: each for each in self.source.offsets(self.topic)}
-        if ends is None:
-            ends = {partition: each.high for partition, each in held.items()}
+        reachable = {partition: each.high for partition, each in held.items()}
+        if ends is not None:
+            reachable = {key: min(high, ends[key]) for key, high in reachable.items() if ends.get(key) is not None}
 
         last = self._last_run()
         added = self._append(last, held) if last and not self._files.exists(f"{self._folder(last)}/done") else 0
         positions = self._positions(last)
-        advanced = {
-            partition: end
-            for partition, end in ends.items()
-            if end is not None and (partition not in positions or end > positions[partition])
-        }
+        advanced = {key: end for key, end in reachable.items() if end > positions.get(key, held[key].low)}
         if advanced:
             self._files.write_text(f"{self._folder(last + 1)}/positions.json", json.dumps(positions | advanced))
             added += self._append(last + 1, held)

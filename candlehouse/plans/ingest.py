@@ -48,7 +48,7 @@ def replay(source: LogSource, topic: str, partitions: Iterable[int] | None = Non
     return source.read(topic, ranges)
 
 
-def replay_run(source: LogSource, marks: DataFrame, topic: str, run_at: datetime) -> DataFrame:
+def replay_run(source: LogSource, marks: DataFrame, topic: str, run_at: datetime | None) -> DataFrame:
     """The topic as a scheduled run saw it. Partitions without both marks are left out, with a warning."""
     run = marks_at(marks, topic, run_at)
     ranges = retained_ranges(run)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from candlehouse.queries.catalogue import all_queries
 from candlehouse.session import build_session
+from candlehouse.storage import scratch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -24,11 +25,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.data_dir is None:
         print(inspect.getdoc(queries[options.query]))
     else:
-        result = queries[options.query](build_session(), options.data_dir)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show(truncate=40)
+        spark = build_session()
+        with scratch(spark):
+            result = queries[options.query](spark, options.data_dir)
+            if options.output:
+                result.write.parquet(options.output)
+            else:
+                result.show(truncate=40)
 
 
 if __name__ == "__main__":

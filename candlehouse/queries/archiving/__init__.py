@@ -31,10 +31,8 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_topic_records(spark: SparkSession, data_dir: str, topic: str = FEED_TOPIC) -> DataFrame:
     """The reader alone: the topic as its latest run saw it, as typed records with their provenance."""
     tables = Tables(spark, data_dir)
-    runs = run_times(tables.marks, topic)
-    if not runs:
-        return decode.records(tables.log.read(topic, []))
-    return decode.records(ingest.replay_run(tables.log, tables.marks, topic, runs[-1]))
+    latest_run = max(run_times(tables.marks, topic), default=None)
+    return decode.records(ingest.replay_run(tables.log, tables.marks, topic, latest_run))
 
 
 def write_records_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from candlehouse.operators import decode, feed, inventory, offsets, versions
 from candlehouse.operators.layout import archive_rows
 from candlehouse.queries.targets import published
 from candlehouse.sources.tables import Tables
+from candlehouse.storage import scratch
 
 
 def offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def republished_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of every revision of every candle with the period in which it was current."""
-    return published(spark, "history", versions.version_history(decode.accepted(Tables(spark, data_dir).feed)))
+    with scratch(spark):
+        return published(spark, "history", versions.version_history(decode.accepted(Tables(spark, data_dir).feed)))
 
 
 def candles_as_of(

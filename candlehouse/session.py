@@ -17,6 +17,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Spark gives a task at least this much of a file, which for a compressed log is seconds of decoding.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -47,6 +50,19 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def across_cores(rows: DataFrame, by: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal out an input that is worth several tasks but too small for Spark to give every core one.
+
+    Any other input is returned as it is, so a large one is never shuffled. A stream has no size of its own.
+    """
+    sized = rows if sized_like is None else sized_like
+    if sized.isStreaming:
+        return rows
+    size = sized._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by) if _LEAST_SPLIT_BYTES / 4 <= size < _LEAST_SPLIT_BYTES * cores else rows
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no copy of it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -4,7 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from candlehouse.errors import SettingsError
-from candlehouse.sources.object_store import ObjectStore
+from candlehouse.sources.kafka import KAFKA_PACKAGE
+from candlehouse.sources.object_store import S3_PACKAGE, ObjectStore
 from candlehouse.storage import SHARED_FOLDER_SETTING
 
 _STORE_VARIABLES = ("MINIO_URL", "MINIO_ACCESS_KEY", "MINIO_SECRET_KEY")
@@ -21,6 +22,7 @@ class Settings:
     store: ObjectStore | None = None
     master: str | None = None
     shared_folder: str | None = None
+    fetch_connectors: bool = True
     log_level: str = "INFO"
 
     @classmethod
@@ -42,6 +44,7 @@ class Settings:
             store=ObjectStore(*(given[name] for name in _STORE_VARIABLES)) if uses_store else None,
             master=given.get("SPARK_URL"),
             shared_folder=given.get("CHECKPOINT_DIR"),
+            fetch_connectors=given.get("FETCH_CONNECTORS", "true").lower() != "false",
             log_level=given.get("LOGGING_LEVEL", cls.log_level).upper(),
         )
 
@@ -50,4 +53,7 @@ class Settings:
         settings = self.store.spark_settings() if self.store else {}
         if self.shared_folder:
             settings[SHARED_FOLDER_SETTING] = self.shared_folder
+        packages = [name for name, used in [(KAFKA_PACKAGE, self.kafka_servers), (S3_PACKAGE, self.store)] if used]
+        if packages and self.fetch_connectors:
+            settings["spark.jars.packages"] = ",".join(packages)
         return settings

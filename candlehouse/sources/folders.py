@@ -5,6 +5,7 @@ the table. Every change here therefore stages its rows in durable files first, a
 Spark's writer. A table must have one writer at a time.
 """
 
+import logging
 import math
 import re
 import secrets
@@ -21,9 +22,14 @@ from candlehouse.schemas import STRING, require_columns
 from candlehouse.session import session_setting, small_table
 from candlehouse.storage import Files, RunFolder
 
+logger = logging.getLogger(__name__)
+
 ROWS_PER_FILE = 8_000_000
-MIN_ROWS_PER_TASK = 100
-MAX_VALUES_IN_FILTER = 10_000
+MAX_FOLDERS_IN_FILTER = 10_000
+
+# Either of these is enough work for a write task of its own, up to a few tasks for each core.
+_FOLDERS_PER_TASK, _ROWS_PER_TASK = 16, 500_000
+_TASKS_PER_CORE = 4
 
 # How Spark names the folder of a null value, and the characters that it escapes in other names.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -33,8 +39,13 @@ _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _JOURNAL = "_pending"
 _EMPTIED = "_emptied"
 
-# Parquet pages carry checksums of their own, so on local disks no file needs a .crc file beside it.
-_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# Most files are small, so what counts is the cost of starting one. Each gets a buffer of one page's size. And
+# since pages carry checksums of their own, no file on a local disk needs a .crc file beside it.
+_CHEAP_FILES = {
+    "parquet.page.size": str(128 * 2**10),
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def folder_name(key: str, value: object) -> str:
@@ -88,6 +99,7 @@ class FolderTable:
     def read_folders(self, folders: DataFrame) -> DataFrame:
         """The rows in the folders that ``folders`` names, by all of the keys or only some."""
         named = [key for key in self.keys if key in folders.columns]
+        folders = self._conform(folders, named).distinct()
         if set(self._branch_keys) <= set(named):
             wanted = folders.select(*(F.col(key).cast("string") for key in self._branch_keys)).distinct().collect()
             rows = self._load(filter(self._files.exists, map(self.folder, wanted)))
@@ -95,21 +107,28 @@ class FolderTable:
             rows = self.read()
         if named == self._branch_keys:
             return rows
-        # A filter keeps the files of other folders from being opened, which the join alone would not.
-        last = F.col(named[-1]).cast("string")
-        values = [value for (value,) in folders.select(last).distinct().take(MAX_VALUES_IN_FILTER + 1)]
-        if len(values) <= MAX_VALUES_IN_FILTER:
-            rows = rows.where(last.isin(values) | last.isNull())
-        return matching(rows, folders.select(*named).distinct(), named)
+        # The join decides. For few folders, a filter on their hashes also saves opening the files of all others.
+        hashed = f"xxhash64({', '.join(f'`{key}`' for key in named)})"
+        hashes = [str(value) for (value,) in folders.selectExpr(hashed).take(MAX_FOLDERS_IN_FILTER + 1)]
+        if 0 < len(hashes) <= MAX_FOLDERS_IN_FILTER:
+            rows = rows.where(f"{hashed} IN ({', '.join(hashes)})")
+        return matching(rows, folders, named)
 
     def replace(self, rows: DataFrame, allow_empty: bool = False) -> int:
-        """Make ``rows`` the whole table and return their number. A failed or empty read changes nothing."""
+        """Make ``rows`` the whole table and return their number. A failed or empty read changes nothing.
+
+        If the write itself fails, the staged rows may be the only whole copy, so they are kept.
+        """
         with RunFolder(self.spark, "replace") as run:
-            staged = run.stage(self._conform(rows))
-            count = staged.count()
+            count, writer = self._prepare(run.stage(self._conform(rows)))
             if count == 0 and not allow_empty:
                 raise EmptyInputError(f"no rows to write; {self.path} was left as it was")
-            self._writer(staged, count, partitionOverwriteMode="static").parquet(self.path, mode="overwrite")
+            try:
+                writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+            except BaseException:
+                run.keep = True
+                logger.error("%s may be incomplete; the rows meant for it are kept under %s", self.path, run.root)
+                raise
         return count
 
     def replace_folders(self, rows: DataFrame) -> int:
@@ -183,7 +202,7 @@ class FolderTable:
         try:
             self._conform(rows).write.parquet(entry.path("rows"))
             filled = self.spark.read.schema(self.schema).parquet(entry.path("rows")).select(*self.keys).distinct()
-            not_matching(folders.select(*self.keys), filled, self.keys).write.parquet(entry.path("emptied"))
+            not_matching(self._conform(folders, self.keys), filled, self.keys).write.parquet(entry.path("emptied"))
         except Exception:
             entry.remove(entry.root)
             raise
@@ -203,35 +222,38 @@ class FolderTable:
         # Spark replaces only folders that it writes a file to, so a folder left without rows gets a marker.
         key_schema = StructType([self.schema[key] for key in self.keys])
         markers = self.spark.read.schema(key_schema).parquet(f"{entry}/emptied").withColumn("line", F.lit(""))
-        if count := markers.count():
-            self._writer(markers, count, _EMPTIED, partitionOverwriteMode="dynamic").mode("overwrite").text(self.path)
+        self._overwrite_folders(markers, _EMPTIED, "text")
         self._files.touch(f"{entry}/done")
 
-    def _overwrite_folders(self, staged: DataFrame) -> int:
-        if count := staged.count():
-            self._writer(staged, count, partitionOverwriteMode="dynamic").parquet(self.path, mode="overwrite")
+    def _overwrite_folders(self, staged: DataFrame, file_prefix: str = "part", file_format: str = "parquet") -> int:
+        count, writer = self._prepare(staged, file_prefix)
+        if count:
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(file_format).save(self.path)
         return count
 
     def _append(self, staged: DataFrame, file_prefix: str = "part") -> int:
-        if count := staged.count():
-            self._writer(staged, count, file_prefix).parquet(self.path, mode="append")
+        count, writer = self._prepare(staged, file_prefix)
+        if count:
+            writer.mode("append").parquet(self.path)
         return count
 
-    def _writer(self, staged: DataFrame, count: int, file_prefix: str = "part", **options: str) -> DataFrameWriter:
-        """Deal staged rows out to tasks in folder order.
+    def _prepare(self, staged: DataFrame, file_prefix: str = "part") -> tuple[int, DataFrameWriter]:
+        """The number of staged rows, and a writer that deals them out to tasks in folder order.
 
         Ranges give nearly every folder a single file, yet split a hot folder, even one of identical rows,
         over as many tasks as its size calls for. The split goes by a row's place in the staged file, which
         is the same when a lost task is run again.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(1, math.ceil(count / self.rows_per_file), min(cores, count // MIN_ROWS_PER_TASK))
+        count, folders = staged.agg(F.count("*"), F.approx_count_distinct(F.struct(*self.keys), rsd=0.25)).first()
+        worthwhile = folders // _FOLDERS_PER_TASK + count // _ROWS_PER_TASK
+        useful = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        tasks = max(1, min(worthwhile, useful), math.ceil(count / self.rows_per_file))
         placed = staged.withColumn("_place", F.col("_metadata.row_index"))
-        return (
+        return count, (
             placed.repartitionByRange(tasks, *self.keys, "_place")
             .drop("_place")
             .write.partitionBy(*self.keys)
-            .options(maxRecordsPerFile=self.rows_per_file, **_NO_SIDE_FILES, **options)
+            .options(maxRecordsPerFile=self.rows_per_file, **_CHEAP_FILES)
             .option("mapreduce.output.basename", file_prefix)
             # Under a new attempt number, the commit cannot pick up task output that a killed job left behind.
             .option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
@@ -246,9 +268,10 @@ class FolderTable:
         with session_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "1"):
             return reader.parquet(*paths).select(*self.schema.names)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in the table's types, with empty folder values as the nulls they read back as."""
-        require_columns(rows, self.schema.names)
-        text_keys = [key for key in self.keys if self.schema[key].dataType == STRING]
-        typed = rows.select(*self.schema.names).to(self.schema)
+    def _conform(self, rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+        """The table's columns, or the named ones, in its types. Empty folder values become the nulls they read as."""
+        names = names or self.schema.names
+        require_columns(rows, names)
+        text_keys = [key for key in self.keys if key in names and self.schema[key].dataType == STRING]
+        typed = rows.select(*names).to(StructType([self.schema[name] for name in names]))
         return typed.withColumns({key: F.when(F.col(key) != "", F.col(key)) for key in text_keys})

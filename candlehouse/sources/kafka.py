@@ -1,14 +1,17 @@
-"""The message log on a Kafka cluster. Needs the ``spark-sql-kafka-0-10`` package on the class path."""
+"""The message log on a Kafka cluster. Needs ``KAFKA_PACKAGE`` on the class path."""
 
 import json
 from collections.abc import Mapping, Sequence
 
+import pyspark
 from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse.schemas import LOG
 from candlehouse.session import small_table
 from candlehouse.sources.log import OffsetRange
 
+KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+
 # A hot partition is read by many tasks, each taking at most this many offsets.
 RECORDS_PER_TASK = 1_000_000
 RECORDS_PER_MICRO_BATCH = 500_000_000

@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlehouse.schemas import INT, LOG, LONG, schema_of
-from candlehouse.session import small_table
+from candlehouse.session import across_cores, small_table
 from candlehouse.storage import Files
 
 # Up to this many ranges become a scan filter, which skips row groups. More are joined instead.
 MAX_RANGES_IN_FILTER = 64
 
-# Spark gives a task at least this much of a file, which for a compressed log is seconds of decoding.
-_LEAST_SPLIT_BYTES = 4 * 2**20
-
 
 class OffsetRange(NamedTuple):
     """The offsets of one partition from ``low`` up to, but not including, ``high``."""
@@ -41,19 +38,6 @@ class LogSource(Protocol):
         """The messages of these topics, or of all if none is named, as a stream from the beginning."""
 
 
-def across_cores(log: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal out a log that is worth several tasks but too small for Spark to give every core one.
-
-    Any other log is returned as it is, so a large one is never shuffled. A stream has no size of its own.
-    """
-    sized = log if sized_like is None else sized_like
-    if sized.isStreaming:
-        return log
-    splits = sized._jdf.queryExecution().analyzed().stats().sizeInBytes() / _LEAST_SPLIT_BYTES
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    return log.repartition(cores, "offset") if 0.25 <= splits < cores else log
-
-
 class FileLog:
     """A copy of the topics in Parquet: one file, or a folder to which files are added."""
 
@@ -88,7 +72,7 @@ class FileLog:
         if Files(self.spark, self.path).is_file(self.path):
             # The source takes a folder or a pattern, so a single file is named by a pattern.
             folder, slash, name = self.path.rpartition("/")
-            log = across_cores(reader.parquet(f"{folder}{slash}{{{name}}}"), sized_like=self.messages)
+            log = across_cores(reader.parquet(f"{folder}{slash}{{{name}}}"), "offset", sized_like=self.messages)
         else:
             log = reader.parquet(self.path)
         return log.where(F.col("topic").isin(*topics)) if topics else log

@@ -33,8 +33,8 @@ def run_times(marks: DataFrame, topic: str) -> list[datetime]:
     return sorted(_EPOCH + timedelta(microseconds=micros) for (micros,) in runs.collect())
 
 
-def marks_at(marks: DataFrame, topic: str, run_at: datetime) -> list[Mark]:
-    """The marks of one run: one for each partition that the topic had."""
+def marks_at(marks: DataFrame, topic: str, run_at: datetime | None) -> list[Mark]:
+    """The marks of one run: one for each partition that the topic had, and none if there was no such run."""
     run = marks.where((F.col("topic") == topic) & (F.col("run_at") == F.lit(run_at)))
     return sorted(Mark(*row) for row in run.select("partition", "low_offset", "high_offset").collect())
 

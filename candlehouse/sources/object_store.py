@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass, field
 
+# The connector's version must be that of the Hadoop client inside Spark.
+S3_PACKAGE = "org.apache.hadoop:hadoop-aws:3.4.2"
+
 
 @dataclass(frozen=True)
 class ObjectStore:

@@ -6,6 +6,9 @@ loss of any executor. The only thing that this library ever deletes is a ``RunFo
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,12 +79,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 class RunFolder:
-    """A new, uniquely named folder that belongs to this run. As a context manager it cleans up on exit."""
+    """A new, uniquely named folder that belongs to this run. A ``with`` block removes it unless ``keep`` is set."""
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         parent = parent or f"{shared_folder(spark)}/candlehouse"
         self.spark = spark
         self.root = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.keep = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -107,9 +111,24 @@ class RunFolder:
         return self
 
     def __exit__(self, *_) -> None:
-        self.remove(self.root)
+        if not self.keep:
+            self.remove(self.root)
+
+
+_scratch: ContextVar[RunFolder | None] = ContextVar("scratch", default=None)
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """``RunFolder.stage`` for rows behind a lazy result. Like a checkpoint, the files outlive the call."""
-    return RunFolder(rows.sparkSession, "staged").stage(rows)
+    """``RunFolder.stage`` for rows behind a lazy result. The files stay, like a checkpoint's, unless in ``scratch``."""
+    return (_scratch.get() or RunFolder(rows.sparkSession, "staged")).stage(rows)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what operators ``stage`` inside this block when it ends. Write or collect their results before then."""
+    with RunFolder(spark, "scratch") as run:
+        outer = _scratch.set(run)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)

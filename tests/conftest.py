@@ -6,6 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+# Tests run thousands of tiny jobs, so they gain from quick compiling and from keeping what was compiled.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -15,9 +22,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_START)
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
@@ -46,6 +54,6 @@ def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable[[pytest.It
                     outcomes[item.nodeid] = pool.submit(check, **item.callspec.params)
         return outcomes[case.nodeid].result()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield outcome
     pool.shutdown(cancel_futures=True)

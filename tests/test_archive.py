@@ -68,6 +68,20 @@ def test_a_stock_day_opens_only_its_own_folder(archive):
     assert absent.isEmpty() and absent.dtypes == found.dtypes
 
 
+@pytest.mark.parametrize("folders_in_filter", [1, 10])
+def test_named_folders_are_read_exactly(archive, rows, monkeypatch, folders_in_filter):
+    monkeypatch.setattr("candlehouse.sources.folders.MAX_FOLDERS_IN_FILTER", folders_in_filter)
+    named = rows(MONDAY, OTHER_STOCK, UNDATED, WEDNESDAY).withColumn("year", F.col("year").cast("long"))
+    assert_rows(archive.read_folders(named), [MONDAY, OTHER_STOCK, UNDATED])
+    assert_rows(archive.read_folders(rows(OTHER_STOCK).select("stock_code")), [OTHER_STOCK])
+
+
+def test_files_of_unnamed_folders_are_not_opened(archive, rows):
+    for path in Path(archive.folder([2024, 12, 17, "000100"])).glob("*.parquet"):
+        path.write_bytes(b"made-up damage")
+    assert_rows(archive.read_folders(rows(MONDAY, OTHER_STOCK)), [MONDAY, OTHER_STOCK])
+
+
 def test_replacing_leaves_no_earlier_folder_whatever_the_session_says(spark, archive, rows):
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         archive.replace(rows(WEDNESDAY))
@@ -91,10 +105,12 @@ def test_failed_empty_and_misshapen_input_leave_the_archive_alone(spark, archive
     assert set(Path(archive.path).rglob("*")) == before
 
 
-def test_a_write_error_reaches_the_caller(spark, tmp_path, rows):
+def test_a_write_error_reaches_the_caller_and_the_rows_are_kept(spark, tmp_path, rows, caplog):
     (tmp_path / "file").touch()
     with pytest.raises(Exception, match="file"):
         Archive(spark, str(tmp_path / "file" / "archive")).replace(rows(MONDAY))
+    kept = caplog.messages[-1].rpartition(" kept under ")[2]
+    assert_rows(spark.read.parquet(f"{kept}/*"), [MONDAY])
 
 
 def test_replacing_folders_spares_the_others(archive, rows):

@@ -132,6 +132,15 @@ def test_incremental_runs_take_each_offset_once(spark, tmp_path, archive):
     assert_rows(archive.read(), rows_priced(1, 1, 3, 4, 5))
 
 
+def test_an_incremental_run_does_not_skip_what_a_lagging_copy_lacks(spark, tmp_path, archive):
+    log = deliver(spark, tmp_path / "log", messages(priced(1)))
+    archiver = IncrementalArchiver(log, "candles", archive, str(tmp_path / "progress"))
+    assert archiver.run({0: 2, 1: 1}) == 1
+    deliver(spark, tmp_path / "log", messages(priced(2, 3), 1) + messages(priced(4), partition=1))
+    assert archiver.run({0: 2, 1: 1}) == 2
+    assert_rows(archive.read(), rows_priced(1, 2, 4))
+
+
 @pytest.mark.parametrize("rows_landed", [False, True])
 def test_an_interrupted_incremental_run_is_finished_by_the_next(spark, tmp_path, archive, monkeypatch, rows_landed):
     log = deliver(spark, tmp_path / "log", messages(priced(1, 1, 3)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from candlehouse.operators import decode
 from candlehouse.operators.layout import archive_rows
 from candlehouse.queries import archiving, audit, market
-from candlehouse.sources.log import across_cores
+from candlehouse.session import across_cores
 from candlehouse.sources.tables import Tables
 
 # The JVM does not compile longer methods, which makes generated code several times slower.
@@ -39,8 +39,10 @@ def test_decoding_is_one_narrow_pass_in_the_jvm(spark, folder):
 def test_only_a_log_too_small_to_split_is_dealt_out(spark, data_root):
     log = Tables(spark, str(data_root / "sf0.1")).messages
     large = reduce(DataFrame.union, [log] * spark.sparkContext.defaultParallelism)
-    assert across_cores(log).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert across_cores(large) is large
+    assert across_cores(log, "offset").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert across_cores(large, "offset") is large
+    of_unknown_size = spark.createDataFrame([(1,)], "offset long")
+    assert across_cores(of_unknown_size, "offset") is of_unknown_size
 
 
 def test_offset_bounds_reach_the_scan(spark, folder):

@@ -2,17 +2,19 @@
 
 import itertools
 import json
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from candlehouse.errors import SettingsError
 from candlehouse.schemas import LOG
 from candlehouse.settings import Settings
-from candlehouse.sources.kafka import KafkaLog, in_log_schema
+from candlehouse.sources.kafka import KAFKA_PACKAGE, KafkaLog, in_log_schema
 from candlehouse.sources.log import MAX_RANGES_IN_FILTER, OffsetRange
-from candlehouse.sources.object_store import ObjectStore
-from candlehouse.storage import RunFolder, shared_folder
+from candlehouse.sources.object_store import S3_PACKAGE, ObjectStore
+from candlehouse.storage import RunFolder, scratch, shared_folder, stage
 from tests.builders import deliver, frame, messages, payload
 from tests.comparing import assert_rows
 
@@ -86,6 +88,19 @@ def test_settings_come_from_the_environment_and_hide_the_keys():
     assert "made-up" not in repr(settings)
 
 
+def test_the_connectors_in_use_are_fetched_unless_they_are_installed():
+    def packages(**changes):
+        return Settings.from_environment(ENVIRONMENT | changes).spark_settings().get("spark.jars.packages")
+
+    assert packages() == f"{KAFKA_PACKAGE},{S3_PACKAGE}"
+    assert packages(KAFKA_URL="", LOG_PATH="/log") == S3_PACKAGE
+    assert packages(FETCH_CONNECTORS="false") is None
+
+
+def test_the_s3_connector_matches_sparks_hadoop(spark):
+    assert S3_PACKAGE.endswith(":" + spark._jvm.org.apache.hadoop.util.VersionInfo.getVersion())
+
+
 @pytest.mark.parametrize(
     "change", [{"TOPIC_NAME": ""}, {"MINIO_SECRET_KEY": ""}, {"KAFKA_URL": ""}, {"LOG_PATH": "/log"}]
 )
@@ -113,3 +128,13 @@ def test_a_run_folder_removes_only_what_is_its_own(spark, tmp_path):
             with pytest.raises(ValueError):
                 run.remove(path)
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
+
+
+def test_staged_rows_lie_in_the_shared_folder_until_their_scratch_block_ends(spark):
+    def file_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path)
+
+    with scratch(spark):
+        inside = file_of(stage(spark.range(3)))
+        assert inside.exists() and inside.is_relative_to(urlparse(shared_folder(spark)).path)
+    assert not inside.exists() and file_of(stage(spark.range(3))).exists()
