@@ -5,6 +5,7 @@ import os
 import subprocess
 import sys
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from candlehouse import __main__ as command
 from candlehouse.errors import EmptyInputError
 from candlehouse.plans import ingest, upkeep
 from candlehouse.plans.incremental import IncrementalArchiver
-from candlehouse.schemas import MARKS, RECORDS
+from candlehouse.schemas import MARKS, PRICES, RECORDS
 from candlehouse.settings import Settings
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.log import FileLog
@@ -52,6 +53,14 @@ def test_a_candle_is_filed_by_its_window_and_not_by_its_message_time(spark, tmp_
     assert name.startswith("year=2024/month=12/day=16/stock_code=005930/")
 
 
+def test_records_with_whole_number_prices_are_archived_as_doubles(spark, archive):
+    record = ("candles", 0, 0, 0, text_of(at(0)), text_of(at(5)), "000100", *archive_row()[1:6])
+    records = frame(spark, [record], RECORDS).withColumns({name: F.col(name).cast("long") for name in PRICES})
+    ingest.write_records(records, archive)
+    assert spark.read.parquet(archive.path).select(*PRICES).dtypes == [(name, "double") for name in PRICES]
+    assert_rows(archive.read(), [archive_row()])
+
+
 def test_a_replay_ignores_what_arrives_after_it_began(spark, tmp_path):
     replayed = ingest.replay(deliver(spark, tmp_path, messages(priced(1, 2))), "candles")
     deliver(spark, tmp_path, messages(priced(3), first_offset=2))
@@ -165,6 +174,15 @@ def test_each_mode_of_the_command(spark, tmp_path, archive, mode, expected):
     assert command.run(spark, settings, mode, str(tmp_path / "progress")) == archive.read().count() == expected
 
 
+def test_the_command_fails_and_stops_its_session_when_the_job_fails(monkeypatch):
+    session = Mock()
+    monkeypatch.setattr(command, "build_session", lambda *_: session)
+    monkeypatch.setattr(command, "run", Mock(side_effect=OSError("the store is down")))
+    with pytest.raises(OSError, match="the store is down"):
+        command.main([], {"TOPIC_NAME": "candles", "LOG_PATH": "/log", "MINIO_PATH": "/archive"})
+    session.stop.assert_called_once()
+
+
 def test_the_command_runs_from_the_environment_alone(spark, tmp_path, archive):
     log = deliver(spark, tmp_path / "log", messages(priced(1)))
     environment = {

@@ -6,14 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from candlehouse.operators import versions
+from candlehouse.operators import indicators, versions
 from candlehouse.operators.decode import accepted
 from candlehouse.operators.joins import join_lookup
 from candlehouse.operators.series import CHUNK_ROWS, running
 from candlehouse.queries import audit, market, sql_of
 from candlehouse.schemas import LONG, STRING, schema_of
 from candlehouse.sources.tables import Tables
-from tests.builders import archive_row, at, data_folder, frame, message, payload, slot_end
+from tests.builders import archive_row, at, bars_of, data_folder, frame, message, payload, slot_end
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.odd_data import odd_log
 
@@ -59,6 +59,11 @@ def test_indicators_run_on_across_chunks(spark, long_history, query):
     assert_matches_sql(query(spark, long_history), sql_of(query), long_history)
 
 
+def test_an_average_too_short_to_compute_in_chunks_is_refused(spark):
+    with pytest.raises(ValueError, match="longer average"):
+        indicators.exponential_averages(bars_of(spark, [archive_row()]), lengths=[2])
+
+
 def test_the_history_of_a_hot_candle_is_built_in_blocks(spark, tmp_path):
     rng = random.Random(3)
     stuck = [message(payload(price=rng.choice([1.0] * 6 + [2.0])), offset, partition=9) for offset in range(400)]
