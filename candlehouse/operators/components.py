@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-The number of passes grows with the logarithm of a chain's length, not with the length, and no node's
-neighbours are ever gathered in one place.
+The number of passes grows with the logarithm of a chain's length, not with the length. No node's
+neighbours are ever gathered in one place: the links of a hub are spread over all partitions.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlehouse.storage import stage
+from candlehouse.operators.joins import join_spread
+from candlehouse.storage import RunFolder, stage
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -16,10 +17,14 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     The roots themselves get no row.
     """
     ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = stage(ordered.where(F.col("node") != F.col("root")).distinct())
-    while not _only_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
-    return edges
+    with RunFolder(links.sparkSession, "components") as run:
+        edges = run.stage(ordered.where(F.col("node") != F.col("root")).distinct())
+        while not _only_stars(edges):
+            halfway = run.stage(_large_star(edges))
+            run.release(edges)
+            edges = run.stage(_small_star(halfway))
+            run.release(halfway)
+        return stage(edges)
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -29,13 +34,14 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest one."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    joined = join_spread(edges, onward, ["root"], F.col("node"), "left")
+    return joined.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node, and its smaller neighbours, to the smallest of those."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_smallest_neighbours(edges), "node")
+    joined = join_spread(edges, _smallest_neighbours(edges), ["node"], F.col("root"))
     return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlehouse.session import shuffle_partitions
+
 # Lookup rows are a few dozen bytes wide, so this keeps a broadcast to some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 32
@@ -30,6 +32,20 @@ def join_lookup(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def join_spread(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Join facts that are cheap to read twice to a lookup that is about as large, however hot a key may be.
+
+    The facts of each key are dealt out over all partitions by ``spread_by``, and a lookup row is repeated only for
+    the salts that its key really has. So a rare key costs one row, and a hot one a row per partition.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(facts.sparkSession))).cast("int")
+    dealt = facts.withColumn("_salt", salt)
+    wanted = dealt.select(*on, "_salt").distinct().join(lookup, list(on))
+    return dealt.join(wanted, [*on, "_salt"], how).drop("_salt")
+
+
 def matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that agree with one of ``others`` in these columns."""
     return _filter_join(rows, others, on, "left_semi")

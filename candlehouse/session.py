@@ -3,7 +3,7 @@
 import sys
 import threading
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -44,6 +44,15 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
                 spark.conf.set(key, before)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block a job's shuffle files go when the job ends, rather than at some later garbage collection."""
+    return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few local rows. Going through Arrow lets the planner see how small it is."""
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}

@@ -86,6 +86,7 @@ class RunFolder:
         self.spark = spark
         self.root = f"{parent}/{label}-{uuid.uuid4().hex}"
         self.keep = False
+        self._staged: list[tuple[DataFrame, str]] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -98,7 +99,16 @@ class RunFolder:
         """
         path = self.path(f"stage-{uuid.uuid4().hex}")
         rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        staged = self.spark.read.schema(rows.schema).parquet(path)
+        self._staged.append((staged, path))
+        return staged
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete the files behind results of this folder's ``stage`` that nothing will read again."""
+        for staged, path in list(self._staged):
+            if any(staged is table for table in tables):
+                self.remove(path)
+                self._staged = [entry for entry in self._staged if entry[0] is not staged]
 
     def remove(self, path: str) -> None:
         """Delete this folder or something in it. Any other path is refused."""
