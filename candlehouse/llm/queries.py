@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlehouse.llm import bpe, decontamination, quality, repeats, simhash
+from candlehouse.llm import bpe, decontamination, language, main_text, perplexity, quality, repeats, simhash, toxicity
 from candlehouse.llm.sampling import in_fold
 from candlehouse.llm.tables import multilingual_tokenizer, read_table
 from candlehouse.llm.texts import blockwise, offsets_of, sizes_of
@@ -30,6 +30,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether the classifier flags it."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document: whether it contains a benchmark item, how many, and the fewest edits to one of them."""
     docs = read_table(spark, data_dir, "documents")
@@ -45,6 +52,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, a block per line."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = multilingual_tokenizer()
@@ -54,6 +66,22 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", ids_digest, decoded_digest)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, its probability, and whether that is high enough to rely on."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 5, 0)
+    identified = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability and perplexity under a model of the corpus, beside plain word frequencies."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 5, 1)
+    model = perplexity.fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    figures = ["n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"]
+    return perplexity.score_texts(docs, model).select("doc_id", held_out.alias("held_out"), *figures)
+
+
 def _ids_digests(ids: pa.Array) -> pa.Array:
     """SHA-256 of each list as little-endian unsigned 32-bit integers."""
     values, bounds = ids.flatten().to_numpy().astype("<u4"), offsets_of(sizes_of(ids))
