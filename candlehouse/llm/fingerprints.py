@@ -1,6 +1,6 @@
 """Context-triggered piecewise hashes (Kornblum, 2006): short fingerprints that stay alike when a text is edited.
 
-A rolling hash of the last seven bytes ends a chunk once in ``block size`` bytes on average, wherever the content says
+A rolling hash of the last few bytes ends a chunk once in ``block size`` bytes on average, wherever the content says
 so. Each chunk gives one character, so an edit changes only the characters of the chunks that it touches. A fingerprint
 is ``size:signature:signature``, at a block size and at twice that size. The size is chosen so that a signature of at
 most 64 characters covers the whole text, however long. The format follows that of ssdeep, but the values differ.
@@ -25,6 +25,7 @@ ALPHABET = (string.ascii_uppercase + string.ascii_lowercase + string.digits + "+
 WINDOW_BYTES = 7
 COMMON_RUN = 7
 
+_NARROW_BITS = 5
 _FINGERPRINT = re.compile(r"(\d+):([A-Za-z0-9+/]{0,64}):([A-Za-z0-9+/]{0,64})")
 
 
@@ -77,13 +78,20 @@ def likenesses(ones: pa.Array, others: pa.Array) -> pa.Array:
 
 
 def _rolling_hashes(text: bytes) -> np.ndarray:
-    """A 32-bit hash of the window that ends at each byte."""
+    """A 32-bit hash of what comes up to each byte. The top bits, which decide small blocks, see one window.
+
+    The others see four, since a text with few different words would otherwise have no boundaries of large blocks.
+    """
     last_eight = np.ndarray(len(text), "<u8", bytes(7) + text + bytes(1), strides=(1,))
     windows = last_eight >> np.uint64(64 - 8 * WINDOW_BYTES)
     windows *= np.uint64(0x9E3779B97F4A7C15)
     windows ^= windows >> np.uint64(32)
     windows *= np.uint64(0x9E3779B97F4A7C15)
-    return (windows >> np.uint64(32)).astype(np.uint32)
+    narrow = (windows >> np.uint64(32)).astype(np.uint32)
+    wide = narrow.copy()
+    for reach in (WINDOW_BYTES, 2 * WINDOW_BYTES):
+        wide[reach:] += wide[:-reach] * np.uint32(2 * reach + 1)
+    return narrow >> (32 - _NARROW_BITS) << (32 - _NARROW_BITS) | wide >> _NARROW_BITS
 
 
 def _signature(text: bytes, edges: list[int]) -> bytes:
