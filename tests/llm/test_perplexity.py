@@ -19,9 +19,10 @@ def tokens_of(text):
 
 def assert_counts_and_base(rows, texts, training):
     counts = Counter(token for text in training for token in tokens_of(text))
+    total = counts.total() + 0.5 * (len(counts) + 1)
     for doc_id, text in texts.items():
         tokens, row = tokens_of(text), rows[doc_id]
-        base = sum(math.log10((counts[each] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for each in tokens)
+        base = sum(math.log10((counts[each] + 0.5) / total) for each in tokens)
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(each in counts for each in tokens))
         assert row.base_score == pytest.approx(base, rel=1e-10) and -math.inf < row.score <= 0
 
