@@ -87,7 +87,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     def languages(texts: pa.Array) -> pa.Array:
         known = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False) & bool(model.languages)
         chances = model.probabilities(texts) if model.languages else np.zeros((len(texts), 1))
-        names = pa.array([*model.languages, UNDETERMINED]).take(np.where(known, chances.argmax(1), len(model.languages)))
+        names = pa.array([UNDETERMINED, *model.languages]).take(known * (1 + chances.argmax(axis=1)))
         scores = known * chances.max(axis=1)
         return struct_of(lang_pred=names, score=scores, accepted=known & (scores >= model.threshold))
 
@@ -132,7 +132,8 @@ def _descend(
     shares = (times / np.bincount(owners)[cells >> BUCKET_BITS]).astype(np.float32)
     updates = min(_UPDATES, 50 * len(texts))
     for step, drawn in enumerate(random.integers(len(texts), size=updates)):
-        rows, share = cells[bounds[drawn] : bounds[drawn + 1]] % 2**BUCKET_BITS, shares[bounds[drawn] : bounds[drawn + 1]]
+        own = slice(bounds[drawn], bounds[drawn + 1])
+        rows, share = cells[own] % 2**BUCKET_BITS, shares[own]
         vectors = embeddings[rows]
         mean = share @ vectors
         error = _softmax(mean @ weights)

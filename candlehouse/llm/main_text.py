@@ -43,8 +43,10 @@ STOP_WORDS = frozenset(
 
 # HTML elements, by what they mean for the text.
 _BLOCK_TAGS = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table td th tr ul""".split()
+    """
+    address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table td th tr ul
+    """.split()
 )
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,9 +56,11 @@ _SELF_CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {
 
 # Words in a class, id or role by which pages name what is not their article.
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
+    """
+    ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies copyright dialog disclaimer footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget
+    """.split()
 )
 
 _MARKUP = re.compile(

@@ -219,8 +219,8 @@ def _merged(table: pa.Table, busy: np.ndarray, discount: float) -> Shard:
     """A shard from the counts of all blocks. It knows its busy words even if it got none of their pairs."""
     vocabularies, contexts, dishes, counts = zip(*opened(table))
     words, places = np.unique(np.concatenate([*vocabularies, busy]), return_inverse=True)
-    starts = offsets_of([len(each) for each in vocabularies])
-    keys = [places[start:][before] << 32 | places[start:][after] for start, before, after in zip(starts, contexts, dishes)]
+    by_block = np.split(places, offsets_of([len(each) for each in vocabularies])[1:])
+    keys = [own[before] << 32 | own[after] for own, before, after in zip(by_block, contexts, dishes)]
     keys, pair = np.unique(np.concatenate(keys), return_inverse=True)
     customers = np.bincount(pair, np.concatenate(counts), len(keys)).astype(np.int64)
     tables = np.rint(customers**discount).astype(np.int64)
@@ -252,7 +252,8 @@ def _answers(
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         senders, words, *figures = zip(*opened(table))
         distinct, places = np.unique(np.concatenate(words), return_inverse=True)
-        counts, restaurant_tables, customers = (np.bincount(places, np.concatenate(x)).astype(np.int64) for x in figures)
+        sums = (np.bincount(places, np.concatenate(each)).astype(np.int64) for each in figures)
+        counts, restaurant_tables, customers = sums
         tables = np.minimum(customers, 1)
         if sweep:
             opening = np.full(len(distinct), strength + discount * max(parent.tables - 1, 0))

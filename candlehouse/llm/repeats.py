@@ -52,7 +52,9 @@ _BYTE_HASHES = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint6
 _CUT = "n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
 
 
-def cut_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_bucket_segments: int = MAX_BUCKET_SEGMENTS) -> DataFrame:
+def cut_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, max_bucket_segments: int = MAX_BUCKET_SEGMENTS
+) -> DataFrame:
     """The documents with ``n_bytes``, ``n_removed``, the maximal removed ``spans``, and the bytes that are ``kept``.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else, in any one document.
@@ -77,7 +79,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     located, runs = _with_runs(docs, min_bytes, MAX_BUCKET_SEGMENTS)
 
     def shorten(texts: pa.Array, windows: pa.Array) -> pa.Array:
-        parts = (_between(text, _spans(found, min_bytes)) for text, found in zip(texts.to_pylist(), windows.to_pylist()))
+        parts = map(_between, texts.to_pylist(), (_spans(found, min_bytes) for found in windows.to_pylist()))
         return pa.array(["".join(part.decode(errors="ignore") for part in kept) for kept in parts], pa.string())
 
     touched = F.col(runs).isNotNull()
@@ -103,7 +105,7 @@ def _with_runs(docs: DataFrame, min_bytes: int, max_bucket_segments: int) -> tup
 
 
 def _repeated_windows(texts: DataFrame, length: int, anchors: Sequence[int], limit: int, run: RunFolder) -> DataFrame:
-    """For texts with an ``id`` and a number of ``copies``: runs of repeated windows, by ``first`` and ``last`` start."""
+    """For texts with an ``id`` and their ``copies``: runs of repeated windows, by ``first`` and ``last`` start."""
     columns = "copies long, start long, size long, bucket long, anchors long, digest binary"
     cut = partial(_cut_segments, length=length, anchor=anchors[0])
     segments = run.stage(texts.mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, {columns}"))
@@ -119,8 +121,8 @@ def _repeated_windows(texts: DataFrame, length: int, anchors: Sequence[int], lim
         found = _sort_buckets(distinct, length)
     else:
         marked = join_lookup(distinct, crowded, ["bucket"], F.col("digest"), "left")
-        again = run.stage(marked.where(F.col("count").isNotNull()).select(F.col("digest").alias("id"), "text", "copies"))
-        refined = _repeated_windows(again, length, anchors[1:], limit, run).withColumnRenamed("id", "digest")
+        again = marked.where(F.col("count").isNotNull()).select(F.col("digest").alias("id"), "text", "copies")
+        refined = _repeated_windows(run.stage(again), length, anchors[1:], limit, run).withColumnRenamed("id", "digest")
         found = _sort_buckets(marked.where(F.col("count").isNull()), length).unionByName(refined)
     placed = join_spread(candidates.select("id", "start", "digest"), run.stage(found), ["digest"], place)
     run.release(distinct)
@@ -183,7 +185,8 @@ def _fetch_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for block in blocks(sizes_of(batch["text"]), BLOCK_BYTES):
             texts, lists = batch["text"][block].to_pylist(), batch["segments"][block]
             *described, starts, sizes = lists.flatten().flatten()
-            places = zip(np.repeat(np.arange(len(texts)), sizes_of(lists)).tolist(), starts.to_pylist(), sizes.to_pylist())
+            rows = np.repeat(np.arange(len(texts)), sizes_of(lists))
+            places = zip(rows.tolist(), starts.to_pylist(), sizes.to_pylist())
             fetched = pa.array([texts[row][start : start + size] for row, start, size in places], pa.binary())
             yield pa.record_batch([*described, fetched], ["bucket", "digest", "copies", "text"])
 

@@ -49,7 +49,7 @@ DICTIONARY_CODES = 4096
 MIN_ODDS_RATIO = 8
 
 _LEVEL = 3
-_MATCHING = {"window_log": 17, "hash_log": 17, "chain_log": 16, "min_match": 7}
+_MATCHING = {"strategy": zstandard.STRATEGY_DFAST, "window_log": 17, "hash_log": 17, "chain_log": 16, "min_match": 7}
 _CONTEXT_BITS = 16
 # Zstandard stores a block raw unless it saves some bytes, so each window starts with codes that always do.
 _LEAD_CODES = 4

@@ -65,7 +65,7 @@ def best_split(points: np.ndarray, metrics: Sequence[Metric], random: np.random.
 
 
 def fit_tree(sample: np.ndarray, metrics: Sequence[Metric], leaf_points: int, task_points: int) -> Node | Leaf:
-    """Split a sample until a leaf has ``leaf_points`` of it. The tree is right for any points, and balanced for like ones."""
+    """Split a sample down to ``leaf_points``. The tree is right for any points, and balanced for ones like these."""
     random, numbers = np.random.default_rng(0), count()
 
     def grow(points: np.ndarray) -> Node | Leaf:

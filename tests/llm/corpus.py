@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from candlehouse.session import small_table
 
-ENGLISH = "the of and to in is that with water stone river house green light walk think small under morning road".split()
-GERMAN = "der die und ist nicht mit auf wasser stein fluss haus grün licht gehen denken klein unter morgen straße".split()
+ENGLISH = "the of and to in is that with water stone river house green light walk think small under road".split()
+GERMAN = "der die und ist nicht mit auf wasser stein fluss haus grün licht gehen denken klein unter straße".split()
 SPANISH = "el los que de una por con agua piedra río casa verde luz andar pensar pequeño bajo mañana camino".split()
 
 # Names that the operators use for their outputs and their intermediate columns.

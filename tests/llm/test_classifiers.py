@@ -58,7 +58,8 @@ def test_trees_learn_an_interaction_and_ignore_a_constant():
 
 
 def test_quality_tells_unseen_prose_from_junk_and_scores_odd_rows(spark):
-    model = fit_quality(*labelled(spark, "quality", list(map(junk, range(40))), [prose(seed, 60) for seed in range(60)]))
+    good = [prose(seed, 60) for seed in range(60)]
+    model = fit_quality(*labelled(spark, "quality", list(map(junk, range(40))), good))
     texts = [prose(100, 50), prose(100, 50), prose(101, 50_000), junk(100), junk(101), *ODD_TEXTS]
     docs = with_clashing_columns(documents(spark, texts, [None, *range(1, len(texts))]))
     rows = by_id(score_quality(docs, model))
@@ -70,14 +71,15 @@ def test_quality_tells_unseen_prose_from_junk_and_scores_odd_rows(spark):
 
 
 def test_toxicity_finds_an_insult_anywhere_and_scores_odd_rows(spark):
-    model = fit_toxicity(*labelled(spark, "toxic", [prose(seed, 60) for seed in range(150)], list(map(rude, range(40)))))
+    ordinary = [prose(seed, 60) for seed in range(150)]
+    model = fit_toxicity(*labelled(spark, "toxic", ordinary, list(map(rude, range(40)))))
     texts = [rude(500), rude(500), "FNUB!", f"{prose(1, 3000)} {rude(501)}", prose(502, 20_000), *ODD_TEXTS]
     rows = by_id(score_toxicity(with_clashing_columns(documents(spark, texts, [None, *range(1, len(texts))])), model))
     assert [rows[at].predicted for at in (None, *range(1, len(texts)))] == [1, 1, 1, 1, 0, 0, 0, 0, 0, 0, 0]
     assert rows[None].score == rows[1].score and all(0 <= row.score <= 1 for row in rows.values())
 
 
-def test_languages_are_learned_and_a_mixture_is_less_sure(spark):
+def test_languages_are_learned_and_an_unknown_one_is_not_accepted(spark):
     words = {"en": ENGLISH, "de": GERMAN, "es": SPANISH}
     rows = [(prose(seed, 80, each), name) for name, each in words.items() for seed in range(30)]
     docs = table(spark, [*rows, (None, "fr"), ("123", "it"), (prose(1, 9), None)], "text string, lang string")
@@ -85,9 +87,9 @@ def test_languages_are_learned_and_a_mixture_is_less_sure(spark):
     assert model.languages == ["de", "en", "es"]
     texts = [*(prose(99, 12, each) for each in words.values()), prose(1, 60_000, GERMAN), "한국어", None, "", "12 !?"]
     found = by_id(identify_languages(with_clashing_columns(documents(spark, texts)), model))
-    assert [(found[at].lang_pred, found[at].accepted) for at in range(4)] == [(x, True) for x in ("en", "de", "es", "de")]
+    assert [found[at].lang_pred for at in range(4) if found[at].accepted] == ["en", "de", "es", "de"]
     assert found[4].lang_pred in words and not found[4].accepted
-    assert [tuple(found[at][name] for name in ("lang_pred", "score", "accepted")) for at in (5, 6, 7)] == [("und", 0, False)] * 3
+    assert {(found[at].lang_pred, found[at].score, found[at].accepted) for at in (5, 6, 7)} == {("und", 0, False)}
 
 
 @pytest.mark.parametrize("known", [[], [(0, 1, 0)]])

@@ -58,7 +58,8 @@ def test_every_match_within_the_budget_is_found_and_no_other(error_rate):
 def test_odd_documents_and_items(spark, block_chars):
     first, second = prose(1, 30), prose(2, 30)
     items = table(spark, [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "the")], ITEMS)
-    texts = [first.upper().replace(" ", "\n "), prose(3, 50_000) + second, prose(4, 100), None, "", first[:70], first[70:]]
+    shouted = first.upper().replace(" ", "\n ")
+    texts = [shouted, prose(3, 50_000) + second, prose(4, 100), None, "", first[:70], first[70:]]
     docs = with_clashing_columns(documents(spark, [*texts, texts[0]], [*range(7), None]))
     found = benchmark_matches(docs, items, block_chars=block_chars).collect()
     assert sorted(map(tuple, found), key=repr) == [(0, 1, 0), (1, None, 0), (None, 1, 0)]

@@ -18,8 +18,8 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home"
     [
         (f"<nav>{LINKS}</nav><article><h1>Title</h1><p>{ONE}<p>Yes.</article><footer>{NOTICE}", ["Title", ONE, "Yes."]),
         ("<div class=ad>Buy</div><article><p>Tiny.</p></article>", ["Tiny."]),
-        (f"{LINKS}<div><h2>Title</h2><p>{ONE}</p><p>Yes.</p><p>{TWO}</p></div>{LINKS}<p>(c) Us", ["Title", ONE, "Yes.", TWO]),
-        (f"{LINKS}<p>Between menus</p>{LINKS}<div><p>{ONE}</p><p>The end.</p></div><div>Log in</div>", [ONE, "The end."]),
+        (f"{LINKS}<div><h2>Title</h2><p>{ONE}<p>Yes.<p>{TWO}</div>{LINKS}<p>(c) Us", ["Title", ONE, "Yes.", TWO]),
+        (f"{LINKS}<p>Between menus</p>{LINKS}<div><p>{ONE}<p>The end.</div><div>Log in</div>", [ONE, "The end."]),
         (f"<div id='cookie-bar'>{NOTICE}</div><p>{ONE}<section class=comments><article>{TWO}</article>", [ONE]),
         (f"<div>{NOTICE}</div><main><p>{ONE}</p><aside>{TWO}</aside><p>So.</p><form>{TWO}</form></main>", [ONE, "So."]),
         (f"<header><h1>Site</h1></header><article><header><h1>Title</h1><p>By me</header>{ONE}", ["Title", ONE]),

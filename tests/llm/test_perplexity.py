@@ -81,7 +81,8 @@ def test_predictions_are_the_hierarchical_ones_and_sum_to_one(spark):
 def test_odd_rows_and_a_very_common_pair(spark):
     texts = [None, "", "É é x\x0by", "la " * 100_000, prose(1, 300), prose(1, 300), prose(2, 40)]
     model = fit_language_model(with_clashing_columns(documents(spark, texts[:-1])), burn_in=0, samples=2)
-    rows = by_id(score_texts(with_clashing_columns(documents(spark, [*texts, "x"], [None, 1, 2, 3, 4, 5, 6, 1])), model))
+    docs = with_clashing_columns(documents(spark, [*texts, "x"], [None, 1, 2, 3, 4, 5, 6, 1]))
+    rows = by_id(score_texts(docs, model))
     assert_counts_and_base(rows, {None: None, **dict(list(enumerate(texts))[2:])}, texts[:-1])
     assert rows[4].score == pytest.approx(rows[5].score) and rows[3].perplexity < 1.01 and rows[1].n_tokens == 3
 

@@ -25,7 +25,8 @@ def removed_by_brute_force(texts, length):
 
 def assert_like_brute_force(spark, texts, length, **options):
     rows = by_id(cut_repeats(documents(spark, texts), length, **options))
-    assert [(rows[at].kept, len(rows[at].spans)) for at in range(len(texts))] == list(removed_by_brute_force(texts, length))
+    found = [(rows[at].kept, len(rows[at].spans)) for at in range(len(texts))]
+    assert found == list(removed_by_brute_force(texts, length))
     assert all(row.n_bytes - row.n_removed == len(row.kept) for row in rows.values())
 
 
