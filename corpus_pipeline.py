@@ -24,7 +24,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, without the 400-byte strings that occur twice. ``n_chars`` follows, and is null if the text is."""
+    """Every document, without the 400-byte strings that occur twice. ``n_chars`` counts what is left, or is null."""
     return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
