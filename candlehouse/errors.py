@@ -19,3 +19,7 @@ class EmptyInputError(CandlehouseError):
 
 class RowCountError(CandlehouseError):
     """What was written does not add up to what was read."""
+
+
+class ConvergenceError(CandlehouseError):
+    """A model did not reach its promised accuracy in the passes that it was allowed."""

@@ -6,56 +6,85 @@ as wide as that block are ever collected.
 """
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlehouse.errors import ConvergenceError
+from candlehouse.operators.joins import join_lookup
 from candlehouse.operators.market import MIN_BARS, returns_of
-from candlehouse.storage import stage
+from candlehouse.storage import RunFolder, stage
 
 # Carrying more factors than are wanted makes the wanted ones converge in a few passes.
 SPARE_FACTORS = 21
-MAX_PASSES = 60
+MAX_PASSES = 200
 
-# Iteration ends when as many passes again, at the current pace, would add less than this share.
-TOLERANCE = 0.004
+# The factors are to capture 99% of the most that any can. Half of that allowance is kept as a margin.
+TOLERANCE = 0.005
 
 # Each pass adds this much of the old loadings, relative to the top factor, so that the block keeps full rank.
 _SHIFT = 1e-3
-
-
-def return_factors(bars: DataFrame, factors: int = 3, min_bars: int = MIN_BARS) -> DataFrame:
-    """Each stock's ``loading`` on each ``factor``: orthonormal, and in falling order of what they explain."""
-    returns = stage(returns_of(bars))
-    stocks = returns.groupBy("stock_code").count().where(F.col("count") >= min_bars)
-    width = min(factors + SPARE_FACTORS, stocks.count())
-    if width == 0:
-        return stocks.select("stock_code", F.lit(1).alias("factor"), F.lit(0.0).alias("loading"))
-    arbitrary = F.transform(F.lit(list(range(width))), lambda place: F.xxhash64("stock_code", place) / 2.0**63)
-    loadings = stage(stocks.select("stock_code", arbitrary.alias("vector")))
-
-    explained = 0.0
-    for passes in range(1, MAX_PASSES + 1):
-        scores = stage(_summed(_weighted(returns, loadings, "stock_code", "bar_end"), "bar_end", width))
-        strengths, rotation = _best_rotation(loadings, scores, width)
-        gain, explained = strengths[:factors].sum() - explained, strengths[:factors].sum()
-        if passes == MAX_PASSES or (passes > 1 and gain * passes <= TOLERANCE * explained):
-            break
-        shift = _SHIFT * strengths[0] or 1.0
-        carried = loadings.withColumn("value", F.lit(shift))
-        pulled = _weighted(returns, scores, "bar_end", "stock_code").unionByName(carried)
-        # Returns of stocks with too few bars are in the table, but those stocks are not in the matrix.
-        products = _summed(pulled, "stock_code", width).join(loadings, "stock_code", "left_semi")
-        loadings = stage(products.withColumn("vector", _times(rotation / (strengths + shift))))
-
-    final = loadings.select("stock_code", F.posexplode(_times(rotation[:, :factors])).alias("place", "loading"))
-    return final.select("stock_code", (F.col("place") + 1).alias("factor"), "loading")
+_MAX_BROADCAST_VECTORS = 100_000
+
+
+def return_factors(
+    bars: DataFrame, factors: int = 3, min_bars: int = MIN_BARS, max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """Each stock's ``loading`` on each ``factor``: orthonormal, and in falling order of what they explain.
+
+    Iteration ends when both the residuals and the pace of progress leave less than ``TOLERANCE`` to gain. If
+    ``max_passes`` do not get that far, it raises ``ConvergenceError``.
+    """
+    with RunFolder(bars.sparkSession, "factors") as run:
+        returns = run.stage(returns_of(bars))
+        stocks = returns.groupBy("stock_code").count().where(F.col("count") >= min_bars)
+        width = min(factors + SPARE_FACTORS, stocks.count())
+        if width == 0:
+            return stage(stocks.select("stock_code", F.lit(1).alias("factor"), F.lit(0.0).alias("loading")))
+        arbitrary = F.transform(F.lit(list(range(width))), lambda place: F.xxhash64("stock_code", place) / 2.0**63)
+        loadings = run.stage(stocks.select("stock_code", arbitrary.alias("vector")))
+
+        earlier, shift = None, 0.0
+        for passes in range(1, max_passes + 1):
+            scores = run.stage(_summed(_weighted(returns, loadings, "stock_code", "bar_end"), "bar_end", width))
+            overlap, captured = _grams(loadings, scores, width)
+            strengths, rotation = _best_rotation(overlap, captured)
+            if earlier is not None:
+                explained = strengths[:factors].sum()
+                by_pace = (explained - earlier[:factors].sum()) * passes
+                by_residuals = _attainable(earlier, shift, overlap)[:factors].sum() - explained
+                if max(by_pace, by_residuals) <= TOLERANCE * explained:
+                    final = F.posexplode(_times(rotation[:, :factors])).alias("place", "loading")
+                    numbered = ["stock_code", (F.col("place") + 1).alias("factor"), "loading"]
+                    return stage(loadings.select("stock_code", final).select(*numbered))
+            earlier, shift = strengths, _SHIFT * strengths[0] or 1.0
+            carried = loadings.withColumn("value", F.lit(shift))
+            pulled = _weighted(returns, scores, "bar_end", "stock_code").unionByName(carried)
+            # Returns of stocks with too few bars are in the table, but those stocks are not in the matrix.
+            products = _summed(pulled, "stock_code", width).join(loadings, "stock_code", "left_semi")
+            superseded = loadings, scores
+            loadings = run.stage(products.withColumn("vector", _times(rotation / (strengths + shift))))
+            run.release(*superseded)
+    raise ConvergenceError(f"the factors were still improving after {max_passes} passes")
+
+
+def _attainable(strengths: np.ndarray, shift: float, overlap: np.ndarray) -> np.ndarray:
+    """How much each factor of the last pass could explain at best, judging by its residual and its lead.
+
+    A pass leaves an exact factor's length at 1, so what it added to the length, seen in ``overlap``, is the residual.
+    """
+    residuals = (strengths + shift) * np.sqrt(np.maximum(np.diag(overlap) - 1, 0))
+    half_lead = (strengths - strengths[-1]) / 2
+    return strengths + (np.hypot(half_lead, residuals) - half_lead) * (strengths[0] > 0)
 
 
 def _weighted(returns: DataFrame, vectors: DataFrame, on: str, by: str) -> DataFrame:
-    """Each return with its vector. Spark broadcasts staged vectors only if small, and else splits hot keys."""
-    return returns.join(vectors, on).select(by, "vector", "value")
+    """Each return with the vector of its key ``on``."""
+    joined = join_lookup(returns, vectors, [on], F.col(by), max_broadcast_rows=_MAX_BROADCAST_VECTORS)
+    return joined.select(by, "vector", "value")
 
 
 def _summed(weighted: DataFrame, by: str, width: int) -> DataFrame:
@@ -63,14 +92,23 @@ def _summed(weighted: DataFrame, by: str, width: int) -> DataFrame:
     return weighted.groupBy(by).agg(F.array(*sums).alias("vector"))
 
 
-def _best_rotation(loadings: DataFrame, scores: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """What the best orthonormal mixes of the trial loadings explain, in falling order, and those mixes."""
+def _grams(loadings: DataFrame, scores: DataFrame, width: int) -> np.ndarray:
+    """The sum of each vector's outer product with itself, for the loadings and for the scores."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, width, width))
+        for batch in batches:
+            vectors, matrix = batch["vector"].flatten().to_numpy().reshape(-1, width), batch["matrix"].to_numpy()
+            sums += [vectors[matrix == each].T @ vectors[matrix == each] for each in range(2)]
+        yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
+
     both = loadings.select(F.lit(0).alias("matrix"), "vector").union(scores.select(F.lit(1), "vector"))
-    entries = both.select("*", F.posexplode("vector").alias("i", "x"))
-    products = entries.select("*", F.posexplode("vector").alias("j", "y"))
-    overlap, captured = grams = np.zeros((2, width, width))
-    for matrix, i, j, total in products.groupBy("matrix", "i", "j").agg(F.sum(F.col("x") * F.col("y"))).collect():
-        grams[matrix, i, j] = total
+    cells = both.mapInArrow(partial_sums, "cell long, total double").groupBy("cell").agg(F.sum("total"))
+    return np.array([total for _, total in sorted(cells.collect())]).reshape(2, width, width)
+
+
+def _best_rotation(overlap: np.ndarray, captured: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the best orthonormal mixes of the trial loadings explain, in falling order, and those mixes."""
     lengths, axes = np.linalg.eigh(overlap)
     whitening = axes / np.sqrt(np.maximum(lengths, lengths[-1] * np.finfo(float).eps))
     strengths, mixes = np.linalg.eigh(whitening.T @ captured @ whitening)

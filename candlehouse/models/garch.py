@@ -36,7 +36,7 @@ _FITS_SCHEMA = "stock_code string, mean_square double, chunk long, scores array<
 def fit_garch(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
     """Per stock: the most likely ``alpha`` and ``beta``, and the variance that they forecast for the next bar."""
     series = stage(numbered(bars).select("stock_code", "position", F.pow(log_return(), 2).alias("square")))
-    stocks = (
+    stocks = stage(
         series.groupBy("stock_code")
         .agg(F.count("*").alias("bars"), F.avg("square").alias("mean_square"))
         .where((F.col("bars") >= min_bars) & (F.col("mean_square") > 0))

@@ -7,11 +7,13 @@ raise the cost, never worse than that simple cut.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import count
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlehouse.errors import ConvergenceError
 from candlehouse.functions.candles import log_range
 from candlehouse.functions.times import HOUR_MS, MINUTE_MS, seoul_clock_ms
 from candlehouse.operators.market import MIN_BARS
@@ -26,8 +28,10 @@ AFTERNOON_MS = 13 * HOUR_MS + 30 * MINUTE_MS
 
 MAX_PASSES = 100
 
-# The clusters have settled once no more than this share of the stocks would change sides.
+# The clusters have settled once no more than the first share of the stocks are nearer to another's mean. After the
+# last pass, the second will do.
 SETTLED_SHARE = 0.005
+TOLERATED_SHARE = 0.05
 
 
 def activity_profiles(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
@@ -41,8 +45,8 @@ def activity_profiles(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
     return moving.select("stock_code", *((F.col(name) / total).alias(name) for name in SHARES))
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
-    """Add each profile's ``cluster``, numbered from 0."""
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, max_passes: int = MAX_PASSES) -> DataFrame:
+    """Add each profile's ``cluster``, numbered from 0. Raises ``ConvergenceError`` if the clusters do not settle."""
     order = [SHARES[0], "stock_code"]
     blocks = in_even_blocks(profiles, order, profiles.sparkSession.sparkContext.defaultParallelism)
     ranked = stage(running(blocks, "rank", F.sum, F.lit(1), keys=[], order=order, block=F.col("block")))
@@ -52,11 +56,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     assignment = reduce(add, ((F.col("rank") > cut).cast("int") for cut in cuts), F.lit(0))
     centres, _ = _centres(ranked, assignment, assignment)
-    for _ in range(MAX_PASSES if stocks else 0):
+    for passes in count(1) if stocks else ():
         proposal = _nearest(centres)
         centres, moved = _centres(ranked, proposal, assignment)
-        if moved <= SETTLED_SHARE * stocks:
+        if moved <= (SETTLED_SHARE if passes < max_passes else TOLERATED_SHARE) * stocks:
             break
+        if passes >= max_passes:
+            raise ConvergenceError(f"{moved} of {stocks} stocks would still change clusters after {passes} passes")
         assignment = proposal
     return ranked.select("stock_code", *SHARES, assignment.alias("cluster"))
 

@@ -37,12 +37,10 @@ ship_with_tasks(__name__)
 
 SIGNATURE_BITS = 1024
 
-# A signature costs as much as comparing a stock with SIGNATURE_BITS others, so few stocks do without.
-MAX_STOCKS_UNSCREENED = 2 * SIGNATURE_BITS
-
 # The chance that a pair right at the threshold shares no bucket, and the bucket size aimed for.
 MISS_RATE = 0.01
 BUCKET_STOCKS = 256
+MIN_BAND_BITS = 3
 
 # Signatures pass if their agreement is within this many standard errors of the threshold's.
 _SCREEN_MARGIN = 3.0
@@ -55,7 +53,6 @@ def similar_stocks(
     min_bars: int = MIN_BARS,
     tile_stocks: int = TILE_STOCKS,
     bucket_stocks: int = BUCKET_STOCKS,
-    max_unscreened: int = MAX_STOCKS_UNSCREENED,
 ) -> DataFrame:
     """Pairs of stocks whose return vectors, with 0 for a missing bar, have a cosine of at least ``threshold``."""
 
@@ -74,14 +71,11 @@ def similar_stocks(
     unit = scaled.withColumn("value", F.col("value") / F.col("length"))
     members = stocks.select("stock_code", "bars", F.lit("").alias("group"))
 
-    count = stocks.count()
-    if count <= max_unscreened:
-        seats = seat_all_pairs(members, tile_stocks)
-    else:
-        tile_count, agreement = math.ceil(count / tile_stocks), 1 - math.acos(threshold) / math.pi
-        band_bits = max(1, int(math.log2(count / bucket_stocks)))
-        signatures = stage(_signatures(unit, members, tile_count, band_bits, agreement))
-        seats = stage(_promising_seats(signatures, tile_count, tile_stocks, agreement).join(members, "stock_code"))
+    count = max(stocks.count(), 1)
+    tile_count, agreement = math.ceil(count / tile_stocks), 1 - math.acos(threshold) / math.pi
+    band_bits = max(MIN_BAND_BITS, int(math.log2(count / bucket_stocks)))
+    signatures = stage(_signatures(unit, members, tile_count, band_bits, agreement))
+    seats = stage(_promising_seats(signatures, tile_count, tile_stocks, agreement).join(members, "stock_code"))
     pairs = compare(unit, seats, _dot_products, report, "a string, b string, similarity double")
     return pairs.select(*in_code_order("a", "b"), "similarity")
 

@@ -6,16 +6,20 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from candlehouse.errors import ConvergenceError
 from candlehouse.models import factors, forecasts, garch, segments
 from candlehouse.operators import sketches
 from candlehouse.operators.series import CHUNK_ROWS
 from candlehouse.queries import estimates, with_shared_views
-from candlehouse.schemas import STRING, schema_of
+from candlehouse.schemas import DOUBLE, STRING, schema_of
+from candlehouse.storage import RunFolder
 from tests.builders import (
     SLOTS_PER_DAY,
     archive_row,
@@ -185,6 +189,35 @@ def test_factors_capture_what_a_full_decomposition_does(spark, side_by_side, req
     side_by_side(request.node, check)
 
 
+def test_models_that_have_not_settled_say_so(spark):
+    noise = 0.002 * FACTOR_CASES["only noise"](np.random.default_rng(4))
+    bars = bars_of(spark, rows_with_returns({f"{stock:06d}": values for stock, values in enumerate(noise)}))
+    with pytest.raises(ConvergenceError):
+        factors.return_factors(bars, max_passes=2)
+    rows = [(f"{stock:06d}", 0.3 + stock * 1e-6, 0.35 * (stock % 3), 0.35 * (2 - stock % 3)) for stock in range(41)]
+    profiles = frame(spark, rows, schema_of(stock_code=STRING, **dict.fromkeys(segments.SHARES, DOUBLE)))
+    with pytest.raises(ConvergenceError):
+        segments.cluster_profiles(profiles, max_passes=1)
+
+
+def test_factors_keep_no_superseded_pass_and_are_the_same_with_salted_joins(spark, monkeypatch):
+    matrix = 0.002 * FACTOR_CASES["factors and noise"](np.random.default_rng(4))
+    bars = bars_of(spark, rows_with_returns({f"{stock:06d}": values for stock, values in enumerate(matrix)}))
+    expected = np.abs([row[2] for row in rows_of(factors.return_factors(bars))])
+    held, stage = [], RunFolder.stage
+
+    def counting_stage(run, rows):
+        staged = stage(run, rows)
+        held.append((Path(urlparse(run.root).path), len(list(Path(urlparse(run.root).path).iterdir()))))
+        return staged
+
+    monkeypatch.setattr(RunFolder, "stage", counting_stage)
+    monkeypatch.setattr(factors, "_MAX_BROADCAST_VECTORS", 0)
+    assert np.allclose(np.abs([row[2] for row in rows_of(factors.return_factors(bars))]), expected, atol=1e-9)
+    assert len(held) > 6 and max(tables for _, tables in held) == 4
+    assert [tables for folder, tables in held if folder.exists()] == [1]
+
+
 def test_garch_finds_the_best_pair_of_the_plain_recursion(spark):
     rng, returns = np.random.default_rng(5), {"brief": np.full(49, 0.01), "flat": np.zeros(60)}
     for code, length in {"long": 2 * CHUNK_ROWS + 3, "exact": CHUNK_ROWS, "short": 50}.items():

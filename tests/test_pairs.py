@@ -6,12 +6,16 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from candlehouse.operators import correlation
 from candlehouse.operators.components import smallest_connected
 from candlehouse.operators.correlation import correlation_clusters, industry_correlations
+from candlehouse.operators.joins import join_spread
 from candlehouse.operators.market import market_beta
 from candlehouse.operators.similarity import similar_stocks
 from candlehouse.schemas import LISTINGS, LONG, schema_of
+from candlehouse.session import session_setting
 from tests.builders import bars_of, frame, rows_with_returns
 from tests.comparing import assert_rows, rows_of
 
@@ -81,13 +85,37 @@ def test_clusters_follow_chains_through_tiles(spark, tile_stocks):
     steps = np.random.default_rng(2).normal(0, 0.01, (22, SLOTS))
     chain = {f"chain{(7 * link) % 20:02d}": steps[link : link + 3].sum(axis=0) for link in range(20)}
     returns = market_of(24, 6) | chain
-    links = [(a, b) for a, b, _, correlation in pearson_pairs(returns) if (correlation or 0) >= 0.5]
+    links = [(a, b) for a, b, _, value in pearson_pairs(returns) if (value or 0) >= 0.5]
     clusters = roots_of(returns, links)
     assert clusters["chain07"] == ("chain00", 20)
     found = correlation_clusters(bars_of(spark, rows_with_returns(returns)), tile_stocks=tile_stocks)
     assert_rows(found, [(code, *cluster) for code, cluster in clusters.items()])
 
 
+def test_members_of_a_market_wide_cluster_do_not_all_meet(spark, monkeypatch):
+    common, *own = np.random.default_rng(3).normal(0, 0.01, (61, SLOTS))
+    returns = {f"{stock:06d}": common + 0.3 * noise if stock % 15 else noise for stock, noise in enumerate(own)}
+    seats, compare = [], correlation.compare
+    monkeypatch.setattr(correlation, "compare", lambda *args, **rest: seats.append(args[1]) or compare(*args, **rest))
+    clusters = roots_of(returns, [(a, b) for a, b, _, value in pearson_pairs(returns) if (value or 0) >= 0.5])
+    with session_setting(spark, "spark.sql.adaptive.skewJoin.enabled", "false"):
+        found = correlation_clusters(bars_of(spark, rows_with_returns(returns)), tile_stocks=4)
+        assert_rows(found, [(code, *cluster) for code, cluster in clusters.items()])
+    assert sum(each.count() for each in seats) < 0.4 * 60 * 15
+
+
+def test_a_hot_key_is_spread_and_every_fact_keeps_its_row(spark):
+    facts = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    lookup = spark.range(2000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            joined = join_spread(facts, lookup, ["key"], F.col("id"), "left")
+            rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in rows) == list(range(3000))
+    assert all(row.value == (row.key + 1 if row.key < 2000 else None) for row in rows)
+    assert len({row.task for row in rows if row.key == 0}) > 3
+
+
 def test_components_of_a_long_path_a_hub_and_loops(spark):
     path = random.Random(3).sample(range(300), 300)
     links = [*itertools.pairwise(path), *((999, leaf) for leaf in range(500, 600)), (700, 700), (801, 800), (800, 801)]
@@ -96,16 +124,13 @@ def test_components_of_a_long_path_a_hub_and_loops(spark):
     assert_rows(found, [(node, root) for node, (root, _) in roots.items() if node != root])
 
 
-def test_a_small_market_is_searched_without_misses(spark):
-    returns = market_of(24, 6)
-    found = similar_stocks(bars_of(spark, rows_with_returns(returns)), tile_stocks=8)
-    assert_rows(found, [(*pair, cosine) for pair, cosine in cosine_pairs(returns).items()])
-
-
-def test_screening_misses_few_pairs_and_invents_none(spark):
-    returns = market_of(520, 3)
+@pytest.mark.parametrize(
+    ("stocks", "group_size", "options"), [(90, 6, {}), (520, 3, {"tile_stocks": 32, "bucket_stocks": 32})]
+)
+def test_screening_misses_few_pairs_and_invents_none(spark, stocks, group_size, options):
+    returns = market_of(stocks, group_size)
     bars, expected = bars_of(spark, rows_with_returns(returns)), cosine_pairs(returns)
-    found = rows_of(similar_stocks(bars, tile_stocks=32, bucket_stocks=64, max_unscreened=0))
+    found = rows_of(similar_stocks(bars, **options))
     assert len({(a, b) for a, b, _ in found}) == len(found) >= 0.97 * len(expected) > 100
     assert all(math.isclose(cosine, expected[a, b], rel_tol=1e-9) for a, b, cosine in found)
 
