@@ -46,5 +46,10 @@ def date_parts(date: Column | str) -> dict[str, Column]:
     return {"year": F.year(date), "month": F.month(date), "day": F.dayofmonth(date)}
 
 
+def hour_folder(time: Column | str) -> dict[str, Column]:
+    """The ``date`` and ``hour`` in Seoul, by which tables that change all day are filed."""
+    return {"date": seoul_date(time), "hour": (seoul_clock_ms(time) / HOUR_MS).cast("int")}
+
+
 def _date_of(millis: Column) -> Column:
     return F.date_from_unix_date(F.floor(millis / DAY_MS).cast("int"))

@@ -3,16 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlehouse.functions.times import date_parts, instant, seoul_date, utc_date
+from candlehouse.functions.times import date_parts, hour_folder, instant, seoul_date, utc_date
 from candlehouse.operators.decode import accepted
+from candlehouse.operators.joins import matching
 from candlehouse.operators.layout import archive_rows
 from candlehouse.operators.versions import is_identified, latest
-from candlehouse.schemas import CANDLE_KEY, DATE, FIELDS, FIELD_TYPES, PRICES, PUBLICATION_ORDER, schema_of
+from candlehouse.schemas import (
+    CANDLE_KEY,
+    DATE,
+    FIELD_TYPES,
+    FIELDS,
+    INT,
+    PRICES,
+    PUBLICATION_ORDER,
+    PUBLICATION_TYPES,
+    schema_of,
+)
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.folders import FolderTable
 from candlehouse.storage import RunFolder
 from candlehouse.streaming.job import StreamJob
 
+_WINNERS = schema_of(**FIELD_TYPES, **PUBLICATION_TYPES, date=DATE, hour=INT)
+
 
 class ArchiveAppender(StreamJob):
     """Appends every well-formed message to the archive exactly once, so history outlives the broker's retention.
@@ -38,26 +51,33 @@ class ArchiveAppender(StreamJob):
 class ArchiveUpserter(StreamJob):
     """Keeps one archive row per candle: that of its latest message, in whatever order messages arrive.
 
-    The archive holds no provenance, so the stream's state remembers each candle's winning message, and
-    the days that it has been filed under. Only those folders are searched for the row to replace.
+    The archive holds no provenance, so each candle's winning message is kept in a table beside the checkpoint,
+    filed by the hour in which the candle ends. A batch reads only the hours that it touches. So the stream has
+    no state, and a correction of any age is still weighed against the right message.
     """
 
-    output_mode = "update"
-
     def __init__(self, archive: Archive, checkpoint: str, topic: str):
         super().__init__(archive.spark, checkpoint, topic)
         self.archive = archive
+        self.winners = FolderTable(self.spark, f"{self.checkpoint}/winners", _WINNERS, ["date", "hour"])
 
     def plan(self, log: DataFrame) -> DataFrame:
-        days = F.collect_set(F.struct(utc_date(instant("window_start")).alias("date"))).alias("days")
-        messages = accepted(log).where(is_identified())
-        return latest(messages, CANDLE_KEY, PUBLICATION_ORDER, ["window_start", *PRICES], days)
+        messages = accepted(log).where(is_identified()).withColumns(hour_folder(instant("window_end")))
+        return messages.select(*_WINNERS.names)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        key, values = [*CANDLE_KEY, *self.winners.keys], ["window_start", *PRICES]
+        days = F.collect_set(F.struct(utc_date(instant("window_start")).alias("filed_on"))).alias("days")
+        self.winners.recover()
         with RunFolder(self.spark, "batch") as run:
-            candles = run.stage(batch)
-            folders = candles.select("stock_code", F.inline("days")).withColumns(date_parts("date"))
+            versions = run.stage(latest(batch, key, PUBLICATION_ORDER, values))
+            if self.winners.branches():
+                versions = versions.unionByName(matching(self.winners.read_folders(versions), versions, key))
+            candles = run.stage(latest(versions, key, PUBLICATION_ORDER, values, days))
+            folders = candles.select("stock_code", F.inline("days")).withColumns(date_parts("filed_on"))
+            # The archive goes first: until the winners change, a repeated batch still knows the old folders.
             self.archive.upsert(archive_rows(candles), CANDLE_KEY, look_in=folders)
+            self.winners.upsert(candles, key)
 
     def read(self) -> DataFrame:
         return self.archive.read()

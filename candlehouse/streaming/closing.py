@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from candlehouse.functions.candles import FIVE_MINUTES, ONE_MINUTE
 from candlehouse.functions.times import MINUTE_MS, seoul_date
+from candlehouse.operators.joins import join_lookup
 from candlehouse.operators.versions import latest
 from candlehouse.schemas import (
     DATE,
@@ -25,6 +26,9 @@ from candlehouse.streaming.prices import sound_candles
 
 GRACE_MINUTES = 10
 
+# A partition's newest timestamp is believed only if it is this close to the next newest, or to the clock.
+MAX_LEAP_MINUTES = 30
+
 _KEY = ["stock_code", "candle", "bar_end"]
 _CANDLES = schema_of(
     stock_code=STRING,
@@ -41,8 +45,9 @@ _CANDLES = schema_of(
 class FinalCandles(StreamJob):
     """Keeps three append-only tables under ``path``.
 
-    A message is on time if its own timestamp is within the grace period, whenever it is delivered. The
-    stream's clock is the greatest timestamp seen, and a candle closes when the clock passes its deadline.
+    A message is on time if its own timestamp is within the grace period, whenever it is delivered. A candle
+    closes when the stream's clock passes its deadline. The clock moves to the time that the slowest partition of
+    a batch has reached, so a silent partition cannot stop it, and one message stamped far ahead cannot move it.
 
     - ``closed`` gets each candle once, as it closes.
     - ``late`` gets the messages that were not on time.
@@ -72,7 +77,7 @@ class FinalCandles(StreamJob):
         before = int(self._files.read_text(self._clock_path(batch_id - 1))) if batch_id else -(2**63)
         with RunFolder(self.spark, "batch") as run:
             messages = run.stage(batch)
-            clock = messages.agg(F.greatest(F.max(F.unix_micros("timestamp")), F.lit(before))).first()[0]
+            clock = _advanced(before, messages)
             still_open = self._open(batch_id - 1).select(*messages.columns)
             candles = run.stage(_merged(messages.where(on_time).union(still_open)).withColumns(stamp))
 
@@ -105,5 +110,16 @@ class FinalCandles(StreamJob):
         return f"{self.checkpoint}/clock/{batch_id}"
 
 
+def _advanced(clock: int, messages: DataFrame) -> int:
+    """The clock, in microseconds, after these messages. It never runs backwards."""
+    times = messages.select("partition", F.unix_micros("timestamp").alias("time"))
+    newest = times.groupBy("partition").agg(F.max("time").alias("newest"))
+    next_newest = F.max(F.when(F.col("time") < F.col("newest"), F.col("time"))).alias("next")
+    both = join_lookup(times, newest, ["partition"], F.col("time")).groupBy("partition", "newest").agg(next_newest)
+    believed = F.col("newest") <= F.greatest("next", F.lit(clock)) + MAX_LEAP_MINUTES * MINUTE_MS * 1000
+    reached = F.when(believed, F.col("newest")).otherwise(F.col("next"))
+    return both.agg(F.greatest(F.min(reached), F.lit(clock))).first()[0]
+
+
 def _merged(versions: DataFrame) -> DataFrame:
     return latest(versions, _KEY, PUBLICATION_ORDER, PRICES, F.sum("messages").alias("messages"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlehouse.functions.candles import FIVE_MINUTES, ONE_MINUTE, rolled_up
-from candlehouse.functions.times import HOUR_MS, ceil_time, seoul_clock_ms, seoul_date
+from candlehouse.functions.times import HOUR_MS, ceil_time, hour_folder, seoul_date
 from candlehouse.operators.bars import sound
 from candlehouse.operators.decode import accepted
 from candlehouse.operators.joins import join_lookup, matching
@@ -28,7 +28,7 @@ from candlehouse.streaming.job import AggregationJob, StreamJob
 
 _LATEST = schema_of(stock_code=STRING, candle=STRING, bar_end=TIMESTAMP, **PRICE_TYPES)
 _MINUTES = schema_of(stock_code=STRING, bar_end=TIMESTAMP, **PUBLICATION_TYPES, **PRICE_TYPES, date=DATE, hour=INT)
-_HOURS = schema_of(stock_code=STRING, hour_end=TIMESTAMP, **PRICE_TYPES, minutes=LONG, date=DATE)
+_HOURS = schema_of(stock_code=STRING, hour_end=TIMESTAMP, **PRICE_TYPES, minutes=LONG, date=DATE, hour=INT)
 _ALERTS = schema_of(
     stock_code=STRING, trade_date=DATE, direction=STRING, reference_close=DOUBLE, first_end=TIMESTAMP, messages=LONG
 )
@@ -62,11 +62,10 @@ class HourlyBars(StreamJob):
     def __init__(self, spark: SparkSession, path: str, checkpoint: str, topic: str):
         super().__init__(spark, checkpoint, topic)
         self.minutes = FolderTable(spark, f"{self.checkpoint}/minutes", _MINUTES, ["date", "hour"])
-        self.hours = FolderTable(spark, path, _HOURS, ["date"])
+        self.hours = FolderTable(spark, path, _HOURS, ["date", "hour"])
 
     def plan(self, log: DataFrame) -> DataFrame:
-        hour_end = ceil_time("bar_end", HOUR_MS)
-        folder = {"date": seoul_date(hour_end), "hour": (seoul_clock_ms(hour_end) / HOUR_MS).cast("int")}
+        folder = hour_folder(ceil_time("bar_end", HOUR_MS))
         return sound_candles(log, ONE_MINUTE).withColumns(folder).select(*self.minutes.schema.names)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
@@ -77,11 +76,11 @@ class HourlyBars(StreamJob):
             versions = self.minutes.read_folders(fresh).unionByName(fresh)
             current = run.stage(latest(versions, key, PUBLICATION_ORDER, PRICES))
             self.minutes.upsert(matching(current, fresh, key), key)
-            hours = current.groupBy("stock_code", "date", ceil_time("bar_end", HOUR_MS).alias("hour_end"))
+            hours = current.groupBy("stock_code", "date", "hour", ceil_time("bar_end", HOUR_MS).alias("hour_end"))
             self.hours.upsert(hours.agg(*rolled_up(), F.count("*").alias("minutes")), ["stock_code", "hour_end"])
 
     def read(self) -> DataFrame:
-        return self.hours.read().drop("date")
+        return self.hours.read().drop("date", "hour")
 
 
 class PriceAlerts(AggregationJob):

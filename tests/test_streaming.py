@@ -99,6 +99,31 @@ def test_a_candle_is_published_once_when_the_clock_passes_its_deadline(spark, tm
         assert_rows(table.read().select("open"), [(price,) for price in opens])
 
 
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_one_message_stamped_far_ahead_closes_nothing_early(spark, tmp_path, partitions):
+    job = FinalCandles(spark, *places(tmp_path), "candles")
+
+    def send(*timed):
+        rows = [message(payload(end=at(end)), sent, sent % partitions, time=at(sent)) for end, sent in timed]
+        job.catch_up(deliver(spark, tmp_path / "log", rows))
+        return sorted(row.messages for row in job.closed.read().collect())
+
+    assert send((5, 5), (5, 6), (5, 100_000)) == []
+    assert send((5, 7), (10, 10), (10, 11), (10, 12)) == []
+    assert send((25, 25), (25, 26)) == [3, 3] and job.amendments.read().isEmpty()
+
+
+def test_the_upserting_stream_has_no_state_and_a_very_late_correction_still_wins(spark, tmp_path):
+    job = ArchiveUpserter(Archive(spark, str(tmp_path / "table")), str(tmp_path / "checkpoint"), "candles")
+    history = [message(payload(end=at(5, day)), day, time=at(6, day)) for day in (0, 400)]
+    job.catch_up(deliver(spark, tmp_path / "log", history))
+    written = file_names(job.winners.path)
+    run = job.start(deliver(spark, tmp_path / "log", [message(payload(price=7.0), 401, time=at(0, 401))]))
+    run.awaitTermination()
+    assert_rows(job.read(), [archive_row(price=7.0), archive_row(end=at(5, 400))])
+    assert not run.lastProgress["stateOperators"] and len(written & file_names(job.winners.path)) == 1
+
+
 def test_a_late_message_joins_two_sessions_across_midnight(spark, tmp_path):
     job, before_midnight = FeedSessions(spark, *places(tmp_path), "candles"), at(15 * 60 - 5)
     first, middle, last, apart = (before_midnight + timedelta(minutes=minutes) for minutes in (0, 15, 30, 45.001))
