@@ -39,6 +39,7 @@ def missing_ranges(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def filled_grid(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """A row for every slot from a stock's first bar to its last; a slot without a bar repeats the last close."""
+    bars = stage(bars)
     slots = _stock_sessions(bars, calendar).withColumn("slot", F.explode(F.sequence("first", "last")))
     slots = slots.select("stock_code", "trade_date", _slot_time("slot").alias("bar_end"))
     traded = bars.select("stock_code", "bar_end", F.struct("bar_end", *PRICES).alias("bar"))

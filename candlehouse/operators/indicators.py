@@ -85,7 +85,7 @@ def bollinger_bands(bars: DataFrame, length: int = 20, deviations: float = 2.0)
 
 
 def exponential_averages(bars: DataFrame, lengths: Sequence[int] = (12, 26)) -> DataFrame:
-    """Exponential moving averages of the close, ``ema_<length>``, each from the first close. Lengths start at 4."""
+    """Exponential moving averages of the close, ``ema_<length>``, each from the first close."""
 
     def average(length: int) -> Recursion:
         weight = 2 / (length + 1)

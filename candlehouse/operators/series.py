@@ -17,8 +17,8 @@ from candlehouse.storage import stage
 
 CHUNK_ROWS = 1024
 
-# Below this, a decay's inverse powers over one chunk come close to overflowing.
-MIN_SMOOTHING_DECAY = 0.6
+# Inverse powers of a decay over one chunk stay below this, well short of overflowing.
+_MAX_GROWTH = 1e230
 
 
 def running(
@@ -75,9 +75,9 @@ def numbered(bars: DataFrame) -> DataFrame:
     return counted.withColumn("position", F.col("position") - 1)
 
 
-def chunk_of(position: Column | str = "position") -> Column:
-    """Which run of ``CHUNK_ROWS`` consecutive positions a position falls in."""
-    return F.shiftright(position, CHUNK_ROWS.bit_length() - 1)
+def chunk_of(position: Column | str = "position", rows: int = CHUNK_ROWS) -> Column:
+    """Which run of consecutive positions a position falls in. Their number, ``rows``, is a power of two."""
+    return F.shiftright(position, rows.bit_length() - 1)
 
 
 def looking_back(series: DataFrame, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> DataFrame:
@@ -101,20 +101,20 @@ class Recursion(NamedTuple):
     decay: float
 
 
-def carried_in(series: DataFrame, recursions: Mapping[str, Recursion]) -> DataFrame:
+def carried_in(series: DataFrame, recursions: Mapping[str, Recursion], rows: int = CHUNK_ROWS) -> DataFrame:
     """Per stock and ``chunk`` of a ``numbered`` series, each recursion's value just before the chunk.
 
     The recursion is linear, so that value is the sum of what each earlier chunk leaves behind, decayed
     over the chunks in between. The sum covers every chunk whose weight is not zero as a double.
     """
-    to_chunk_end = CHUNK_ROWS - 1 - F.col("position") % CHUNK_ROWS
-    left_behind = series.groupBy("stock_code", chunk_of().alias("chunk")).agg(
+    to_chunk_end = rows - 1 - F.col("position") % rows
+    left_behind = series.groupBy("stock_code", chunk_of(rows=rows).alias("chunk")).agg(
         *(F.sum(term * F.pow(decay, to_chunk_end)).alias(name) for name, (term, decay) in recursions.items())
     )
     slowest = max(decay for _, decay in recursions.values())
-    reach = math.ceil(math.log(sys.float_info.min * sys.float_info.epsilon, slowest) / CHUNK_ROWS)
+    reach = math.ceil(math.log(sys.float_info.min * sys.float_info.epsilon, slowest) / rows) if slowest else 0
     between = F.col("_between")
-    steps = between * CHUNK_ROWS
+    steps = between * rows
     decayed = (F.sum(F.col(name) * F.pow(decay, steps)).alias(name) for name, (_, decay) in recursions.items())
     return (
         left_behind.withColumn("_between", F.explode(F.sequence(F.lit(0), F.lit(reach))))
@@ -127,17 +127,22 @@ def smoothed(series: DataFrame, recursions: Mapping[str, Recursion]) -> DataFram
     """Add each recursion's value at every bar of a ``numbered`` series, which is read twice.
 
     Inside a chunk, y[i] = decay^i * (decay * carried + sum of term[j] / decay^j for j <= i), which is a
-    running sum. With no negative terms nothing cancels in it.
+    running sum. With no negative terms nothing cancels in it. The faster a decay, the shorter the chunks.
     """
-    if not all(MIN_SMOOTHING_DECAY <= decay < 1 for _, decay in recursions.values()):
-        raise ValueError(f"a decay must be at least {MIN_SMOOTHING_DECAY} and below 1; use a longer average")
-    carried = carried_in(series, {f"_carried_{name}": each for name, each in recursions.items()})
-    place = F.col("position") % CHUNK_ROWS
+    if not all(0 <= decay < 1 for _, decay in recursions.values()):
+        raise ValueError("a decay must be at least 0 and below 1")
+    fastest, rows = min((decay for _, decay in recursions.values() if decay), default=1), CHUNK_ROWS
+    while rows > 1 and fastest**rows * _MAX_GROWTH < 1:
+        rows //= 2
+    carried = carried_in(series, {f"_carried_{name}": each for name, each in recursions.items()}, rows)
+    place = F.col("position") % rows
     so_far = Window.partitionBy("stock_code", "chunk").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     values = {
         name: F.pow(decay, place)
         * (decay * F.coalesce(f"_carried_{name}", F.lit(0.0)) + F.sum(term * F.pow(decay, -place)).over(so_far))
+        if decay
+        else term
         for name, (term, decay) in recursions.items()
     }
-    joined = series.withColumn("chunk", chunk_of()).join(carried, ["stock_code", "chunk"], "left")
+    joined = series.withColumn("chunk", chunk_of(rows=rows)).join(carried, ["stock_code", "chunk"], "left")
     return joined.withColumns(values).select(*series.columns, *recursions)

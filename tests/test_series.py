@@ -59,9 +59,16 @@ def test_indicators_run_on_across_chunks(spark, long_history, query):
     assert_matches_sql(query(spark, long_history), sql_of(query), long_history)
 
 
-def test_an_average_too_short_to_compute_in_chunks_is_refused(spark):
-    with pytest.raises(ValueError, match="longer average"):
-        indicators.exponential_averages(bars_of(spark, [archive_row()]), lengths=[2])
+def test_short_averages_follow_the_plain_recursion(spark):
+    closes, lengths = [101.0 + 7 * (index * index % 13) for index in range(700)], [1, 2, 3, 26]
+    bars = bars_of(spark, [archive_row(end=slot_end(index), price=close - 1) for index, close in enumerate(closes)])
+    averages, expected = [closes[0]] * len(lengths), []
+    for index, close in enumerate(closes):
+        averages = [value + 2 / (length + 1) * (close - value) for value, length in zip(averages, lengths)]
+        expected.append(("000100", slot_end(index), *averages))
+    assert_rows(indicators.exponential_averages(bars, lengths), expected)
+    with pytest.raises(ValueError):
+        indicators.exponential_averages(bars, lengths=[0])
 
 
 def test_the_history_of_a_hot_candle_is_built_in_blocks(spark, tmp_path):
