@@ -17,18 +17,23 @@ def sound(candles: DataFrame) -> DataFrame:
 
 
 def five_minute_bars(archive: DataFrame) -> DataFrame:
-    """One bar per stock and end time, with its Seoul ``trade_date``.
+    """One bar per stock and end time, with its Seoul ``trade_date``."""
+    return widest_versions(archive, FIVE_MINUTES).drop("candle")
+
+
+def widest_versions(archive: DataFrame, *labels: str) -> DataFrame:
+    """One sound candle per stock, label and end time, with its Seoul ``trade_date``.
 
     The archive keeps no arrival order, so among a candle's versions the widest is taken for the final
     one: highest high, then lowest low, then highest close, then highest open.
     """
     version = F.struct("high", (-F.col("low")).alias("depth"), "close", "open")
-    candles = archive.where((F.col("candle") == FIVE_MINUTES) & has_code_and_prices())
+    candles = archive.where(F.col("candle").isin(*labels) & has_code_and_prices())
     # Unreadable times are dropped after the aggregation. That parses each text once, and it keeps the shuffle
     # the same whichever columns are used, so a plan that reads the bars twice scans the archive once.
     best = (
         candles.withColumn("bar_end", instant("window_end"))
-        .groupBy("stock_code", "bar_end")
+        .groupBy("stock_code", "bar_end", "candle")
         .agg(F.max(F.when(F.col("bar_end").isNotNull(), version)).alias("best"))
         .where(F.col("best").isNotNull())
     )
@@ -40,6 +45,7 @@ def five_minute_bars(archive: DataFrame) -> DataFrame:
         "best.high",
         (-F.col("best.depth")).alias("low"),
         "best.close",
+        "candle",
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlehouse.errors import EmptyInputError, RowCountError
@@ -16,8 +16,9 @@ from candlehouse.operators.repair import retry_rejected
 from candlehouse.operators.versions import latest_versions
 from candlehouse.schemas import FIELDS, POSITION
 from candlehouse.sources.archive import Archive
-from candlehouse.sources.log import LogSource
+from candlehouse.sources.log import EARLIEST, LogSource
 from candlehouse.sources.marks import marks_at, retained_ranges
+from candlehouse.sources.object_store import ObjectStore, StoreAccess
 from candlehouse.storage import RunFolder, write_table
 
 logger = logging.getLogger(__name__)
@@ -38,14 +39,15 @@ class TopicOutcome(NamedTuple):
 def replay(source: LogSource, topic: str, partitions: Iterable[int] | None = None) -> DataFrame:
     """All that the topic, or some of its partitions, holds now.
 
-    The end offsets are fixed first, so every later use of the result sees the same messages.
+    The end offsets are fixed first, so no later use of the result sees newer messages. The start is not, so
+    retention moving on during a long replay does not fail it.
     """
     ranges = source.offsets(topic)
     if partitions is not None:
         wanted = set(partitions)
         ranges = [each for each in ranges if each.partition in wanted]
     logger.info("topic %s: reading up to %s", topic, {each.partition: each.high for each in ranges})
-    return source.read(topic, ranges)
+    return source.read(topic, [each._replace(low=EARLIEST) for each in ranges if each.low < each.high])
 
 
 def replay_run(source: LogSource, marks: DataFrame, topic: str, run_at: datetime | None) -> DataFrame:
@@ -71,6 +73,19 @@ def archive_topic(source: LogSource, topic: str, archive: Archive) -> int:
     return write_records(decode.accepted(replay(source, topic)), archive)
 
 
+def archive_to_store(
+    spark: SparkSession, source: LogSource, topic: str, store: ObjectStore, path: str
+) -> tuple[StoreAccess, int, int]:
+    """The main job under a store's settings, which end with it, so one session can serve several stores.
+
+    Returns the settings that were in force for the write, and the rows and folders read back.
+    """
+    with store.in_force(spark):
+        archive = Archive(spark, path)
+        archive_topic(source, topic, archive)
+        return StoreAccess.of(spark), *size_of(archive.read())
+
+
 def archive_run(source: LogSource, marks: DataFrame, topic: str, run_at: datetime, archive: Archive) -> int:
     """One scheduled refresh, from what the broker retained then. A run with nothing to write changes nothing."""
     try:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlehouse.operators import decode, offsets
-from candlehouse.plans import ingest
+from candlehouse.plans import ingest, republish
 from candlehouse.plans.incremental import IncrementalArchiver
 from candlehouse.queries.targets import new_archive, published, stored_archive
 from candlehouse.schemas import BOOLEAN, LONG, POSITION, STRING, schema_of
@@ -16,10 +16,17 @@ from candlehouse.sources.archive import Archive
 from candlehouse.sources.folders import folder_name
 from candlehouse.sources.log import FileLog
 from candlehouse.sources.marks import marks_at, run_times
+from candlehouse.sources.object_store import ObjectStore
 from candlehouse.sources.tables import FEED_TOPIC, Tables
 from candlehouse.storage import RunFolder
 from candlehouse.streaming.archiving import ArchiveAppender
 
+# Made-up endpoints and keys. No endpoint is contacted, since a folder stands in for each bucket.
+EXAMPLE_STORES = (
+    ObjectStore("http://store-a.example:9000", "key-a", "made-up-secret-a"),
+    ObjectStore("https://store-b.example", "key-b", "made-up-secret-b"),
+)
+
 
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: replay the feed, skip what cannot be read, and replace the archive with the rest."""
@@ -60,7 +67,7 @@ def archive_available_now(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = FileLog(spark, run.path("inbox"))
     job = ArchiveAppender(new_archive(run), run.path("checkpoint"), FEED_TOPIC)
     millis = F.unix_millis("timestamp")
-    earlier = millis <= F.lit(log.agg(F.percentile_approx(millis, 0.5, 100)).first()[0])
+    earlier = F.coalesce(millis <= F.lit(log.agg(F.percentile_approx(millis, 0.5, 100)).first()[0]), F.lit(True))
     for instalment in (log.where(earlier), log.where(~earlier)):
         instalment.write.mode("append").parquet(inbox.path)
         job.start(inbox).awaitTermination()
@@ -136,3 +143,22 @@ def recover_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's rejected messages that known repairs can save. The others go to a quarantine table."""
     rejects, run = decode.rejected(Tables(spark, data_dir).feed), RunFolder(spark, "recovered")
     return ingest.recover_rejected(rejects, run.path("records"), run.path("quarantine"))
+
+
+def object_store_target(
+    spark: SparkSession, data_dir: str, stores: Iterable[ObjectStore] = EXAMPLE_STORES
+) -> DataFrame:
+    """Archive the feed under each object store's settings in turn, and show which were in force for each write."""
+    log, run, rows = Tables(spark, data_dir).log, RunFolder(spark, "object_stores"), []
+    for number, store in enumerate(stores):
+        access, *size = ingest.archive_to_store(spark, log, FEED_TOPIC, store, run.path(f"bucket-{number}"))
+        rows.append((*access, *size))
+    access = {"endpoint": STRING, "access_key": STRING, "path_style": BOOLEAN, "tls": BOOLEAN}
+    return small_table(spark, rows, schema_of(**access, archive_rows=LONG, archive_folders=LONG))
+
+
+def replay_archive_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive turned back into feed messages, read back as a subscriber would, each stock's in sequence."""
+    topic = FileLog(spark, RunFolder(spark, "replay").path("log"))
+    republish.replay_archive(Tables(spark, data_dir).archive, topic)
+    return republish.in_sequence(topic.topic(republish.REPLAY_TOPIC))

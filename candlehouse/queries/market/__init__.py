@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlehouse.operators import correlation, grid, indicators, market
+from candlehouse.operators import backtest, correlation, grid, indicators, market
 from candlehouse.operators.bars import daily, five_minute_bars, resample
 from candlehouse.queries.targets import published
 from candlehouse.sources.tables import Tables
@@ -91,3 +91,8 @@ def wilder_rsi_atr(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stocks, from the whole market, that chains of strong correlations tie together."""
     return correlation.correlation_clusters(archived_bars(spark, data_dir))
+
+
+def backtest_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of the trades of an intraday breakout rule with a trailing stop, with each stock's equity after costs."""
+    return published(spark, "trades", backtest.breakout_trades(archived_bars(spark, data_dir)))

@@ -5,14 +5,16 @@ the table. Every change here therefore stages its rows in durable files first, a
 Spark's writer. A table must have one writer at a time.
 """
 
+import hashlib
 import logging
 import math
 import re
 import secrets
 import uuid
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +22,7 @@ from candlehouse.errors import EmptyInputError
 from candlehouse.operators.joins import matching, not_matching
 from candlehouse.schemas import STRING, require_columns
 from candlehouse.session import session_setting, small_table
-from candlehouse.storage import Files, RunFolder
+from candlehouse.storage import Files, RunFolder, shared_folder
 
 logger = logging.getLogger(__name__)
 
@@ -39,13 +41,16 @@ _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _JOURNAL = "_pending"
 _EMPTIED = "_emptied"
 
-# Most files are small, so what counts is the cost of starting one. Each gets a buffer of one page's size. And
-# since pages carry checksums of their own, no file on a local disk needs a .crc file beside it.
-_CHEAP_FILES = {
-    "parquet.page.size": str(128 * 2**10),
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# Most files are small, so what counts is the cost of starting one. Each gets a buffer of one page's size.
+_CHEAP_FILES = {"parquet.page.size": str(128 * 2**10)}
+
+
+class _Staged(NamedTuple):
+    """Rows in durable files, with their number and roughly that of their folders."""
+
+    rows: DataFrame
+    count: int
+    folders: int
 
 
 def folder_name(key: str, value: object) -> str:
@@ -117,25 +122,29 @@ class FolderTable:
     def replace(self, rows: DataFrame, allow_empty: bool = False) -> int:
         """Make ``rows`` the whole table and return their number. A failed or empty read changes nothing.
 
-        If the write itself fails, the staged rows may be the only whole copy, so they are kept.
+        The rows are kept in the shared folder until the table holds them all. If the write is cut short, ``recover``
+        makes the table whole from there.
         """
-        with RunFolder(self.spark, "replace") as run:
-            count, writer = self._prepare(run.stage(self._conform(rows)))
-            if count == 0 and not allow_empty:
+        journal = self._replacements()
+        with RunFolder(self.spark, f"{len(Files(self.spark, journal).names(journal)):08d}", parent=journal) as run:
+            staged = self._stage(run, self._conform(rows))
+            if staged.count == 0 and not allow_empty:
                 raise EmptyInputError(f"no rows to write; {self.path} was left as it was")
+            Files(self.spark, journal).touch(run.path("_ready"))
+            run.keep = True
             try:
-                writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+                self._replace_with(staged)
             except BaseException:
-                run.keep = True
-                logger.error("%s may be incomplete; the rows meant for it are kept under %s", self.path, run.root)
+                logger.error("%s may be incomplete until recovered; its rows are kept under %s", self.path, run.root)
                 raise
-        return count
+            run.keep = False
+        return staged.count
 
     def replace_folders(self, rows: DataFrame) -> int:
         """Replace just the folders that receive rows, and return the number of rows."""
         self.recover()
         with RunFolder(self.spark, "replace") as run:
-            return self._overwrite_folders(run.stage(self._conform(rows)))
+            return self._overwrite_folders(self._stage(run, self._conform(rows)))
 
     def append_once(self, rows: DataFrame, receipt: str) -> int:
         """Append a batch so that repeating the call, even after a crash midway, doubles no row.
@@ -151,9 +160,9 @@ class FolderTable:
         if receipts.exists(f"{receipt}/landed"):
             return 0
         with RunFolder(self.spark, "append") as run:
-            staged = run.stage(self._conform(rows))
+            staged = self._stage(run, self._conform(rows))
             if earlier:
-                staged = run.stage(staged.exceptAll(self._load(self.branches(), pathGlobFilter=f"{tag}-*")))
+                staged = self._stage(run, staged.rows.exceptAll(self._load(self.branches(), pathGlobFilter=f"{tag}-*")))
             receipts.touch(f"{receipt}/{tag}")
             count = self._append(staged, tag)
         receipts.touch(f"{receipt}/landed")
@@ -163,9 +172,9 @@ class FolderTable:
         """Append one of each row that the table does not hold yet. Safe to repeat."""
         self.recover()
         with RunFolder(self.spark, "insert") as run:
-            fresh = run.stage(self._conform(rows).distinct())
+            fresh = self._stage(run, self._conform(rows).distinct())
             if self.branches():
-                fresh = run.stage(not_matching(fresh, self.read_folders(fresh), self.schema.names))
+                fresh = self._stage(run, not_matching(fresh.rows, self.read_folders(fresh.rows), self.schema.names))
             return self._append(fresh)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], look_in: DataFrame | None = None) -> None:
@@ -176,10 +185,11 @@ class FolderTable:
         """
         self.recover()
         with RunFolder(self.spark, "upsert") as run:
-            fresh = run.stage(self._conform(rows))
+            staged = self._stage(run, self._conform(rows))
             if not self.branches():
-                self._append(fresh)
+                self._append(staged)
                 return
+            fresh = staged.rows
             replaced = matching(self.read_folders(fresh if look_in is None else look_in), fresh, key)
             changed = run.stage(self.differing_folders(replaced, fresh))
             kept = not_matching(self.read_folders(changed), fresh, key)
@@ -211,45 +221,72 @@ class FolderTable:
         entry.remove(entry.root)
 
     def recover(self) -> None:
-        """Finish any rewrite that an earlier run began. Its journal stays behind, marked as done."""
+        """Finish any replacement or rewrite that an earlier run began. Its journal stays behind, marked as done."""
+        for entry in self._open_replacements()[-1:]:
+            self._replace_with(self._measure(self.spark.read.schema(self.schema).parquet(f"{entry}/stage-*")))
         for name in self._files.names(self.path, _JOURNAL):
             markers = self._files.names(f"{self.path}/{name}")
             if "ready" in markers and "done" not in markers:
                 self._apply(f"{self.path}/{name}")
 
+    def _replacements(self) -> str:
+        """Where the rows of full replacements wait, in order. It cannot be in the table, which such a write clears."""
+        name = hashlib.sha256(self._files.qualified(self.path).encode()).hexdigest()[:32]
+        return f"{shared_folder(self.spark)}/candlehouse/replacing-{name}"
+
+    def _open_replacements(self) -> list[str]:
+        journal = self._replacements()
+        files = Files(self.spark, journal)
+        entries = (f"{journal}/{name}" for name in files.names(journal))
+        return [entry for entry in entries if files.exists(f"{entry}/_ready") and not files.exists(f"{entry}/_done")]
+
+    def _replace_with(self, staged: _Staged) -> None:
+        self._writer(staged).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        for entry in self._open_replacements():
+            Files(self.spark, entry).touch(f"{entry}/_done")
+
     def _apply(self, entry: str) -> None:
-        self._overwrite_folders(self.spark.read.schema(self.schema).parquet(f"{entry}/rows"))
+        self._overwrite_folders(self._measure(self.spark.read.schema(self.schema).parquet(f"{entry}/rows")))
         # Spark replaces only folders that it writes a file to, so a folder left without rows gets a marker.
         key_schema = StructType([self.schema[key] for key in self.keys])
         markers = self.spark.read.schema(key_schema).parquet(f"{entry}/emptied").withColumn("line", F.lit(""))
-        self._overwrite_folders(markers, _EMPTIED, "text")
+        self._overwrite_folders(self._measure(markers), _EMPTIED, "text")
         self._files.touch(f"{entry}/done")
 
-    def _overwrite_folders(self, staged: DataFrame, file_prefix: str = "part", file_format: str = "parquet") -> int:
-        count, writer = self._prepare(staged, file_prefix)
-        if count:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(file_format).save(self.path)
-        return count
+    def _overwrite_folders(self, staged: _Staged, file_prefix: str = "part", file_format: str = "parquet") -> int:
+        if staged.count:
+            writer = self._writer(staged, file_prefix).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.format(file_format).save(self.path)
+        return staged.count
 
-    def _append(self, staged: DataFrame, file_prefix: str = "part") -> int:
-        count, writer = self._prepare(staged, file_prefix)
-        if count:
-            writer.mode("append").parquet(self.path)
-        return count
+    def _append(self, staged: _Staged, file_prefix: str = "part") -> int:
+        if staged.count:
+            self._writer(staged, file_prefix).mode("append").parquet(self.path)
+        return staged.count
+
+    def _sizes(self) -> tuple[Column, Column]:
+        return F.count("*").alias("count"), F.approx_count_distinct(F.struct(*self.keys), rsd=0.25).alias("folders")
+
+    def _stage(self, run: RunFolder, rows: DataFrame) -> _Staged:
+        """Stage the rows, and take their sizes while they are written."""
+        sizes = Observation()
+        return _Staged(run.stage(rows.observe(sizes, *self._sizes())), **sizes.get)
+
+    def _measure(self, stored: DataFrame) -> _Staged:
+        return _Staged(stored, *stored.agg(*self._sizes()).first())
 
-    def _prepare(self, staged: DataFrame, file_prefix: str = "part") -> tuple[int, DataFrameWriter]:
-        """The number of staged rows, and a writer that deals them out to tasks in folder order.
+    def _writer(self, staged: _Staged, file_prefix: str = "part") -> DataFrameWriter:
+        """A writer that deals the staged rows out to tasks in folder order.
 
         Ranges give nearly every folder a single file, yet split a hot folder, even one of identical rows,
         over as many tasks as its size calls for. The split goes by a row's place in the staged file, which
         is the same when a lost task is run again.
         """
-        count, folders = staged.agg(F.count("*"), F.approx_count_distinct(F.struct(*self.keys), rsd=0.25)).first()
-        worthwhile = folders // _FOLDERS_PER_TASK + count // _ROWS_PER_TASK
+        worthwhile = staged.folders // _FOLDERS_PER_TASK + staged.count // _ROWS_PER_TASK
         useful = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        tasks = max(1, min(worthwhile, useful), math.ceil(count / self.rows_per_file))
-        placed = staged.withColumn("_place", F.col("_metadata.row_index"))
-        return count, (
+        tasks = max(1, min(worthwhile, useful), math.ceil(staged.count / self.rows_per_file))
+        placed = staged.rows.withColumn("_place", F.col("_metadata.row_index"))
+        return (
             placed.repartitionByRange(tasks, *self.keys, "_place")
             .drop("_place")
             .write.partitionBy(*self.keys)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse.schemas import LOG
 from candlehouse.session import small_table
-from candlehouse.sources.log import OffsetRange
+from candlehouse.sources.log import EARLIEST, OffsetRange
 
 KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
@@ -54,9 +54,13 @@ class KafkaLog:
         return in_log_schema(self.spark.readStream.format("kafka").options(**self.stream_options(*topics)).load())
 
     def batch_options(self, topic: str, ranges: Sequence[OffsetRange]) -> dict[str, str]:
-        """Source options for exactly these ranges. The source pushes down no filters, so bounds go here."""
+        """Source options for exactly these ranges. The source pushes down no filters, so bounds go here.
+
+        Offsets that expire during the read fail it, unless all that was asked for is whatever is retained.
+        """
         return {
             **self._common_options(),
+            "failOnDataLoss": str(any(each.low != EARLIEST for each in ranges)).lower(),
             "assign": json.dumps({topic: [each.partition for each in ranges]}),
             "startingOffsets": json.dumps({topic: {each.partition: each.low for each in ranges}}),
             "endingOffsets": json.dumps({topic: {each.partition: each.high for each in ranges}}),

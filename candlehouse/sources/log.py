@@ -13,6 +13,9 @@ from candlehouse.storage import Files
 # Up to this many ranges become a scan filter, which skips row groups. More are joined instead.
 MAX_RANGES_IN_FILTER = 64
 
+# As the start of a range: whatever is the first offset still retained when it is read.
+EARLIEST = -2
+
 
 class OffsetRange(NamedTuple):
     """The offsets of one partition from ``low`` up to, but not including, ``high``."""

@@ -1,6 +1,13 @@
 """An S3-compatible object store, such as MinIO, reached through ``s3a://`` paths."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from candlehouse.session import session_setting
 
 # The connector's version must be that of the Hadoop client inside Spark.
 S3_PACKAGE = "org.apache.hadoop:hadoop-aws:3.4.2"
@@ -29,3 +36,35 @@ class ObjectStore:
             "connection.ssl.enabled": str(self.uses_tls).lower(),
         }
         return {f"spark.hadoop.fs.s3a.{name}": value for name, value in s3a.items()}
+
+    @contextmanager
+    def in_force(self, spark: SparkSession) -> Iterator[None]:
+        """Make this the store behind ``s3a://`` paths of a running session, for the length of a block.
+
+        Hadoop would hand out the client that it made for an earlier store, so its cache is off meanwhile.
+        """
+        settings = {name.removeprefix("spark.hadoop."): value for name, value in self.spark_settings().items()}
+        with ExitStack() as applied:
+            for name, value in {**settings, "fs.s3a.impl.disable.cache": "true"}.items():
+                applied.enter_context(session_setting(spark, name, value))
+            yield
+
+
+class StoreAccess(NamedTuple):
+    """How a session reaches its store. The secret key is no part of it."""
+
+    endpoint: str | None
+    access_key: str | None
+    path_style: bool
+    tls: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "StoreAccess":
+        """Read from the Hadoop settings that a write would get now."""
+        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+        return cls(
+            hadoop.get("fs.s3a.endpoint"),
+            hadoop.get("fs.s3a.access.key"),
+            hadoop.getBoolean("fs.s3a.path.style.access", False),
+            hadoop.getBoolean("fs.s3a.connection.ssl.enabled", True),
+        )

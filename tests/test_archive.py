@@ -113,6 +113,32 @@ def test_a_write_error_reaches_the_caller_and_the_rows_are_kept(spark, tmp_path,
     assert_rows(spark.read.parquet(f"{kept}/*"), [MONDAY])
 
 
+def fail_midway(archive, new_rows):
+    """Replace the archive with a write that fails after Spark has cleared the target."""
+    fault = F.when(F.col("day") == 18, F.raise_error("lost")).otherwise(F.col("candle"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(archive, "_writer", lambda staged: staged.rows.withColumn("candle", fault).write)
+        archive.replace(new_rows)
+
+
+def test_a_replacement_that_fails_midway_is_finished_by_recovery(spark, archive, rows):
+    fail_midway(archive, rows(TUESDAY, WEDNESDAY))
+    fail_midway(archive, rows(MONDAY, WEDNESDAY))
+    assert archive.read().isEmpty()
+    Archive(spark, f"file:{archive.path}/").recover()
+    assert_rows(archive.read(), [MONDAY, WEDNESDAY])
+    archive.insert_new(rows(UNDATED))
+    archive.recover()
+    assert_rows(archive.read(), [MONDAY, WEDNESDAY, UNDATED])
+
+
+def test_a_later_replacement_voids_one_that_failed(archive, rows):
+    fail_midway(archive, rows(WEDNESDAY))
+    archive.replace(rows(MONDAY))
+    archive.recover()
+    assert_rows(archive.read(), [MONDAY])
+
+
 def test_replacing_folders_spares_the_others(archive, rows):
     before, new = file_names(archive.path), [archive_row(end=at(10, 1)), ("pending", *UNDATED[1:])]
     archive.replace_folders(rows(*new))

@@ -6,7 +6,7 @@ from candlehouse.errors import EmptyInputError
 from candlehouse.queries import __main__ as command
 from candlehouse.queries import archiving, audit, estimates, live, market, sql_of, steps, upkeep
 from candlehouse.queries.catalogue import all_queries, queries_in
-from tests.builders import data_folder
+from tests.builders import data_folder, message, payload
 from tests.comparing import assert_matches_sql, rows_of
 from tests.odd_data import odd_tables
 
@@ -18,7 +18,19 @@ def queries_of(*groups):
 EXACT = queries_of(archiving, steps, audit, upkeep, market, live)
 
 # These replace a whole archive, which they refuse to do with nothing.
-NEED_INPUT = {archiving.archive_topic, archiving.write_records_archive, archiving.archive_latest_versions}
+NEED_INPUT = {
+    archiving.archive_topic,
+    archiving.write_records_archive,
+    archiving.archive_latest_versions,
+    archiving.object_store_target,
+}
+
+
+def check_against_sql(spark, query, folder):
+    result = query(spark, folder)
+    # The bytes of a replayed message may be spelled in many ways; the fields decoded from them are compared.
+    stated = result.drop("value") if query is archiving.replay_archive_to_topic else result
+    assert_matches_sql(stated, sql_of(query), folder)
 
 
 @pytest.fixture(scope="module")
@@ -34,12 +46,12 @@ def empty_folder(tmp_path_factory):
 @pytest.mark.parametrize("query", EXACT)
 def test_matches_its_sql_on_the_sample_tables(spark, data_root, side_by_side, request, query):
     folder = str(data_root / "sf0.001")
-    side_by_side(request.node, lambda query: assert_matches_sql(query(spark, folder), sql_of(query), folder))
+    side_by_side(request.node, lambda query: check_against_sql(spark, query, folder))
 
 
 @pytest.mark.parametrize("query", EXACT)
 def test_matches_its_sql_on_odd_rows(spark, odd_folder, side_by_side, request, query):
-    side_by_side(request.node, lambda query: assert_matches_sql(query(spark, odd_folder), sql_of(query), odd_folder))
+    side_by_side(request.node, lambda query: check_against_sql(spark, query, odd_folder))
 
 
 @pytest.mark.parametrize("query", queries_of(archiving, audit, upkeep, market, live, estimates))
@@ -58,6 +70,11 @@ def test_copes_with_empty_tables(spark, empty_folder, side_by_side, request, que
     side_by_side(request.node, check)
 
 
+def test_a_message_without_a_time_arrives_in_an_instalment_too(spark, tmp_path):
+    folder = data_folder(tmp_path, candle_log=[message(payload(), 0, time=None), message(payload(), 1)])
+    assert archiving.archive_available_now(spark, folder).count() == 2
+
+
 def test_the_command_lists_every_query_with_its_purpose(capsys):
     command.main([])
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
