@@ -55,18 +55,16 @@ def test_offset_audits_never_read_a_payload(spark, folder, query):
     assert "value#" not in final_plan(spark, query(spark, folder))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [audit.offset_gaps, audit.payload_schema_drift, market.bollinger_bands, market.filled_bar_grid],
-)
+@pytest.mark.parametrize("query", [audit.offset_gaps, audit.payload_schema_drift, market.bollinger_bands])
 def test_the_large_table_is_scanned_once(spark, folder, query):
     plan = final_plan(spark, query(spark, folder))
     assert len(re.findall(r"FileScan parquet \[[^\]]*(?:offset|value|window_end)#", plan)) == 1
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
-def test_missing_ranges_are_found_from_staged_end_times_alone(spark, folder):
-    plan = final_plan(spark, market.missing_bar_ranges(spark, folder))
+@pytest.mark.parametrize("query", [market.missing_bar_ranges, market.filled_bar_grid])
+def test_grids_are_built_from_staged_bars_alone(spark, folder, query):
+    plan = final_plan(spark, query(spark, folder))
     assert not re.search("window_end#|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
