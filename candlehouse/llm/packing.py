@@ -10,11 +10,13 @@ PARCELS = "shard int, payload binary"
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress each array a byte plane at a time, so that the high bytes of small numbers take no room."""
+    """Compress each array a byte plane at a time. The high planes of small integers are left out."""
+    widths = [_width(array) for array in arrays]
+    header = " ".join(f"{array.dtype.str}:{len(array)}:{width}" for array, width in zip(arrays, widths))
     stream = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [stream.compress(" ".join(f"{array.dtype.str}:{len(array)}" for array in arrays).encode() + b"\n")]
-    for array in arrays:
-        for plane in np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T:
+    parts = [stream.compress(header.encode() + b"\n")]
+    for array, width in zip(arrays, widths):
+        for plane in _planes(np.ascontiguousarray(array))[:width]:
             parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
@@ -22,15 +24,23 @@ def pack(*arrays: np.ndarray) -> bytes:
 def unpack(payload: bytes) -> list[np.ndarray]:
     data = zstandard.ZstdDecompressor().decompressobj().decompress(payload)
     at, arrays = data.index(b"\n") + 1, []
-    for dtype, length in (field.split(":") for field in data[:at].decode().split()):
-        array = np.empty(int(length), dtype)
-        for plane in array.view(np.uint8).reshape(-1, array.itemsize).T:
-            plane[:] = np.frombuffer(data, np.uint8, len(array), at)
-            at += len(array)
-        arrays.append(array)
+    for dtype, length, width in (field.split(":") for field in data[:at].decode().split()):
+        arrays.append(np.zeros(int(length), dtype))
+        for plane in _planes(arrays[-1])[: int(width)]:
+            plane[:] = np.frombuffer(data, np.uint8, len(plane), at)
+            at += len(plane)
     return arrays
 
 
+def _planes(array: np.ndarray) -> np.ndarray:
+    return array.view(np.uint8).reshape(-1, array.itemsize).T
+
+
+def _width(array: np.ndarray) -> int:
+    """How many of the low bytes are in use."""
+    return -(-int(array.view(f"<u{array.itemsize}").max(initial=0)).bit_length() // 8)
+
+
 def opened(table: pa.Table) -> Iterator[list[np.ndarray]]:
     """The arrays in each row's ``payload``."""
     return (unpack(payload.as_py()) for payload in table["payload"])

@@ -14,7 +14,8 @@ Repeated rows count each time in training. Rows that share a ``doc_id``, or have
 figures add up. Other columns play no part.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -22,15 +23,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlehouse.llm.packing import PARCELS, by_shard, opened, pack, parcels
 from candlehouse.llm.seating import Seating
-from candlehouse.llm.texts import blocks, offsets_of, sizes_of, whole_text, words_of
+from candlehouse.llm.texts import blocks, hashes_of, offsets_of, sizes_of, whole_text, words_of
 from candlehouse.operators.joins import join_lookup
-from candlehouse.session import freeing_shuffles
+from candlehouse.session import freeing_shuffles, session_setting
 from candlehouse.storage import RunFolder, stage
 
 DISCOUNT = 0.85
@@ -40,9 +40,9 @@ SAMPLES = 3
 SHARD_BYTES = 12 * 2**20
 
 # No word holds white space, so this can stand for both the start of a text and its end.
-_BOUNDARY = b" "
+_BOUNDARY = " "
 _NO_ID = -(2**63)
-_BLOCK_BYTES = 8 * 2**20
+_BATCH_BYTES, _BLOCK_BYTES = "9m", 10 * 2**20
 _SAMPLE_BYTES_PER_SHARD = 2**16
 _STATE = f"{PARCELS}, tokens long"
 _FIGURES = ("n_tokens", "n_known", "base_score", "score")
@@ -59,9 +59,10 @@ class Layout(NamedTuple):
         return words % self.shards
 
     def shard_of(self, words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-        at, found = _find(self.busy, words)
-        spread = np.where(found, np.append(self.spreads, 1)[at], 1)
-        return (self.home(words)[contexts] + (words >> 32)[dishes] % spread[contexts]) % self.shards
+        """The shard of each pair of places in ``words``."""
+        spreads = np.append(self.spreads, 1)[_find(self.busy, words)]
+        home, spread, dice = (each.astype(np.uint32) for each in (self.home(words), spreads, words >> 33))
+        return (home[contexts] + dice[dishes] % spread[contexts]) % np.uint32(self.shards)
 
     def busy_in(self, shard: int) -> np.ndarray:
         return self.busy[(shard - self.home(self.busy)) % self.shards < self.spreads]
@@ -114,7 +115,7 @@ def fit_language_model(
     def open_shard(key: tuple, table: pa.Table) -> pa.Table:
         return _state_row(key[0].as_py(), _merged(table, layout.busy_in(key[0].as_py()), discount))
 
-    with freeing_shuffles(spark), RunFolder(spark, "seating") as run:
+    with _lean(spark), RunFolder(spark, "seating") as run:
         state = run.stage(every.groupBy("shard").applyInArrow(open_shard, _STATE))
         parent, unknown = _Parent(0, 0, 0), 0.0
         for sweep in range(burn_in + samples):
@@ -145,12 +146,19 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.greatest(lanes, F.lit(1)) - 1)))
 
     def score_shard(state: pa.Table, dealt: pa.Table) -> pa.Table:
-        return figures(Shard(*next(opened(state))), dealt)
+        ids, *shares = _summed(figures(Shard(*next(opened(state))), dealt))
+        homes = by_shard((ids * 0x5851F42D4C957F2D >> 32) % layout.shards)
+        return parcels((home, pack(ids[at], *(share[at] for share in shares))) for home, at in homes)
 
+    def add_up(table: pa.Table) -> pa.Table:
+        return pa.table(_summed(opened(table)), ["doc_id", *_FIGURES])
+
+    shares = copies.groupBy("shard", "lane").cogroup(tokens.groupBy("shard", "lane")).applyInArrow(score_shard, PARCELS)
     columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    parts = copies.groupBy("shard", "lane").cogroup(tokens.groupBy("shard", "lane")).applyInArrow(score_shard, columns)
-    sums = parts.groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")).agg(*(F.sum(x).alias(x) for x in _FIGURES))
-    return sums.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    with _lean(docs.sparkSession):
+        sums = stage(shares.groupBy("shard").applyInArrow(add_up, columns))
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
+    return sums.withColumns({"doc_id": F.nullif("doc_id", F.lit(_NO_ID)), "perplexity": perplexity})
 
 
 class _Parent(NamedTuple):
@@ -164,16 +172,22 @@ class _Parent(NamedTuple):
         return (strength + discount * self.tables) / (strength + self.customers) / (self.vocabulary + 1)
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+@contextmanager
+def _lean(spark: SparkSession) -> Iterator[None]:
+    """Jobs in this block hand Python about a block of text at a time, and free their shuffle files as they end."""
+    with freeing_shuffles(spark), session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
+        yield
 
 
-def _find(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key is in a sorted array, and whether it is there. One that is not gets the place past the end."""
-    at = np.searchsorted(ordered, keys)
-    found = at < len(ordered)
-    found[found] = ordered[at[found]] == keys[found]
-    return np.where(found, at, len(ordered)), found
+def _find(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key is in a sorted array. One that is not there gets the place past the end."""
+    if not len(ordered):
+        return np.zeros(len(keys), np.int64)
+    # Keys that are looked up in order find most of their way in the processor's cache.
+    places, order = np.empty(len(keys), np.int64), keys.argsort()
+    at = np.searchsorted(ordered, keys[order])
+    places[order] = np.where(ordered.take(at, mode="clip") == keys[order], at, len(ordered))
+    return places
 
 
 def _lay_out(texts: DataFrame, shard_bytes: int) -> Layout:
@@ -184,7 +198,7 @@ def _lay_out(texts: DataFrame, shard_bytes: int) -> Layout:
     words = sample.select(F.explode(F.split(F.concat(F.lower("text"), F.lit(" ")), r"\s+")).alias("word"))
     spread = F.least(F.ceil(4 * shards * F.count("*") / max(words.count(), 1)), F.lit(shards))
     rows = words.groupBy("word").agg(spread.alias("spread")).where(F.col("spread") > 1).collect()
-    busy = _hashes([row.word.encode() or _BOUNDARY for row in rows])
+    busy = hashes_of(pa.array([row.word or _BOUNDARY for row in rows], pa.string())).view(np.int64)
     return Layout(shards, np.sort(busy), np.array([row.spread for row in rows], np.int64)[busy.argsort()])
 
 
@@ -194,13 +208,14 @@ def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     dishes = np.zeros(len(ids) + len(texts), np.int32)
     dishes[np.arange(len(ids)) + rows] = ids + 1
     rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.bincount(rows, minlength=len(texts)) + 1)
-    return _hashes([_BOUNDARY, *vocabulary.cast(pa.binary()).to_pylist()]), np.roll(dishes, 1), dishes, rows
+    words = np.concatenate([hashes_of(pa.array([_BOUNDARY])), hashes_of(vocabulary)]).view(np.int64)
+    return words, np.roll(dishes, 1), dishes, rows
 
 
 def _narrowed(words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> tuple[np.ndarray, ...]:
     """The same pairs over just the words that they use."""
-    used, places = np.unique(np.concatenate([contexts, dishes]), return_inverse=True)
-    return words[used], *np.split(places.astype(np.min_scalar_type(len(used))), 2)
+    used = pa.array(np.concatenate([contexts, dishes])).dictionary_encode()
+    return words[used.dictionary.to_numpy()], *np.split(used.indices.to_numpy(), 2)
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
@@ -218,11 +233,15 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[
 def _merged(table: pa.Table, busy: np.ndarray, discount: float) -> Shard:
     """A shard from the counts of all blocks. It knows its busy words even if it got none of their pairs."""
     vocabularies, contexts, dishes, counts = zip(*opened(table))
-    words, places = np.unique(np.concatenate([*vocabularies, busy]), return_inverse=True)
+    encoded = pa.array(np.concatenate([*vocabularies, busy])).dictionary_encode()
+    words, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    places = ranks[encoded.indices.to_numpy()]
     by_block = np.split(places, offsets_of([len(each) for each in vocabularies])[1:])
     keys = [own[before] << 32 | own[after] for own, before, after in zip(by_block, contexts, dishes)]
-    keys, pair = np.unique(np.concatenate(keys), return_inverse=True)
-    customers = np.bincount(pair, np.concatenate(counts), len(keys)).astype(np.int64)
+    # Sorting is much faster than arranging by index, so only counts above one are looked up.
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    several, (keys, customers) = keys[counts > 1], np.unique(keys, return_counts=True)
+    np.add.at(customers, _find(keys, several), counts[counts > 1].astype(np.int64) - 1)
     tables = np.rint(customers**discount).astype(np.int64)
     by_word = np.zeros(len(words), np.int64), *np.zeros((2, len(words)), np.float32)
     by_pair = (keys >> 32).astype(np.int32), keys.astype(np.int32), customers, tables, np.zeros(len(keys), np.float32)
@@ -316,8 +335,8 @@ def _deal_tokens(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[
             yield from parcels(dealt).to_batches()
 
 
-def _figures(shard: Shard, dealt: pa.Table, model: LanguageModel) -> pa.Table:
-    """Each document's share of the figures from the pairs that live in this shard.
+def _figures(shard: Shard, dealt: pa.Table, model: LanguageModel) -> Iterator[list[np.ndarray]]:
+    """Block by block, the ids of documents and their shares of the figures from the pairs that live in this shard.
 
     The probability of a pair is its word's in the parent, times the context's weight of backing off, times a gain that
     is 1 for unseen pairs. Every token is a context exactly once, so its parent probability is counted in that role.
@@ -331,11 +350,18 @@ def _figures(shard: Shard, dealt: pa.Table, model: LanguageModel) -> pa.Table:
     gains = np.append(np.log10(1 + seated / (opening[shard.contexts] * parent[shard.dishes])), 0)
     keys = shard.contexts.astype(np.int64) << 32 | shard.dishes
 
-    parts = [[np.zeros(0, dtype) for dtype in (np.int64, np.int64, np.int64, float, float)]]
+    known = np.sign(counts)
     for words, contexts, dishes, ids, sizes in opened(dealt):
-        places, _ = _find(shard.words, words)
+        places = _find(shard.words, words)
         contexts = places[contexts]
-        pairs, _ = _find(keys, contexts << 32 | places[dishes])
-        values = np.sign(counts[contexts]), base[contexts], backing_off[contexts] + gains[pairs]
-        parts.append([ids, sizes, *(np.add.reduceat(each, offsets_of(sizes)[:-1]) for each in values)])
-    return pa.table([np.concatenate(column) for column in zip(*parts)], ["doc_id", *_FIGURES])
+        pairs = _find(keys, contexts << 32 | places[dishes])
+        values = known[contexts], base[contexts], backing_off[contexts] + gains[pairs]
+        yield [ids, sizes, *(np.add.reduceat(each, offsets_of(sizes)[:-1]) for each in values)]
+
+
+def _summed(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
+    """The distinct ids in some shares of the figures, and each figure's sums by id."""
+    nothing = [np.zeros(0, dtype) for dtype in (np.int64, np.int64, np.int64, float, float)]
+    ids, *figures = (np.concatenate(column) for column in zip(nothing, *parts))
+    distinct, places = np.unique(ids, return_inverse=True)
+    return [distinct, *(np.bincount(places, figure).astype(figure.dtype) for figure in figures)]

@@ -1,11 +1,13 @@
 """Columns of text as NumPy arrays, and the way in which the operators run over them: a bounded block at a time."""
 
 from collections.abc import Callable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +97,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def hashes_of(words: pa.Array, seed: int = 0) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
+    values = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values, repeat(seed)), np.uint64, len(values))
+
+
 def words_of(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space."""
     return pieces_of(pc.ascii_split_whitespace(texts))
@@ -105,8 +113,10 @@ def pieces_of(lists: pa.ListArray) -> Words:
     pieces = lists.flatten()
     filled = sizes_of(pieces) > 0
     rows = np.repeat(np.arange(len(lists)), sizes_of(lists))
-    encoded = pieces.filter(filled).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), rows[filled])
+    if not filled.all():
+        pieces, rows = pieces.filter(filled), rows[filled]
+    encoded = pieces.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), rows)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
