@@ -15,22 +15,21 @@ figures add up. Other columns play no part.
 """
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlehouse.llm import bigrams
+from candlehouse.llm.bigrams import SHARD_ROWS, Layout, Shard, find, lean_jobs, narrowed, pairs_of, shard_row
 from candlehouse.llm.packing import PARCELS, by_shard, opened, pack, parcels
 from candlehouse.llm.seating import Seating
-from candlehouse.llm.texts import blocks, hashes_of, offsets_of, sizes_of, whole_text, words_of
+from candlehouse.llm.texts import blocks, offsets_of, sizes_of, whole_text
 from candlehouse.operators.joins import join_lookup
-from candlehouse.session import freeing_shuffles, session_setting
 from candlehouse.storage import RunFolder, stage
 
 DISCOUNT = 0.85
@@ -39,49 +38,10 @@ BURN_IN = 2
 SAMPLES = 3
 SHARD_BYTES = 12 * 2**20
 
-# No word holds white space, so this can stand for both the start of a text and its end.
-_BOUNDARY = " "
 _NO_ID = -(2**63)
-_BATCH_BYTES, _BLOCK_BYTES = "9m", 10 * 2**20
-_SAMPLE_BYTES_PER_SHARD = 2**16
-_STATE = f"{PARCELS}, tokens long"
 _FIGURES = ("n_tokens", "n_known", "base_score", "score")
 
 
-class Layout(NamedTuple):
-    """Where pairs of words live. A busy restaurant takes ``spreads`` shards in a row, from its word's home on."""
-
-    shards: int
-    busy: np.ndarray
-    spreads: np.ndarray
-
-    def home(self, words: np.ndarray) -> np.ndarray:
-        return words % self.shards
-
-    def shard_of(self, words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-        """The shard of each pair of places in ``words``."""
-        spreads = np.append(self.spreads, 1)[_find(self.busy, words)]
-        home, spread, dice = (each.astype(np.uint32) for each in (self.home(words), spreads, words >> 33))
-        return (home[contexts] + dice[dishes] % spread[contexts]) % np.uint32(self.shards)
-
-    def busy_in(self, shard: int) -> np.ndarray:
-        return self.busy[(shard - self.home(self.busy)) % self.shards < self.spreads]
-
-
-class Shard(NamedTuple):
-    """Sorted ``words``, and sorted pairs of places in them. The ``mean`` arrays build up over the sampled sweeps."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    mean_restaurant_tables: np.ndarray
-    mean_parent: np.ndarray
-    contexts: np.ndarray
-    dishes: np.ndarray
-    customers: np.ndarray
-    tables: np.ndarray
-    mean_tables: np.ndarray
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """``shards`` is a staged table. ``unknown`` is the parent restaurant's probability of a word never seen."""
@@ -103,31 +63,24 @@ def fit_language_model(
     samples: int = SAMPLES,
     shard_bytes: int = SHARD_BYTES,
 ) -> LanguageModel:
-    """Count every pair of tokens in ``text``, and sample the seating. The result is the same on every run."""
+    """Count every pair of tokens in ``text``, and sample the seating. The same input gives the same model."""
     if not (0 <= discount < 1 and strength > 0 and burn_in >= 0 and samples > 0):
         raise ValueError("the discount must be from 0 to below 1, and the strength and the samples positive")
-    spark, texts, seating = docs.sparkSession, docs.select(whole_text("text").alias("text")), Seating(discount)
-    layout = _lay_out(texts, shard_bytes)
-    counted = texts.mapInArrow(partial(_count_pairs, layout=layout), PARCELS)
-    nothing = F.lit(pack(*np.zeros((4, 0), np.int64))).alias("payload")
-    every = counted.unionByName(spark.range(layout.shards).select(F.col("id").cast("int").alias("shard"), nothing))
-
-    def open_shard(key: tuple, table: pa.Table) -> pa.Table:
-        return _state_row(key[0].as_py(), _merged(table, layout.busy_in(key[0].as_py()), discount))
-
-    with _lean(spark), RunFolder(spark, "seating") as run:
-        state = run.stage(every.groupBy("shard").applyInArrow(open_shard, _STATE))
+    spark, texts = docs.sparkSession, docs.select(whole_text("text").alias("text"))
+    sampler = _Sampler(bigrams.lay_out(texts, shard_bytes), discount, strength)
+    with lean_jobs(spark), RunFolder(spark, "seating") as run:
+        state = run.stage(bigrams.count_shards(texts, sampler.layout, discount))
         parent, unknown = _Parent(0, 0, 0), 0.0
         for sweep in range(burn_in + samples):
-            answers = run.stage(_answers(state, layout, seating, parent, sweep, discount, strength))
+            answers = run.stage(sampler.reseat_parent(state, parent, sweep))
             parent = _Parent(*answers.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in _Parent._fields)).first())
             weight, last = (sweep >= burn_in) / samples, sweep == burn_in + samples - 1
-            unknown += weight * parent.unknown(discount, strength)
-            swept = _swept(state, answers, layout, None if last else seating, parent, sweep, weight, discount, strength)
+            unknown += weight * sampler.unknown(parent)
+            swept = sampler.reseat_contexts(state, answers, parent, sweep, weight, last)
             state, superseded = (stage if last else run.stage)(swept), state
             run.release(superseded, answers)
     tokens = state.agg(F.sum("tokens")).first()[0]
-    return LanguageModel(state, layout, discount, strength, tokens, parent.vocabulary, unknown)
+    return LanguageModel(state, sampler.layout, discount, strength, tokens, parent.vocabulary, unknown)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -155,7 +108,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     shares = copies.groupBy("shard", "lane").cogroup(tokens.groupBy("shard", "lane")).applyInArrow(score_shard, PARCELS)
     columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    with _lean(docs.sparkSession):
+    with lean_jobs(docs.sparkSession):
         sums = stage(shares.groupBy("shard").applyInArrow(add_up, columns))
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return sums.withColumns({"doc_id": F.nullif("doc_id", F.lit(_NO_ID)), "perplexity": perplexity})
@@ -168,96 +121,71 @@ class _Parent(NamedTuple):
     customers: int
     tables: int
 
-    def unknown(self, discount: float, strength: float) -> float:
-        return (strength + discount * self.tables) / (strength + self.customers) / (self.vocabulary + 1)
-
 
-@contextmanager
-def _lean(spark: SparkSession) -> Iterator[None]:
-    """Jobs in this block hand Python about a block of text at a time, and free their shuffle files as they end."""
-    with freeing_shuffles(spark), session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
-        yield
-
-
-def _find(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key is in a sorted array. One that is not there gets the place past the end."""
-    if not len(ordered):
-        return np.zeros(len(keys), np.int64)
-    # Keys that are looked up in order find most of their way in the processor's cache.
-    places, order = np.empty(len(keys), np.int64), keys.argsort()
-    at = np.searchsorted(ordered, keys[order])
-    places[order] = np.where(ordered.take(at, mode="clip") == keys[order], at, len(ordered))
-    return places
-
-
-def _lay_out(texts: DataFrame, shard_bytes: int) -> Layout:
-    """Size the shards, and find in a sample the words that would fill over a quarter of one. Those are few."""
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    shards = max(-(-size // shard_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-    sample = texts.sample(min(1.0, shards * _SAMPLE_BYTES_PER_SHARD / size), seed=0)
-    words = sample.select(F.explode(F.split(F.concat(F.lower("text"), F.lit(" ")), r"\s+")).alias("word"))
-    spread = F.least(F.ceil(4 * shards * F.count("*") / max(words.count(), 1)), F.lit(shards))
-    rows = words.groupBy("word").agg(spread.alias("spread")).where(F.col("spread") > 1).collect()
-    busy = hashes_of(pa.array([row.word or _BOUNDARY for row in rows], pa.string())).view(np.int64)
-    return Layout(shards, np.sort(busy), np.array([row.spread for row in rows], np.int64)[busy.argsort()])
-
-
-def _pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct words, and for each token: the token before it, itself, and its text's number."""
-    vocabulary, ids, rows = words_of(pc.ascii_lower(texts))
-    dishes = np.zeros(len(ids) + len(texts), np.int32)
-    dishes[np.arange(len(ids)) + rows] = ids + 1
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.bincount(rows, minlength=len(texts)) + 1)
-    words = np.concatenate([hashes_of(pa.array([_BOUNDARY])), hashes_of(vocabulary)]).view(np.int64)
-    return words, np.roll(dishes, 1), dishes, rows
-
-
-def _narrowed(words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The same pairs over just the words that they use."""
-    used = pa.array(np.concatenate([contexts, dishes])).dictionary_encode()
-    return words[used.dictionary.to_numpy()], *np.split(used.indices.to_numpy(), 2)
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in blocks(sizes_of(batch["text"]), _BLOCK_BYTES):
-            words, contexts, dishes, _ = _pairs(batch["text"][block])
-            keys, counts = np.unique(contexts.astype(np.int64) << 32 | dishes, return_counts=True)
-            contexts, dishes, counts = keys >> 32, keys & 0xFFFFFFFF, counts.astype(np.int32)
-            dealt = by_shard(layout.shard_of(words, contexts, dishes))
-            yield from parcels(
-                (shard, pack(*_narrowed(words, contexts[at], dishes[at]), counts[at])) for shard, at in dealt
-            ).to_batches()
-
-
-def _merged(table: pa.Table, busy: np.ndarray, discount: float) -> Shard:
-    """A shard from the counts of all blocks. It knows its busy words even if it got none of their pairs."""
-    vocabularies, contexts, dishes, counts = zip(*opened(table))
-    encoded = pa.array(np.concatenate([*vocabularies, busy])).dictionary_encode()
-    words, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    places = ranks[encoded.indices.to_numpy()]
-    by_block = np.split(places, offsets_of([len(each) for each in vocabularies])[1:])
-    keys = [own[before] << 32 | own[after] for own, before, after in zip(by_block, contexts, dishes)]
-    # Sorting is much faster than arranging by index, so only counts above one are looked up.
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    several, (keys, customers) = keys[counts > 1], np.unique(keys, return_counts=True)
-    np.add.at(customers, _find(keys, several), counts[counts > 1].astype(np.int64) - 1)
-    tables = np.rint(customers**discount).astype(np.int64)
-    by_word = np.zeros(len(words), np.int64), *np.zeros((2, len(words)), np.float32)
-    by_pair = (keys >> 32).astype(np.int32), keys.astype(np.int32), customers, tables, np.zeros(len(keys), np.float32)
-    return Shard(words, *by_word, *by_pair)
-
-
-def _state_row(number: int, shard: Shard) -> pa.Table:
-    return parcels([(number, pack(*shard))]).append_column("tokens", pa.array([shard.customers.sum()], pa.int64()))
-
-
-def _answers(
-    state: DataFrame, layout: Layout, seating: Seating, parent: _Parent, sweep: int, discount: float, strength: float
-) -> DataFrame:
-    """Reseat the parent restaurant. Each shard gets, for each of its words, the totals over all shards."""
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Sampler:
+    """The two halves of a Gibbs sweep, each a Spark job over the shards."""
+
+    def __init__(self, layout: Layout, discount: float, strength: float):
+        self.layout, self.discount, self.strength = layout, discount, strength
+        self.seating = Seating(discount)
+
+    def unknown(self, parent: _Parent) -> float:
+        """What the parent restaurant gives any one word through a new table."""
+        opening = self.strength + self.discount * parent.tables
+        return opening / (self.strength + parent.customers) / (parent.vocabulary + 1)
+
+    def reseat_parent(self, state: DataFrame, before: _Parent, sweep: int) -> DataFrame:
+        """For each shard and each of its words, the totals over all shards. Further columns add up to a ``_Parent``."""
+
+        def answer(key: tuple, table: pa.Table) -> pa.Table:
+            senders, words, *figures = zip(*opened(table))
+            distinct, places = np.unique(np.concatenate(words), return_inverse=True)
+            sums = (np.bincount(places, np.concatenate(each)).astype(np.int64) for each in figures)
+            counts, restaurant_tables, customers = sums
+            tables = np.minimum(customers, 1)
+            if sweep:
+                opening = np.full(len(distinct), self.strength + self.discount * max(before.tables - 1, 0))
+                uniform = np.full(len(distinct), 1 / (before.vocabulary + 1))
+                random = np.random.default_rng([0, sweep, key[0].as_py()])
+                tables = self.seating.draw(customers, opening, uniform, random)
+            totals = counts, restaurant_tables, customers, tables
+            replies = parcels(
+                (int(sender[0]), pack(np.array([key[0].as_py()]), *(total[at] for total in totals)))
+                for sender, at in zip(senders, np.split(places, offsets_of([len(each) for each in words])[1:]))
+            )
+            for name, total in zip(_Parent._fields, (np.count_nonzero(counts), customers.sum(), tables.sum())):
+                replies = replies.append_column(name, pa.array(np.where(np.arange(len(replies)) == 0, total, 0)))
+            return replies
+
+        reports = state.select("shard", "payload").mapInArrow(self._report, PARCELS)
+        return reports.groupBy("shard").applyInArrow(answer, f"{PARCELS}, vocabulary long, customers long, tables long")
+
+    def reseat_contexts(
+        self, state: DataFrame, answers: DataFrame, parent: _Parent, sweep: int, weight: float, last: bool
+    ) -> DataFrame:
+        """Add the present seating to the averages with this weight and, unless it is the last, draw the next."""
+
+        def sweep_shard(key: tuple, own: pa.Table, replies: pa.Table) -> pa.Table:
+            shard = Shard(*next(opened(own)))
+            totals, asked = np.zeros((4, len(shard.words)), np.int64), dict(by_shard(self.layout.home(shard.words)))
+            for home, *figures in opened(replies):
+                totals[:, asked[home[0]]] = figures
+            counts, restaurant_tables, customers, tables = totals
+            shared = (customers - self.discount * tables) / (self.strength + parent.customers) + self.unknown(parent)
+            shard.mean_restaurant_tables[:] += weight * restaurant_tables
+            shard.mean_parent[:] += weight * shared
+            shard.mean_tables[:] += weight * shard.tables
+            shard.counts[:] = counts
+            if not last:
+                opening = self.strength + self.discount * (restaurant_tables[shard.contexts] - shard.tables)
+                random = np.random.default_rng([1, sweep, key[0].as_py()])
+                shard.tables[:] = self.seating.draw(shard.customers, opening, shared[shard.dishes], random)
+            return shard_row(key[0].as_py(), shard)
+
+        return state.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(sweep_shard, SHARD_ROWS)
+
+    def _report(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tell each word's home its customers and tables here as a context, and its tables as a dish."""
         for batch in batches:
             for number, arrays in zip(batch["shard"].to_pylist(), opened(batch)):
                 shard = Shard(*arrays)
@@ -265,73 +193,18 @@ def _answers(
                 figures = [shard.words, *(np.bincount(*each, len(shard.words)).astype(np.int64) for each in sums)]
                 yield from parcels(
                     (home, pack(np.array([number]), *(figure[at] for figure in figures)))
-                    for home, at in by_shard(layout.home(shard.words))
+                    for home, at in by_shard(self.layout.home(shard.words))
                 ).to_batches()
 
-    def answer(key: tuple, table: pa.Table) -> pa.Table:
-        senders, words, *figures = zip(*opened(table))
-        distinct, places = np.unique(np.concatenate(words), return_inverse=True)
-        sums = (np.bincount(places, np.concatenate(each)).astype(np.int64) for each in figures)
-        counts, restaurant_tables, customers = sums
-        tables = np.minimum(customers, 1)
-        if sweep:
-            opening = np.full(len(distinct), strength + discount * max(parent.tables - 1, 0))
-            uniform = np.full(len(distinct), 1 / (parent.vocabulary + 1))
-            tables = seating.draw(customers, opening, uniform, np.random.default_rng([0, sweep, key[0].as_py()]))
-        totals = counts, restaurant_tables, customers, tables
-        replies = parcels(
-            (int(sender[0]), pack(np.array([key[0].as_py()]), *(total[at] for total in totals)))
-            for sender, at in zip(senders, np.split(places, offsets_of([len(each) for each in words])[1:]))
-        )
-        for name, total in zip(_Parent._fields, (np.count_nonzero(counts), customers.sum(), tables.sum())):
-            replies = replies.append_column(name, pa.array(np.where(np.arange(len(replies)) == 0, total, 0)))
-        return replies
-
-    columns = f"{PARCELS}, vocabulary long, customers long, tables long"
-    return state.select("shard", "payload").mapInArrow(report, PARCELS).groupBy("shard").applyInArrow(answer, columns)
-
-
-def _swept(
-    state: DataFrame,
-    answers: DataFrame,
-    layout: Layout,
-    seating: Seating | None,
-    parent: _Parent,
-    sweep: int,
-    weight: float,
-    discount: float,
-    strength: float,
-) -> DataFrame:
-    """Add the present seating to the averages with this weight and, given ``seating``, draw the next."""
-
-    def sweep_shard(key: tuple, own: pa.Table, replies: pa.Table) -> pa.Table:
-        shard = Shard(*next(opened(own)))
-        totals, asked = np.zeros((4, len(shard.words)), np.int64), dict(by_shard(layout.home(shard.words)))
-        for home, *figures in opened(replies):
-            totals[:, asked[home[0]]] = figures
-        counts, restaurant_tables, customers, tables = totals
-        shared = (customers - discount * tables) / (strength + parent.customers) + parent.unknown(discount, strength)
-        shard.mean_restaurant_tables[:] += weight * restaurant_tables
-        shard.mean_parent[:] += weight * shared
-        shard.mean_tables[:] += weight * shard.tables
-        shard.counts[:] = counts
-        if seating:
-            opening = strength + discount * (restaurant_tables[shard.contexts] - shard.tables)
-            random = np.random.default_rng([1, sweep, key[0].as_py()])
-            shard.tables[:] = seating.draw(shard.customers, opening, shared[shard.dishes], random)
-        return _state_row(key[0].as_py(), shard)
-
-    return state.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(sweep_shard, _STATE)
-
 
 def _deal_tokens(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(sizes_of(batch["text"]), _BLOCK_BYTES):
-            words, contexts, dishes, rows = _pairs(batch["text"][block])
+        for block in blocks(sizes_of(batch["text"]), bigrams.BLOCK_BYTES):
+            words, contexts, dishes, rows = pairs_of(batch["text"][block])
             ids, dealt = batch["doc_id"][block].to_numpy(), []
             for shard, at in by_shard(layout.shard_of(words, contexts, dishes)):
                 present, sizes = np.unique(rows[at], return_counts=True)
-                dealt.append((shard, pack(*_narrowed(words, contexts[at], dishes[at]), ids[present], sizes)))
+                dealt.append((shard, pack(*narrowed(words, contexts[at], dishes[at]), ids[present], sizes)))
             yield from parcels(dealt).to_batches()
 
 
@@ -352,9 +225,9 @@ def _figures(shard: Shard, dealt: pa.Table, model: LanguageModel) -> Iterator[li
 
     known = np.sign(counts)
     for words, contexts, dishes, ids, sizes in opened(dealt):
-        places = _find(shard.words, words)
+        places = find(shard.words, words)
         contexts = places[contexts]
-        pairs = _find(keys, contexts << 32 | places[dishes])
+        pairs = find(keys, contexts << 32 | places[dishes])
         values = known[contexts], base[contexts], backing_off[contexts] + gains[pairs]
         yield [ids, sizes, *(np.add.reduceat(each, offsets_of(sizes)[:-1]) for each in values)]
 

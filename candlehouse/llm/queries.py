@@ -14,6 +14,7 @@ from candlehouse.llm import bpe, decontamination, language, main_text, perplexit
 from candlehouse.llm.sampling import in_fold
 from candlehouse.llm.tables import multilingual_tokenizer, read_table
 from candlehouse.llm.texts import blockwise, offsets_of, sizes_of
+from candlehouse.storage import RunFolder, scratch
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +77,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability and perplexity under a model of the corpus, beside plain word frequencies."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 5, 1)
-    model = perplexity.fit_language_model(docs.where(~held_out))
+    with scratch(spark):
+        model = perplexity.fit_language_model(docs.where(~held_out))
+        scores = RunFolder(spark, "scores").stage(perplexity.score_texts(docs, model))
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     figures = ["n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"]
-    return perplexity.score_texts(docs, model).select("doc_id", held_out.alias("held_out"), *figures)
+    return scores.select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def _ids_digests(ids: pa.Array) -> pa.Array:

@@ -27,7 +27,7 @@ from candlehouse.llm.texts import blockwise, row_key, spare_name
 from candlehouse.operators.components import smallest_connected
 from candlehouse.operators.joins import join_spread
 from candlehouse.session import freeing_shuffles
-from candlehouse.storage import RunFolder, stage
+from candlehouse.storage import RunFolder, scratch, stage
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -131,8 +131,9 @@ def _first_of_group(prints: DataFrame, max_distance: int) -> DataFrame:
     spark = prints.sparkSession
     with freeing_shuffles(spark), RunFolder(spark, "simhash") as run:
         distinct = run.stage(prints.groupBy("fingerprint").agg(F.min("key").alias("key")))
-        roots = smallest_connected(links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-        rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-        members = run.stage(rooted)
+        with scratch(spark):
+            roots = smallest_connected(links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+            rooted = distinct.join(roots, "fingerprint", "left")
+            members = run.stage(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
         firsts = members.groupBy("root").agg(F.min("key").alias("first"))
         return stage(join_spread(members, firsts, ["root"], F.col("fingerprint")).select("fingerprint", "first"))

@@ -6,8 +6,9 @@ from itertools import product
 import numpy as np
 import pytest
 
+from candlehouse.llm.bigrams import Shard
 from candlehouse.llm.packing import pack, unpack
-from candlehouse.llm.perplexity import Shard, fit_language_model, score_texts
+from candlehouse.llm.perplexity import fit_language_model, score_texts
 from candlehouse.llm.queries import language_model_scores
 from candlehouse.llm.seating import ROOM, Seating
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
