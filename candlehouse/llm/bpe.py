@@ -78,7 +78,7 @@ class Tokenizer:
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
-        """Read lines of a base64 token and its rank. Only the driver needs the file."""
+        """Read lines of a base64 token and its rank. Executors need no copy of the file."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 

@@ -44,7 +44,7 @@ def fit_quality(
 ) -> Forest:
     """Learn from at most ``max_rows`` rows of ``labels``, whose ``label`` is 1 for a good document and 0 for junk.
 
-    Statistics are computed on the executors, so no text reaches the driver. With no usable label, all scores are 0.5.
+    Statistics are computed on the executors, and only they are collected. With no usable label, all scores are 0.5.
     """
     examples = labelled_texts(docs, labels, label, max_rows)
     measured = examples.select("label", blockwise(_statistics_lists, "array<float>")("text").alias("statistics"))
