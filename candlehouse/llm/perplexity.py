@@ -24,8 +24,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlehouse.llm import bigrams
-from candlehouse.llm.bigrams import SHARD_ROWS, Layout, Shard, find, lean_jobs, narrowed, pairs_of, shard_row
+from candlehouse.llm.bigrams import (
+    BLOCK_BYTES,
+    SHARD_ROWS,
+    Layout,
+    Shard,
+    count_shards,
+    find,
+    lay_out,
+    lean_jobs,
+    narrowed,
+    pairs_of,
+    shard_row,
+)
 from candlehouse.llm.packing import PARCELS, by_shard, opened, pack, parcels
 from candlehouse.llm.seating import Seating
 from candlehouse.llm.texts import blocks, offsets_of, sizes_of, whole_text
@@ -67,9 +78,9 @@ def fit_language_model(
     if not (0 <= discount < 1 and strength > 0 and burn_in >= 0 and samples > 0):
         raise ValueError("the discount must be from 0 to below 1, and the strength and the samples positive")
     spark, texts = docs.sparkSession, docs.select(whole_text("text").alias("text"))
-    sampler = _Sampler(bigrams.lay_out(texts, shard_bytes), discount, strength)
+    sampler = _Sampler(lay_out(texts, shard_bytes), discount, strength)
     with lean_jobs(spark), RunFolder(spark, "seating") as run:
-        state = run.stage(bigrams.count_shards(texts, sampler.layout, discount))
+        state = run.stage(count_shards(texts, sampler.layout, discount))
         parent, unknown = _Parent(0, 0, 0), 0.0
         for sweep in range(burn_in + samples):
             answers = run.stage(sampler.reseat_parent(state, parent, sweep))
@@ -199,7 +210,7 @@ class _Sampler:
 
 def _deal_tokens(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(sizes_of(batch["text"]), bigrams.BLOCK_BYTES):
+        for block in blocks(sizes_of(batch["text"]), BLOCK_BYTES):
             words, contexts, dishes, rows = pairs_of(batch["text"][block])
             ids, dealt = batch["doc_id"][block].to_numpy(), []
             for shard, at in by_shard(layout.shard_of(words, contexts, dishes)):
