@@ -29,8 +29,9 @@ def whole_text(text: Column | str) -> Column:
 
 def row_key(docs: DataFrame) -> Column:
     """What tells documents apart even if ids repeat or are null. It sorts by id, with nulls last."""
-    doc_id = docs["doc_id"]
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64(docs["text"]).alias("content"))
+    key = F.struct(docs["doc_id"].isNull(), docs["doc_id"], F.xxhash64(docs["text"]))
+    # With the type that it has when read back from files, a join on it needs no cast and keeps its partitioning.
+    return key.cast(f"struct<no_id: boolean, doc_id: {docs.schema['doc_id'].dataType.simpleString()}, content: long>")
 
 
 def spare_name(rows: DataFrame) -> str:
