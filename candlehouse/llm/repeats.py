@@ -15,7 +15,7 @@ a repeated row loses its text like any other copy. Ids may repeat or be null. Ot
 output column of that name replaces them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -43,6 +43,8 @@ from candlehouse.session import freeing_shuffles
 from candlehouse.storage import RunFolder, stage
 
 MIN_BYTES = 400
+MAX_SHARED_WORDS = 50
+PASSAGE_WINDOW = 200
 MAX_BUCKET_SEGMENTS = 2048
 SHARD_BYTES = 2 * 2**20
 
@@ -74,17 +76,35 @@ def cut_repeats(
     return with_fields(located, blockwise(cut, _CUT)(_text_bytes(), runs)).drop(runs)
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """The documents with the repeats cut out of ``text``, along with any character that a cut runs through."""
+def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, unwanted: Callable[[bytes], bool] = bool) -> DataFrame:
+    """The documents with the repeats cut out of ``text``, along with any character that a cut runs through.
+
+    ``unwanted`` is shown each maximal run of repeated bytes, and tells whether to cut it. By default all are cut.
+    """
     located, runs = _with_runs(docs, min_bytes, MAX_BUCKET_SEGMENTS)
 
+    def shortened(text: bytes, found: list[list[int]] | None) -> str | None:
+        spans = [(start, stop) for start, stop in _spans(found, min_bytes) if unwanted(text[start:stop])]
+        return "".join(part.decode(errors="ignore") for part in _between(text, spans)) if spans else None
+
     def shorten(texts: pa.Array, windows: pa.Array) -> pa.Array:
-        parts = map(_between, texts.to_pylist(), (_spans(found, min_bytes) for found in windows.to_pylist()))
-        return pa.array(["".join(part.decode(errors="ignore") for part in kept) for kept in parts], pa.string())
+        return pa.array(list(map(shortened, texts.to_pylist(), windows.to_pylist())), pa.string())
+
+    touched = F.when(F.col(runs).isNotNull(), _text_bytes()).otherwise(F.lit(b""))
+    return located.withColumn("text", F.coalesce(blockwise(shorten, "string")(touched, runs), "text")).drop(runs)
 
-    touched = F.col(runs).isNotNull()
-    shortened = blockwise(shorten, "string")(F.when(touched, _text_bytes()).otherwise(F.lit(b"")), runs)
-    return located.withColumn("text", F.when(touched, shortened).otherwise(F.col("text"))).drop(runs)
+
+def without_repeated_passages(
+    docs: DataFrame, max_words: int = MAX_SHARED_WORDS, min_bytes: int = MIN_BYTES, window: int = PASSAGE_WINDOW
+) -> DataFrame:
+    """The documents without the repeated runs that have over ``max_words`` words, or ``min_bytes`` bytes or more.
+
+    Fifty words of prose are about 300 bytes, so a limit in bytes alone lets such passages through, while one in words
+    misses scripts without spaces. Runs are made of repeated strings of ``window`` bytes, so none is shorter than that.
+    """
+    if window > min_bytes:
+        raise ValueError("the window may not be longer than min_bytes")
+    return without_repeats(docs, window, lambda run: len(run) >= min_bytes or len(run.split()) > max_words)
 
 
 def _text_bytes() -> Column:

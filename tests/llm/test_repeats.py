@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candlehouse.llm.queries import repeated_passages
-from candlehouse.llm.repeats import cut_repeats, without_repeats
+from candlehouse.llm.repeats import cut_repeats, without_repeated_passages, without_repeats
 from candlehouse.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm.corpus import CLASHING, by_id, documents, prose, with_clashing_columns
 
@@ -84,6 +84,18 @@ def test_text_stays_valid_and_odd_ids_and_columns_survive(spark):
     assert {row[name] for row in rows for name in CLASHING} == {"extra"}
 
 
+def test_a_repeat_goes_if_it_has_over_fifty_words_or_four_hundred_bytes(spark):
+    unspaced = ["".join(prose(seed, 200).split())[:size] for seed, size in ((3, 400), (4, 399))]
+    passages = {prose(1, 51): True, prose(2, 50): False, unspaced[0]: True, unspaced[1]: False}
+    assert all(200 <= len(passage) <= 400 for passage in passages)
+    framed = [(passage, one, other) for passage in passages for one, other in ("<>", "[]")]
+    texts = [f"{one}{passage}{other}" for passage, one, other in framed]
+    expected = [one + other if passages[passage] else text for text, (passage, one, other) in zip(texts, framed)]
+    mixed = f"({prose(2, 50)}) and ({prose(1, 51)})"
+    rows = by_id(without_repeated_passages(with_clashing_columns(documents(spark, [*texts, mixed, "", None]))))
+    assert [rows[at].text for at in range(len(rows))] == [*expected, f"({prose(2, 50)}) and ()", "", None]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert cut_repeats(with_clashing_columns(documents(spark, []))).collect() == []
 
@@ -93,6 +105,11 @@ def test_a_window_must_have_a_byte(spark):
         cut_repeats(documents(spark, []), 0)
 
 
+def test_a_window_must_fit_the_shortest_passage_to_cut(spark):
+    with pytest.raises(ValueError):
+        without_repeated_passages(documents(spark, []), min_bytes=100, window=200)
+
+
 def test_the_query_matches_brute_force_on_the_sample_corpus(spark, data_root):
     docs = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")).collect()
     rows = by_id(repeated_passages(spark, str(data_root / "sf0.001")))
