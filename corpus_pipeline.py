@@ -24,8 +24,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, without the 400-byte strings that occur twice. ``n_chars`` counts what is left, or is null."""
-    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Every document, without repeats of over 50 words or 400 bytes. ``n_chars`` counts what is left, or is null."""
+    return repeats.without_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
