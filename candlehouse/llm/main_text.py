@@ -3,11 +3,12 @@
 The first pass judges each block alone, by its length, its share of linked text and its share of stop words. Blocks that
 are too short to judge so take their label in the second pass from the nearest decided blocks on either side. Markup is
 evidence in both: what a page calls a menu, an advert or a comment is boilerplate, and the edges of what it calls its
-article count as good neighbours.
+article count as good neighbours. Some sites wrap the whole page in a form, or in an element named like a sidebar. So a
+page that yields no text is judged once more, with the largest such element that holds an ``h1`` taken for a wrapper.
 
 A null or empty page has empty text. Unclosed and misnested tags are tolerated, and pages of any length or depth are
-read whole in linear time. Each row is handled alone, so repeated rows get equal texts. Other columns pass through,
-unless an output column of that name replaces them.
+read whole in linear time. A reference to a number beyond Unicode becomes U+FFFD. Each row is handled alone, so repeated
+rows get equal texts. Other columns pass through, unless an output column of that name replaces them.
 """
 
 import html
@@ -51,7 +52,7 @@ _BLOCK_TAGS = frozenset(
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset("iframe noscript script style svg template textarea title".split())
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select".split())
 _SELF_CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 # Words in a class, id or role by which pages name what is not their article.
@@ -71,6 +72,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME = re.compile(r"\b(?:has|no|with)[-_]\w+|([a-z]+)")
 _WORD = re.compile(r"\w+")
+# Python refuses to parse thousands of digits, and eight of them already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Label(Enum):
@@ -82,15 +85,19 @@ class Label(Enum):
 
 @dataclass(frozen=True, slots=True)
 class Place:
-    """What the open elements say about a piece of text. Elements are known by their offset in the page."""
+    """What the open elements say about a piece of text. Elements are known by their offset in the page.
+
+    ``suspect`` is the innermost element that is a form or is named like furniture, and ``heading`` a heading's level.
+    """
 
     tag: str = ""
     element: int = -1
     parent: int = -1
     article: int | None = None
     furniture: bool = False
+    suspect: int | None = None
     header: bool = False
-    heading: bool = False
+    heading: int = 0
     link: bool = False
 
 
@@ -112,7 +119,13 @@ def extract_main_text(pages: DataFrame, stop_words: Set[str] = STOP_WORDS) -> Da
 
 
 def main_text(page: str, stop_words: Set[str] = STOP_WORDS) -> str:
-    blocks = list(_blocks(page))
+    text = _good_text(list(_blocks(page)), stop_words)
+    if text or (wrapper := _wrapper(page)) is None:
+        return text
+    return _good_text(list(_blocks(page, wrapper)), stop_words)
+
+
+def _good_text(blocks: Sequence[Block], stop_words: Set[str]) -> str:
     labels = [_judge_alone(block, stop_words) for block in blocks]
     if Label.GOOD not in labels and all(block.place.article is None for block in blocks):
         labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
@@ -148,7 +161,7 @@ def _judge_by_neighbours(blocks: Sequence[Block], labels: Sequence[Label]) -> It
             yield True
         else:
             good = earlier or later
-            titled = block.place.heading and later is not None
+            titled = block.place.heading > 0 and later is not None
             yield good is not None and (label is Label.NEARLY_GOOD or titled or good.parent == block.place.parent)
 
 
@@ -165,13 +178,28 @@ def _nearest_decided(judged: Sequence[tuple[Block, Label]]) -> list[Place | None
     return nearest
 
 
-def _blocks(page: str) -> Iterator[Block]:
-    """The runs of visible text between block-level tags, apart from those that the page marks as furniture."""
+def _wrapper(page: str) -> int | None:
+    """Of the suspect elements that hold a top heading, the one with the most text of its own."""
+    sizes, titled = Counter(), set()
+    for text, place in _pieces(page):
+        if place is not None and place.suspect is not None and _may_be_content(place):
+            sizes[place.suspect] += len(text.strip())
+            if place.heading == 1:
+                titled.add(place.suspect)
+    return max(sorted(titled), key=sizes.get, default=None)
+
+
+def _may_be_content(place: Place) -> bool:
+    return not (place.furniture or place.header and not (place.heading and place.article is not None))
+
+
+def _blocks(page: str, wrapper: int | None = None) -> Iterator[Block]:
+    """The runs of visible text between block-level tags, apart from furniture and all suspects but the wrapper."""
     pieces: list[tuple[str, Place]] = []
     for text, place in _pieces(page):
         if place is not None:
-            if not (place.furniture or place.header and not (place.heading and place.article is not None)):
-                pieces.append((html.unescape(text), place))
+            if place.suspect in (None, wrapper) and _may_be_content(place):
+                pieces.append((_decoded(text), place))
         elif pieces:
             if joined := " ".join("".join(text for text, _ in pieces).split()):
                 linked = sum(len(text.strip()) for text, place in pieces if place.link)
@@ -179,6 +207,10 @@ def _blocks(page: str) -> Iterator[Block]:
             pieces = []
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _pieces(page: str) -> Iterator[tuple[str, Place | None]]:
     """Each piece of text with its place. A piece without a place ends a block."""
     stack, open_tags, at, breaks = [Place()], Counter(), 0, 0
@@ -225,15 +257,16 @@ def _inside(outer: Place, tag: str, attributes: str, offset: int) -> Place:
     names = set() if tag in ("html", "body", "main") else set(_NAME.findall(named))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     main = tag == "main" or values.get("role") == "main" or values.get("itemprop") == "articlebody"
-    marked = "comment" in names if tag == "article" else not names.isdisjoint(_FURNITURE_NAMES)
+    marked = "comment" in names if tag == "article" else tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
     block = tag in _BLOCK_TAGS
     return Place(
         tag=tag,
         element=offset if block else outer.element,
         parent=outer.element if block else outer.parent,
         article=offset if outer.article is None and (main or tag == "article") else outer.article,
-        furniture=hidden or not main and (outer.furniture or marked or tag in _FURNITURE_TAGS),
+        furniture=hidden or not main and (outer.furniture or tag in _FURNITURE_TAGS),
+        suspect=None if main else offset if marked else outer.suspect,
         header=not main and (outer.header or tag == "header" or "header" in names),
-        heading=outer.heading or tag in _HEADING_TAGS,
+        heading=outer.heading or (int(tag[1]) if tag in _HEADING_TAGS else 0),
         link=outer.link or tag == "a" and "href" in values,
     )

@@ -36,6 +36,31 @@ def test_blocks_are_kept_or_dropped(page, blocks):
     assert main_text(page) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap", "form><div class='layout sidebar-left'"])
+def test_a_wrapper_that_looks_like_furniture_does_not_hide_the_article(wrapper):
+    banner, aside = "<div class=banner><h1>Site</h1></div>", f"<div class=sidebar><p>{NOTICE}</div>"
+    page = f"{banner}<{wrapper}><nav>{LINKS}</nav><h1><b>Title</b></h1><p>{ONE}</p>{aside}<form>{TWO}</form>"
+    assert main_text(page) == f"Title\n{ONE}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article></article><section class=comments><h2>Comments</h2><article>{ONE}</article>",
+        f"<form><p>{NOTICE}</form>",
+        f"<form><aside><h1>More</h1><p>{ONE}</aside></form>",
+        "<div class=banner><h1>Site</h1><p>All the news</div>",
+    ],
+    ids=["comments", "form", "aside", "banner"],
+)
+def test_a_page_of_furniture_alone_stays_empty(page):
+    assert main_text(page) == ""
+
+
+def test_references_of_any_length_are_decoded():
+    assert main_text(f"<article>a&#{'9' * 5000};b&#{'0' * 5000}233;c&#x{'f' * 5000};") == "a\ufffdb\xe9c\ufffd"
+
+
 def test_odd_rows(spark):
     long = "<article>" + f"<p>{ONE}" * 5000
     rows = [(0, None), (1, ""), (2, long), (3, "<main>😀é"), (None, "<main>😀é")]
