@@ -26,7 +26,7 @@ WINDOW_BYTES = 7
 COMMON_RUN = 7
 
 _NARROW_BITS = 5
-_FINGERPRINT = re.compile(r"(\d+):([A-Za-z0-9+/]{0,64}):([A-Za-z0-9+/]{0,64})")
+_FINGERPRINT = re.compile(r"([0-9]{1,20}):([A-Za-z0-9+/]{0,64}):([A-Za-z0-9+/]{0,64})")
 
 
 def fingerprint(text: Column | str) -> Column:
