@@ -25,10 +25,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and a digest of what remains."""
-    cut = repeats.cut_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    n_spans = F.size("spans").cast("long").alias("n_spans")
-    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of what remains.
+
+    Many passages of over 50 words are shorter than that. ``text`` is the document without those too, and
+    ``n_passage_bytes`` is what it lost.
+    """
+    cut = repeats.cut_repeats_and_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_spans, digest = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, digest, "n_passage_bytes", "text")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ of the whole corpus fits no machine, so Spark deals the suffixes into buckets th
 
 Null texts are empty, and texts shorter than a window are left alone. Every occurrence goes, the first one included, so
 a repeated row loses its text like any other copy. Ids may repeat or be null. Other columns pass through, unless an
-output column of that name replaces them.
+output column of that name replaces them. A very long text is searched in stretches of 128 kB, and is held whole only to
+be cut. An empty table gives an empty one.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -25,6 +26,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from candlehouse.llm.suffix_array import SuffixSorter
 from candlehouse.llm.texts import (
@@ -53,6 +56,8 @@ _POSITION_BITS = 18
 _BYTE_HASHES = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64)
 _CUT = "n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
 
+_Runs = list[list[int]] | None
+
 
 def cut_repeats(
     docs: DataFrame, min_bytes: int = MIN_BYTES, max_bucket_segments: int = MAX_BUCKET_SEGMENTS
@@ -61,19 +66,8 @@ def cut_repeats(
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else, in any one document.
     """
-    located, runs = _with_runs(docs, min_bytes, max_bucket_segments)
-
-    def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
-        rows = []
-        for text, found in zip(texts.to_pylist(), windows.to_pylist()):
-            spans = _spans(found, min_bytes)
-            kept = b"".join(_between(text, spans))
-            rows.append((len(text), len(text) - len(kept), spans, kept))
-        span = pa.struct({"start": pa.int64(), "stop": pa.int64()})
-        fields = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "spans": pa.list_(span), "kept": pa.binary()}
-        return pa.array(rows, pa.struct(fields))
-
-    return with_fields(located, blockwise(cut, _CUT)(_text_bytes(), runs)).drop(runs)
+    located, runs = _with_runs(docs, _runs_of(_texts(docs), min_bytes, max_bucket_segments))
+    return with_fields(located, _per_text(partial(_cut, length=min_bytes), _CUT)(_text_bytes(), runs)).drop(runs)
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, unwanted: Callable[[bytes], bool] = bool) -> DataFrame:
@@ -81,17 +75,10 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, unwanted: Calla
 
     ``unwanted`` is shown each maximal run of repeated bytes, and tells whether to cut it. By default all are cut.
     """
-    located, runs = _with_runs(docs, min_bytes, MAX_BUCKET_SEGMENTS)
-
-    def shortened(text: bytes, found: list[list[int]] | None) -> str | None:
-        spans = [(start, stop) for start, stop in _spans(found, min_bytes) if unwanted(text[start:stop])]
-        return "".join(part.decode(errors="ignore") for part in _between(text, spans)) if spans else None
-
-    def shorten(texts: pa.Array, windows: pa.Array) -> pa.Array:
-        return pa.array(list(map(shortened, texts.to_pylist(), windows.to_pylist())), pa.string())
-
+    located, runs = _with_runs(docs, _runs_of(_texts(docs), min_bytes))
+    shortened = _per_text(partial(_shortened, length=min_bytes, unwanted=unwanted), "string")
     touched = F.when(F.col(runs).isNotNull(), _text_bytes()).otherwise(F.lit(b""))
-    return located.withColumn("text", F.coalesce(blockwise(shorten, "string")(touched, runs), "text")).drop(runs)
+    return located.withColumn("text", F.coalesce(shortened(touched, runs), "text")).drop(runs)
 
 
 def without_repeated_passages(
@@ -102,26 +89,89 @@ def without_repeated_passages(
     Fifty words of prose are about 300 bytes, so a limit in bytes alone lets such passages through, while one in words
     misses scripts without spaces. Runs are made of repeated strings of ``window`` bytes, so none is shorter than that.
     """
+    return without_repeats(docs, window, _passage_rule(max_words, min_bytes, window))
+
+
+def cut_repeats_and_passages(
+    docs: DataFrame, max_words: int = MAX_SHARED_WORDS, min_bytes: int = MIN_BYTES, window: int = PASSAGE_WINDOW
+) -> DataFrame:
+    """The columns of ``cut_repeats``, with the ``text`` of ``without_repeated_passages`` and its ``n_passage_bytes``.
+
+    A long repeat is made of short ones wherever it occurs. So the search for long ones needs to see only the documents
+    in which the search for short ones found enough.
+    """
+    is_passage, texts = _passage_rule(max_words, min_bytes, window), _texts(docs)
+    short = _runs_of(texts, window)
+    windows = F.aggregate("runs", F.lit(0).cast("long"), lambda total, run: total + run[1] - run[0] + 1)
+    with freeing_shuffles(docs.sparkSession), RunFolder(docs.sparkSession, "suspects") as run:
+        suspects = run.stage(texts.join(short.where(windows > min_bytes - window).hint("merge"), "id", "left_semi"))
+        long = _runs_of(suspects, min_bytes)
+    both = short.join(long.withColumnRenamed("runs", "long").hint("merge"), "id", "left")
+    located, runs = _with_runs(docs, both.select("id", F.array("long", "runs").alias("runs")))
+
+    def cut_twice(text: bytes, found: list[_Runs] | None) -> tuple:
+        long_runs, short_runs = found or (None, None)
+        shortened = _shortened(text, short_runs, window, is_passage)
+        lost = 0 if shortened is None else len(text) - len(shortened.encode())
+        return _cut(text, long_runs, min_bytes), shortened, lost
+
+    cuts = _per_text(cut_twice, f"long struct<{_CUT}>, shortened string, lost long")(_text_bytes(), runs)
+    passages = {"text": F.coalesce(F.col(runs)["shortened"], "text"), "n_passage_bytes": F.col(runs)["lost"]}
+    return with_fields(located.withColumn(runs, cuts).withColumns(passages), F.col(runs)["long"]).drop(runs)
+
+
+def _passage_rule(max_words: int, min_bytes: int, window: int) -> Callable[[bytes], bool]:
     if window > min_bytes:
         raise ValueError("the window may not be longer than min_bytes")
-    return without_repeats(docs, window, lambda run: len(run) >= min_bytes or len(run.split()) > max_words)
+    return lambda run: len(run) >= min_bytes or len(run.split()) > max_words
+
+
+def _per_text(function: Callable, returns: str) -> Callable[..., Column]:
+    """Make a column function of ``function``, which gets one text's bytes and its runs."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, texts.to_pylist(), runs.to_pylist())), arrow_type)
+
+    return blockwise(cut, returns)
+
+
+def _cut(text: bytes, runs: _Runs, length: int) -> tuple:
+    spans = _spans(runs, length)
+    kept = b"".join(_between(text, spans))
+    return len(text), len(text) - len(kept), spans, kept
+
+
+def _shortened(text: bytes, runs: _Runs, length: int, unwanted: Callable[[bytes], bool]) -> str | None:
+    """The text without its unwanted repeats, or None if it has none."""
+    spans = [(start, stop) for start, stop in _spans(runs, length) if unwanted(text[start:stop])]
+    return "".join(part.decode(errors="ignore") for part in _between(text, spans)) if spans else None
 
 
 def _text_bytes() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).cast("binary")
 
 
-def _with_runs(docs: DataFrame, min_bytes: int, max_bucket_segments: int) -> tuple[DataFrame, str]:
-    """The documents with one more column, whose name is returned: the runs of repeated windows, or null."""
-    if min_bytes < 1 or max_bucket_segments < 1:
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(docs).alias("id"), _text_bytes().alias("text"), F.lit(1).cast("long").alias("copies"))
+
+
+def _runs_of(texts: DataFrame, length: int, max_bucket_segments: int = MAX_BUCKET_SEGMENTS) -> DataFrame:
+    """The ``id`` of each text that has repeated windows, and their sorted ``runs``."""
+    if length < 1 or max_bucket_segments < 1:
         raise ValueError("min_bytes and max_bucket_segments must be positive")
-    spark, name = docs.sparkSession, spare_name(docs)
-    texts = docs.select(row_key(docs).alias("id"), _text_bytes().alias("text"), F.lit(1).cast("long").alias("copies"))
-    anchors = sorted({max(1, size) for size in (min_bytes // 3, min_bytes * 11 // 12, min_bytes - 3, min_bytes)})
-    with freeing_shuffles(spark), RunFolder(spark, "repeats") as run:
-        runs = _repeated_windows(texts, min_bytes, anchors, max_bucket_segments, run)
-        found = stage(runs.groupBy("id").agg(F.sort_array(F.collect_list(F.array("first", "last"))).alias(name)))
-    return docs.join(found.hint("shuffle_hash"), row_key(docs) == found["id"], "left").drop(found["id"]), name
+    anchors = sorted({max(1, size) for size in (length // 3, length * 11 // 12, length - 3, length)})
+    with freeing_shuffles(texts.sparkSession), RunFolder(texts.sparkSession, "repeats") as run:
+        runs = _repeated_windows(texts, length, anchors, max_bucket_segments, run)
+        return stage(runs.groupBy("id").agg(F.sort_array(F.collect_set(F.array("first", "last"))).alias("runs")))
+
+
+def _with_runs(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with one more column, whose name is returned: their ``runs`` in ``found``, or null."""
+    name = spare_name(docs)
+    found = found.withColumnRenamed("runs", name)
+    # Both sides grow with the corpus, and a merge join is the one that can spill.
+    return docs.join(found.hint("merge"), row_key(docs) == found["id"], "left").drop(found["id"]), name
 
 
 def _repeated_windows(texts: DataFrame, length: int, anchors: Sequence[int], limit: int, run: RunFolder) -> DataFrame:
@@ -196,7 +246,7 @@ def _distinct_segments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     collapsed = candidates.groupBy("bucket", "digest").agg(F.sum("copies").alias("copies"), one)
     segment = F.struct("bucket", "digest", "copies", "one.start", "one.size")
     wanted = collapsed.groupBy("one.id").agg(F.sort_array(F.collect_list(segment)).alias("segments"))
-    sources = texts.select("id", "text").join(wanted.hint("shuffle_hash"), "id").select("text", "segments")
+    sources = texts.select("id", "text").join(wanted.hint("merge"), "id").select("text", "segments")
     return sources.mapInArrow(_fetch_segments, "bucket long, digest binary, copies long, text binary")
 
 
@@ -250,7 +300,7 @@ def _repeats_in_shard(shard: Sequence[tuple], length: int) -> pa.RecordBatch:
     return pa.record_batch(found, ["digest", "first", "last"])
 
 
-def _spans(runs: list[list[int]] | None, length: int) -> list[tuple[int, int]]:
+def _spans(runs: _Runs, length: int) -> list[tuple[int, int]]:
     """The maximal ranges of bytes that sorted runs of windows cover."""
     spans: list[tuple[int, int]] = []
     for first, last in runs or ():

@@ -8,19 +8,31 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candlehouse.llm.queries import repeated_passages
-from candlehouse.llm.repeats import cut_repeats, without_repeated_passages, without_repeats
+from candlehouse.llm.repeats import cut_repeats, cut_repeats_and_passages, without_repeated_passages, without_repeats
 from candlehouse.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm.corpus import CLASHING, by_id, documents, prose, with_clashing_columns
 
 
-def removed_by_brute_force(texts, length):
+def repeated_bytes(texts, length):
     data = [(text or "").encode() for text in texts]
     seen = Counter(text[at : at + length] for text in data for at in range(len(text) - length + 1))
     for text in data:
         gone = np.zeros(len(text), bool)
         for at in range(len(text) - length + 1):
             gone[at : at + length] |= seen[text[at : at + length]] > 1
-        yield np.frombuffer(text, np.uint8)[~gone].tobytes(), int(np.sum(np.diff(gone.astype(int), prepend=0) == 1))
+        yield np.frombuffer(text, np.uint8), gone
+
+
+def removed_by_brute_force(texts, length):
+    for text, gone in repeated_bytes(texts, length):
+        yield text[~gone].tobytes(), int(np.sum(np.diff(gone.astype(int), prepend=0) == 1))
+
+
+def without_passages_by_brute_force(texts):
+    for text, gone in repeated_bytes(texts, 200):
+        for start, stop in np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2):
+            gone[start:stop] = stop - start >= 400 or len(text[start:stop].tobytes().split()) > 50
+        yield text[~gone].tobytes().decode(errors="ignore")
 
 
 def assert_like_brute_force(spark, texts, length, **options):
@@ -115,3 +127,16 @@ def test_the_query_matches_brute_force_on_the_sample_corpus(spark, data_root):
     rows = by_id(repeated_passages(spark, str(data_root / "sf0.001")))
     for doc, (kept, spans) in zip(docs, removed_by_brute_force([doc.text for doc in docs], 400), strict=True):
         assert (rows[doc.doc_id].kept_sha256, rows[doc.doc_id].n_spans) == (hashlib.sha256(kept).hexdigest(), spans)
+    for doc, text in zip(docs, without_passages_by_brute_force([doc.text for doc in docs]), strict=True):
+        row = rows[doc.doc_id]
+        assert (row.text or "", row.n_passage_bytes) == (text, row.n_bytes - len(text.encode()))
+
+
+def test_both_cuts_in_one_call_equal_each_cut_alone(spark):
+    short, long = prose(1, 51), prose(2, 200)[:400]
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]({short})", "a" * 400, "b" * 401, "alone", "", None]
+    rows = by_id(cut_repeats_and_passages(with_clashing_columns(documents(spark, texts))))
+    rows = [rows[at] for at in range(len(texts))]
+    assert [(row.kept, len(row.spans)) for row in rows] == list(removed_by_brute_force(texts, 400))
+    assert [row.text for row in rows] == ["<>", "[]", "<>", "[]()", "", "", "alone", "", None]
+    assert [row.n_passage_bytes for row in rows] == [len(short)] * 2 + [400, 400 + len(short), 400, 401, 0, 0, 0]
