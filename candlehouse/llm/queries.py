@@ -7,12 +7,25 @@ its model does on documents that it has not seen.
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlehouse.llm import bpe, decontamination, language, main_text, perplexity, quality, repeats, simhash, toxicity
+from candlehouse.llm import (
+    alignment,
+    bpe,
+    credentials,
+    decontamination,
+    language,
+    main_text,
+    perplexity,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+)
+from candlehouse.llm.infilling import Infilling
 from candlehouse.llm.sampling import in_fold
-from candlehouse.llm.tables import multilingual_tokenizer, read_table
+from candlehouse.llm.tables import multilingual_tokenizer, read_table, vocabularies_to_align
 from candlehouse.llm.texts import blockwise, offsets_of, sizes_of
 from candlehouse.storage import RunFolder, scratch
 
@@ -89,6 +102,41 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *figures)
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece ones, and how usual their links are."""
+    aligned = alignment.align(read_table(spark, data_dir, "documents"), *vocabularies_to_align())
+    figures = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    supported = alignment.with_support(aligned.select(*figures, digest, "links"))
+    return supported.select(*figures, "n_best", "count_sum", "groups_sha256")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets: those known by their shape, and credentials that would be hard to guess."""
+    docs = read_table(spark, data_dir, "documents")
+    found = credentials.find_secrets(docs, credentials.fit_guesser(docs))
+    shapes = (credentials.ASSIGN, credentials.ACCESS, credentials.HEX)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def written(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.stop)), ",")
+
+    *counts, added = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.KINDS)
+    digest = F.sha2(written(of_kinds(*shapes)), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, written(F.col("secrets")).alias("spans"), added)
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle, with digests of that and of the text restored from it."""
+    infilling = Infilling()
+    rearranged = infilling.rearrange(read_table(spark, data_dir, "documents"))
+    restored = F.sha2(infilling.restore("output", "form"), 256).alias("restored_sha256")
+    cuts = ["n", "form", "prefix_chars", "middle_chars"]
+    return rearranged.select("doc_id", *cuts, F.sha2("output", 256).alias("output_sha256"), restored)
+
+
 def _ids_digests(ids: pa.Array) -> pa.Array:
     """SHA-256 of each list as little-endian unsigned 32-bit integers."""
     values, bounds = ids.flatten().to_numpy().astype("<u4"), offsets_of(sizes_of(ids))

@@ -5,8 +5,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse.llm.bpe import Tokenizer
+from candlehouse.llm.vocabularies import ByteVocabulary, PieceVocabulary
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,4 +18,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def multilingual_tokenizer(folder: str | None = None) -> Tokenizer:
     """The 50,000-token vocabulary for many languages, from ``folder`` or else the one that TOKENIZER_DIR names."""
-    return Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    return Tokenizer.from_file(_vocabulary_path(folder, VOCABULARY))
+
+
+def vocabularies_to_align(folder: str | None = None) -> tuple[ByteVocabulary, PieceVocabulary]:
+    """The byte-level vocabulary of 50,000 tokens and the SentencePiece one of 32,000, from the same folder."""
+    byte_path, piece_path = (_vocabulary_path(folder, name) for name in (BYTE_VOCABULARY, PIECE_VOCABULARY))
+    return ByteVocabulary(byte_path), PieceVocabulary(piece_path)
+
+
+def _vocabulary_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -1,5 +1,6 @@
 """Columns of text as NumPy arrays, and the way in which the operators run over them: a bounded block at a time."""
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import repeat
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 * 2**20
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 class Words(NamedTuple):
     """The words of some texts, in order: ``vocabulary[ids[i]]`` is a word of text number ``rows[i]``."""
@@ -56,6 +59,21 @@ def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def in_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """The texts in blocks, for work that adds up over words. A longer text is cut at white space into several."""
+    for block in blocks(sizes_of(texts), limit):
+        data, _ = flat_bytes(texts[block])
+        if len(data) <= limit:
+            yield texts[block]
+            continue
+        start = 0
+        while start < len(data):
+            gap = _WHITE_SPACE.search(data, start + limit)
+            stop = gap.start() if gap else len(data)
+            yield pa.array([data[start:stop].tobytes()], texts.type)
+            start = stop
+
+
 def sizes_of(values: pa.Array) -> np.ndarray:
     """The bytes in each string, or the elements in each list. Null has none."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
@@ -77,7 +95,8 @@ def blockwise(function: Callable[..., pa.Array], returns: str, limit: int = BLOC
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
-    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+    arrays = [values if isinstance(values, pa.Array) else pa.array(values) for values in fields.values()]
+    return pa.StructArray.from_arrays(arrays, list(fields))
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -4,10 +4,13 @@ import sys
 from pyspark import cloudpickle
 
 from candlehouse.llm import (
+    alignment,
     bigrams,
     bpe,
+    credentials,
     decontamination,
     fingerprints,
+    infilling,
     language,
     main_text,
     perplexity,
@@ -18,10 +21,14 @@ from candlehouse.llm import (
 )
 
 RUN_IN_TASKS = [
+    alignment.Aligner,
     bigrams._count_pairs,
     bpe.Tokenizer,
+    credentials._count_words,
+    credentials._scan,
     decontamination.ItemIndex,
     fingerprints.likenesses,
+    infilling.Infilling(),
     language.LanguageIdentifier,
     main_text.main_text,
     perplexity._deal_tokens,
