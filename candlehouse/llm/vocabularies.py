@@ -6,7 +6,7 @@ with it, so executors need no copy of the file.
 """
 
 from abc import ABC, abstractmethod
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -75,7 +75,7 @@ class ByteVocabulary(Vocabulary):
     def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # This is not part of what is sent to an executor, so it is set here.
         self._tokenizer.encode_special_tokens = True
-        parts = batched(words.to_pylist(), _WORDS_PER_CALL)
+        parts = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
         encoded = (self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False).ids for part in parts)
         ids = np.fromiter(chain.from_iterable(encoded), np.int32)
         return ids, np.searchsorted(np.cumsum(self.sizes[ids]), offsets_of(sizes_of(words)), "right")
