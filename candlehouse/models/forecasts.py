@@ -90,4 +90,5 @@ def _split(examples: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 def _fit(estimator: Estimator, features: list[str], training: DataFrame, model_path: str) -> PipelineModel:
     model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), estimator]).fit(training)
     model.save(model_path)
-    return model
+    # The fitted model holds its training summary and through it the session, which would be sent with every task.
+    return PipelineModel.load(model_path)
