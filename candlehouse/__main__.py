@@ -12,41 +12,60 @@ from candlehouse.plans.incremental import IncrementalArchiver
 from candlehouse.session import build_session
 from candlehouse.settings import Settings
 from candlehouse.sources.archive import Archive
+from candlehouse.sources.catalog import CataloguedArchive, PublishedArchive
 from candlehouse.sources.kafka import KafkaLog
-from candlehouse.sources.log import FileLog
+from candlehouse.sources.log import FileLog, LogSource
+from candlehouse.streaming.archiving import ArchiveAppender
 
 _REPLAYS = {
     "replace": ingest.archive_topic,
     "touched": ingest.archive_touched_folders,
     "latest": ingest.archive_latest_versions,
 }
+_REPLACING, _RESUMING = ("replace", "latest"), ("append", "stream")
 
 
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="candlehouse", description="Archive a topic of candles as Parquet folders.")
     parser.add_argument(
         "--mode",
-        choices=[*_REPLAYS, "append"],
+        choices=[*_REPLAYS, *_RESUMING],
         default="replace",
         help="replace the whole archive (the default), only the folders that the topic touches, the whole "
-        "archive with only each candle's latest version, or append the offsets that no earlier run took",
+        "archive with only each candle's latest version, or add what no earlier run took: by offsets (append) "
+        "or as a stream that stops when it has caught up (stream)",
     )
-    parser.add_argument("--progress", metavar="FOLDER", help="where --mode append keeps its positions between runs")
+    parser.add_argument("--progress", metavar="FOLDER", help="where append and stream keep their progress between runs")
     options = parser.parse_args(arguments)
-    if (options.mode == "append") != bool(options.progress):
-        parser.error("--mode append and --progress go together")
+    if (options.mode in _RESUMING) != bool(options.progress):
+        parser.error("--progress goes with --mode append or --mode stream, and they need it")
     return options
 
 
 def run(spark: SparkSession, settings: Settings, mode: str = "replace", progress: str | None = None) -> int:
     """Run the job in the caller's session and return the number of rows archived."""
-    source = KafkaLog(spark, settings.kafka_servers) if settings.kafka_servers else FileLog(spark, settings.log_path)
-    archive = Archive(spark, settings.target)
+    source, archive = _source(spark, settings), _target(spark, settings, mode)
     if mode == "append":
         return IncrementalArchiver(source, settings.topic, archive, progress).run()
+    if mode == "stream":
+        job = ArchiveAppender(archive, progress, settings.topic)
+        with job.reporting():
+            return job.run(source).accepted
     return _REPLAYS[mode](source, settings.topic, archive)
 
 
+def _source(spark: SparkSession, settings: Settings) -> LogSource:
+    if settings.kafka_servers:
+        return KafkaLog(spark, settings.kafka_servers, transactional=settings.transactional)
+    return FileLog(spark, settings.log_path)
+
+
+def _target(spark: SparkSession, settings: Settings, mode: str) -> Archive | PublishedArchive:
+    if settings.table is None:
+        return Archive(spark, settings.target)
+    return (PublishedArchive if mode in _REPLACING else CataloguedArchive)(spark, settings.target, settings.table)
+
+
 def main(arguments: Sequence[str] | None = None, environment: Mapping[str, str] = os.environ) -> None:
     """Start a session, run the job, and stop the session whatever happens. Any error fails the process."""
     options, settings = parse_arguments(arguments), Settings.from_environment(environment)

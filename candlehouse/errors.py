@@ -17,6 +17,18 @@ class EmptyInputError(CandlehouseError):
     """There is nothing to write, so the target was left as it was."""
 
 
+class IncompleteReadError(CandlehouseError):
+    """A partition was not read to its end offset, so the target was left as it was."""
+
+
+class VersionError(CandlehouseError):
+    """A published table has no such version to switch to."""
+
+
+class SchemaChangeError(CandlehouseError):
+    """A column cannot be added, or would contradict what the table holds."""
+
+
 class RowCountError(CandlehouseError):
     """What was written does not add up to what was read."""
 

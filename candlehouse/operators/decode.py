@@ -6,14 +6,17 @@ the general route, and both routes give the same answer.
 """
 
 import json
+from collections.abc import Mapping
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
+from candlehouse.errors import SchemaChangeError
 from candlehouse.functions import json_tokens as tokens
 from candlehouse.functions.json_tokens import MARK
-from candlehouse.schemas import FIELD_TYPES, FIELDS, POSITION, PRICES, RECORDS
+from candlehouse.schemas import BOOLEAN, DOUBLE, FIELD_TYPES, FIELDS, LOG, POSITION, PRICES, RECORDS, STRING
 from candlehouse.session import across_cores
 
 # The payload's keys: at the top level, and inside "window".
@@ -73,6 +76,26 @@ def records(log: DataFrame) -> DataFrame:
     return accepted(log).withColumn("timestamp", F.unix_millis("timestamp")).select(*RECORDS.names)
 
 
+def with_extras(log: DataFrame, extras: Mapping[str, DataType]) -> DataFrame:
+    """Add a column for each of these further keys of the payload. It means something only for well-formed messages."""
+    return log.withColumns({key: extra_value(key, data_type) for key, data_type in extras.items()}) if extras else log
+
+
+def extra_value(key: str, data_type: DataType) -> Column:
+    """What a top-level key holds last, if that is of this type: an integer, a double, a string or a boolean.
+
+    It is null otherwise, and so never rejects a message. An integer has no fraction or exponent, and must fit.
+    """
+    if not key.isidentifier() or key.lower() in (*LOG.names, *FIELDS, "reject_reason"):
+        raise SchemaChangeError(f"the key {key!r} cannot be the name of a column of messages")
+    text = F.col("value").cast("string")
+    # Producers put new keys last, where a pattern finds them. A message without the key or an escape is not parsed.
+    at_end = F.regexp_extract(F.right(text, F.lit(len(key) + 32)), rf',"{key}":(-?[0-9]+)\}}\z', 1)
+    parsed = tokens.sole_object(message_text(), tokens.known_keys(key))[MARK + key]
+    token = F.when(text.contains(key) | text.contains("\\"), F.coalesce(F.nullif(at_end, F.lit("")), parsed))
+    return tokens.let(token, lambda found: _typed(found, data_type))
+
+
 def payload_shape() -> Column:
     """A JSON object with the message's top-level keys, each marked, and the names of their types.
 
@@ -96,6 +119,18 @@ def _routes(_: SparkSession, lenient: bool) -> tuple[Column, Column, Column]:
     return _usual_values(), general, F.coalesce("_general", well_formed)
 
 
+def _typed(token: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, IntegralType):
+        return F.when(token.rlike(r"\A-?[0-9]+\z"), token.try_cast(data_type))
+    if data_type == DOUBLE:
+        return tokens.as_number(token)
+    if data_type == STRING:
+        return F.when(token.startswith(MARK), tokens.as_text(token))
+    if data_type == BOOLEAN:
+        return F.when(token.isin("true", "false"), token == "true")
+    raise SchemaChangeError(f"a key cannot be read as {data_type.simpleString()}")
+
+
 def _usual_values() -> Column:
     """The eight values of a message in the usual layout; eight empty strings for any other message."""
     text = F.coalesce(F.col("value").cast("string"), F.lit(""))

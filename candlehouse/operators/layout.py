@@ -1,15 +1,19 @@
 """Decide which archive folder a candle belongs in."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from candlehouse.functions.candles import folder_code
 from candlehouse.functions.times import date_parts, instant, seoul_date, utc_date
+from candlehouse.operators.decode import classify, with_extras
 from candlehouse.schemas import ARCHIVE, FIELDS, require_columns
 
 
-def archive_rows(records: DataFrame) -> DataFrame:
-    """One archive row per record, dated as its window start is written.
+def archive_rows(records: DataFrame, *others: str) -> DataFrame:
+    """One archive row per record, dated as its window start is written, and then the columns ``others``.
 
     A record whose start cannot be read is kept, with a null date. Provenance and the start itself are
     not archived.
@@ -18,10 +22,23 @@ def archive_rows(records: DataFrame) -> DataFrame:
     return (
         records.withColumn("_date", utc_date(instant(F.col("window_start").cast("string"))))
         .withColumns({**date_parts("_date"), "stock_code": folder_code()})
-        .select(*ARCHIVE.names)
+        .select(*ARCHIVE.names, *others)
     )
 
 
+def accounted_rows(log: DataFrame, added: Mapping[str, DataType]) -> DataFrame:
+    """Every raw message as an archive row with the ``added`` columns, its position, and its ``reject_reason``.
+
+    Staged once, these rows are both what a job stores and the account of what it read.
+    """
+    return archive_rows(with_extras(classify(log), added), *added, "partition", "offset", "reject_reason")
+
+
+def message_rows(log: DataFrame, added: Mapping[str, DataType]) -> DataFrame:
+    """The archive row of each well-formed message, with the ``added`` columns."""
+    return accounted_rows(log, added).where(F.col("reject_reason").isNull()).select(*ARCHIVE.names, *added)
+
+
 def by_trading_date(archive: DataFrame) -> DataFrame:
     """Re-date archive rows by their end time in Seoul. Rows with no readable end keep their date."""
     parts = {name: F.coalesce(part, F.col(name)) for name, part in date_parts("_date").items()}

@@ -1,14 +1,17 @@
 """Audits of positions in the log: what is there, what is missing, and what each run got to see."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlehouse.functions.bounds import covering
 from candlehouse.operators.decode import classify
 from candlehouse.operators.joins import join_lookup
 from candlehouse.operators.series import running
-from candlehouse.schemas import LOG
+from candlehouse.schemas import INT, LOG, LONG, schema_of
+from candlehouse.session import small_table
 from candlehouse.storage import stage
 
 PARTITION = ["topic", "partition"]
@@ -18,12 +21,40 @@ _WORD_BITS = 6
 _WORD_SIZE = 1 << _WORD_BITS
 _BLOCK_BITS = 18
 
+_LEAST_OFFSET = -(2**63 - 1)
+
+TALLY = schema_of(partition=INT, accepted=LONG, rejected=LONG, first_offset=LONG, last_offset=LONG)
+
+
+class Tally(NamedTuple):
+    """Some messages of one partition. The offsets take in the rejected ones too."""
+
+    partition: int
+    accepted: int
+    rejected: int
+    first_offset: int
+    last_offset: int
+
+    def plus(self, other: "Tally") -> "Tally":
+        first, last = min(self.first_offset, other.first_offset), max(self.last_offset, other.last_offset)
+        return Tally(self.partition, self.accepted + other.accepted, self.rejected + other.rejected, first, last)
+
+
+def tallies_of(classified: DataFrame) -> list[Tally]:
+    """A tally for each partition of one topic's messages, which have a ``reject_reason``."""
+    reason = F.col("reject_reason")
+    figures = F.count_if(reason.isNull()), F.count(reason), F.min("offset"), F.max("offset")
+    return sorted(Tally(*row) for row in classified.groupBy("partition").agg(*figures).collect())
+
 
 def up_to_latest_marks(log: DataFrame, marks: DataFrame) -> DataFrame:
     """The messages below the end offsets captured at each topic's latest run."""
     last_runs = marks.groupBy("topic").agg(F.max("run_at").alias("run_at"))
-    ends = marks.join(last_runs, ["topic", "run_at"]).select(*PARTITION, "high_offset")
-    bounded = join_lookup(log, ends, PARTITION, spread_by=F.col("offset"))
+    ends = marks.join(last_runs, ["topic", "run_at"]).select(*PARTITION, "high_offset").dropna()
+    known = ends.collect()
+    # The join decides. The filter lets the scan skip what lies beyond all marks.
+    covered = log.where(covering((partition, _LEAST_OFFSET, high) for _, partition, high in known))
+    bounded = join_lookup(covered, small_table(log.sparkSession, known, ends.schema), PARTITION, F.col("offset"))
     return bounded.where(F.col("offset") < F.col("high_offset")).select(*LOG.names)
 
 

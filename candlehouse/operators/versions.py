@@ -33,12 +33,12 @@ def is_identified() -> Column:
     return filled(*CANDLE_KEY)
 
 
-def latest_versions(messages: DataFrame) -> DataFrame:
-    """The fields of each candle's last message, plus those of every message that identifies no candle."""
+def latest_versions(messages: DataFrame, *extras: str) -> DataFrame:
+    """The fields and ``extras`` of each candle's last message, and of every message that identifies no candle."""
     # A message that identifies no candle gets a key of its own.
     keyed = messages.withColumn("_alone", F.when(~is_identified(), F.struct("partition", "offset")))
-    values = [name for name in FIELDS if name not in CANDLE_KEY]
-    return latest(keyed, [*CANDLE_KEY, "_alone"], PUBLICATION_ORDER, values).select(*FIELDS)
+    values = [name for name in (*FIELDS, *extras) if name not in CANDLE_KEY]
+    return latest(keyed, [*CANDLE_KEY, "_alone"], PUBLICATION_ORDER, values).select(*FIELDS, *extras)
 
 
 def republished(messages: DataFrame) -> DataFrame:

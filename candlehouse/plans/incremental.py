@@ -4,8 +4,7 @@ import json
 import logging
 from collections.abc import Mapping
 
-from candlehouse.operators.decode import accepted
-from candlehouse.operators.layout import archive_rows
+from candlehouse.operators.layout import message_rows
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.log import LogSource, OffsetRange
 from candlehouse.storage import Files
@@ -61,7 +60,7 @@ class IncrementalArchiver:
                 logger.warning("topic %s, partition %d: offsets from %d expired unread", self.topic, partition, start)
             if max(start, earliest) < end:
                 ranges.append(OffsetRange(partition, max(start, earliest), end))
-        rows = archive_rows(accepted(self.source.read(self.topic, ranges)))
+        rows = message_rows(self.source.read(self.topic, ranges), self.archive.added)
         added = self.archive.append_once(rows, receipt=self._folder(number))
         self._files.touch(f"{self._folder(number)}/done")
         logger.info("topic %s, run %d: appended %d rows", self.topic, number, added)

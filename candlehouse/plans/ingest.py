@@ -1,23 +1,30 @@
-"""Batch jobs that move a topic into the archive."""
+"""Batch jobs that move a topic into the archive.
+
+Those that replay all that a topic holds raise ``IncompleteReadError``, and change nothing, if a partition ends early.
+"""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from candlehouse.errors import EmptyInputError, RowCountError
+from candlehouse.errors import EmptyInputError, IncompleteReadError, RowCountError
 from candlehouse.operators import decode
 from candlehouse.operators.inventory import size_of
-from candlehouse.operators.layout import archive_rows
+from candlehouse.operators.layout import accounted_rows, archive_rows
 from candlehouse.operators.repair import retry_rejected
 from candlehouse.operators.versions import latest_versions
+from candlehouse.plans.replays import PartitionRead, Replay
 from candlehouse.schemas import FIELDS, POSITION
 from candlehouse.sources.archive import Archive
-from candlehouse.sources.log import EARLIEST, LogSource
-from candlehouse.sources.marks import marks_at, retained_ranges
+from candlehouse.sources.catalog import PublishedArchive
+from candlehouse.sources.log import LogSource
+from candlehouse.sources.marks import run_times
 from candlehouse.sources.object_store import ObjectStore, StoreAccess
 from candlehouse.storage import RunFolder, write_table
 
@@ -36,58 +43,79 @@ class TopicOutcome(NamedTuple):
     archive_folders: int
 
 
+class RunOutcome(NamedTuple):
+    """What became of one scheduled run, and how many rows the archive had after it."""
+
+    run_at: datetime
+    partitions: list[PartitionRead]
+    replaced: bool
+    archive_rows: int
+
+
 def replay(source: LogSource, topic: str, partitions: Iterable[int] | None = None) -> DataFrame:
     """All that the topic, or some of its partitions, holds now.
 
     The end offsets are fixed first, so no later use of the result sees newer messages. The start is not, so
     retention moving on during a long replay does not fail it.
     """
-    ranges = source.offsets(topic)
-    if partitions is not None:
-        wanted = set(partitions)
-        ranges = [each for each in ranges if each.partition in wanted]
-    logger.info("topic %s: reading up to %s", topic, {each.partition: each.high for each in ranges})
-    return source.read(topic, [each._replace(low=EARLIEST) for each in ranges if each.low < each.high])
+    return Replay.of_topic(source, topic, partitions).messages()
 
 
 def replay_run(source: LogSource, marks: DataFrame, topic: str, run_at: datetime | None) -> DataFrame:
     """The topic as a scheduled run saw it. Partitions without both marks are left out, with a warning."""
-    run = marks_at(marks, topic, run_at)
-    ranges = retained_ranges(run)
-    known = {each.partition for each in (*run, *source.offsets(topic))}
-    left_out = sorted(known - {each.partition for each in ranges})
-    if left_out:
-        logger.warning("topic %s, run at %s: partitions %s have no marks and are left out", topic, run_at, left_out)
-    return source.read(topic, ranges)
+    return Replay.of_run(source, marks, topic, run_at).messages()
 
 
-def write_records(records: DataFrame, archive: Archive) -> int:
+def write_records(records: DataFrame, archive: Archive | PublishedArchive) -> int:
     """Replace the archive with these decoded records. Empty or wrongly shaped input raises and changes nothing."""
-    count = archive.replace(archive_rows(records))
+    count = archive.replace(archive_rows(records, *(name for name in archive.added if name in records.columns)))
     logger.info("archived %d accepted messages in %s", count, archive.path)
     return count
 
 
-def archive_topic(source: LogSource, topic: str, archive: Archive) -> int:
+def archive_topic(source: LogSource, topic: str, archive: Archive | PublishedArchive) -> int:
     """The main job: replace the archive with the topic's well-formed messages, and return their number."""
-    return write_records(decode.accepted(replay(source, topic)), archive)
+    return archive_replay(Replay.of_topic(source, topic), archive)
+
+
+def archive_replay(read: Replay, archive: Archive | PublishedArchive) -> int:
+    """Replace the archive with a replay's well-formed messages, once the staged rows show that it is complete."""
+    count = archive.replace(accounted_rows(read.messages(), archive.added), vet=read.verify)
+    rejected = sum(partition.rejected for partition in read.partitions)
+    logger.info("archived %d accepted messages in %s, and skipped %d", count, archive.path, rejected)
+    return count
+
+
+def archive_verified_runs(source: LogSource, marks: DataFrame, topic: str, archive: Archive) -> Iterator[RunOutcome]:
+    """Refresh the archive for each scheduled run in turn. A short or empty run fails alone, and the next follows."""
+    for run_at in run_times(marks, topic):
+        read = Replay.of_run(source, marks, topic, run_at)
+        try:
+            replaced = archive_replay(read, archive) > 0
+        except (IncompleteReadError, EmptyInputError) as error:
+            logger.error("the run at %s failed: %s", run_at, error)
+            replaced = False
+        yield RunOutcome(run_at, read.partitions, replaced, archive.read().count())
 
 
 def archive_to_store(
     spark: SparkSession, source: LogSource, topic: str, store: ObjectStore, path: str
 ) -> tuple[StoreAccess, int, int]:
-    """The main job under a store's settings, which end with it, so one session can serve several stores.
+    """The main job under a store's settings, which hold for the bucket of ``path`` alone and end with the job.
 
     Returns the settings that were in force for the write, and the rows and folders read back.
     """
-    with store.in_force(spark):
+    with store.in_force(spark, path):
         archive = Archive(spark, path)
         archive_topic(source, topic, archive)
-        return StoreAccess.of(spark), *size_of(archive.read())
+        return StoreAccess.of(spark, path), *size_of(archive.read())
 
 
 def archive_run(source: LogSource, marks: DataFrame, topic: str, run_at: datetime, archive: Archive) -> int:
-    """One scheduled refresh, from what the broker retained then. A run with nothing to write changes nothing."""
+    """One scheduled refresh, from what the broker retained then. A run with nothing to write changes nothing.
+
+    It takes what a lagging copy of the topic holds. ``archive_verified_runs`` refuses that.
+    """
     try:
         return write_records(decode.accepted(replay_run(source, marks, topic, run_at)), archive)
     except EmptyInputError as error:
@@ -95,19 +123,37 @@ def archive_run(source: LogSource, marks: DataFrame, topic: str, run_at: datetim
         return 0
 
 
-def archive_latest_versions(source: LogSource, topic: str, archive: Archive) -> int:
+def archive_latest_versions(source: LogSource, topic: str, archive: Archive | PublishedArchive) -> int:
     """Replace the archive with one row per candle, leaving out drafts and retries."""
-    return write_records(latest_versions(decode.accepted(replay(source, topic))), archive)
+    with _verified_records(source, topic, archive.added) as records:
+        return write_records(latest_versions(records, *archive.added), archive)
 
 
 def archive_touched_folders(source: LogSource, topic: str, archive: Archive) -> int:
     """Replace just the folders that the topic has data for, so that history outlives the broker's retention."""
-    return archive.replace_folders(archive_rows(decode.accepted(replay(source, topic))))
+    read = Replay.of_topic(source, topic)
+    return archive.replace_folders(accounted_rows(read.messages(), archive.added), vet=read.verify)
 
 
 def archive_period(source: LogSource, topic: str, archive: Archive, first: date, last: date) -> int:
     """Rebuild the days from ``first`` to ``last`` from the topic, and leave all other days alone."""
-    return archive.replace_period(archive_rows(decode.accepted(replay(source, topic))), first, last)
+    with _verified_records(source, topic, archive.added) as records:
+        return archive.replace_period(archive_rows(records, *archive.added), first, last)
+
+
+def archive_with_new_key(
+    source: LogSource, topic: str, archive: Archive, key: str, data_type: DataType, last_archived: date
+) -> int:
+    """Give the archive a column for a further key of the payload, and append the messages that start after a day.
+
+    Messages without a readable start are appended too. No stored file is rewritten, and from now on the other jobs
+    fill the column as well. Repeating the job for the same key and day adds nothing. Returns the rows added.
+    """
+    with _verified_records(source, topic, archive.added | {key: data_type}) as records:
+        archive.add_column(key, data_type)
+        later = F.coalesce(F.make_date("year", "month", "day") > last_archived, F.lit(True))
+        receipt = f"{archive.path}/_receipts/{key}-after-{last_archived}"
+        return archive.append_once(archive_rows(records, *archive.added).where(later), receipt)
 
 
 def archive_topics(source: LogSource, archives: Mapping[str, Archive]) -> list[TopicOutcome]:
@@ -130,11 +176,12 @@ def archive_with_quarantine(source: LogSource, topic: str, archive: Archive, qua
     The topic is read once, so both outputs come from the same snapshot, and they must add up to it. With
     no well-formed message the archive is left as it was, but the quarantine still shows why.
     """
-    reason = F.col("reject_reason")
+    reason, whole_topic = F.col("reject_reason"), Replay.of_topic(source, topic)
     with RunFolder(archive.spark, "snapshot") as run:
-        classified = decode.classify(replay(source, topic)).drop("key")
+        classified = decode.with_extras(decode.classify(whole_topic.messages()), archive.added).drop("key")
         snapshot = run.stage(classified.withColumn("value", F.when(reason.isNotNull(), F.col("value"))))
-        read = snapshot.count()
+        whole_topic.verify(snapshot)
+        read = sum(partition.accepted + partition.rejected for partition in whole_topic.partitions)
         rejects = snapshot.where(reason.isNotNull()).select(*decode.REJECT_COLUMNS)
         outcomes = write_table(rejects, quarantine_path).select(reason)
         try:
@@ -161,3 +208,14 @@ def recover_rejected(rejects: DataFrame, recovered_path: str, quarantine_path: s
         saved = write_table(retried.where("recovered").select(*POSITION, "reject_reason", *FIELDS), recovered_path)
         write_table(retried.where(~F.col("recovered")).select(*decode.REJECT_COLUMNS), quarantine_path)
     return saved
+
+
+@contextmanager
+def _verified_records(source: LogSource, topic: str, extras: Mapping[str, DataType]) -> Iterator[DataFrame]:
+    """The topic's well-formed messages, staged for the length of a block, if it was read to its end."""
+    read = Replay.of_topic(source, topic)
+    classified = decode.with_extras(decode.classify(read.messages()), extras).drop("key", "value")
+    with RunFolder(classified.sparkSession, "snapshot") as run:
+        snapshot = run.stage(classified)
+        read.verify(snapshot)
+        yield snapshot.where(F.col("reject_reason").isNull()).drop("reject_reason")

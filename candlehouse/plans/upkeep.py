@@ -14,7 +14,7 @@ from candlehouse.operators.joins import matching
 from candlehouse.operators.layout import archive_rows, by_trading_date
 from candlehouse.operators.repair import unknown_codes, with_listed_codes
 from candlehouse.operators.versions import is_identified, latest
-from candlehouse.schemas import ARCHIVE, CANDLE_KEY, FOLDER_KEY, POSITION, PRICES
+from candlehouse.schemas import CANDLE_KEY, FOLDER_KEY, POSITION, PRICES
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.folders import ROWS_PER_FILE, FolderTable
 from candlehouse.storage import RunFolder, stage, write_table
@@ -40,14 +40,14 @@ def deduplicate(archive: Archive) -> None:
     """Reduce each set of equal rows to one, in place, rewriting only the folders that hold repeats."""
     archive.recover()
     with RunFolder(archive.spark, "deduplicate") as run:
-        counted = run.stage(counted_rows(archive.read()))
+        counted = run.stage(counted_rows(archive.read(), *archive.added))
         folders = run.stage(counted.where(F.col("copies") > 1).select(*FOLDER_KEY).distinct())
         archive.rewrite(folders, matching(counted, folders, FOLDER_KEY))
 
 
 def compact(archive: Archive, target_path: str, rows_per_file: int = ROWS_PER_FILE) -> FolderTable:
     """Copy the archive into few large files in monthly folders, and check every month's row count."""
-    monthly = FolderTable(archive.spark, target_path, ARCHIVE, MONTH_KEY, rows_per_file)
+    monthly = FolderTable(archive.spark, target_path, archive.schema, MONTH_KEY, rows_per_file)
     rows = archive.read()
     monthly.replace(rows, allow_empty=True)
     expected, written = _rows_per_month(rows), _rows_per_month(monthly.read())
@@ -64,15 +64,17 @@ def expire(archive: Archive, cutoff: date, delete: Callable[[str], object]) -> l
     """
     archive.recover()
     expired = archive.expired_folders(cutoff)
-    for folder in expired:
-        delete(folder)
+    if expired:
+        with archive.changing():
+            for folder in expired:
+                delete(folder)
     logger.info("%d days before %s expired from %s", len(expired), cutoff, archive.path)
     return expired
 
 
 def validate(rows: DataFrame, clean: Archive, quarantine_path: str) -> DataFrame:
     """Split archive rows into a clean archive and a quarantine table. Returns the latter, with each ``problem``."""
-    checked = rows.select(*ARCHIVE.names, problem().alias("problem"))
+    checked = rows.select(*(name for name in clean.schema.names if name in rows.columns), problem().alias("problem"))
     expected = rows.count()
     quarantine = write_table(checked.where(F.col("problem").isNotNull()), quarantine_path)
     clean.replace(checked.where(F.col("problem").isNull()), allow_empty=True)

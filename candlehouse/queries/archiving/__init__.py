@@ -2,15 +2,21 @@
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from candlehouse.errors import EmptyInputError
 from candlehouse.operators import decode, offsets
+from candlehouse.operators.inventory import folder_counts
+from candlehouse.operators.layout import accounted_rows
 from candlehouse.plans import ingest, republish
 from candlehouse.plans.incremental import IncrementalArchiver
-from candlehouse.queries.targets import new_archive, published, stored_archive
-from candlehouse.schemas import BOOLEAN, LONG, POSITION, STRING, schema_of
+from candlehouse.plans.replays import Replay
+from candlehouse.queries.targets import new_archive, new_published_archive, published, stored_archive
+from candlehouse.schemas import BOOLEAN, INT, LONG, POSITION, STRING, TIMESTAMP, schema_of
 from candlehouse.session import small_table
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.folders import folder_name
@@ -57,6 +63,55 @@ def nightly_archive_refresh(spark: SparkSession, data_dir: str, nights: int = 2)
     return archive.read()
 
 
+def archive_verified_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every night's refresh of one archive, each made only if all partitions reached their end. A row per mark."""
+    tables, archive = Tables(spark, data_dir), new_archive(RunFolder(spark, "verified_runs"))
+    rows = [
+        (run.run_at, read.partition, read.state, read.accepted, read.start_gap, run.replaced, run.archive_rows)
+        for run in ingest.archive_verified_runs(tables.log, tables.marks, FEED_TOPIC, archive)
+        for read in run.partitions
+    ]
+    reads = {"partition": INT, "state": STRING, "accepted": LONG, "start_gap": LONG}
+    return small_table(spark, rows, schema_of(run_at=TIMESTAMP, **reads, replaced=BOOLEAN, archive_rows=LONG))
+
+
+def publish_archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL users see under one name while a refresh from the feed is written, published and taken back."""
+    tables, run = Tables(spark, data_dir), RunFolder(spark, "published")
+    archive, feed = new_published_archive(run), Replay.of_topic(tables.log, FEED_TOPIC)
+
+    def seen(moment: str) -> DataFrame:
+        return run.stage(folder_counts(spark.table(archive.name)).select(F.lit(moment).alias("moment"), "*"))
+
+    archive.replace(tables.archive, allow_empty=True)
+    moments = [seen("first")]
+    try:
+        refresh = archive.write(accounted_rows(feed.messages(), archive.added), vet=feed.verify)
+    except EmptyInputError:
+        moments += map(seen, ("staged", "replaced", "rolled_back"))
+    else:
+        moments.append(seen("staged"))
+        archive.publish(refresh)
+        moments.append(seen("replaced"))
+        archive.roll_back()
+        moments.append(seen("rolled_back"))
+    return reduce(DataFrame.union, moments)
+
+
+def evolve_archive_schema(
+    spark: SparkSession,
+    data_dir: str,
+    key: str = "volume",
+    data_type: DataType = LONG,
+    last_archived: date = date(2024, 12, 30),
+) -> DataFrame:
+    """The stored archive with a new column for a key that producers have begun to send, and the feed's later days."""
+    tables = Tables(spark, data_dir)
+    archive = stored_archive(RunFolder(spark, "evolved"), tables)
+    ingest.archive_with_new_key(tables.log, FEED_TOPIC, archive, key, data_type, last_archived)
+    return archive.read()
+
+
 def archive_available_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream runs that each archive what has arrived and stop.
 

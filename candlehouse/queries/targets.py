@@ -1,8 +1,11 @@
 """Fresh places for a query to write to."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse.sources.archive import Archive
+from candlehouse.sources.catalog import PublishedArchive
 from candlehouse.sources.tables import Tables
 from candlehouse.storage import RunFolder, write_table
 
@@ -12,6 +15,11 @@ def new_archive(run: RunFolder) -> Archive:
     return Archive(run.spark, run.path("archive"))
 
 
+def new_published_archive(run: RunFolder) -> PublishedArchive:
+    """An archive without a version yet, under a new name in the session's catalog."""
+    return PublishedArchive(run.spark, run.path("archive"), f"candles_{uuid.uuid4().hex}")
+
+
 def stored_archive(run: RunFolder, tables: Tables) -> Archive:
     """The data folder's archive table laid out as archive folders, which a job may then change."""
     archive = new_archive(run)

@@ -20,7 +20,10 @@ _DEFAULTS = {
 # Spark gives a task at least this much of a file, which for a compressed log is seconds of decoding.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCK = threading.Lock()
+
+# For each setting that a block has changed: its value before, and then the values of the open blocks, oldest first.
+_changed: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,17 +34,28 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a block. Threads take turns, so none restores another's value."""
+    """Change one SQL setting for the length of a block, during which no lock is held.
+
+    Blocks in several threads may overlap and end in any order. The newest one that is open decides, and the last to
+    end restores the setting.
+    """
+    block = object()
     with _SETTINGS_LOCK:
         before = spark.conf.get(key, None)
         spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if before is None:
+        values = _changed.setdefault((spark, key), {None: before})
+        values[block] = value
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            del values[block]
+            if len(values) == 1:
+                del _changed[spark, key]
+            if (restored := next(reversed(values.values()))) is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, before)
+                spark.conf.set(key, restored)
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:

@@ -24,6 +24,8 @@ class Settings:
     shared_folder: str | None = None
     fetch_connectors: bool = True
     log_level: str = "INFO"
+    table: str | None = None
+    transactional: bool = False
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str]) -> "Settings":
@@ -46,6 +48,8 @@ class Settings:
             shared_folder=given.get("CHECKPOINT_DIR"),
             fetch_connectors=given.get("FETCH_CONNECTORS", "true").lower() != "false",
             log_level=given.get("LOGGING_LEVEL", cls.log_level).upper(),
+            table=given.get("ARCHIVE_TABLE"),
+            transactional=given.get("KAFKA_TRANSACTIONAL", "false").lower() == "true",
         )
 
     def spark_settings(self) -> dict[str, str]:

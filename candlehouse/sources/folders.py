@@ -10,18 +10,20 @@ import logging
 import math
 import re
 import secrets
-import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from candlehouse.errors import EmptyInputError
+from candlehouse.errors import EmptyInputError, SchemaChangeError
 from candlehouse.operators.joins import matching, not_matching
 from candlehouse.schemas import STRING, require_columns
 from candlehouse.session import session_setting, small_table
+from candlehouse.sources.columns import read_added, record_added
+from candlehouse.sources.receipts import Receipt
 from candlehouse.storage import Files, RunFolder, shared_folder
 
 logger = logging.getLogger(__name__)
@@ -44,13 +46,22 @@ _EMPTIED = "_emptied"
 # Most files are small, so what counts is the cost of starting one. Each gets a buffer of one page's size.
 _CHEAP_FILES = {"parquet.page.size": str(128 * 2**10)}
 
+# A check that sees a change's staged rows, with all their columns, before the table is touched, and stops the change by
+# raising. Rows that have a reason in this column are staged only for it to see.
+Vet = Callable[[DataFrame], object]
+_REJECTED = StructField("reject_reason", STRING)
+
 
 class _Staged(NamedTuple):
-    """Rows in durable files, with their number and roughly that of their folders."""
+    """Rows in durable files, and their number."""
 
     rows: DataFrame
     count: int
-    folders: int
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> "_Staged":
+        """Counting a plain scan reads only the files' footers."""
+        return cls(stored, stored.count())
 
 
 def folder_name(key: str, value: object) -> str:
@@ -64,6 +75,7 @@ class FolderTable:
 
     The innermost level may have any number of folders. The levels above it, the *branches*, must have few,
     such as one for each day, because they are handled by name. A table with one key has only branches.
+    ``added`` has the columns that the table gained later. Rows that lack one, stored or new, have null there.
     """
 
     def __init__(
@@ -76,12 +88,21 @@ class FolderTable:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
         self.keys = list(keys)
         self.rows_per_file = rows_per_file
+        self.added = read_added(spark, self.path)
+        self._declared = schema
         self._files = Files(spark, self.path)
         self._branch_keys = self.keys[:-1] or self.keys
 
+    @property
+    def schema(self) -> StructType:
+        """The declared columns, with the added ones before any keys that come last."""
+        fields, place = self._declared.fields, len(self._declared)
+        while place and fields[place - 1].name in self.keys:
+            place -= 1
+        return StructType([*fields[:place], *(StructField(*column) for column in self.added.items()), *fields[place:]])
+
     def folder(self, values: Sequence) -> str:
         """The path of the folder that holds these values of the first keys."""
         return "/".join([self.path, *map(folder_name, self.keys, values)])
@@ -93,6 +114,9 @@ class FolderTable:
             paths = [f"{path}/{name}" for path in paths for name in self._files.names(path, f"{key}=")]
         return paths
 
+    def has_folders(self) -> bool:
+        return bool(self._files.names(self.path, f"{self.keys[0]}="))
+
     def read(self) -> DataFrame:
         """All rows; none if the table does not exist. The schema keeps a code like 000100 from becoming 100."""
         return self._load(self.branches())
@@ -105,11 +129,7 @@ class FolderTable:
         """The rows in the folders that ``folders`` names, by all of the keys or only some."""
         named = [key for key in self.keys if key in folders.columns]
         folders = self._conform(folders, named).distinct()
-        if set(self._branch_keys) <= set(named):
-            wanted = folders.select(*(F.col(key).cast("string") for key in self._branch_keys)).distinct().collect()
-            rows = self._load(filter(self._files.exists, map(self.folder, wanted)))
-        else:
-            rows = self.read()
+        rows = self._load(self._branches_of(folders)) if set(self._branch_keys) <= set(named) else self.read()
         if named == self._branch_keys:
             return rows
         # The join decides. For few folders, a filter on their hashes also saves opening the files of all others.
@@ -119,17 +139,29 @@ class FolderTable:
             rows = rows.where(f"{hashed} IN ({', '.join(hashes)})")
         return matching(rows, folders, named)
 
-    def replace(self, rows: DataFrame, allow_empty: bool = False) -> int:
-        """Make ``rows`` the whole table and return their number. A failed or empty read changes nothing.
+    def add_column(self, name: str, data_type: DataType) -> None:
+        """Give the table another column, without touching a data file. Safe to repeat."""
+        self.recover()
+        if self.added.get(name) == data_type:
+            return
+        if not name.isidentifier() or name.lower() in map(str.lower, self.schema.names):
+            raise SchemaChangeError(f"{self.path} cannot gain a column {name!r}; it has {self.schema.simpleString()}")
+        record_added(self.spark, self.path, self.added | {name: data_type})
+        self.added[name] = data_type
+
+    def replace(self, rows: DataFrame, allow_empty: bool = False, vet: Vet | None = None) -> int:
+        """Make ``rows`` the whole table and return their number. A failed, empty or refused read changes nothing.
 
         The rows are kept in the shared folder until the table holds them all. If the write is cut short, ``recover``
         makes the table whole from there.
         """
         journal = self._replacements()
+        self._learn_columns(self._open_replacements()[-1:])
         with RunFolder(self.spark, f"{len(Files(self.spark, journal).names(journal)):08d}", parent=journal) as run:
-            staged = self._stage(run, self._conform(rows))
+            staged = self._stage(run, rows, vet)
             if staged.count == 0 and not allow_empty:
                 raise EmptyInputError(f"no rows to write; {self.path} was left as it was")
+            record_added(self.spark, run.root, self.added)
             Files(self.spark, journal).touch(run.path("_ready"))
             run.keep = True
             try:
@@ -140,32 +172,39 @@ class FolderTable:
             run.keep = False
         return staged.count
 
-    def replace_folders(self, rows: DataFrame) -> int:
+    def replace_folders(self, rows: DataFrame, vet: Vet | None = None) -> int:
         """Replace just the folders that receive rows, and return the number of rows."""
         self.recover()
         with RunFolder(self.spark, "replace") as run:
-            return self._overwrite_folders(self._stage(run, self._conform(rows)))
+            return self._overwrite_folders(self._stage(run, rows, vet))
+
+    def append(self, rows: DataFrame, vet: Vet | None = None) -> int:
+        """Add the rows and return their number. Repeating the call adds them again."""
+        self.recover()
+        with RunFolder(self.spark, "append") as run:
+            return self._append(self._stage(run, rows, vet))
 
-    def append_once(self, rows: DataFrame, receipt: str) -> int:
+    def append_once(self, rows: DataFrame, receipt: str, batch: int = 0, vet: Vet | None = None) -> int:
         """Append a batch so that repeating the call, even after a crash midway, doubles no row.
 
-        ``receipt`` is a folder that stands for this batch. It keeps a tag that goes into the names of the
-        batch's files, by which a later attempt finds the rows that have landed and adds only the others.
-        Until the call has returned once, no other job may rewrite those files.
+        ``receipt`` is a folder that stands for one series of batches with rising numbers. It keeps a tag that goes into
+        the names of the batch's files, by which a later attempt finds the rows that have landed, in the batch's own
+        branches, and adds only the others. Until the call has returned once, no other job may rewrite those files.
+        ``vet`` sees the whole batch in every attempt.
         """
         self.recover()
-        receipts = Files(self.spark, receipt)
-        earlier = receipts.names(receipt, "batch-")
-        tag = earlier[0] if earlier else f"batch-{uuid.uuid4().hex}"
-        if receipts.exists(f"{receipt}/landed"):
+        progress = Receipt(self.spark, receipt, batch)
+        if progress.landed and not vet:
             return 0
         with RunFolder(self.spark, "append") as run:
-            staged = self._stage(run, self._conform(rows))
-            if earlier:
-                staged = self._stage(run, staged.rows.exceptAll(self._load(self.branches(), pathGlobFilter=f"{tag}-*")))
-            receipts.touch(f"{receipt}/{tag}")
-            count = self._append(staged, tag)
-        receipts.touch(f"{receipt}/landed")
+            staged = self._stage(run, rows, vet)
+            if progress.landed:
+                return 0
+            if progress.tag:
+                landed = self._load(self._branches_of(staged.rows), pathGlobFilter=f"{progress.tag}-*")
+                staged = self._stage(run, staged.rows.exceptAll(landed))
+            count = self._append(staged, progress.begin())
+        progress.finish()
         return count
 
     def insert_new(self, rows: DataFrame) -> int:
@@ -173,7 +212,7 @@ class FolderTable:
         self.recover()
         with RunFolder(self.spark, "insert") as run:
             fresh = self._stage(run, self._conform(rows).distinct())
-            if self.branches():
+            if self.has_folders():
                 fresh = self._stage(run, not_matching(fresh.rows, self.read_folders(fresh.rows), self.schema.names))
             return self._append(fresh)
 
@@ -185,8 +224,8 @@ class FolderTable:
         """
         self.recover()
         with RunFolder(self.spark, "upsert") as run:
-            staged = self._stage(run, self._conform(rows))
-            if not self.branches():
+            staged = self._stage(run, rows)
+            if not self.has_folders():
                 self._append(staged)
                 return
             fresh = staged.rows
@@ -222,13 +261,31 @@ class FolderTable:
 
     def recover(self) -> None:
         """Finish any replacement or rewrite that an earlier run began. Its journal stays behind, marked as done."""
-        for entry in self._open_replacements()[-1:]:
-            self._replace_with(self._measure(self.spark.read.schema(self.schema).parquet(f"{entry}/stage-*")))
+        unfinished = self._open_replacements()[-1:]
+        self._learn_columns(unfinished)
+        for entry in unfinished:
+            kept = self.spark.read.schema(StructType([*self.schema, _REJECTED])).parquet(f"{entry}/stage-*")
+            self._replace_with(self._without_rejects(kept))
         for name in self._files.names(self.path, _JOURNAL):
             markers = self._files.names(f"{self.path}/{name}")
             if "ready" in markers and "done" not in markers:
                 self._apply(f"{self.path}/{name}")
 
+    @contextmanager
+    def changing(self, rows: DataFrame | None = None) -> Iterator[None]:
+        """Surrounds each change to the folders of ``rows``, or to any, for tables that keep track of their folders."""
+        yield
+
+    def _learn_columns(self, unfinished: Sequence[str]) -> None:
+        """Another job may have added a column. A replacement that was cut short may hold the only record of it."""
+        for folder in (self.path, *unfinished):
+            self.added |= read_added(self.spark, folder)
+
+    def _branches_of(self, rows: DataFrame) -> list[str]:
+        """The paths of the existing branches that these rows belong in. No other branch is listed."""
+        wanted = rows.select(*(F.col(key).cast("string") for key in self._branch_keys)).distinct().collect()
+        return list(filter(self._files.exists, map(self.folder, wanted)))
+
     def _replacements(self) -> str:
         """Where the rows of full replacements wait, in order. It cannot be in the table, which such a write clears."""
         name = hashlib.sha256(self._files.qualified(self.path).encode()).hexdigest()[:32]
@@ -241,39 +298,54 @@ class FolderTable:
         return [entry for entry in entries if files.exists(f"{entry}/_ready") and not files.exists(f"{entry}/_done")]
 
     def _replace_with(self, staged: _Staged) -> None:
-        self._writer(staged).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        with self.changing():
+            self._writer(staged).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+            record_added(self.spark, self.path, self.added)
         for entry in self._open_replacements():
             Files(self.spark, entry).touch(f"{entry}/_done")
 
     def _apply(self, entry: str) -> None:
-        self._overwrite_folders(self._measure(self.spark.read.schema(self.schema).parquet(f"{entry}/rows")))
+        self._overwrite_folders(_Staged.of(self.spark.read.schema(self.schema).parquet(f"{entry}/rows")))
         # Spark replaces only folders that it writes a file to, so a folder left without rows gets a marker.
         key_schema = StructType([self.schema[key] for key in self.keys])
         markers = self.spark.read.schema(key_schema).parquet(f"{entry}/emptied").withColumn("line", F.lit(""))
-        self._overwrite_folders(self._measure(markers), _EMPTIED, "text")
+        self._overwrite_folders(_Staged.of(markers), _EMPTIED, "text")
         self._files.touch(f"{entry}/done")
 
     def _overwrite_folders(self, staged: _Staged, file_prefix: str = "part", file_format: str = "parquet") -> int:
         if staged.count:
             writer = self._writer(staged, file_prefix).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.format(file_format).save(self.path)
+            with self.changing(staged.rows):
+                writer.format(file_format).save(self.path)
         return staged.count
 
     def _append(self, staged: _Staged, file_prefix: str = "part") -> int:
         if staged.count:
-            self._writer(staged, file_prefix).mode("append").parquet(self.path)
+            with self.changing(staged.rows):
+                self._writer(staged, file_prefix).mode("append").parquet(self.path)
         return staged.count
 
-    def _sizes(self) -> tuple[Column, Column]:
-        return F.count("*").alias("count"), F.approx_count_distinct(F.struct(*self.keys), rsd=0.25).alias("folders")
-
-    def _stage(self, run: RunFolder, rows: DataFrame) -> _Staged:
-        """Stage the rows, and take their sizes while they are written."""
-        sizes = Observation()
-        return _Staged(run.stage(rows.observe(sizes, *self._sizes())), **sizes.get)
-
-    def _measure(self, stored: DataFrame) -> _Staged:
-        return _Staged(stored, *stored.agg(*self._sizes()).first())
+    def _stage(self, run: RunFolder, rows: DataFrame, vet: Vet | None = None) -> _Staged:
+        """The rows to store. What ``vet`` is shown comes from the same files, and so from the same read."""
+        if vet is None:
+            return _Staged.of(run.stage(self._conform(rows)))
+        others = [field for field in rows.schema if field.name not in self.schema.names]
+        staged = run.stage(self._conform(rows, others=others))
+        vet(staged)
+        return self._without_rejects(staged)
+
+    def _without_rejects(self, staged: DataFrame) -> _Staged:
+        wanted = staged.where(F.col(_REJECTED.name).isNull()) if _REJECTED.name in staged.columns else staged
+        return _Staged.of(wanted.select(*self.schema.names))
+
+    def _tasks_for(self, staged: _Staged) -> int:
+        """How many tasks should write the rows. Their folders are counted only where that can make a difference."""
+        useful = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        worthwhile = staged.count // _ROWS_PER_TASK
+        if worthwhile < useful and staged.count >= 2 * _FOLDERS_PER_TASK:
+            folders = staged.rows.agg(F.approx_count_distinct(F.xxhash64(*self.keys), rsd=0.25)).first()[0]
+            worthwhile += folders // _FOLDERS_PER_TASK
+        return max(1, min(worthwhile, useful), math.ceil(staged.count / self.rows_per_file))
 
     def _writer(self, staged: _Staged, file_prefix: str = "part") -> DataFrameWriter:
         """A writer that deals the staged rows out to tasks in folder order.
@@ -282,12 +354,9 @@ class FolderTable:
         over as many tasks as its size calls for. The split goes by a row's place in the staged file, which
         is the same when a lost task is run again.
         """
-        worthwhile = staged.folders // _FOLDERS_PER_TASK + staged.count // _ROWS_PER_TASK
-        useful = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        tasks = max(1, min(worthwhile, useful), math.ceil(staged.count / self.rows_per_file))
         placed = staged.rows.withColumn("_place", F.col("_metadata.row_index"))
         return (
-            placed.repartitionByRange(tasks, *self.keys, "_place")
+            placed.repartitionByRange(self._tasks_for(staged), *self.keys, "_place")
             .drop("_place")
             .write.partitionBy(*self.keys)
             .options(maxRecordsPerFile=self.rows_per_file, **_CHEAP_FILES)
@@ -305,10 +374,13 @@ class FolderTable:
         with session_setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "1"):
             return reader.parquet(*paths).select(*self.schema.names)
 
-    def _conform(self, rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    def _conform(self, rows: DataFrame, names: Sequence[str] = (), others: Sequence[StructField] = ()) -> DataFrame:
         """The table's columns, or the named ones, in its types. Empty folder values become the nulls they read as."""
-        names = names or self.schema.names
-        require_columns(rows, names)
-        text_keys = [key for key in self.keys if key in names and self.schema[key].dataType == STRING]
-        typed = rows.select(*names).to(StructType([self.schema[name] for name in names]))
+        schema = self.schema
+        wanted = StructType([*(schema[name] for name in names or schema.names), *others])
+        if absent := {name: F.lit(None).cast(kind) for name, kind in self.added.items() if name not in rows.columns}:
+            rows = rows.withColumns(absent)
+        require_columns(rows, wanted.names)
+        text_keys = [key for key in self.keys if key in wanted.names and wanted[key].dataType == STRING]
+        typed = rows.select(*wanted.names).to(wanted)
         return typed.withColumns({key: F.when(F.col(key) != "", F.col(key)) for key in text_keys})

@@ -20,10 +20,17 @@ _BYTES_DESERIALIZER = "org.apache.kafka.common.serialization.ByteArrayDeserializ
 
 
 class KafkaLog:
-    """A ``LogSource`` on a broker. ``client`` holds further consumer properties, such as those for SASL."""
+    """A ``LogSource`` on a broker. ``client`` holds further consumer properties, such as those for SASL.
 
-    def __init__(self, spark: SparkSession, servers: str, client: Mapping[str, str] | None = None):
+    Say that it is ``transactional`` if producers write in transactions, or the marker that ends each partition is
+    taken for a message that was not read.
+    """
+
+    def __init__(
+        self, spark: SparkSession, servers: str, client: Mapping[str, str] | None = None, transactional: bool = False
+    ):
         self.spark = spark
+        self.transactional = transactional
         self.client = {"bootstrap.servers": servers, "allow.auto.create.topics": "false", **(client or {})}
 
     def offsets(self, topic: str) -> list[OffsetRange]:
@@ -56,7 +63,8 @@ class KafkaLog:
     def batch_options(self, topic: str, ranges: Sequence[OffsetRange]) -> dict[str, str]:
         """Source options for exactly these ranges. The source pushes down no filters, so bounds go here.
 
-        Offsets that expire during the read fail it, unless all that was asked for is whatever is retained.
+        Offsets that expire during the read fail it, unless all that was asked for is whatever is retained. Spark
+        then overlooks a lost tail as well, which is why jobs check such a read with ``Replay.verify``.
         """
         return {
             **self._common_options(),

@@ -1,21 +1,23 @@
 """The message log: what any source of messages offers, and the source that reads a copy held in files."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlehouse.functions.bounds import MAX_RANGES_IN_FILTER, covering
+from candlehouse.operators.joins import join_lookup
 from candlehouse.schemas import INT, LOG, LONG, schema_of
 from candlehouse.session import across_cores, small_table
 from candlehouse.storage import Files
 
-# Up to this many ranges become a scan filter, which skips row groups. More are joined instead.
-MAX_RANGES_IN_FILTER = 64
-
 # As the start of a range: whatever is the first offset still retained when it is read.
 EARLIEST = -2
 
+_FOR_EVER = timedelta(days=36_500)
+
 
 class OffsetRange(NamedTuple):
     """The offsets of one partition from ``low`` up to, but not including, ``high``."""
@@ -29,7 +31,12 @@ RANGES = schema_of(partition=INT, low=LONG, high=LONG)
 
 
 class LogSource(Protocol):
-    """Messages in the ``LOG`` schema. Reading never commits an offset."""
+    """Messages in the ``LOG`` schema. Reading never commits an offset.
+
+    A partition's last offset holds a message, unless the log is ``transactional``: then it may hold a marker.
+    """
+
+    transactional: bool
 
     def offsets(self, topic: str) -> list[OffsetRange]:
         """What each partition of the topic holds now. An unknown topic has no partitions."""
@@ -42,12 +49,19 @@ class LogSource(Protocol):
 
 
 class FileLog:
-    """A copy of the topics in Parquet: one file, or a folder to which files are added."""
+    """A copy of the topics in Parquet: one file, or a folder to which files are added.
+
+    A stream keeps the names of the files that it has read in memory, back to ``remember`` before the newest one. It
+    passes over a file that arrives with a modification time older than that, so by default it forgets none.
+    """
+
+    transactional = False
 
-    def __init__(self, spark: SparkSession, path: str, max_batch_bytes: int = 64 * 2**30):
+    def __init__(self, spark: SparkSession, path: str, max_batch_bytes: int = 2**36, remember: timedelta = _FOR_EVER):
         self.spark = spark
         self.path = path.rstrip("/")
         self.max_batch_bytes = max_batch_bytes
+        self.remember = remember
 
     @property
     def messages(self) -> DataFrame:
@@ -62,16 +76,16 @@ class FileLog:
         return sorted(OffsetRange(*span) for span in spans.collect())
 
     def read(self, topic: str, ranges: Sequence[OffsetRange]) -> DataFrame:
+        covered = self.topic(topic).where(covering(ranges))
         if len(ranges) <= MAX_RANGES_IN_FILTER:
-            tests = ("`partition` = {:d} AND `offset` >= {:d} AND `offset` < {:d}".format(*each) for each in ranges)
-            return self.topic(topic).where(" OR ".join(tests) or "false")
+            return covered
         offset = F.col("offset")
-        bounded = self.topic(topic).join(small_table(self.spark, ranges, RANGES), "partition")
+        bounded = join_lookup(covered, small_table(self.spark, ranges, RANGES), ["partition"], spread_by=offset)
         return bounded.where((offset >= F.col("low")) & (offset < F.col("high"))).select(*LOG.names)
 
     def stream(self, *topics: str) -> DataFrame:
-        # Spark would otherwise pass over a file that arrives with a modification time more than a week old.
-        reader = self.spark.readStream.schema(LOG).options(maxBytesPerTrigger=self.max_batch_bytes, maxFileAge="36500d")
+        limits = {"maxBytesPerTrigger": self.max_batch_bytes, "maxFileAge": f"{self.remember.total_seconds():.0f}s"}
+        reader = self.spark.readStream.schema(LOG).options(**limits)
         if Files(self.spark, self.path).is_file(self.path):
             # The source takes a folder or a pattern, so a single file is named by a pattern.
             folder, slash, name = self.path.rpartition("/")

@@ -39,6 +39,6 @@ def marks_at(marks: DataFrame, topic: str, run_at: datetime | None) -> list[Mark
     return sorted(Mark(*row) for row in run.select("partition", "low_offset", "high_offset").collect())
 
 
-def retained_ranges(run: list[Mark]) -> list[OffsetRange]:
+def retained_ranges(run: Iterable[Mark]) -> list[OffsetRange]:
     """What the broker held at a run, for the partitions that have both marks."""
     return [OffsetRange(*mark) for mark in run if None not in mark]

@@ -1,17 +1,40 @@
-"""An S3-compatible object store, such as MinIO, reached through ``s3a://`` paths."""
+"""An S3-compatible object store, such as MinIO, reached through ``s3a://`` paths.
 
+In a running session a store is tied to its own buckets, by S3A's per-bucket settings. So jobs and streams that use
+different stores run side by side, and one job may read from one store, stage in a second and write to a third.
+"""
+
+import threading
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+from candlehouse.errors import SettingsError
 from candlehouse.session import session_setting
+from candlehouse.storage import Files
 
 # The connector's version must be that of the Hadoop client inside Spark.
 S3_PACKAGE = "org.apache.hadoop:hadoop-aws:3.4.2"
 
+_SCHEME = "s3a"
+
+# Signs with the two keys alone, whatever session token or role the cluster has for its other buckets.
+_STATIC_KEYS = "org.apache.hadoop.fs.s3a.SimpleAWSCredentialsProvider"
+
+_CLAIMS_LOCK = threading.Lock()
+_claims: list[tuple[SparkSession, str, "ObjectStore"]] = []
+
+
+def bucket_of(path: str) -> str:
+    """The bucket that an ``s3a://`` path lies in. Any other folder stands in for a bucket of its own name."""
+    url = urlsplit(path)
+    return url.netloc if url.scheme == _SCHEME else PurePosixPath(url.path).name
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -27,31 +50,58 @@ class ObjectStore:
         return not self.endpoint.startswith("http://")
 
     def spark_settings(self) -> dict[str, str]:
-        """Hadoop's S3A settings for this store. Self-hosted stores address buckets by path, not host name."""
-        s3a = {
+        """What to start a session with to make this the store of every bucket that has no other."""
+        return {f"spark.hadoop.fs.s3a.{name}": value for name, value in self._options().items()}
+
+    def bucket_settings(self, bucket: str) -> dict[str, str]:
+        """Hadoop's settings that make this the store of one bucket."""
+        options = {**self._options(), "aws.credentials.provider": _STATIC_KEYS}
+        return {f"fs.s3a.bucket.{bucket}.{name}": value for name, value in options.items()}
+
+    @contextmanager
+    def in_force(self, spark: SparkSession, path: str, *other_paths: str) -> Iterator[None]:
+        """Make this the store behind the buckets of these paths, in all threads, for the length of a block.
+
+        No other bucket is affected and nothing waits for the block to end. A bucket can have one store at a time,
+        so a block that would give it a second raises ``SettingsError``.
+        """
+        with ExitStack() as applied:
+            for each in (path, *other_paths):
+                applied.enter_context(self._claim(spark, bucket_of(each)))
+                settings = self.bucket_settings(bucket_of(each))
+                for name, value in settings.items():
+                    applied.enter_context(session_setting(spark, name, value))
+                # Hadoop keeps a bucket's first client for good. If that has other keys, each use must make its own.
+                if urlsplit(each).scheme == _SCHEME and not Files(spark, each).made_with(settings):
+                    applied.enter_context(session_setting(spark, "fs.s3a.impl.disable.cache", "true"))
+            yield
+
+    def _options(self) -> dict[str, str]:
+        """Self-hosted stores address buckets by path, not by host name."""
+        return {
             "endpoint": self.endpoint,
             "access.key": self.access_key,
             "secret.key": self.secret_key,
             "path.style.access": "true",
             "connection.ssl.enabled": str(self.uses_tls).lower(),
         }
-        return {f"spark.hadoop.fs.s3a.{name}": value for name, value in s3a.items()}
 
     @contextmanager
-    def in_force(self, spark: SparkSession) -> Iterator[None]:
-        """Make this the store behind ``s3a://`` paths of a running session, for the length of a block.
-
-        Hadoop would hand out the client that it made for an earlier store, so its cache is off meanwhile.
-        """
-        settings = {name.removeprefix("spark.hadoop."): value for name, value in self.spark_settings().items()}
-        with ExitStack() as applied:
-            for name, value in {**settings, "fs.s3a.impl.disable.cache": "true"}.items():
-                applied.enter_context(session_setting(spark, name, value))
+    def _claim(self, spark: SparkSession, bucket: str) -> Iterator[None]:
+        with _CLAIMS_LOCK:
+            for session, claimed, store in _claims:
+                if session is spark and claimed == bucket and store != self:
+                    raise SettingsError(f"bucket {bucket} is in use with other settings, for {store.endpoint}")
+            _claims.append((spark, bucket, self))
+        try:
             yield
+        finally:
+            with _CLAIMS_LOCK:
+                _claims.remove((spark, bucket, self))
 
 
 class StoreAccess(NamedTuple):
-    """How a session reaches its store. The secret key is no part of it."""
+    """How a session reaches a bucket. The secret key is no part of it."""
 
     endpoint: str | None
     access_key: str | None
@@ -59,12 +109,12 @@ class StoreAccess(NamedTuple):
     tls: bool
 
     @classmethod
-    def of(cls, spark: SparkSession) -> "StoreAccess":
-        """Read from the Hadoop settings that a write would get now."""
+    def of(cls, spark: SparkSession, path: str) -> "StoreAccess":
+        """Read from the Hadoop settings that a write to ``path`` would get now: its bucket's, or else the session's."""
         hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-        return cls(
-            hadoop.get("fs.s3a.endpoint"),
-            hadoop.get("fs.s3a.access.key"),
-            hadoop.getBoolean("fs.s3a.path.style.access", False),
-            hadoop.getBoolean("fs.s3a.connection.ssl.enabled", True),
-        )
+
+        def option(name: str) -> str | None:
+            return hadoop.get(f"fs.s3a.bucket.{bucket_of(path)}.{name}") or hadoop.get(f"fs.s3a.{name}")
+
+        path_style, tls = option("path.style.access") == "true", option("connection.ssl.enabled") != "false"
+        return cls(option("endpoint"), option("access.key"), path_style, tls)

@@ -4,9 +4,10 @@ Intermediate results live in the shared folder named by ``spark.checkpoint.dir``
 loss of any executor. The only thing that this library ever deletes is a ``RunFolder`` of its own making.
 """
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -47,13 +48,9 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self._system.rename(draft, self._path(path)):
+        draft = f"{path}.{uuid.uuid4().hex}"
+        self._write(draft, text)
+        if not self._system.rename(self._path(draft), self._path(path)):
             raise OSError(f"could not create {path}")
 
     def read_text(self, path: str) -> str:
@@ -63,6 +60,29 @@ class Files:
         finally:
             stream.close()
 
+    def put(self, path: str, record: dict) -> None:
+        """Store a small record in the place of any earlier one. A crash may leave neither, but never a mixture."""
+        self._write(path, json.dumps(record))
+
+    def get(self, path: str) -> dict | None:
+        """The record that was ``put`` there, unless there is none or it was cut short."""
+        try:
+            return json.loads(self.read_text(path)) if self.exists(path) else None
+        except json.JSONDecodeError:
+            return None
+
+    def made_with(self, settings: Mapping[str, str]) -> bool:
+        """Whether the client in use, which Hadoop may have kept from earlier, has these settings."""
+        own = self._system.getConf()
+        return all(own.getRaw(name) == value for name, value in settings.items())
+
+    def _write(self, path: str, text: str) -> None:
+        stream = self._system.create(self._path(path), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""

@@ -1,12 +1,17 @@
 """Streams that store the feed's candles as they are: all of them, the latest of each, or each distinct one."""
 
+import logging
+from collections.abc import Callable
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlehouse.functions.times import date_parts, hour_folder, instant, seoul_date, utc_date
 from candlehouse.operators.decode import accepted
 from candlehouse.operators.joins import matching
-from candlehouse.operators.layout import archive_rows
+from candlehouse.operators.layout import accounted_rows, archive_rows
+from candlehouse.operators.offsets import tallies_of
 from candlehouse.operators.versions import is_identified, latest
 from candlehouse.schemas import (
     CANDLE_KEY,
@@ -21,8 +26,12 @@ from candlehouse.schemas import (
 )
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.folders import FolderTable
+from candlehouse.sources.log import LogSource
 from candlehouse.storage import RunFolder
 from candlehouse.streaming.job import StreamJob
+from candlehouse.streaming.ledger import BatchReport, Counts, Ledger, LedgerListener, log_batch
+
+logger = logging.getLogger(__name__)
 
 _WINNERS = schema_of(**FIELD_TYPES, **PUBLICATION_TYPES, date=DATE, hour=INT)
 
@@ -31,18 +40,43 @@ class ArchiveAppender(StreamJob):
     """Appends every well-formed message to the archive exactly once, so history outlives the broker's retention.
 
     Spark's file sink would tie the folder to a log of its own. This leaves a plain archive, on which the
-    upkeep jobs work as on any other.
+    upkeep jobs work as on any other. What each batch accepted and rejected is entered in ``ledger``.
     """
 
     def __init__(self, archive: Archive, checkpoint: str, topic: str):
         super().__init__(archive.spark, checkpoint, topic)
         self.archive = archive
+        self.ledger = Ledger(self.spark, f"{self.checkpoint}/ledger")
+        self._this_run = Counts()
 
     def plan(self, log: DataFrame) -> DataFrame:
-        return archive_rows(accepted(log))
+        return accounted_rows(log, self.archive.added)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self.archive.append_once(batch, self.receipt(batch_id, "archive"))
+        # The entry comes last, so it also says that all the batch's rows have landed.
+        if not self.ledger.has(batch_id):
+            tallies, receipt = [], self.receipt("archive")
+            self.archive.append_once(batch, receipt, batch_id, vet=lambda staged: tallies.extend(tallies_of(staged)))
+            self.ledger.record(batch_id, tallies)
+        self._this_run = Counts.total([self._this_run, self.ledger.counts(batch_id)])
+
+    def run(self, source: LogSource) -> Counts:
+        """Archive all that has arrived, stop, and report its counts.
+
+        A batch that a failed run left unfinished counts for the run that finishes it.
+        """
+        self._this_run = Counts()
+        self.start(source).awaitTermination()
+        logger.info("accepted %d messages and rejected %d for %s", *self._this_run, self.archive.path)
+        return self._this_run
+
+    def catch_up(self, source: LogSource) -> DataFrame:
+        self.run(source)
+        return self.read()
+
+    def reporting(self, report: Callable[[BatchReport], object] = log_batch) -> AbstractContextManager[None]:
+        """A block in which ``report`` gets the counts of each batch, as soon as Spark has committed it."""
+        return LedgerListener(self.name, self.ledger, report).listening()
 
     def read(self) -> DataFrame:
         return self.archive.read()

@@ -1,5 +1,7 @@
 """Close each candle a fixed time after its window ends, and publish it once."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,30 @@ _CANDLES = schema_of(
 )
 
 
+class _Clock(NamedTuple):
+    """The stream's ``time`` after a batch, and each partition's newest time if that is in doubt, in microseconds."""
+
+    batch: int = -1
+    time: int = -(2**63)
+    unconfirmed: tuple[tuple[int, int], ...] = ()
+
+    def after(self, batch: int, messages: DataFrame) -> "_Clock":
+        """It never runs backwards. Where a batch has just one time of a partition, the one held back comes next."""
+        unconfirmed, reached = dict(self.unconfirmed), []
+        for partition, newest, next_newest in _two_newest(messages):
+            held_back = unconfirmed.pop(partition, newest)
+            if next_newest is None and held_back < newest:
+                next_newest = held_back
+            witness = self.time if next_newest is None else max(self.time, next_newest)
+            if newest <= witness + MAX_LEAP_MINUTES * MINUTE_MS * 1000:
+                reached.append(newest)
+                continue
+            unconfirmed[partition] = newest
+            if next_newest is not None:
+                reached.append(next_newest)
+        return _Clock(batch, max(self.time, min(reached, default=self.time)), tuple(unconfirmed.items()))
+
+
 class FinalCandles(StreamJob):
     """Keeps three append-only tables under ``path``.
 
@@ -70,29 +96,28 @@ class FinalCandles(StreamJob):
         return candles.select(*_KEY, *PUBLICATION_ORDER, *PRICES, F.lit(1).cast("long").alias("messages"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if self._files.exists(self._clock_path(batch_id)):
+        before = self._clock()
+        if before.batch >= batch_id:
             return
         stamp = {"batch": F.lit(batch_id).cast("long"), "trade_date": seoul_date("bar_end")}
         on_time = F.unix_micros("timestamp") <= self._deadline
-        before = int(self._files.read_text(self._clock_path(batch_id - 1))) if batch_id else -(2**63)
         with RunFolder(self.spark, "batch") as run:
             messages = run.stage(batch)
-            clock = _advanced(before, messages)
+            clock = before.after(batch_id, messages)
             still_open = self._open(batch_id - 1).select(*messages.columns)
             candles = run.stage(_merged(messages.where(on_time).union(still_open)).withColumns(stamp))
 
-            closed_before, closed_now = self._deadline < before, self._deadline < clock
-            self.late.append_once(messages.where(~on_time).withColumns(stamp), self.receipt(batch_id, "late"))
-            self.closed.append_once(candles.where(closed_now & ~closed_before), self.receipt(batch_id, "closed"))
+            closed_before, closed_now = self._deadline < before.time, self._deadline < clock.time
+            self.late.append_once(messages.where(~on_time).withColumns(stamp), self.receipt("late"), batch_id)
+            self.closed.append_once(candles.where(closed_now & ~closed_before), self.receipt("closed"), batch_id)
             if batch_id:
-                self.amendments.append_once(candles.where(closed_before), self.receipt(batch_id, "amendments"))
+                self.amendments.append_once(candles.where(closed_before), self.receipt("amendments"), batch_id)
             write_table(candles.where(~closed_now), self._open_path(batch_id))
-        self._files.write_text(self._clock_path(batch_id), str(clock))
+        self._files.put(self._clock_path(batch_id), clock._asdict())
 
     def read(self) -> DataFrame:
         """Every candle with an on-time message, closed or not, as of the last finished batch."""
-        finished = [int(name) for name in self._files.names(f"{self.checkpoint}/clock") if name.isdigit()]
-        last = max(finished, default=-1)
+        last = self._clock().batch
         stored = self.closed.read().union(self.amendments.read()).where(F.col("batch") <= last)
         return _merged(stored.union(self._open(last))).select(*_KEY, *PRICES, "messages")
 
@@ -105,20 +130,22 @@ class FinalCandles(StreamJob):
         """Two folders take turns, so the state that a batch starts from is still there if it must run again."""
         return f"{self.checkpoint}/open/{batch_id % 2}"
 
+    def _clock(self) -> _Clock:
+        stored = filter(None, (self._files.get(self._clock_path(turn)) for turn in range(2)))
+        return max((_Clock(**record) for record in stored), key=lambda clock: clock.batch, default=_Clock())
+
     def _clock_path(self, batch_id: int) -> str:
-        """Written last, so it also says that the batch is finished."""
-        return f"{self.checkpoint}/clock/{batch_id}"
+        """Two files take turns here too. A batch writes its clock last, so that also says that it is finished."""
+        return f"{self.checkpoint}/clock/turn-{batch_id % 2}"
 
 
-def _advanced(clock: int, messages: DataFrame) -> int:
-    """The clock, in microseconds, after these messages. It never runs backwards."""
-    times = messages.select("partition", F.unix_micros("timestamp").alias("time"))
+def _two_newest(messages: DataFrame) -> list[tuple[int, int, int | None]]:
+    """Each partition with its newest time, and the next newest if it has another."""
+    times = messages.select("partition", F.unix_micros("timestamp").alias("time")).dropna()
     newest = times.groupBy("partition").agg(F.max("time").alias("newest"))
-    next_newest = F.max(F.when(F.col("time") < F.col("newest"), F.col("time"))).alias("next")
+    next_newest = F.max(F.when(F.col("time") < F.col("newest"), F.col("time")))
     both = join_lookup(times, newest, ["partition"], F.col("time")).groupBy("partition", "newest").agg(next_newest)
-    believed = F.col("newest") <= F.greatest("next", F.lit(clock)) + MAX_LEAP_MINUTES * MINUTE_MS * 1000
-    reached = F.when(believed, F.col("newest")).otherwise(F.col("next"))
-    return both.agg(F.greatest(F.min(reached), F.lit(clock))).first()[0]
+    return both.collect()
 
 
 def _merged(versions: DataFrame) -> DataFrame:

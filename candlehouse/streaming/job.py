@@ -5,6 +5,7 @@ watermark would drop them. After a stop, Spark replays the last micro-batch, so
 have no further effect when it is given a batch again.
 """
 
+import hashlib
 from abc import ABC, abstractmethod
 from contextlib import ExitStack
 
@@ -33,6 +34,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.checkpoint = checkpoint.rstrip("/")
         self.topics = topics
+        self.name = f"{type(self).__name__}-{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:16]}"
 
     @abstractmethod
     def plan(self, log: DataFrame) -> DataFrame:
@@ -51,6 +53,7 @@ class StreamJob(ABC):
         writer = (
             self.plan(source.stream(*self.topics))
             .writeStream.outputMode(self.output_mode)
+            .queryName(self.name)
             .foreachBatch(self.absorb)
             .option("checkpointLocation", f"{self.checkpoint}/stream")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -65,9 +68,9 @@ class StreamJob(ABC):
         self.start(source).awaitTermination()
         return self.read()
 
-    def receipt(self, batch_id: int, output: str) -> str:
-        """The folder that stands for one batch's append to one output."""
-        return f"{self.checkpoint}/receipts/{output}/{batch_id}"
+    def receipt(self, output: str) -> str:
+        """The folder that tells how far the latest batch's append to one output has come."""
+        return f"{self.checkpoint}/receipts/{output}"
 
 
 class AggregationJob(StreamJob):

@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from candlehouse.errors import EmptyInputError, MissingColumnsError
@@ -238,3 +240,13 @@ def test_compaction_bounds_files_and_keeps_every_row(archive, tmp_path):
     names = file_names(monthly.path)
     assert_rows(monthly.read(), STORED)
     assert all(name.count("/") == 2 and pq.read_metadata(Path(monthly.path, name)).num_rows <= 3 for name in names)
+
+
+def test_a_model_fitted_after_any_write_still_scores(spark, archive, rows, tmp_path):
+    archive.replace(rows(MONDAY))
+    archive.append_once(rows(TUESDAY), str(tmp_path / "receipt"))
+    archive.upsert(rows(WEDNESDAY), CANDLE_KEY)
+    features = array_to_vector(F.array(F.col("day").cast("double"))).alias("features")
+    examples = archive.read().select(features, (F.col("day") > 16).cast("double").alias("label"))
+    scored = LogisticRegression(maxIter=5).fit(examples).transform(examples)
+    assert_rows(scored.select("label", "prediction"), [(0.0, 0.0), (1.0, 1.0), (1.0, 1.0)])

@@ -3,14 +3,18 @@
 import re
 from functools import reduce
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from candlehouse.operators import decode
+from candlehouse.operators import decode, offsets
 from candlehouse.operators.layout import archive_rows
 from candlehouse.queries import archiving, audit, market
-from candlehouse.session import across_cores
+from candlehouse.schemas import LOG
+from candlehouse.session import across_cores, session_setting
+from candlehouse.sources.log import FileLog, OffsetRange
 from candlehouse.sources.tables import Tables
+from tests.builders import arrow_table, messages
 
 # The JVM does not compile longer methods, which makes generated code several times slower.
 MAX_METHOD_BYTES = 8000
@@ -29,6 +33,14 @@ def final_plan(spark, rows) -> str:
     return explained if "== Initial Plan ==" not in explained else execution.executedPlan().executedPlan().toString()
 
 
+def scan_of(rows) -> tuple[str, int]:
+    """The filters that were pushed into the scan of the log, and the rows that it read."""
+    with session_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metadata().apply("PushedFilters"), scan.metrics().apply("numOutputRows").value()
+
+
 def test_decoding_is_one_narrow_pass_in_the_jvm(spark, folder):
     plan = final_plan(spark, archive_rows(decode.accepted(Tables(spark, folder).feed)))
     assert not re.search("Exchange|Python|Arrow", plan)
@@ -50,6 +62,22 @@ def test_offset_bounds_reach_the_scan(spark, folder):
     assert "EqualTo(partition,3)" in pushed and "LessThan(offset," in pushed
 
 
+def test_the_marks_of_a_snapshot_reach_the_scan(spark, folder):
+    tables = Tables(spark, folder)
+    assert "LessThan(offset," in scan_of(offsets.up_to_latest_marks(tables.messages, tables.marks))[0]
+
+
+def test_the_bounds_of_two_hundred_partitions_still_skip_row_groups(spark, tmp_path):
+    firsts = [partition * 7919 % 200 for partition in range(200)]
+    rows = [row for partition, first in enumerate(firsts) for row in messages([None] * 200, first, partition=partition)]
+    pq.write_table(arrow_table(rows, LOG), tmp_path / "log.parquet", row_group_size=50)
+    ranges = [OffsetRange(partition, first + 110, first + 140) for partition, first in enumerate(firsts)]
+    read = FileLog(spark, str(tmp_path)).read("candles", ranges)
+    pushed, scanned = scan_of(read)
+    assert "GreaterThanOrEqual(offset," in pushed and "LessThan(offset," in pushed
+    assert scanned == 200 * 50 and read.count() == 200 * 30
+
+
 @pytest.mark.parametrize("query", [audit.offset_ranges, audit.offset_gaps, audit.read_completeness])
 def test_offset_audits_never_read_a_payload(spark, folder, query):
     assert "value#" not in final_plan(spark, query(spark, folder))

@@ -4,22 +4,22 @@ import itertools
 import json
 from pathlib import Path
 from types import SimpleNamespace
-from typing import NamedTuple
 from urllib.parse import urlparse
 
 import pytest
 
 from candlehouse.errors import SettingsError
-from candlehouse.plans.ingest import archive_to_store, replay
+from candlehouse.functions.bounds import MAX_RANGES_IN_FILTER
+from candlehouse.plans.ingest import replay
 from candlehouse.schemas import LOG
 from candlehouse.settings import Settings
-from candlehouse.sources.archive import Archive
 from candlehouse.sources.kafka import KAFKA_PACKAGE, KafkaLog, in_log_schema
-from candlehouse.sources.log import MAX_RANGES_IN_FILTER, OffsetRange
+from candlehouse.sources.log import OffsetRange
 from candlehouse.sources.object_store import S3_PACKAGE, ObjectStore
 from candlehouse.storage import RunFolder, scratch, shared_folder, stage
 from tests.builders import deliver, frame, messages, payload
 from tests.comparing import assert_rows
+from tests.stubs import StubConsumer
 
 ENVIRONMENT = {
     "TOPIC_NAME": "candles",
@@ -56,43 +56,6 @@ def test_kafka_batch_options_pin_both_ends_and_commit_nothing(spark):
     assert not any("group" in name or "commit" in name for name in options)
 
 
-class StubConsumer:
-    """Stands in for the Kafka client in the JVM. ``marks`` has the low and high offset of each partition, by topic."""
-
-    def __init__(self, marks):
-        self.marks, self.properties, self.closed = marks, {}, False
-
-    def log(self):
-        """A log whose session holds this consumer."""
-        kafka = SimpleNamespace(
-            clients=SimpleNamespace(consumer=SimpleNamespace(KafkaConsumer=lambda _: self)),
-            common=SimpleNamespace(TopicPartition=StubPartition),
-        )
-        java = SimpleNamespace(util=SimpleNamespace(Properties=lambda: SimpleNamespace(putAll=self.properties.update)))
-        jvm = SimpleNamespace(java=java, org=SimpleNamespace(apache=SimpleNamespace(kafka=kafka)))
-        return KafkaLog(SimpleNamespace(_jvm=jvm), "broker.test:9092")
-
-    def partitionsFor(self, topic):
-        return [StubPartition(topic, number) for number in self.marks[topic]] if topic in self.marks else None
-
-    def beginningOffsets(self, partitions):
-        return {each: self.marks[each.topic][each.number][0] for each in partitions}
-
-    def endOffsets(self, partitions):
-        return {each: self.marks[each.topic][each.number][1] for each in partitions}
-
-    def close(self):
-        self.closed = True
-
-
-class StubPartition(NamedTuple):
-    topic: str
-    number: int
-
-    def partition(self):
-        return self.number
-
-
 def test_kafka_offsets_cover_empty_partitions_and_unknown_topics():
     consumer = StubConsumer({"candles": {2: (0, 0), 0: (5, 2**33), 1: (7, 7)}})
     assert consumer.log().offsets("candles") == [(0, 5, 2**33), (1, 7, 7), (2, 0, 0)]
@@ -159,21 +122,6 @@ def test_the_connectors_in_use_are_fetched_unless_they_are_installed():
     assert packages(FETCH_CONNECTORS="false") is None
 
 
-def test_each_store_is_in_force_for_its_own_write_only(spark, tmp_path, monkeypatch):
-    def hadoop_settings():
-        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-        return [hadoop.get(f"fs.s3a.{name}") for name in ("endpoint", "secret.key", "connection.ssl.enabled")]
-
-    before, seen, replace = hadoop_settings(), [], Archive.replace
-    monkeypatch.setattr(Archive, "replace", lambda *given: seen.append(hadoop_settings()) or replace(*given))
-    log = deliver(spark, tmp_path / "log", messages([payload()] * 2))
-    for endpoint, secret, tls in [("http://a.test:9000", "made-up-a", False), ("https://b.test", "made-up-b", True)]:
-        store = ObjectStore(endpoint, "key", secret)
-        outcome = archive_to_store(spark, log, "candles", store, str(tmp_path / "bucket"))
-        assert outcome == ((endpoint, "key", True, tls), 2, 1) and seen.pop() == [endpoint, secret, str(tls).lower()]
-        assert hadoop_settings() == before
-
-
 def test_the_s3_connector_matches_sparks_hadoop(spark):
     assert S3_PACKAGE.endswith(":" + spark._jvm.org.apache.hadoop.util.VersionInfo.getVersion())
 

@@ -113,6 +113,19 @@ def test_one_message_stamped_far_ahead_closes_nothing_early(spark, tmp_path, par
     assert send((25, 25), (25, 26)) == [3, 3] and job.amendments.read().isEmpty()
 
 
+def test_the_clock_runs_on_one_message_per_partition_and_batch_and_resumes_after_a_pause(spark, tmp_path):
+    job = FinalCandles(spark, *places(tmp_path), "candles")
+
+    def send(end, sent):
+        rows = [message(payload(end=at(end)), sent, partition, time=at(sent)) for partition in range(2)]
+        job.start(deliver(spark, tmp_path / "log", rows)).awaitTermination()
+        return job.closed.read().count()
+
+    timed = [(5, 5), (20, 20), (20, 100_000), (300, 300), (315, 315)]
+    assert [send(*times) for times in timed] == [0, 1, 1, 1, 3]
+    assert len(list((tmp_path / "checkpoint" / "clock").glob("[!.]*"))) == 2
+
+
 def test_the_upserting_stream_has_no_state_and_a_very_late_correction_still_wins(spark, tmp_path):
     job = ArchiveUpserter(Archive(spark, str(tmp_path / "table")), str(tmp_path / "checkpoint"), "candles")
     history = [message(payload(end=at(5, day)), day, time=at(6, day)) for day in (0, 400)]
