@@ -1,11 +1,11 @@
-"""Sketches and fitted models. Their results are bounded or scored rather than fixed, so they have no SQL."""
+"""Sketches, searches and fitted models. Their results are bounded or scored rather than fixed, so they have no SQL."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse.models import anomalies, factors, forecasts, garch, segments
-from candlehouse.operators import similarity, sketches
+from candlehouse.operators import patterns, similarity, sketches
 from candlehouse.operators.decode import accepted
 from candlehouse.queries.market import archived_bars
 from candlehouse.queries.targets import published
@@ -38,6 +38,11 @@ def approx_similar_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_stocks(archived_bars(spark, data_dir))
 
 
+def search_price_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stock's latest twelve bars, the five earlier stretches of any stock that look most like them."""
+    return patterns.similar_stretches(archived_bars(spark, data_dir))
+
+
 def forecast_daily_range(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Each later day's price range beside the forecast that a saved model makes from the days before."""
     model_path = RunFolder(spark, "range").path("model")

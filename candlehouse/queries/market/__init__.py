@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlehouse.operators import backtest, correlation, grid, indicators, market
+from candlehouse.operators import backtest, correlation, grid, indicators, market, portfolios
 from candlehouse.operators.bars import daily, five_minute_bars, resample
 from candlehouse.queries.targets import published
 from candlehouse.sources.tables import Tables
@@ -96,3 +96,9 @@ def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the trades of an intraday breakout rule with a trailing stop, with each stock's equity after costs."""
     return published(spark, "trades", backtest.breakout_trades(archived_bars(spark, data_dir)))
+
+
+def ranked_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five portfolios, sorted anew each day from the last day's losers to its winners, with growth and turnover."""
+    tables = Tables(spark, data_dir)
+    return portfolios.ranked_portfolios(archived_bars(spark, data_dir), tables.listings, tables.calendar)
