@@ -11,7 +11,8 @@ word in the parent and answers with the totals. All dishes then move at once, ea
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end. They are told apart by a
 64-bit hash. A null or blank text is just an end. With no training text, every token is unknown and has probability one.
 Repeated rows count each time in training. Rows that share a ``doc_id``, or have none, are scored as one document whose
-figures add up. Other columns play no part.
+figures add up. A very long text is counted and scored whole, in memory some tens of times its size. An empty table
+gives no scores. Other columns play no part.
 """
 
 from collections.abc import Iterable, Iterator
@@ -38,7 +39,8 @@ from candlehouse.llm.bigrams import (
     shard_row,
 )
 from candlehouse.llm.packing import PARCELS, by_shard, opened, pack, parcels
-from candlehouse.llm.seating import Seating
+from candlehouse.llm.seating import Seating, mixed
+from candlehouse.llm.stirling import MAX_DISCOUNT
 from candlehouse.llm.texts import blocks, offsets_of, sizes_of, whole_text
 from candlehouse.operators.joins import join_lookup
 from candlehouse.storage import RunFolder, stage
@@ -74,9 +76,12 @@ def fit_language_model(
     samples: int = SAMPLES,
     shard_bytes: int = SHARD_BYTES,
 ) -> LanguageModel:
-    """Count every pair of tokens in ``text``, and sample the seating. The same input gives the same model."""
-    if not (0 <= discount < 1 and strength > 0 and burn_in >= 0 and samples > 0):
-        raise ValueError("the discount must be from 0 to below 1, and the strength and the samples positive")
+    """Count every pair of tokens in ``text``, and sample the seating.
+
+    Chance is drawn from the words themselves, so the same input gives the same model however it is sharded.
+    """
+    if not (0 <= discount <= MAX_DISCOUNT and strength > 0 and burn_in >= 0 and samples > 0):
+        raise ValueError(f"the discount must be from 0 to {MAX_DISCOUNT}, and the strength and the samples positive")
     spark, texts = docs.sparkSession, docs.select(whole_text("text").alias("text"))
     sampler = _Sampler(lay_out(texts, shard_bytes), discount, strength)
     with lean_jobs(spark), RunFolder(spark, "seating") as run:
@@ -157,8 +162,7 @@ class _Sampler:
             if sweep:
                 opening = np.full(len(distinct), self.strength + self.discount * max(before.tables - 1, 0))
                 uniform = np.full(len(distinct), 1 / (before.vocabulary + 1))
-                random = np.random.default_rng([0, sweep, key[0].as_py()])
-                tables = self.seating.draw(customers, opening, uniform, random)
+                tables = self.seating.draw(customers, opening, uniform, mixed(distinct, 2 * sweep))
             totals = counts, restaurant_tables, customers, tables
             replies = parcels(
                 (int(sender[0]), pack(np.array([key[0].as_py()]), *(total[at] for total in totals)))
@@ -189,8 +193,8 @@ class _Sampler:
             shard.counts[:] = counts
             if not last:
                 opening = self.strength + self.discount * (restaurant_tables[shard.contexts] - shard.tables)
-                random = np.random.default_rng([1, sweep, key[0].as_py()])
-                shard.tables[:] = self.seating.draw(shard.customers, opening, shared[shard.dishes], random)
+                seeds = mixed(shard.words, 2 * sweep + 1).view(np.int64)[shard.contexts] ^ shard.words[shard.dishes]
+                shard.tables[:] = self.seating.draw(shard.customers, opening, shared[shard.dishes], seeds)
             return shard_row(key[0].as_py(), shard)
 
         return state.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(sweep_shard, SHARD_ROWS)

@@ -2,13 +2,20 @@
 
 Predictions depend on a seating only through each dish's number of tables. Summed over who sits where, its conditional
 distribution is a generalised Stirling number times the weight of opening that many tables (Buntine and Hutter, 2010).
+Every dish is drawn from that distribution: by listing it if the dish is small, and by rejection if it is not.
 """
 
+from functools import cached_property
+
 import numpy as np
 
-ROOM = 256
+from candlehouse.llm import stirling
+
+LISTED = 1024
 
 _CELLS = 2**18
+_DISHES_AT_ONCE = 256
+_PROPOSALS = 4
 
 
 class Seating:
@@ -16,33 +23,91 @@ class Seating:
 
     def __init__(self, discount: float):
         self._discount = discount
-        self._log_stirling = np.full((ROOM + 1, ROOM + 1), -np.inf)
-        self._log_stirling[1, 1] = 0
-        for seated in range(1, ROOM):
-            before = self._log_stirling[seated]
-            joining = before[1 : seated + 1] + np.log(seated - discount * np.arange(1, seated + 1))
-            self._log_stirling[seated + 1, 1 : seated + 2] = np.logaddexp(before[: seated + 1], [*joining, -np.inf])
-
-    def draw(
-        self, customers: np.ndarray, opening: np.ndarray, parent: np.ndarray, random: np.random.Generator
-    ) -> np.ndarray:
+
+    def draw(self, customers: np.ndarray, opening: np.ndarray, parent: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """Reseat all customers of each dish, given the rest of its restaurant.
 
         ``opening`` is the strength plus the discount times the other dishes' tables, and ``parent`` is the dish's
-        probability one level up. The draw is exact up to ``ROOM`` customers. More are seated in equal rooms that share
-        the weight of a new table, which keeps the cost bounded where one table more or less no longer matters.
+        probability one level up. A dish's draw depends on its own integer in ``seeds``, and on no other dish.
         """
-        rooms = np.maximum(-(-customers // ROOM), 1)
-        guests = customers // rooms
-        tables = np.minimum(customers, 1)
-        several = np.flatnonzero(guests > 1)
-        for width in 2 ** np.arange(1, ROOM.bit_length()):
-            alike = several[(guests[several] > width // 2) & (guests[several] <= width)]
+        tables, several = np.minimum(customers, 1), np.flatnonzero(customers > 1)
+        for width in 2 ** np.arange(1, LISTED.bit_length()):
+            alike = several[(customers[several] > width // 2) & (customers[several] <= width)]
             for first in range(0, len(alike), _CELLS // width):
-                at = alike[first : first + _CELLS // width, None]
-                new_table = (opening[at] / rooms[at] + self._discount * np.arange(width)) * parent[at]
-                logs = self._log_stirling[guests[at[:, 0]], 1 : width + 1] + np.log(new_table).cumsum(axis=1)
-                running = np.exp(logs - logs.max(axis=1, keepdims=True)).cumsum(axis=1)
-                below = running < random.random(at.shape) * running[:, -1:]
-                tables[at] = rooms[at] * (1 + below.sum(axis=1, keepdims=True))
+                at = alike[first : first + _CELLS // width]
+                new_table = (opening[at, None] + self._discount * np.arange(width)) * parent[at, None]
+                logs = self._log_stirling[customers[at], 1 : width + 1] + np.log(new_table).cumsum(axis=1)
+                tables[at] = 1 + _choice(logs, _uniform(seeds[at], 0))
+        large = several[customers[several] > LISTED]
+        large = large[customers[large].argsort()]
+        for at in (large[first : first + _DISHES_AT_ONCE] for first in range(0, len(large), _DISHES_AT_ONCE)):
+            tables[at] = _LargeDishes(self._discount, customers[at], opening[at], parent[at]).draw(seeds[at])
+        return tables
+
+    @cached_property
+    def _log_stirling(self) -> np.ndarray:
+        return stirling.log_table(self._discount, LISTED)
+
+
+class _LargeDishes:
+    """The distribution has a single peak. So steps that widen away from it, each as high as its start, cover it."""
+
+    def __init__(self, discount: float, customers: np.ndarray, opening: np.ndarray, parent: np.ndarray):
+        self.discount, self.customers, self.opening, self.parent = discount, customers, opening, parent
+
+    def draw(self, seeds: np.ndarray) -> np.ndarray:
+        peaks, waiting = self._peaks(), np.arange(len(seeds))
+        reaches = 4 ** np.arange(int(self.customers.max()).bit_length() // 2 + 1)
+        starts = np.concatenate([-reaches[::-1], [0], reaches])
+        widths = np.maximum(3 * np.abs(starts), 1)
+        heights = self._log_weights(waiting, peaks[:, None] + starts)
+        tables, attempt = np.zeros_like(peaks), 0
+        while len(waiting):
+            dishes = np.repeat(waiting, _PROPOSALS)
+            turns = 3 * (attempt + np.tile(np.arange(_PROPOSALS), len(waiting)))
+            which, where, whether = (_uniform(seeds[dishes], turns + use) for use in range(3))
+            step = _choice(heights[dishes] + np.log(widths), which)
+            proposed = peaks[dishes] + starts[step] + np.sign(starts[step]) * (where * widths[step]).astype(np.int64)
+            taken = np.log(whether) < self._log_weights(dishes, proposed[:, None])[:, 0] - heights[dishes, step]
+            served, first = np.unique(dishes[taken], return_index=True)
+            tables[served] = proposed[taken][first]
+            waiting, attempt = np.flatnonzero(tables == 0), attempt + _PROPOSALS
         return tables
+
+    def _peaks(self) -> np.ndarray:
+        low, high = np.ones_like(self.customers), self.customers.copy()
+        while len(dishes := np.flatnonzero(low < high)):
+            # Neighbours in a huge dish differ by less than rounding does, so the two points stand somewhat apart.
+            middle, apart = (low + high)[dishes] // 2, (high - low)[dishes] // 64
+            left, right = middle - apart, middle + apart + 1
+            rising = np.less(*self._log_weights(dishes, np.stack([left, right], axis=1)).T)
+            low[dishes[rising]], high[dishes[~rising]] = left[rising] + 1, right[~rising] - 1
+        return low
+
+    def _log_weights(self, dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """For a row of numbers of tables for each of these dishes."""
+        possible = (tables >= 1) & (tables <= self.customers[dishes, None])
+        at, counts, logs = dishes[np.nonzero(possible)[0]], tables[possible], np.full(tables.shape, -np.inf)
+        opened = stirling.log_rising(self.opening[at], self.discount, counts) + counts * np.log(self.parent[at])
+        logs[possible] = stirling.log_scaled(self.discount, self.customers[at], counts) + opened
+        if np.isnan(logs).any():
+            raise FloatingPointError(f"the weight of a seating is out of reach with the discount {self.discount}")
+        return logs
+
+
+def mixed(seeds: np.ndarray, other: np.ndarray | int) -> np.ndarray:
+    """New seeds that depend on both integers, by the SplitMix64 generator."""
+    bits = seeds.astype(np.uint64) + (np.atleast_1d(other).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    return bits ^ bits >> 31
+
+
+def _uniform(seeds: np.ndarray, turn: np.ndarray | int) -> np.ndarray:
+    return ((mixed(seeds, turn) >> 12) + 0.5) / 2**52
+
+
+def _choice(logs: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    """A column of each row, with a chance in proportion to the weight whose logarithm it holds."""
+    running = np.exp(logs - logs.max(axis=1, keepdims=True)).cumsum(axis=1)
+    return (running < uniform[:, None] * running[:, -1:]).sum(axis=1)

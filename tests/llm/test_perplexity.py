@@ -1,16 +1,18 @@
 import math
+import random
 import zlib
-from collections import Counter
-from itertools import product
+from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
+from candlehouse.llm import stirling
 from candlehouse.llm.bigrams import Shard
 from candlehouse.llm.packing import pack, unpack
-from candlehouse.llm.perplexity import fit_language_model, score_texts
+from candlehouse.llm.perplexity import DISCOUNT, STRENGTH, fit_language_model, score_texts
 from candlehouse.llm.queries import language_model_scores
-from candlehouse.llm.seating import ROOM, Seating
+from candlehouse.llm.seating import LISTED, Seating
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 
 
@@ -50,13 +52,77 @@ def test_tables_are_drawn_as_enumerating_all_seatings_says():
                 weight = 0
         weights[len(sizes)] += weight
     dishes = [np.full(50_000, each) for each in (customers, opening, parent)]
-    drawn = Seating(discount).draw(*dishes, np.random.default_rng(0))
+    drawn = Seating(discount).draw(*dishes, np.arange(50_000))
     assert np.bincount(drawn) / len(drawn) == pytest.approx(weights / weights.sum(), abs=0.01)
 
 
+@pytest.mark.parametrize("discount", [0, 0.5, DISCOUNT, stirling.MAX_DISCOUNT])
+def test_the_integral_gives_the_numbers_of_the_recurrence(discount):
+    customers, tables = LISTED + 1, np.arange(1, LISTED + 2)
+    integrated = stirling.log_scaled(discount, np.full(customers, customers), tables) + math.lgamma(customers)
+    assert integrated == pytest.approx(stirling.log_table(discount, customers)[customers, 1:], abs=1e-6)
+    many, tables = np.full(60, 10**8), np.geomspace(2, 10**8, 60).astype(np.int64)
+    opened, joined = stirling.log_scaled(discount, many, tables - 1), stirling.log_scaled(discount, many, tables)
+    after = np.logaddexp(opened, joined + np.log(many - discount * tables)) - np.log(many)
+    assert stirling.log_scaled(discount, many + 1, tables) == pytest.approx(after, abs=1e-5)
+
+
+@pytest.mark.parametrize(("opening", "parent"), [(10, 1e-4), (1000, 0.01), (5000, 0.08), (1e7, 0.3), (10, 0.99)])
+def test_four_thousand_customers_are_seated_by_the_exact_distribution(opening, parent):
+    weights, tables = np.ones(1), np.arange(1, 4001)
+    for seated in range(1, 4000):
+        joining, opened = seated - DISCOUNT * tables[:seated], (opening + DISCOUNT * tables[:seated]) * parent
+        weights = np.append(weights * joining, 0) + np.append(0, weights * opened)
+        weights /= weights.sum()
+    drawn = Seating(DISCOUNT).draw(*(np.full(2000, each) for each in (4000, opening, parent)), np.arange(2000))
+    # The Kolmogorov-Smirnov bound that true draws exceed once in a thousand times.
+    assert np.abs(np.cumsum(np.bincount(drawn, minlength=4001)[1:] / 2000 - weights)).max() < 1.95 / math.sqrt(2000)
+
+
+def scores_by_reseating_one_customer_at_a_time(training, texts, sweeps=300):
+    chance, pairs = random.Random(0), [pair for text in training for pair in pairwise([None, *tokens_of(text)])]
+    restaurants, uniform = defaultdict(lambda: defaultdict(list)), 1 / (len({word for _, word in pairs}) + 1)
+
+    def weights(context, word):
+        """Those of the word's tables and of a new one. The context () is the shared restaurant."""
+        opening = STRENGTH + DISCOUNT * sum(map(len, restaurants[context].values()))
+        above = uniform if context == () else probability((), word)
+        return [*(size - DISCOUNT for size in restaurants[context][word]), opening * above]
+
+    def probability(context, word):
+        return sum(weights(context, word)) / (STRENGTH + sum(map(sum, restaurants[context].values())))
+
+    def move(context, word, step):
+        sizes = restaurants[context][word]
+        odds = weights(context, word) if step > 0 else sizes
+        (table,) = chance.choices(range(len(odds)), odds)
+        if context != () and (table == len(sizes) or sizes[table] + step == 0):
+            move((), word, step)
+        sizes.append(0)
+        sizes[table] += step
+        sizes[:] = filter(None, sizes)
+
+    mean = Counter()
+    for sweep in range(-20, sweeps):
+        for pair, step in product(pairs, [1] if sweep == -20 else [-1, 1]):
+            move(*pair, step)
+        for pair in {pair for text in texts for pair in pairwise([None, *tokens_of(text)])} if sweep >= 0 else ():
+            mean[pair] += probability(*pair) / sweeps
+    return [sum(math.log10(mean[pair]) for pair in pairwise([None, *tokens_of(text)])) for text in texts]
+
+
+def test_scores_agree_with_a_plain_sampler_and_do_not_depend_on_the_shards(spark):
+    training = [*(prose(seed, 25) for seed in range(6)), *["the river is green"] * 15]
+    texts = [training[0], training[-1], prose(9, 25), "the river is unheard of"]
+    models = [fit_language_model(documents(spark, training), shard_bytes=size) for size in (10**6, 25)]
+    few, many = ([row.score for row in sorted(score_texts(documents(spark, texts), each).collect())] for each in models)
+    assert models[0].layout.shards != models[1].layout.shards and few == pytest.approx(many, rel=1e-12)
+    assert few == pytest.approx(scores_by_reseating_one_customer_at_a_time(training, texts), rel=0.03)
+
+
 def test_a_dish_has_a_table_if_it_has_a_customer_and_never_more_tables():
-    customers = np.array([0, 1, 2, ROOM, ROOM + 1, 10**9] * 2)
-    tables = Seating(0.8).draw(customers, np.repeat([1e-3, 1e12], 6), np.full(12, 0.5), np.random.default_rng(0))
+    customers = np.array([0, 1, 2, LISTED, LISTED + 1, 10**9] * 2)
+    tables = Seating(0.8).draw(customers, np.repeat([1e-3, 1e12], 6), np.full(12, 0.5), np.arange(12))
     assert np.all((np.minimum(customers, 1) <= tables) & (tables <= customers))
 
 
