@@ -1,113 +1,34 @@
 """Find documents that contain a benchmark's test items, even with some characters changed.
 
 An item of n characters may differ from a stretch of a document by ``k = floor(error_rate * n)`` edits, case and
-spacing aside. It is cut into k + 1 pieces, of which k edits must leave one intact. One automaton finds every exact
-piece, and Myers' bit-parallel distance decides around each hit: first for the few pieces next to it, which fit a
-machine word and are checked for all hits at once, and then for the whole item. No match within the budget is missed.
+spacing aside. It is cut into k + 1 pieces, of which k edits must leave one intact. Hashing each place of a text finds
+the exact pieces, and Myers' bit-parallel distance decides around each hit: first for the few pieces next to it, which
+fit a machine word and are checked for all hits at once, and then for the whole item. No match within the budget is
+missed. An item shorter than ``min_chars`` would match by chance that way, so it must occur exactly, as whole words.
 
-The corpus is never shuffled. A large benchmark is searched in blocks of bounded size, one pass each.
+The corpus is not shuffled to be searched. The index takes about five bytes for each character of the benchmark, and is
+broadcast. One pass serves ``block_chars`` of them, by default 67 million, and a larger benchmark takes several.
 
-A null or empty document contains nothing. Items that are null or shorter than ``min_chars`` are ignored, since they
-would match by chance. Repeated items count once, and repeated documents get the same answer. Other columns pass
-through unchanged.
+A null or empty document contains nothing, and a null or blank item is in none. Repeated items count once, and repeated
+documents get the same answer. A very long text is searched a stretch at a time. An empty table of either kind gives no
+matches. Other columns pass through unchanged.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
-import ahocorasick
-import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlehouse.llm.edit_distance import WORD_BITS, closest_substring, last_row, places_of
-from candlehouse.llm.texts import blocks, blockwise, offsets_of, ranges, whole_text
+from candlehouse.llm.pieces import ItemIndex
+from candlehouse.llm.texts import blockwise, row_key, whole_text
 from candlehouse.storage import stage
 
 ERROR_RATE = 0.1
 MIN_CHARS = 20
-BLOCK_CHARS = 2**20
-
-_MATCH = "item_id: long, edits: int"
-_GROUP_PIECES = 4
-_LANES = 2**14
-# The first check sees only the low bits of a character, which can let more through but never less.
-_ALPHABET = 128
-
-
-def normalise(text: str) -> str:
-    return " ".join(text.casefold().split())
-
-
-class ItemIndex:
-    """The pieces of one block of items, each an id and a normalised text."""
-
-    def __init__(self, items: Sequence[tuple[int, str]], error_rate: float):
-        self._items = [(item_id, text, int(error_rate * len(text))) for item_id, text in items]
-        uses: dict[str, list[tuple[int, int]]] = {}
-        groups, places = [], []
-        for item, (_, text, budget) in enumerate(self._items):
-            cuts = [piece * len(text) // (budget + 1) for piece in range(budget + 2)]
-            # Some group has fewer edits than pieces, or else the item would have more than its budget.
-            for pieces in np.array_split(np.arange(budget + 1), -(-(budget + 1) // _GROUP_PIECES)):
-                for piece in pieces:
-                    uses.setdefault(text[cuts[piece] : cuts[piece + 1]], []).append((len(groups), cuts[piece + 1]))
-                pattern = text[cuts[pieces[0]] : cuts[pieces[-1] + 1]][:WORD_BITS]
-                groups.append((item, cuts[pieces[0]], len(pattern), len(pieces) - 1))
-                places.append(np.zeros(_ALPHABET, np.uint64))
-                for character, bits in places_of(pattern).items():
-                    places[-1][ord(character) % _ALPHABET] |= np.uint64(bits)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(uses):
-            self._automaton.add_word(piece, number)
-        self._automaton.make_automaton()
-        self._use_bounds = offsets_of([len(each) for each in uses.values()])
-        self._uses = np.array([use for each in uses.values() for use in each])
-        self._groups, self._places = np.array(groups), np.concatenate(places)
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items that it contains and the fewest edits with which it does."""
-        plain = [normalise(text) for text in texts.to_pylist()]
-        bounds = offsets_of([len(text) for text in plain])
-        found: list[dict[int, int]] = [{} for _ in plain]
-        for (row, item), stretches in self._stretches("".join(plain), bounds).items():
-            item_id, pattern, budget = self._items[item]
-            edits = min(closest_substring(pattern, plain[row][start:stop]) for start, stop in stretches)
-            if edits <= budget:
-                found[row][item_id] = min(edits, found[row].get(item_id, edits))
-        match = pa.struct({"item_id": pa.int64(), "edits": pa.int32()})
-        return pa.array([list(each.items()) for each in found], pa.list_(match))
-
-    def _stretches(self, joined: str, bounds: np.ndarray) -> dict[tuple[int, int], list[list[int]]]:
-        """By text and item, the disjoint stretches of the text in which the item may lie."""
-        stretches: dict[tuple[int, int], list[list[int]]] = {}
-        for row, item, origin in sorted(set(self._likely_places(joined, bounds))):
-            _, pattern, budget = self._items[item]
-            start, stop = max(origin - budget, 0), origin + len(pattern) + budget
-            known = stretches.setdefault((row, item), [])
-            if known and start <= known[-1][1]:
-                known[-1][1] = stop
-            else:
-                known.append([start, stop])
-        return stretches
-
-    def _likely_places(self, joined: str, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, the item and where it would begin, for each exact piece whose group is close enough too."""
-        hits = np.fromiter(self._automaton.iter(joined), np.dtype((np.int64, 2)))
-        symbols = np.frombuffer(joined.encode("utf-32-le"), np.uint32) % _ALPHABET
-        counts = np.diff(self._use_bounds)[hits[:, 1]]
-        for block in blocks(counts, _LANES):
-            group, piece_end = self._uses[ranges(self._use_bounds[hits[block, 1]], counts[block])].T
-            item, offset, length, allowed = self._groups[group].T
-            last = np.repeat(hits[block, 0], counts[block])
-            origin = last + 1 - piece_end
-            first, table = origin + offset - allowed, group * _ALPHABET
-            steps = range((length + 2 * allowed).max())
-            matches = (self._places[table + symbols.take(first + step, mode="clip")] for step in steps)
-            close = reduce(np.minimum, last_row(matches, length.astype(np.uint64), anywhere=True)) <= allowed
-            row = np.searchsorted(bounds, last[close], "right") - 1
-            yield from zip(row.tolist(), item[close].tolist(), (origin[close] - bounds[row]).tolist())
+BLOCK_CHARS = 2**26
 
 
 def benchmark_matches(
@@ -118,11 +39,7 @@ def benchmark_matches(
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """A row for each document and item in it: ``doc_id``, ``item_id`` and the fewest ``edits`` between them."""
-    found = docs.sparkSession.createDataFrame([], f"doc_id: {docs.schema['doc_id'].dataType.simpleString()}, {_MATCH}")
-    for number, search in enumerate(_searches(benchmark, error_rate, min_chars, block_chars)):
-        block = stage(docs.select("doc_id", search.alias("matches")).select("doc_id", F.inline("matches")))
-        found = found.unionByName(block) if number else block
-    return found
+    return _matches(docs, F.col("doc_id"), _blocks_of(benchmark, block_chars), error_rate, min_chars)
 
 
 def decontaminate(
@@ -132,20 +49,37 @@ def decontaminate(
     min_chars: int = MIN_CHARS,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The documents that contain no item, unchanged."""
-    for number, search in enumerate(_searches(benchmark, error_rate, min_chars, block_chars)):
-        docs = (stage(docs) if number else docs).where(F.size(search) == 0)
-    return docs
+    """The documents that contain no item, unchanged. With several blocks, only the keys of the others are staged."""
+    blocks = _blocks_of(benchmark, block_chars)
+    if len(blocks) == 1:
+        return docs.where(F.size(_search(_indexed(blocks[0], error_rate, min_chars))) == 0)
+    found = _matches(docs, row_key(docs).alias("key"), blocks, error_rate, min_chars).select("key").distinct()
+    return docs.join(found, row_key(docs) == found["key"], "left_anti")
 
 
-def _searches(benchmark: DataFrame, error_rate: float, min_chars: int, block_chars: int) -> Iterator[Column]:
-    """For each block of about ``block_chars`` of the benchmark, the matches in a document's ``text``."""
-    if not 0 <= error_rate < 1 or min_chars < 1:
-        raise ValueError("error_rate must be at least 0 and below 1, and min_chars positive")
+def _blocks_of(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
+    """The distinct items, in one or more blocks of about ``block_chars`` at most."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text")).distinct()
-    count = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars)
-    for block in range(count):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).collect()
-        usable = [(row.item_id, text) for row in rows if len(text := normalise(row.text)) >= min_chars]
-        if usable:
-            yield blockwise(ItemIndex(usable, error_rate).search, f"array<struct<{_MATCH}>>")(whole_text("text"))
+    count = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 1) // block_chars)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block) for block in range(count)]
+
+
+def _indexed(block: DataFrame, error_rate: float, min_chars: int) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(ItemIndex(block.collect(), error_rate, min_chars))
+
+
+def _search(index: Broadcast) -> Column:
+    def search(texts: pa.Array) -> pa.Array:
+        return index.value.search(texts)
+
+    return blockwise(search, "array<struct<item_id: long, edits: int>>")(whole_text("text"))
+
+
+def _matches(docs: DataFrame, key: Column, blocks: Iterable[DataFrame], error_rate: float, min_chars: int) -> DataFrame:
+    found = []
+    for block in blocks:
+        index = _indexed(block, error_rate, min_chars)
+        searched = docs.select(key, _search(index).alias("matches"))
+        found.append(stage(searched.select("*", F.inline("matches")).drop("matches")))
+        index.destroy()
+    return reduce(DataFrame.union, found)

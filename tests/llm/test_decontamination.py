@@ -1,12 +1,15 @@
+import pickle
 import random
+import re
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candlehouse.llm.decontamination import ItemIndex, benchmark_matches, decontaminate, normalise
+from candlehouse.llm.decontamination import benchmark_matches, decontaminate
 from candlehouse.llm.edit_distance import closest_substring
+from candlehouse.llm.pieces import ItemIndex, normalise
 from candlehouse.llm.queries import benchmark_contamination
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
@@ -54,15 +57,48 @@ def test_every_match_within_the_budget_is_found_and_no_other(error_rate):
     assert 0 < sum(map(bool, found)) < len(texts)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("ab é?š", max_size=12), max_size=5), st.lists(st.text("ab é?š", max_size=30), max_size=4))
+def test_short_items_match_exactly_as_whole_words(items, texts):
+    found = ItemIndex(list(enumerate(items)), 0.3, min_chars=20).search(pa.array(texts, pa.string())).to_pylist()
+    plain = enumerate(map(normalise, items))
+    patterns = {number: rf"(?<!\w){re.escape(item)}(?!\w)" for number, item in plain if item}
+    for text, matches in zip(texts, found, strict=True):
+        expected = {(number, 0) for number, pattern in patterns.items() if re.search(pattern, normalise(text))}
+        assert {(match["item_id"], match["edits"]) for match in matches} == expected
+
+
+def test_the_index_of_a_large_benchmark_is_compact():
+    chance = random.Random(0)
+    items = [(number, chance.randbytes(100).hex()) for number in range(10_000)]
+    index = ItemIndex(items, 0.1)
+    assert len(pickle.dumps(index)) < 5 * 200 * len(items)
+    found = index.search(pa.array([f"{prose(1, 80_000)} {damaged(items[7777][1], 15, chance)}"])).to_pylist()
+    assert [match["item_id"] for match in found[0]] == [7777]
+
+
+def test_the_query_agrees_with_the_table_on_edited_quotations(spark, tmp_path):
+    chance, items = random.Random(1), [(number, prose(number, 12)) for number in range(3)]
+    texts = [f"{prose(10 + edits, 4)} {damaged(item, edits, chance)}" for _, item in items for edits in range(0, 12, 2)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, items, ITEMS).write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = benchmark_contamination(spark, str(tmp_path)).collect()
+    for row in rows:
+        distances = [(edits_by_table(item, normalise(texts[row.doc_id])), len(item)) for _, item in items]
+        within = [edits for edits, length in distances if edits <= length // 10]
+        assert tuple(row)[1:] == (bool(within), len(within), min(within, default=None))
+    assert any(row.fewest_edits for row in rows) and not all(row.contaminated for row in rows)
+
+
 @pytest.mark.parametrize("block_chars", [10_000, 150])
 def test_odd_documents_and_items(spark, block_chars):
     first, second = prose(1, 30), prose(2, 30)
-    items = table(spark, [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "the")], ITEMS)
+    items = table(spark, [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "Six? Seven")], ITEMS)
     shouted = first.upper().replace(" ", "\n ")
     texts = [shouted, prose(3, 50_000) + second, prose(4, 100), None, "", first[:70], first[70:]]
-    docs = with_clashing_columns(documents(spark, [*texts, texts[0]], [*range(7), None]))
+    docs = with_clashing_columns(documents(spark, [*texts, "(six?  seven)", texts[0]], [*range(8), None]))
     found = benchmark_matches(docs, items, block_chars=block_chars).collect()
-    assert sorted(map(tuple, found), key=repr) == [(0, 1, 0), (1, None, 0), (None, 1, 0)]
+    assert sorted(map(tuple, found), key=repr) == [(0, 1, 0), (1, None, 0), (7, 5, 0), (None, 1, 0)]
     clean = decontaminate(docs, items, block_chars=block_chars)
     assert clean.columns == docs.columns and sorted(row.doc_id for row in clean.collect()) == [2, 3, 4, 5, 6]
 

@@ -8,12 +8,12 @@ from candlehouse.llm import (
     bigrams,
     bpe,
     credentials,
-    decontamination,
     fingerprints,
     infilling,
     language,
     main_text,
     perplexity,
+    pieces,
     quality,
     repeats,
     simhash,
@@ -26,7 +26,6 @@ RUN_IN_TASKS = [
     bpe.Tokenizer,
     credentials._count_words,
     credentials._scan,
-    decontamination.ItemIndex,
     fingerprints.likenesses,
     infilling.Infilling(),
     language.LanguageIdentifier,
@@ -34,6 +33,7 @@ RUN_IN_TASKS = [
     perplexity._deal_tokens,
     perplexity._figures,
     perplexity._Sampler,
+    pieces.ItemIndex,
     quality.statistics,
     repeats._sort_shards,
     simhash._deal,
