@@ -1,27 +1,26 @@
 """Extract the main text of web pages with two passes of rules over their blocks (after Pomikálek, 2011).
 
 The first pass judges each block alone, by its length, its share of linked text and its share of stop words. Blocks that
-are too short to judge so take their label in the second pass from the nearest decided blocks on either side. Markup is
-evidence in both: what a page calls a menu, an advert or a comment is boilerplate, and the edges of what it calls its
-article count as good neighbours. Some sites wrap the whole page in a form, or in an element named like a sidebar. So a
-page that yields no text is judged once more, with the largest such element that holds an ``h1`` taken for a wrapper.
-
-A null or empty page has empty text. Unclosed and misnested tags are tolerated, and pages of any length or depth are
-read whole in linear time. A reference to a number beyond Unicode becomes U+FFFD. Each row is handled alone, so repeated
-rows get equal texts. Other columns pass through, unless an output column of that name replaces them.
+are too short to judge so take their label in the second pass from the nearest decided blocks on either side. That needs
+no telling markup. Where a page has some, it is weighed against the first pass: what is called a menu, an advert or a
+comment is set aside unless it holds the headline and good prose, and what is called the article is believed unless all
+the good prose lies elsewhere. A page in a language whose stop words are not known is judged by length and links alone.
+
+A null or empty page has empty text, and a very long one is read whole. Each row is handled alone, so repeated rows get
+equal texts, and an empty table gives an empty one. Other columns pass through, unless an output column of that name
+replaces them.
 """
 
-import html
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence, Set
-from dataclasses import dataclass
 from enum import Enum
+from itertools import dropwhile, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlehouse.llm.markup import Block, Place, blocks_of
 from candlehouse.llm.texts import blockwise, whole_text
 
 SHORT_CHARS = 70
@@ -42,38 +41,12 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-# HTML elements, by what they mean for the text.
-_BLOCK_TAGS = frozenset(
-    """
-    address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p pre section summary table td th tr ul
-    """.split()
-)
-_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN_TAGS = frozenset("iframe noscript script style svg template textarea title".split())
-_FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav select".split())
-_SELF_CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-
-# Words in a class, id or role by which pages name what is not their article.
-_FURNITURE_NAMES = frozenset(
-    """
-    ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright dialog disclaimer footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget
-    """.split()
+# Headings under which readers' comments stand, in the same languages.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |(?:reader|user)s?'? |leave a )?(?:comments?|reply|replies|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
 )
-
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>?""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME = re.compile(r"\b(?:has|no|with)[-_]\w+|([a-z]+)")
 _WORD = re.compile(r"\w+")
-# Python refuses to parse thousands of digits, and eight of them already lie beyond Unicode.
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Label(Enum):
@@ -83,29 +56,7 @@ class Label(Enum):
     SHORT = "short"
 
 
-@dataclass(frozen=True, slots=True)
-class Place:
-    """What the open elements say about a piece of text. Elements are known by their offset in the page.
-
-    ``suspect`` is the innermost element that is a form or is named like furniture, and ``heading`` a heading's level.
-    """
-
-    tag: str = ""
-    element: int = -1
-    parent: int = -1
-    article: int | None = None
-    furniture: bool = False
-    suspect: int | None = None
-    header: bool = False
-    heading: int = 0
-    link: bool = False
-
-
-@dataclass(frozen=True, slots=True)
-class Block:
-    text: str
-    link_share: float
-    place: Place
+_Judged = tuple[Block, Label]
 
 
 def extract_main_text(pages: DataFrame, stop_words: Set[str] = STOP_WORDS) -> DataFrame:
@@ -119,42 +70,79 @@ def extract_main_text(pages: DataFrame, stop_words: Set[str] = STOP_WORDS) -> Da
 
 
 def main_text(page: str, stop_words: Set[str] = STOP_WORDS) -> str:
-    text = _good_text(list(_blocks(page)), stop_words)
-    if text or (wrapper := _wrapper(page)) is None:
-        return text
-    return _good_text(list(_blocks(page, wrapper)), stop_words)
-
-
-def _good_text(blocks: Sequence[Block], stop_words: Set[str]) -> str:
-    labels = [_judge_alone(block, stop_words) for block in blocks]
-    if Label.GOOD not in labels and all(block.place.article is None for block in blocks):
-        labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
-    kept = [block for block, keep in zip(blocks, _judge_by_neighbours(blocks, labels)) if keep]
-    # Prose outside the article is a notice or a comment, unless the article is so slight as to be a teaser.
-    inside = [block for block in kept if block.place.article is not None]
-    if 4 * sum(len(block.text) for block in inside) >= sum(len(block.text) for block in kept):
-        kept = inside
-    return "\n".join(block.text for block in kept)
-
-
-def _judge_alone(block: Block, stop_words: Set[str]) -> Label:
-    in_article = block.place.article is not None
-    if block.link_share > (MAX_LINK_SHARE_IN_ARTICLE if in_article else MAX_LINK_SHARE) and not block.place.heading:
-        return Label.BAD
-    if len(block.text) < SHORT_CHARS:
-        return Label.SHORT
-    words = _WORD.findall(block.text.lower())
-    prose = sum(map(stop_words.__contains__, words)) >= MIN_STOP_WORD_SHARE * max(len(words), 1)
-    if prose:
-        return Label.GOOD if len(block.text) >= LONG_CHARS else Label.NEARLY_GOOD
-    return Label.SHORT if in_article or len(block.text) < LONG_CHARS else Label.BAD
-
-
-def _judge_by_neighbours(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[bool]:
+    judged = _weigh_markup(_judge_alone(list(blocks_of(page)), stop_words))
+    return "\n".join(block.text for (block, _), keep in zip(judged, _judge_by_neighbours(judged)) if keep)
+
+
+def _judge_alone(blocks: Sequence[Block], stop_words: Set[str]) -> list[_Judged]:
+    def is_prose(block: Block) -> bool:
+        words = _WORD.findall(block.text.lower())
+        return sum(map(stop_words.__contains__, words)) >= MIN_STOP_WORD_SHARE * max(len(words), 1)
+
+    def label_of(block: Block, prose: bool) -> Label:
+        in_article, long = block.place.article is not None, len(block.text) >= LONG_CHARS
+        if block.link_share > (MAX_LINK_SHARE_IN_ARTICLE if in_article else MAX_LINK_SHARE):
+            return Label.SHORT if block.place.heading else Label.BAD
+        if block.place.heading == 1:
+            return Label.GOOD
+        if len(block.text) < SHORT_CHARS or "©" in block.text:
+            return Label.SHORT
+        if prose or not known_language:
+            return Label.GOOD if long else Label.NEARLY_GOOD
+        return Label.BAD if long and not in_article else Label.SHORT
+
+    measured = [(block, len(block.text) >= SHORT_CHARS and is_prose(block)) for block in blocks]
+    known_language = any(prose and not _is_furniture(block.place) for block, prose in measured)
+    return [(block, label_of(block, prose)) for block, prose in measured]
+
+
+def _weigh_markup(judged: Sequence[_Judged]) -> list[_Judged]:
+    """The blocks that may be part of the article. The others are left out, so as not to part two good neighbours."""
+    good = [block.place for block, label in judged if label is Label.GOOD and not block.place.furniture]
+    titled = {place.suspect for place in good if place.heading == 1}
+    wrappers = titled.intersection(place.suspect for place in good if not place.heading)
+    judged = list(_without_comments([each for each in judged if not _is_furniture(each[0].place, wrappers)]))
+    inside = [each for each in judged if each[0].place.article is not None]
+    if _has_good(inside) or (inside and not _has_good(judged)):
+        return inside
+    if _has_good(judged):
+        return _after_headline(judged)
+    return [(block, Label.GOOD if label is Label.NEARLY_GOOD else label) for block, label in judged]
+
+
+def _is_furniture(place: Place, wrappers: Set[int | None] = frozenset()) -> bool:
+    in_page_header = place.header and not (place.heading and place.article is not None)
+    return place.furniture or in_page_header or not (place.suspect is None or place.suspect in wrappers)
+
+
+def _has_good(judged: Sequence[_Judged]) -> bool:
+    return any(label is Label.GOOD for _, label in judged)
+
+
+def _without_comments(judged: Sequence[_Judged]) -> Iterator[_Judged]:
+    """Comments run from their heading to the next one of the same or a higher rank."""
+    level = 0
+    for block, label in judged:
+        if block.place.heading and (not level or block.place.heading <= level):
+            level = block.place.heading if block.place.heading > 1 and _COMMENTS_HEADING.fullmatch(block.text) else 0
+        if not level:
+            yield block, label
+
+
+def _after_headline(judged: list[_Judged]) -> list[_Judged]:
+    """If a headline has text beside it in its element, what stands before that element is not its article."""
+    for (block, label), (following, _) in pairwise(judged):
+        if block.place.heading == 1 and label is Label.GOOD and following.place.parent == block.place.parent:
+            return list(dropwhile(lambda each: each[0].place.element < block.place.parent, judged))
+    return judged
+
+
+def _judge_by_neighbours(judged: Sequence[_Judged]) -> Iterator[bool]:
     """Whether each block is kept. Between a good and a bad neighbour, it needs a tie to the good one."""
-    judged = list(zip(blocks, labels))
     before, after = _nearest_decided(judged), _nearest_decided(judged[::-1])[::-1]
-    for (block, label), earlier, later in zip(judged, before, after):
+    for (block, label), *neighbours in zip(judged, before, after):
+        # In an element of doubtful name, only good prose of its own speaks for a block.
+        earlier, later = (each if each and block.place.doubted in (None, each.doubted) else None for each in neighbours)
         if label in (Label.GOOD, Label.BAD):
             yield label is Label.GOOD
         elif earlier and later:
@@ -165,108 +153,17 @@ def _judge_by_neighbours(blocks: Sequence[Block], labels: Sequence[Label]) -> It
             yield good is not None and (label is Label.NEARLY_GOOD or titled or good.parent == block.place.parent)
 
 
-def _nearest_decided(judged: Sequence[tuple[Block, Label]]) -> list[Place | None]:
-    """For each block, the place of the last decided block before it if that is good. An article's edge is good."""
+def _nearest_decided(judged: Sequence[_Judged]) -> list[Place | None]:
+    """For each block, the place of the last decided block before it if that is good.
+
+    If only marked articles are left, their edges count as good.
+    """
+    marked = all(block.place.article is not None for block, _ in judged)
     nearest, found, article = [], None, None
     for block, label in judged:
-        if block.place.article != article:
-            article = block.place.article
-            found = found if article is None else block.place
+        if marked and block.place.article != article:
+            article, found = block.place.article, Place(parent=block.place.parent)
         nearest.append(found)
         if label in (Label.GOOD, Label.BAD):
             found = block.place if label is Label.GOOD else None
     return nearest
-
-
-def _wrapper(page: str) -> int | None:
-    """Of the suspect elements that hold a top heading, the one with the most text of its own."""
-    sizes, titled = Counter(), set()
-    for text, place in _pieces(page):
-        if place is not None and place.suspect is not None and _may_be_content(place):
-            sizes[place.suspect] += len(text.strip())
-            if place.heading == 1:
-                titled.add(place.suspect)
-    return max(sorted(titled), key=sizes.get, default=None)
-
-
-def _may_be_content(place: Place) -> bool:
-    return not (place.furniture or place.header and not (place.heading and place.article is not None))
-
-
-def _blocks(page: str, wrapper: int | None = None) -> Iterator[Block]:
-    """The runs of visible text between block-level tags, apart from furniture and all suspects but the wrapper."""
-    pieces: list[tuple[str, Place]] = []
-    for text, place in _pieces(page):
-        if place is not None:
-            if place.suspect in (None, wrapper) and _may_be_content(place):
-                pieces.append((_decoded(text), place))
-        elif pieces:
-            if joined := " ".join("".join(text for text, _ in pieces).split()):
-                linked = sum(len(text.strip()) for text, place in pieces if place.link)
-                yield Block(joined, linked / len(joined), next(place for text, place in pieces if text.strip()))
-            pieces = []
-
-
-def _decoded(text: str) -> str:
-    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
-
-
-def _pieces(page: str) -> Iterator[tuple[str, Place | None]]:
-    """Each piece of text with its place. A piece without a place ends a block."""
-    stack, open_tags, at, breaks = [Place()], Counter(), 0, 0
-
-    def close(tag: str) -> None:
-        while open_tags[tag]:
-            closed = stack.pop().tag
-            open_tags[closed] -= 1
-            if closed == tag:
-                break
-
-    while match := _MARKUP.search(page, at):
-        if text := page[at : match.start()]:
-            breaks *= text.isspace()
-            yield text, stack[-1]
-        at, tag = match.end(), (match["tag"] or "").lower()
-        breaks += tag == "br"
-        if tag in _BLOCK_TAGS or breaks > 1:
-            breaks = 0
-            yield "", None
-        elif tag == "br":
-            yield " ", stack[-1]
-        if not tag or tag in _VOID_TAGS or match["attributes"].endswith("/") and tag not in _BLOCK_TAGS | {"a"}:
-            continue
-        if match["end"]:
-            close(tag)
-        elif tag in _UNSEEN_TAGS:
-            end = re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
-        else:
-            if tag in _BLOCK_TAGS:
-                close("p")
-            if stack[-1].tag in _SELF_CLOSED_BY.get(tag, ()):
-                close(stack[-1].tag)
-            stack.append(_inside(stack[-1], tag, match["attributes"], match.start()))
-            open_tags[tag] += 1
-    yield page[at:], stack[-1]
-    yield "", None
-
-
-def _inside(outer: Place, tag: str, attributes: str, offset: int) -> Place:
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = set() if tag in ("html", "body", "main") else set(_NAME.findall(named))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    main = tag == "main" or values.get("role") == "main" or values.get("itemprop") == "articlebody"
-    marked = "comment" in names if tag == "article" else tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
-    block = tag in _BLOCK_TAGS
-    return Place(
-        tag=tag,
-        element=offset if block else outer.element,
-        parent=outer.element if block else outer.parent,
-        article=offset if outer.article is None and (main or tag == "article") else outer.article,
-        furniture=hidden or not main and (outer.furniture or tag in _FURNITURE_TAGS),
-        suspect=None if main else offset if marked else outer.suspect,
-        header=not main and (outer.header or tag == "header" or "header" in names),
-        heading=outer.heading or (int(tag[1]) if tag in _HEADING_TAGS else 0),
-        link=outer.link or tag == "a" and "href" in values,
-    )

@@ -3,14 +3,45 @@
 import html
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from candlehouse.llm.main_text import extract_main_text, main_text
+from candlehouse.llm.main_text import Label, extract_main_text, main_text
 from candlehouse.llm.queries import page_texts
 from tests.llm.corpus import by_id, prose, table, with_clashing_columns
 
 ONE, TWO, NOTICE = prose(1, 60), prose(2, 70), prose(3, 45)
 LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home", "News", "About us")) + "</ul>"
+RUSSIAN = [prose(seed, 40, "река дом камень и не зелёный свет идти думать под дорога".split()) for seed in range(2)]
+
+
+def article_of(page):
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    parts = (html.unescape(re.sub("<[^>]*>", "", part)) for part in re.split("</?(?:p|h1)>", article))
+    return "\n".join(filter(None, (" ".join(part.split()) for part in parts)))
+
+
+def share_right_without_telling_markup(data_root):
+    pages = pq.read_table(data_root / "sf0.01" / "pages.parquet")["html"].to_pylist()
+    unnamed = (re.sub(r' (?:class|id|role)="[^"]*"', "", page) for page in pages)
+    neutral = (re.sub("<(/?)(?:article|aside|footer|header|main|nav|section)>", r"<\1div>", page) for page in unnamed)
+    return sum(main_text(plain) == article_of(page) for plain, page in zip(neutral, pages)) / len(pages)
+
+
+def test_the_two_passes_find_articles_without_telling_markup(data_root):
+    assert share_right_without_telling_markup(data_root) >= 0.9
+
+
+@pytest.mark.parametrize(
+    ("name", "stand_in"),
+    [
+        ("_judge_alone", lambda blocks, _: [(block, Label.GOOD) for block in blocks]),
+        ("_judge_by_neighbours", lambda judged: [label is Label.GOOD for _, label in judged]),
+    ],
+)
+def test_neither_pass_can_be_spared(data_root, monkeypatch, name, stand_in):
+    monkeypatch.setattr(f"candlehouse.llm.main_text.{name}", stand_in)
+    assert share_right_without_telling_markup(data_root) < 0.5
 
 
 @pytest.mark.parametrize(
@@ -27,6 +58,16 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in ("Home"
         (f"<article><p>{ONE}</p>{LINKS}<p hidden>{TWO}</p></article>", [ONE]),
         ("<article>a&amp;b &lt;p&gt;\n &#233;&nbsp;<b>c</b>d<br>e<br> <br>f < g", ["a&b <p> é cd e", "f < g"]),
         ('<script>x="</p><article>no"</script><!-- <article>no --><ARTICLE title="a>b">yes<style>p{', ["yes"]),
+        (f"{LINKS}<div><div>{RUSSIAN[0]}</div><div>{RUSSIAN[1]}</div></div><footer>{NOTICE}", RUSSIAN),
+        (f"<article>{ONE}<section id=related-work><h2>Related work</h2><p>{TWO}", [ONE, "Related work", TWO]),
+        (f"<article>{ONE}<div class=related-teasers><h2>More</h2><p>Read on</div>{TWO}", [ONE, TWO]),
+        (f"<article>{ONE}<div class='thread comment-list'><p>{TWO}", [ONE]),
+        (f"<div>{NOTICE}</div><form><article><p>{ONE}<p>Yes.</article></form>", [ONE, "Yes."]),
+        (f"<article><script src=/js/>var x=1;</script>{ONE}<svg/> <span class=ad>Buy</span>", [ONE]),
+        (f"<h2>Title</h2><p>{ONE}<div><h2>3 Comments</h2><h3>Kim</h3><p>{TWO}</div>", ["Title", ONE]),
+        (f"<article><h1>Title</h1>Tiny.</article>{f'<div>{NOTICE}</div>' * 50}", ["Title", "Tiny."]),
+        (f"<div><p>{ONE}</div>{LINKS}<article>Teaser</article>", [ONE]),
+        (f"<div>{NOTICE}</div><div><p>Lead<h1>Title</h1><p>{ONE}</div><div>© {TWO}</div>", ["Lead", "Title", ONE]),
         ("<div>" * 50_000 + ONE + "</span>" * 50_000, [ONE]),
         ("<<<a href='" * 20_000, []),
     ],
@@ -74,6 +115,4 @@ def test_odd_rows(spark):
 def test_the_query_returns_the_articles_of_the_sample_pages(spark, data_root):
     found = by_id(page_texts(spark, str(data_root / "sf0.01")), "page_id")
     for page in spark.read.parquet(str(data_root / "sf0.01" / "pages.parquet")).collect():
-        article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
-        parts = (html.unescape(re.sub("<[^>]*>", "", part)) for part in re.split("</?(?:p|h1)>", article))
-        assert found[page.page_id].text == "\n".join(filter(None, (" ".join(part.split()) for part in parts)))
+        assert found[page.page_id].text == article_of(page.html)
