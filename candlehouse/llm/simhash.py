@@ -8,7 +8,8 @@ A close pair differs in at most half as many bits in one half of the fingerprint
 with half the radius. That cuts the overlap from 29% a level to 14%, and the work from n^1.6 to n^1.2.
 
 A null or blank text has fingerprint zero and is linked like any other. Repeated rows are copies. A null id is never a
-group's smallest unless it has no other. Columns other than ``doc_id`` and ``text`` play no part.
+group's smallest unless it has no other. A very long text is hashed whole. An empty table gives an empty one. Columns
+other than ``doc_id`` and ``text`` play no part.
 """
 
 from collections.abc import Iterator
@@ -70,7 +71,7 @@ def drop_near_duplicates(
         firsts = _first_of_group(prints, max_distance).select("first").distinct()
     name = spare_name(docs)
     keyed = docs.withColumn(name, row_key(docs))
-    kept = keyed.join(firsts.hint("shuffle_hash"), keyed[name] == firsts["first"], "left_semi")
+    kept = keyed.join(firsts.hint("merge"), keyed[name] == firsts["first"], "left_semi")
     copy = F.row_number().over(Window.partitionBy(name).orderBy(name))
     return kept.withColumn(name, copy).where(F.col(name) == 1).drop(name)
 
