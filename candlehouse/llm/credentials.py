@@ -14,6 +14,7 @@ import re
 import string
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -24,11 +25,14 @@ from pyspark.sql import functions as F
 
 from candlehouse.llm.guessing import LONGEST, SHORTEST, Guesser
 from candlehouse.llm.texts import blockwise, in_slices, whole_text, words_of
+from candlehouse.storage import RunFolder
 
 ASSIGN, ACCESS, HEX, UNGUESSABLE = KINDS = ("assign", "access", "hex", "unguessable")
 MIN_BITS = 40
 MAX_WORDS = 50_000
 
+_LEVELS_PER_DOUBLING = 8
+
 # For each kind that is known by its shape: a pattern whose group is the secret, and the least length of that.
 _SHAPES = {
     ASSIGN: (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
@@ -67,8 +71,15 @@ class Secret(NamedTuple):
 def fit_guesser(docs: DataFrame, max_words: int = MAX_WORDS) -> Guesser:
     """An attacker who knows the ``max_words`` commonest words of all the documents. Ties go by spelling."""
     counts = docs.select(whole_text("text").alias("text")).mapInArrow(_count_words, "word string, times long")
-    totals = counts.groupBy("word").agg(F.sum("times").alias("times"))
-    return Guesser(row.word for row in totals.orderBy(F.desc("times"), "word").limit(max_words).collect())
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("times"))
+    with RunFolder(docs.sparkSession, "words") as run:
+        totals = run.stage(counts.groupBy("word").agg(F.sum("times").alias("times")))
+        # Without a floor, every task would send the driver its own commonest words.
+        levels = sorted(totals.groupBy(level).count().collect(), reverse=True)
+        so_far = accumulate(words for _, words in levels)
+        floor = next((each for (each, _), words in zip(levels, so_far) if words >= max_words), 0)
+        commonest = totals.where(level >= floor).orderBy(F.desc("times"), "word").limit(max_words)
+        return Guesser(row.word for row in commonest.collect())
 
 
 def find_secrets(docs: DataFrame, guesser: Guesser, min_bits: float = MIN_BITS) -> DataFrame:
