@@ -26,7 +26,7 @@ from candlehouse.llm import (
 from candlehouse.llm.infilling import Infilling
 from candlehouse.llm.sampling import in_fold
 from candlehouse.llm.tables import multilingual_tokenizer, read_table, vocabularies_to_align
-from candlehouse.llm.texts import blockwise, offsets_of, sizes_of
+from candlehouse.llm.texts import blockwise, offsets_of, sizes_of, struct_of, with_fields
 from candlehouse.storage import RunFolder, scratch
 
 
@@ -79,9 +79,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     tokenizer = multilingual_tokenizer()
     encoded = bpe.tokenize(read_table(spark, data_dir, "documents"), tokenizer)
-    ids_digest = blockwise(_ids_digests, "string", limit=2**20)("token_ids").alias("ids_sha256")
-    decoded_digest = F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256")
-    return encoded.select("doc_id", "n_tokens", ids_digest, decoded_digest)
+
+    def digests(ids: pa.Array) -> pa.Array:
+        decoded = [hashlib.sha256(text).hexdigest() for text in tokenizer.decode_ids(ids).to_pylist()]
+        return struct_of(ids_sha256=_ids_digests(ids), decoded_sha256=pa.array(decoded))
+
+    digested = with_fields(encoded, blockwise(digests, "ids_sha256 string, decoded_sha256 string", 2**20)("token_ids"))
+    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
