@@ -5,13 +5,13 @@ matrix. In each round every row merges its leftmost pair of least rank, looked u
 many rounds as the matrix is wide, the rows are compacted into the next narrower matrix.
 
 A null text is empty and has no tokens, and null ids decode to no bytes. There are no special tokens. Each row is
-encoded on its own, whatever its length, so repeated rows get equal ids. Other columns pass through, unless an output
-column of that name replaces them.
+encoded on its own, so repeated rows get equal ids, and a very long text some pieces at a time. An empty table gives an
+empty one. Other columns pass through, unless an output column of that name replaces them.
 """
 
 import base64
 from collections.abc import Mapping
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,8 @@ from candlehouse.llm.texts import blockwise, flat_bytes, offsets_of, ranges, siz
 # How byte-level vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_PIECES_AT_ONCE = 2**18
+_IDS_AT_ONCE = 2**20
 _NONE = np.iinfo(np.int32).max
 
 
@@ -88,24 +90,36 @@ class Tokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for. An id outside the vocabulary fails the job."""
-        return blockwise(self.decode_ids, "binary", limit=2**20)(ids)
+        return blockwise(self.decode_ids, "binary", limit=_IDS_AT_ONCE)(ids)
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
-        split = [self._pattern.findall(text) for text in texts.to_pylist()]
+        if len(texts) != 1:
+            return self._encode_split([self._pattern.findall(text) for text in texts.to_pylist()])
+        # A text that is a block of its own may be of any length.
+        pieces, ids = (match[0] for match in self._pattern.finditer(texts[0].as_py())), [np.zeros(0, np.int32)]
+        while some := list(islice(pieces, _PIECES_AT_ONCE)):
+            ids.append(self._encode_split([some]).values.to_numpy())
+        return pa.ListArray.from_arrays([0, sum(map(len, ids))], np.concatenate(ids))
+
+    def decode_ids(self, ids: pa.Array) -> pa.Array:
+        flat, ends = ids.flatten(), offsets_of(sizes_of(ids))
+        data, offsets = bytearray(), np.zeros(len(ends), np.int32)
+        for first in range(0, len(flat), _IDS_AT_ONCE):
+            tokens = self._tokens.take(flat[first : first + _IDS_AT_ONCE])
+            if tokens.null_count:
+                raise ValueError("an id is null or not in the vocabulary")
+            spelled, bounds = flat_bytes(tokens)
+            data += spelled.data
+            offsets += bounds[np.clip(ends - first, 0, len(tokens))]
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+    def _encode_split(self, split: list[list[str]]) -> pa.Array:
         pieces = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
         symbols, starts, lengths = self._encode_pieces(pieces.dictionary.cast(pa.large_binary()))
         used = pieces.indices.to_numpy()
         bounds = offsets_of(lengths[used])[offsets_of([len(each) for each in split])]
         return pa.ListArray.from_arrays(bounds.astype(np.int32), symbols[ranges(starts[used], lengths[used])])
 
-    def decode_ids(self, ids: pa.Array) -> pa.Array:
-        tokens = self._tokens.take(ids.flatten())
-        if tokens.null_count:
-            raise ValueError("an id is null or not in the vocabulary")
-        data, bounds = flat_bytes(tokens)
-        offsets = bounds[offsets_of(sizes_of(ids))].astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A flat array of ids, and where each piece's ids start in it and how many they are."""
         data, bounds = flat_bytes(pieces)

@@ -7,10 +7,13 @@ most 64 characters covers the whole text, however long. The format follows that
 
 A null text is empty, and has the fingerprint ``2::``. Equal texts have equal fingerprints, and equal fingerprints have
 likeness 1. A null or malformed fingerprint has likeness 0 to any. Both functions are columns, so they touch no other.
+A very long text is hashed a stretch at a time, and keeps four bytes for each of its own.
 """
 
 import re
 import string
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,7 @@ WINDOW_BYTES = 7
 COMMON_RUN = 7
 
 _NARROW_BITS = 5
+_STRETCH = 2**20
 _FINGERPRINT = re.compile(r"([0-9]{1,20}):([A-Za-z0-9+/]{0,64}):([A-Za-z0-9+/]{0,64})")
 
 
@@ -50,8 +54,7 @@ def piecewise_hash(text: bytes) -> str:
 
     def signature(power: int) -> bytes:
         if power not in signatures:
-            ends = np.flatnonzero(rolling[:-1] < 2**32 >> power) + 1
-            signatures[power] = _signature(text, [0, *ends.tolist(), len(text)])
+            signatures[power] = _signature(text, chain([0], _chunk_ends(rolling, power), [len(text)]))
         return signatures[power]
 
     # The length gives a first guess. Repetitive text needs smaller blocks than that, or larger ones.
@@ -77,7 +80,20 @@ def likenesses(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(scores)
 
 
+def _chunk_ends(rolling: np.ndarray, power: int) -> Iterator[int]:
+    for origin in range(0, len(rolling) - 1, _STRETCH):
+        yield from (origin + 1 + np.flatnonzero(rolling[:-1][origin : origin + _STRETCH] < 2**32 >> power)).tolist()
+
+
 def _rolling_hashes(text: bytes) -> np.ndarray:
+    hashes = np.empty(len(text), np.uint32)
+    for origin in range(0, len(text), _STRETCH):
+        lead = min(origin, 4 * WINDOW_BYTES)
+        hashes[origin : origin + _STRETCH] = _stretch_hashes(text[origin - lead : origin + _STRETCH])[lead:]
+    return hashes
+
+
+def _stretch_hashes(text: bytes) -> np.ndarray:
     """A 32-bit hash of what comes up to each byte. The top bits, which decide small blocks, see one window.
 
     The others see four, since a text with few different words would otherwise have no boundaries of large blocks.
@@ -94,11 +110,13 @@ def _rolling_hashes(text: bytes) -> np.ndarray:
     return narrow >> (32 - _NARROW_BITS) << (32 - _NARROW_BITS) | wide >> _NARROW_BITS
 
 
-def _signature(text: bytes, edges: list[int]) -> bytes:
-    """A character per chunk. Chunks that repeat the one before add none, so periodic text cannot fill a signature."""
-    chunks = [text[start:stop] for start, stop in zip(edges, edges[1:])]
-    fresh = (chunk for chunk, before in zip(chunks, [b"", *chunks]) if chunk != before)
-    return bytes([ALPHABET[xxhash.xxh32_intdigest(chunk) % len(ALPHABET)] for chunk in fresh])
+def _signature(text: bytes, edges: Iterable[int]) -> bytes:
+    """A character per chunk. Chunks that repeat the one before add none, so periodic text cannot fill a signature.
+
+    One that proves too long, so that a larger block size must be tried, is not finished.
+    """
+    fresh = (chunk for chunk, _ in groupby(text[start:stop] for start, stop in pairwise(edges)) if chunk)
+    return bytes([ALPHABET[xxhash.xxh32_intdigest(chunk) % len(ALPHABET)] for chunk in islice(fresh, WORD_BITS + 1)])
 
 
 def _by_block_size(fingerprint: str | None) -> dict[int, str]:

@@ -5,7 +5,8 @@ calibrate it: a temperature makes the scores probabilities, and a threshold mark
 
 A text that is null or has no letter is ``und``, with score 0, and is not accepted. So is every text if no labelled text
 had a letter. Of tied languages the first in order wins, and repeated rows get equal answers. Only ``text`` is an input.
-Other columns pass through, unless an output column of that name replaces them.
+A very long text is embedded a slice at a time, and an empty table gives an empty one. Other columns pass through,
+unless an output column of that name replaces them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlehouse.llm.sampling import collect_by_label
-from candlehouse.llm.texts import blockwise, flat_bytes, struct_of, whole_text, with_fields, words_of
+from candlehouse.llm.texts import added_up, blockwise, flat_bytes, struct_of, whole_text, with_fields, words_of
 
 UNDETERMINED = "und"
 MAX_TRAINING_BYTES = 2 * 2**20
@@ -45,13 +46,17 @@ class LanguageIdentifier:
     threshold: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """A row per text and a column per language. Each distinct word is embedded once."""
+        """A row per text and a column per language."""
+        sums = added_up(self._embedding_sums, texts)
+        return _softmax(sums[:, 1:] / np.maximum(sums[:, :1], 1) @ self.weights + self.bias)
+
+    def _embedding_sums(self, texts: pa.Array) -> np.ndarray:
+        """Each text's number of subwords, and then the sum of their embeddings. Each distinct word is embedded once."""
         vocabulary, ids, rows = words_of(pc.utf8_lower(texts))
         owners, buckets = _subwords(vocabulary)
         by_word = [np.bincount(owners, column[buckets], len(vocabulary)) for column in self.embeddings.T]
-        sums = np.stack([np.bincount(rows, each[ids], len(texts)) for each in by_word], axis=1)
-        counts = np.bincount(rows, np.bincount(owners, minlength=len(vocabulary))[ids], len(texts))
-        return _softmax(sums / np.maximum(counts, 1)[:, None] @ self.weights + self.bias)
+        figures = [np.bincount(owners, minlength=len(vocabulary)), *by_word]
+        return np.stack([np.bincount(rows, each[ids], len(texts)) for each in figures], axis=1)
 
 
 def fit_languages(

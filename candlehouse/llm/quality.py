@@ -1,7 +1,8 @@
 """Tell prose from junk with gradient-boosted trees over statistics of each whole document.
 
 A null text is read as empty, and is scored like any other. Equal texts get equal scores, so repeated rows stay or go
-together. Only ``text`` is an input. Other columns pass through, unless an output column of that name replaces them.
+together. A very long text is measured whole, in some 60 bytes for each word. An empty table gives an empty one. Only
+``text`` is an input. Other columns pass through, unless an output column of that name replaces them.
 """
 
 import string
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candlehouse.llm.boosting import Forest, fit_forest
 from candlehouse.llm.sampling import labelled_texts
-from candlehouse.llm.texts import Words, blockwise, flat_bytes, pieces_of, whole_text, words_of
+from candlehouse.llm.texts import Words, added_up, blockwise, flat_bytes, pieces_of, sizes_of, whole_text, words_of
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 50_000
@@ -75,12 +76,8 @@ def keep_good(docs: DataFrame, model: Forest, threshold: float = THRESHOLD) -> D
 
 def statistics(texts: pa.Array) -> np.ndarray:
     """A row per text: its size, its mix of characters, the lengths of its words, and how much it repeats itself."""
-    count = len(texts)
-    data, bounds = flat_bytes(texts)
-    sizes = np.diff(bounds)
-    kinds = len(CHARACTER_KINDS) + 1
-    cells = np.repeat(np.arange(count) * kinds, sizes) + _KIND_OF_BYTE[data]
-    mix = np.bincount(cells, minlength=count * kinds).reshape(count, kinds) / np.maximum(sizes, 1)[:, None]
+    count, sizes = len(texts), sizes_of(texts)
+    mix = added_up(_kinds_of_bytes, texts) / np.maximum(sizes, 1)[:, None]
 
     words, lines = words_of(texts), pieces_of(pc.split_pattern(texts, "\n"))
     n_words = np.bincount(words.rows, minlength=count)
@@ -103,6 +100,12 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return np.stack(columns, axis=1).astype(np.float32)
 
 
+def _kinds_of_bytes(texts: pa.Array) -> np.ndarray:
+    (data, bounds), kinds = flat_bytes(texts), len(CHARACTER_KINDS) + 1
+    cells = np.repeat(np.arange(len(texts)) * kinds, np.diff(bounds)) + _KIND_OF_BYTE[data]
+    return np.bincount(cells, minlength=len(texts) * kinds).reshape(len(texts), kinds)
+
+
 def _statistics_lists(texts: pa.Array) -> pa.Array:
     values = statistics(texts)
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())

@@ -8,11 +8,11 @@ A close pair differs in at most half as many bits in one half of the fingerprint
 with half the radius. That cuts the overlap from 29% a level to 14%, and the work from n^1.6 to n^1.2.
 
 A null or blank text has fingerprint zero and is linked like any other. Repeated rows are copies. A null id is never a
-group's smallest unless it has no other. A very long text is hashed whole. An empty table gives an empty one. Columns
-other than ``doc_id`` and ``text`` play no part.
+group's smallest unless it has no other. A very long text is hashed a slice at a time. An empty table gives an empty
+one. Columns other than ``doc_id`` and ``text`` play no part.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import repeat
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from candlehouse.llm import vantage
 from candlehouse.llm.sampling import draw
-from candlehouse.llm.texts import blockwise, row_key, spare_name
+from candlehouse.llm.texts import blockwise, in_slices, row_key, spare_name
 from candlehouse.operators.components import smallest_connected
 from candlehouse.operators.joins import join_spread
 from candlehouse.session import freeing_shuffles
@@ -48,7 +48,8 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([_fingerprint(text, shingle_words) for text in texts.to_pylist()], np.int64))
+        sliced = [(part[0].as_py() for part in in_slices(texts))] if len(texts) == 1 else zip(texts.to_pylist())
+        return pa.array([_fingerprint(parts, shingle_words) for parts in sliced], pa.int64())
 
     return blockwise(fingerprints, "long")(F.coalesce(text, F.lit("")).cast("binary"))
 
@@ -102,15 +103,24 @@ def links(
     return dealt.groupBy("tree", "leaf", "tile").applyInArrow(link_shard, "a long, b long")
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*(words[first:] for first in range(min(shingle_words, len(words)))))
+def _fingerprint(parts: Iterable[bytes], shingle_words: int) -> int:
+    """Of a text that comes in parts, cut at white space."""
+    words, votes, total = [], np.zeros(64, np.int64), 0
+    for part in parts:
+        words = words[max(len(words) - shingle_words + 1, 0) :] + part.lower().split()
+        total += _vote(zip(*(words[first:] for first in range(shingle_words))), votes)
+    if words and not total:
+        total = _vote([words], votes)
+    return int(np.packbits(2 * votes > total).view("<i8")[0])
+
+
+def _vote(shingles: Iterable[Sequence[bytes]], votes: np.ndarray) -> int:
+    """Add the bits of the shingles' hashes to ``votes``, and return how many shingles there were."""
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
     for first in range(0, len(hashes), _VOTE_BLOCK):
         bits = np.unpackbits(hashes[first : first + _VOTE_BLOCK].view(np.uint8))
         votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
+    return len(hashes)
 
 
 def _deal(batches: Iterator[pa.RecordBatch], trees: list[vantage.Node | vantage.Leaf]) -> Iterator[pa.RecordBatch]:

@@ -74,6 +74,11 @@ def in_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
             start = stop
 
 
+def added_up(figures: Callable[[pa.Array], np.ndarray], block: pa.Array) -> np.ndarray:
+    """``figures`` of a block of texts, where those add up over words. A lone text may be very long, so it is sliced."""
+    return sum(map(figures, in_slices(block))) if len(block) == 1 else figures(block)
+
+
 def sizes_of(values: pa.Array) -> np.ndarray:
     """The bytes in each string, or the elements in each list. Null has none."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

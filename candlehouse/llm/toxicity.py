@@ -6,10 +6,13 @@ number of bytes, is flagged, and a logistic curve turns a document's flagged win
 An insult is a few bytes in a hundred, which is less than what chance matches with any dictionary save. So a text is
 first rewritten with a fixed-width code for each word and one for its stem. Only whole codes then match, and each match
 saves alike. For the same reason a dictionary is trained to hold what sets its class apart, not what is frequent in it.
+Where toxic texts are ordinary ones with insults added, nothing sets the ordinary class apart and its dictionary stays
+empty. The comparison then amounts to looking for the learned words.
 
 A null or blank text has no window, and is scored like any text without a flag. Equal texts get equal scores. Unless
-both labels occur, every score is the smoothed share of toxic examples. Only ``text`` is an input. Other columns pass
-through, unless an output column of that name replaces them.
+both labels occur, every score is the smoothed share of toxic examples. A very long text is scored in slices of two
+megabytes, each with windows of its own. An empty table gives an empty one. Only ``text`` is an input. Other columns
+pass through, unless an output column of that name replaces them.
 """
 
 from collections.abc import Sequence
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from candlehouse.llm.sampling import collect_by_label, labelled_texts
 from candlehouse.llm.texts import (
     BLOCK_BYTES,
+    added_up,
     blocks,
     blockwise,
     offsets_of,
@@ -66,11 +70,14 @@ class ToxicityModel:
     coefficients: np.ndarray
 
     def assess(self, texts: pa.Array) -> pa.Array:
-        savings, rows = _savings(texts, self.ordinary, self.toxic)
-        flagged, windows = (np.bincount(each, minlength=len(texts)) for each in (rows[savings >= self.margin], rows))
+        flagged, windows = added_up(self._count_windows, texts)
         scores = sigmoid(_evidence(flagged, windows) @ self.coefficients)
         return struct_of(score=scores, n_windows=windows, n_flagged=flagged)
 
+    def _count_windows(self, texts: pa.Array) -> np.ndarray:
+        savings, rows = _savings(texts, self.ordinary, self.toxic)
+        return np.stack([np.bincount(each, minlength=len(texts)) for each in (rows[savings >= self.margin], rows)])
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -81,6 +88,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from whole documents of at most ``max_bytes`` in all, among at most ``max_rows`` rows of ``labels``.
 
+    A document of over an eighth of ``max_bytes`` is not learned from, since a piece of it need not share its label.
     The margin and the curve are calibrated on savings from dictionaries that have not seen the document in question.
     """
     sample = collect_by_label(labelled_texts(docs, labels, label, max_rows), max_bytes)

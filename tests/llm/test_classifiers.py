@@ -1,13 +1,15 @@
+import math
 import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from candlehouse.llm import queries
 from candlehouse.llm.boosting import fit_forest
-from candlehouse.llm.language import fit_languages, identify_languages
+from candlehouse.llm.language import BUCKET_BITS, LanguageIdentifier, fit_languages, identify_languages
 from candlehouse.llm.quality import fit_quality, keep_good, score_quality
 from candlehouse.llm.sampling import collect_by_label, in_fold, labelled_texts
 from candlehouse.llm.toxicity import fit_toxicity, score_toxicity
@@ -57,6 +59,68 @@ def test_trees_learn_an_interaction_and_ignore_a_constant():
     assert not np.any((forest.features == 2) & np.isfinite(forest.thresholds))
 
 
+def test_walking_all_trees_at_once_equals_walking_each():
+    values = np.random.default_rng(1).integers(4, size=(300, 3)).astype(float)
+    forest = fit_forest(values, (values.sum(axis=1) % 3 == 0).astype(int), trees=10)
+
+    def leaf(row, tree, node=0):
+        if node >= forest.features.shape[1]:
+            return forest.leaves[tree, node - forest.features.shape[1]]
+        return leaf(row, tree, 2 * node + 1 + int(row[forest.features[tree, node]] > forest.thresholds[tree, node]))
+
+    margins = [forest.bias + sum(leaf(row, tree) for tree in range(10)) for row in values]
+    assert forest.probabilities(values) == pytest.approx([1 / (1 + math.exp(-margin)) for margin in margins])
+
+
+def test_language_probabilities_equal_averaging_one_subword_at_a_time():
+    normal, texts = np.random.default_rng(0).standard_normal, ["Grüne  Straße", "a a\tb", prose(1, 30)]
+    model = LanguageIdentifier("xyz", normal((2**BUCKET_BITS, 2)), normal((2, 3)), np.zeros(3), 0)
+
+    def embedding(subword):
+        value = 0
+        for byte in subword:
+            value = (value + byte + 1) * 0x9E3779B1 % 2**32
+        return model.embeddings[value >> 32 - BUCKET_BITS]
+
+    for text, found in zip(texts, model.probabilities(pa.array(texts))):
+        words = [f" {word} ".encode() for word in text.lower().split()]
+        parts = [word[at : at + size] for word in words for size in range(1, 6) for at in range(len(word) - size + 1)]
+        weights = np.exp(np.mean(list(map(embedding, parts)), axis=0) @ model.weights)
+        assert found == pytest.approx(weights / weights.sum())
+
+
+def test_the_first_of_tied_languages_wins(spark):
+    tied = LanguageIdentifier(["de", "en"], np.zeros((2**BUCKET_BITS, 1)), np.zeros((1, 2)), np.zeros(2), 0.5)
+    row = identify_languages(documents(spark, ["text"]), tied).first()
+    assert (row.lang_pred, row.score, row.accepted) == ("de", 0.5, True)
+
+
+@pytest.mark.parametrize(("fit", "score"), [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
+def test_a_score_exactly_at_the_threshold_reaches_it(spark, fit, score):
+    docs = documents(spark, ["some text"])
+    model = fit(docs, table(spark, [], "doc_id long, quality int, toxic int"))
+    exact = score(docs, model).first().score
+    assert [score(docs, model, limit).first().predicted for limit in (exact, math.nextafter(exact, 1))] == [1, 0]
+
+
+@pytest.mark.parametrize(
+    ("query", "folds", "fold"),
+    [(queries.quality_scores, 5, 0), (queries.toxicity_scores, 4, 2), (queries.document_languages, 5, 0)],
+)
+def test_held_out_labels_change_no_score(spark, tmp_path_factory, side_by_side, request, query, folds, fold):
+    def scores(query, folds, fold, lying):
+        folder, rows = tmp_path_factory.mktemp("corpus"), []
+        for at in range(60):
+            label = at % 2 ^ (lying and zlib.crc32(str(at).encode()) % folds == fold)
+            rows.append((at, rude(at) if at % 2 else prose(at, 40, GERMAN), ["de", "en"][label], label, label))
+        for name in ("documents", "labels"):
+            corpus = table(spark, rows, "doc_id long, text string, lang string, quality int, toxic int")
+            corpus.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+        return by_id(query(spark, str(folder)))
+
+    assert side_by_side(request.node, lambda **case: scores(**case, lying=False) == scores(**case, lying=True))
+
+
 def test_quality_tells_unseen_prose_from_junk_and_scores_odd_rows(spark):
     good = [prose(seed, 60) for seed in range(60)]
     model = fit_quality(*labelled(spark, "quality", list(map(junk, range(40))), good))
