@@ -2,6 +2,9 @@
 
 Each stage works on all that the one before it kept. Its result is written as Parquet in the shared folder and read
 again, so losing an executor costs at most part of one stage. All but the last return the columns of ``documents``.
+
+In every stage a null text counts as empty, a very long one is read whole, and an empty table gives an empty one. Ids
+may be null or repeat. Extra columns, whatever their names, pass through all stages but the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +17,36 @@ from candlehouse.storage import RunFolder, scratch, stage
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier fitted on the folder's labels accepts. Without labels, that is all of them."""
+    """The documents that a classifier fitted on the folder's labels accepts. Without labels, that is all of them.
+
+    Null and empty texts are scored like any other, and repeated rows stay or go together.
+    """
     return quality.keep_good(docs, quality.fit_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first of each group of documents whose fingerprints are chained by steps of three bits at most."""
+    """The first of each group of documents whose fingerprints are chained by steps of three bits at most.
+
+    Of repeated rows one stays. Null and blank texts form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, without repeats of over 50 words or 400 bytes. ``n_chars`` counts what is left, or is null."""
+    """Every document, without repeats of over 50 words or 400 bytes. ``n_chars`` counts what is left, or is null.
+
+    Every occurrence is cut, so a repeated row loses its text like any other copy. A null text stays null.
+    """
     return repeats.without_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that contain no item of the folder's benchmark."""
+    """The documents that contain no item of the folder's benchmark. Null texts stay; repeated rows fare alike."""
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's id with its ``token_ids`` and ``n_tokens``. A null or empty text has none."""
+    """Each document's id with its ``token_ids`` and ``n_tokens``. A null text has none; repeated rows stay."""
     return bpe.tokenize(docs, multilingual_tokenizer()).select("doc_id", "token_ids", "n_tokens")
 
 
