@@ -40,6 +40,7 @@ from candlehouse.storage import stage
 # A pair takes about 60 bytes in a hash table. More pairs than this are joined by shuffling.
 MAX_BROADCAST_PAIRS = 2_000_000
 
+_SLICES_OF_KNOWN_WORDS = 6
 _PAIR = ["a_id", "b_id"]
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 _COLUMNS = ", ".join(
@@ -103,12 +104,13 @@ def with_support(aligned: DataFrame, max_broadcast_pairs: int = MAX_BROADCAST_PA
 
 
 class Aligner:
-    """What a task does with a block of texts."""
+    """What a task does with its blocks of texts. It keeps the tokens of the words that it has met, up to a bound."""
 
     def __init__(self, a: Vocabulary, b: Vocabulary, slice_bytes: int):
         self.a, self.b, self.slice_bytes = a, b, slice_bytes
         numbers = range(max(len(a.tokens), len(b.tokens)))
         self._labels = pa.array([f"{number}{separator}" for number in numbers for separator in _SEPARATORS])
+        self._forget_words()
 
     def align_texts(self, texts: pa.Array) -> pa.Array:
         count, shape = len(texts), (len(texts), len(self.a.tokens), len(self.b.tokens))
@@ -138,12 +140,25 @@ class Aligner:
 
     def _sides(self, words: pa.Array, owners: np.ndarray, faithful: np.ndarray) -> tuple[_Side, _Side]:
         """Both sides' tokens. A document with a word that either misspells is struck from ``faithful`` and left out."""
-        distinct = words.dictionary_encode()
-        used, a, b = distinct.indices.to_numpy(), self.a.encode(distinct.dictionary), self.b.encode(distinct.dictionary)
+        used = self._learn(words)
+        a, b = self._encoded
         faithful[owners[~(a.faithful & b.faithful)[used]]] = False
         used, owners = used[faithful[owners]], owners[faithful[owners]]
         return _side(self.a, a, used, owners), _side(self.b, b, used, owners)
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode those of the words that are new, and return the number of each among all that are known."""
+        if self._words.nbytes > _SLICES_OF_KNOWN_WORDS * self.slice_bytes:
+            self._forget_words()
+        known, merged = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words, new = merged.dictionary, merged.dictionary[known:]
+        self._encoded = [so_far.followed_by(side.encode(new)) for so_far, side in zip(self._encoded, (self.a, self.b))]
+        return merged.indices[known:].to_numpy()
+
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._encoded = [side.encode(self._words) for side in (self.a, self.b)]
+
 
 def _slices(texts: pa.Array, limit: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """The words of the texts, each text with a space before it, in slices. With each word comes its text's number."""

@@ -6,6 +6,7 @@ with it, so executors need no copy of the file.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from candlehouse.llm.texts import offsets_of, sizes_of
 
 _SPACE = 0x20
 _SPACE_MARK = "\u2581"
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 256
 
 # The first bytes of the characters that are white space: ASCII's, and those of U+0085 to U+3000 in UTF-8.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -38,6 +39,10 @@ class Encoded(NamedTuple):
     bounds: np.ndarray
     faithful: np.ndarray
 
+    def followed_by(self, more: "Encoded") -> "Encoded":
+        shifted = more._replace(bounds=more.bounds[1:] + len(self.ids))
+        return Encoded(*map(np.concatenate, zip(self, shifted)))
+
 
 class Vocabulary(ABC):
     """Token ``i`` stands for the bytes ``tokens[i]``, which are ``sizes[i]`` many."""
@@ -75,9 +80,9 @@ class ByteVocabulary(Vocabulary):
     def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # This is not part of what is sent to an executor, so it is set here.
         self._tokenizer.encode_special_tokens = True
-        parts = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
-        encoded = (self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False).ids for part in parts)
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        parts = (_listed(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL))
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([part])[0].ids for part in parts), np.int32)
         return ids, np.searchsorted(np.cumsum(self.sizes[ids]), offsets_of(sizes_of(words)), "right")
 
 
@@ -93,7 +98,7 @@ class PieceVocabulary(Vocabulary):
         return bytes.fromhex(piece[3:-1]) if self._model.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
 
     def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._model.encode([word[1:] for word in words.to_pylist()], num_threads=1)
+        encoded = self._model.encode([word[1:] for word in _listed(words)], num_threads=1)
         return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(list(map(len, encoded)))
 
 
@@ -101,3 +106,8 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     """The offsets in UTF-8 bytes of the spaces that follow no space and are not followed by white space."""
     spaces = 1 + np.flatnonzero(data[1:-1] == _SPACE)
     return spaces[(data[spaces - 1] != _SPACE) & ~_MAY_BE_BLANK[data[spaces + 1]]]
+
+
+def _listed(words: pa.Array) -> list[str]:
+    """This is many times faster than ``to_pylist``."""
+    return words.to_numpy(zero_copy_only=False).tolist()
