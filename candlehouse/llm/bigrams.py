@@ -4,7 +4,7 @@ A pair lives in the shard of its first word, the *context*. A context with too m
 several. Tasks count a block of text at a time, so a pair that is everywhere is shuffled once per block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlehouse.llm.packing import PARCELS, by_shard, opened, pack, parcels
+from candlehouse.llm.packing import PARCELS, opened, pack, parcels
+from candlehouse.llm.routing import Arrays, Route
 from candlehouse.llm.texts import blocks, hashes_of, offsets_of, sizes_of, words_of
 from candlehouse.session import freeing_shuffles, session_setting
 
@@ -34,6 +35,7 @@ class Layout(NamedTuple):
     shards: int
     busy: np.ndarray
     spreads: np.ndarray
+    fan_out: int
 
     def home(self, words: np.ndarray) -> np.ndarray:
         return words % self.shards
@@ -47,6 +49,13 @@ class Layout(NamedTuple):
     def busy_in(self, shard: int) -> np.ndarray:
         return self.busy[(shard - self.home(self.busy)) % self.shards < self.spreads]
 
+    def route(self, *handling: Callable) -> Route:
+        return Route(self.shards, self.fan_out, *handling)
+
+    def route_of_pairs(self, take: Callable, join: Callable) -> Route:
+        """For blocks that begin with words, contexts and dishes."""
+        return self.route(lambda block: self.shard_of(*block[:3]), take, join)
+
 
 class Shard(NamedTuple):
     """Sorted ``words``, and sorted pairs of places in them. The ``mean`` arrays build up over the sampled sweeps."""
@@ -62,7 +71,7 @@ class Shard(NamedTuple):
     mean_tables: np.ndarray
 
 
-def lay_out(texts: DataFrame, shard_bytes: int) -> Layout:
+def lay_out(texts: DataFrame, shard_bytes: int, fan_out: int) -> Layout:
     """Size the shards, and find in a sample the words that would fill over a quarter of one. Those are few."""
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     shards = max(-(-size // shard_bytes), texts.sparkSession.sparkContext.defaultParallelism)
@@ -71,12 +80,13 @@ def lay_out(texts: DataFrame, shard_bytes: int) -> Layout:
     spread = F.least(F.ceil(4 * shards * F.count("*") / max(words.count(), 1)), F.lit(shards))
     rows = words.groupBy("word").agg(spread.alias("spread")).where(F.col("spread") > 1).collect()
     busy = hashes_of(pa.array([row.word or _BOUNDARY for row in rows], pa.string())).view(np.int64)
-    return Layout(shards, np.sort(busy), np.array([row.spread for row in rows], np.int64)[busy.argsort()])
+    return Layout(shards, np.sort(busy), np.array([row.spread for row in rows], np.int64)[busy.argsort()], fan_out)
 
 
 def count_shards(texts: DataFrame, layout: Layout, discount: float) -> DataFrame:
     """A row for every shard, even an empty one. Its pairs start with about the tables that this discount gives."""
-    counted = texts.mapInArrow(partial(_count_pairs, layout=layout), PARCELS)
+    route = layout.route_of_pairs(_take_counts, joined_pairs)
+    counted = route.deliver(texts.mapInArrow(partial(_count_pairs, route=route), PARCELS))
     nothing = F.lit(pack(*np.zeros((4, 0), np.int64))).alias("payload")
     every = texts.sparkSession.range(layout.shards).select(F.col("id").cast("int").alias("shard"), nothing)
 
@@ -124,16 +134,26 @@ def narrowed(words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> tup
     return words[used.dictionary.to_numpy()], *np.split(used.indices.to_numpy(), 2)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def joined_pairs(contents: Sequence[Arrays]) -> Arrays:
+    """The pairs of several parcels over one list of words, with their further arrays end to end."""
+    vocabularies, contexts, dishes, *others = zip(*contents)
+    words = pa.array(np.concatenate(vocabularies)).dictionary_encode()
+    origins = np.repeat(offsets_of(list(map(len, vocabularies)))[:-1], list(map(len, contexts)))
+    places = (words.indices.to_numpy()[origins + np.concatenate(each)] for each in (contexts, dishes))
+    return [words.dictionary.to_numpy(), *places, *map(np.concatenate, others)]
+
+
+def _take_counts(block: Arrays, at: np.ndarray) -> Arrays:
+    words, contexts, dishes, counts = block
+    return *narrowed(words, contexts[at], dishes[at]), counts[at]
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(sizes_of(batch["text"]), BLOCK_BYTES):
             words, contexts, dishes, _ = pairs_of(batch["text"][block])
             keys, counts = np.unique(contexts.astype(np.int64) << 32 | dishes, return_counts=True)
-            contexts, dishes, counts = keys >> 32, keys & 0xFFFFFFFF, counts.astype(np.int32)
-            dealt = by_shard(layout.shard_of(words, contexts, dishes))
-            yield from parcels(
-                (shard, pack(*narrowed(words, contexts[at], dishes[at]), counts[at])) for shard, at in dealt
-            ).to_batches()
+            yield from route.send([words, keys >> 32, keys & 0xFFFFFFFF, counts.astype(np.int32)]).to_batches()
 
 
 def _merged(table: pa.Table, busy: np.ndarray, discount: float) -> Shard:

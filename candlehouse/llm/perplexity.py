@@ -4,9 +4,9 @@ Each word has a restaurant of the words that follow it. Every table in one sends
 share, whose own parent is uniform over the vocabulary and one unknown word. Gibbs sweeps resample the seating, and a
 prediction uses every restaurant's probabilities averaged over the sweeps after the burn-in.
 
-No count or word is pruned, and nothing that grows with the vocabulary is broadcast or collected. Restaurants live in
-shards, a busy one in several. In a sweep, each shard reports its tables to every word's home shard, which reseats the
-word in the parent and answers with the totals. All dishes then move at once, each given the totals of the sweep before.
+No count or word is pruned. Restaurants live in shards, a busy one in several, and the driver learns only which words
+are busy. In a sweep, each shard reports its tables to every word's home shard, which reseats the word in the parent and
+answers with the totals. All dishes then move at once, each given the totals of the sweep before.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end. They are told apart by a
 64-bit hash. A null or blank text is just an end. With no training text, every token is unknown and has probability one.
@@ -15,9 +15,10 @@ figures add up. A very long text is counted and scored whole, in memory some ten
 gives no scores. Other columns play no part.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -32,13 +33,15 @@ from candlehouse.llm.bigrams import (
     Shard,
     count_shards,
     find,
+    joined_pairs,
     lay_out,
     lean_jobs,
     narrowed,
     pairs_of,
     shard_row,
 )
-from candlehouse.llm.packing import PARCELS, by_shard, opened, pack, parcels
+from candlehouse.llm.packing import PARCELS, opened
+from candlehouse.llm.routing import FAN_OUT, Arrays, Route
 from candlehouse.llm.seating import Seating, mixed
 from candlehouse.llm.stirling import MAX_DISCOUNT
 from candlehouse.llm.texts import blocks, offsets_of, sizes_of, whole_text
@@ -75,6 +78,7 @@ def fit_language_model(
     burn_in: int = BURN_IN,
     samples: int = SAMPLES,
     shard_bytes: int = SHARD_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Count every pair of tokens in ``text``, and sample the seating.
 
@@ -83,7 +87,7 @@ def fit_language_model(
     if not (0 <= discount <= MAX_DISCOUNT and strength > 0 and burn_in >= 0 and samples > 0):
         raise ValueError(f"the discount must be from 0 to {MAX_DISCOUNT}, and the strength and the samples positive")
     spark, texts = docs.sparkSession, docs.select(whole_text("text").alias("text"))
-    sampler = _Sampler(lay_out(texts, shard_bytes), discount, strength)
+    sampler = _Sampler(lay_out(texts, shard_bytes, max(fan_out, 2)), discount, strength)
     with lean_jobs(spark), RunFolder(spark, "seating") as run:
         state = run.stage(count_shards(texts, sampler.layout, discount))
         parent, unknown = _Parent(0, 0, 0), 0.0
@@ -106,7 +110,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     layout, figures = model.layout, partial(_figures, model=replace(model, shards=None))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), whole_text("text"))
-    tokens = texts.toDF("doc_id", "text").mapInArrow(partial(_deal_tokens, layout=layout), PARCELS)
+    outward = layout.route_of_pairs(_take_tokens, _join_tokens)
+    homeward = layout.route(lambda block: (block[0] * 0x5851F42D4C957F2D >> 32) % layout.shards)
+    tokens = outward.deliver(texts.toDF("doc_id", "text").mapInArrow(partial(_deal_tokens, route=outward), PARCELS))
     # A shard with a very common pair gets several lanes, each with a copy of the shard and part of the documents.
     lanes = F.ceil(F.col("tokens") * layout.shards / (2 * model.tokens + 1)).cast("int")
     widths = model.shards.select("shard", F.greatest(lanes, F.lit(1)).alias("lanes"))
@@ -115,9 +121,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.greatest(lanes, F.lit(1)) - 1)))
 
     def score_shard(state: pa.Table, dealt: pa.Table) -> pa.Table:
-        ids, *shares = _summed(figures(Shard(*next(opened(state))), dealt))
-        homes = by_shard((ids * 0x5851F42D4C957F2D >> 32) % layout.shards)
-        return parcels((home, pack(ids[at], *(share[at] for share in shares))) for home, at in homes)
+        return homeward.send(_summed(figures(Shard(*next(opened(state))), dealt)))
 
     def add_up(table: pa.Table) -> pa.Table:
         return pa.table(_summed(opened(table)), ["doc_id", *_FIGURES])
@@ -125,7 +129,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shares = copies.groupBy("shard", "lane").cogroup(tokens.groupBy("shard", "lane")).applyInArrow(score_shard, PARCELS)
     columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     with lean_jobs(docs.sparkSession):
-        sums = stage(shares.groupBy("shard").applyInArrow(add_up, columns))
+        sums = stage(homeward.deliver(shares).groupBy("shard").applyInArrow(add_up, columns))
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return sums.withColumns({"doc_id": F.nullif("doc_id", F.lit(_NO_ID)), "perplexity": perplexity})
 
@@ -144,6 +148,8 @@ class _Sampler:
     def __init__(self, layout: Layout, discount: float, strength: float):
         self.layout, self.discount, self.strength = layout, discount, strength
         self.seating = Seating(discount)
+        # An entry of either begins with the reporting shard and the word's place in it. In a report, the word follows.
+        self.reports, self.replies = layout.route(lambda block: layout.home(block[2])), layout.route(itemgetter(0))
 
     def unknown(self, parent: _Parent) -> float:
         """What the parent restaurant gives any one word through a new table."""
@@ -154,25 +160,21 @@ class _Sampler:
         """For each shard and each of its words, the totals over all shards. Further columns add up to a ``_Parent``."""
 
         def answer(key: tuple, table: pa.Table) -> pa.Table:
-            senders, words, *figures = zip(*opened(table))
-            distinct, places = np.unique(np.concatenate(words), return_inverse=True)
-            sums = (np.bincount(places, np.concatenate(each)).astype(np.int64) for each in figures)
-            counts, restaurant_tables, customers = sums
+            senders, asked, words, *figures = self.reports.join(list(opened(table)))
+            distinct, places = np.unique(words, return_inverse=True)
+            counts, restaurant_tables, customers = (np.bincount(places, each).astype(np.int64) for each in figures)
             tables = np.minimum(customers, 1)
             if sweep:
                 opening = np.full(len(distinct), self.strength + self.discount * max(before.tables - 1, 0))
                 uniform = np.full(len(distinct), 1 / (before.vocabulary + 1))
                 tables = self.seating.draw(customers, opening, uniform, mixed(distinct, 2 * sweep))
             totals = counts, restaurant_tables, customers, tables
-            replies = parcels(
-                (int(sender[0]), pack(np.array([key[0].as_py()]), *(total[at] for total in totals)))
-                for sender, at in zip(senders, np.split(places, offsets_of([len(each) for each in words])[1:]))
-            )
+            replies = self.replies.send([senders, asked, *(total[places] for total in totals)])
             for name, total in zip(_Parent._fields, (np.count_nonzero(counts), customers.sum(), tables.sum())):
                 replies = replies.append_column(name, pa.array(np.where(np.arange(len(replies)) == 0, total, 0)))
             return replies
 
-        reports = state.select("shard", "payload").mapInArrow(self._report, PARCELS)
+        reports = self.reports.deliver(state.select("shard", "payload").mapInArrow(self._report, PARCELS))
         return reports.groupBy("shard").applyInArrow(answer, f"{PARCELS}, vocabulary long, customers long, tables long")
 
     def reseat_contexts(
@@ -182,9 +184,9 @@ class _Sampler:
 
         def sweep_shard(key: tuple, own: pa.Table, replies: pa.Table) -> pa.Table:
             shard = Shard(*next(opened(own)))
-            totals, asked = np.zeros((4, len(shard.words)), np.int64), dict(by_shard(self.layout.home(shard.words)))
-            for home, *figures in opened(replies):
-                totals[:, asked[home[0]]] = figures
+            totals = np.zeros((4, len(shard.words)), np.int64)
+            for _, asked, *figures in opened(replies):
+                totals[:, asked] = figures
             counts, restaurant_tables, customers, tables = totals
             shared = (customers - self.discount * tables) / (self.strength + parent.customers) + self.unknown(parent)
             shard.mean_restaurant_tables[:] += weight * restaurant_tables
@@ -197,7 +199,8 @@ class _Sampler:
                 shard.tables[:] = self.seating.draw(shard.customers, opening, shared[shard.dishes], seeds)
             return shard_row(key[0].as_py(), shard)
 
-        return state.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(sweep_shard, SHARD_ROWS)
+        delivered = self.replies.deliver(answers.select("shard", "payload"))
+        return state.groupBy("shard").cogroup(delivered.groupBy("shard")).applyInArrow(sweep_shard, SHARD_ROWS)
 
     def _report(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tell each word's home its customers and tables here as a context, and its tables as a dish."""
@@ -205,22 +208,27 @@ class _Sampler:
             for number, arrays in zip(batch["shard"].to_pylist(), opened(batch)):
                 shard = Shard(*arrays)
                 sums = (shard.contexts, shard.customers), (shard.contexts, shard.tables), (shard.dishes, shard.tables)
-                figures = [shard.words, *(np.bincount(*each, len(shard.words)).astype(np.int64) for each in sums)]
-                yield from parcels(
-                    (home, pack(np.array([number]), *(figure[at] for figure in figures)))
-                    for home, at in by_shard(self.layout.home(shard.words))
-                ).to_batches()
+                figures = (np.bincount(*each, len(shard.words)).astype(np.int64) for each in sums)
+                places = np.arange(len(shard.words), dtype=np.int32)
+                yield from self.reports.send([np.full_like(places, number), places, shard.words, *figures]).to_batches()
 
 
-def _deal_tokens(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def _deal_tokens(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(sizes_of(batch["text"]), BLOCK_BYTES):
-            words, contexts, dishes, rows = pairs_of(batch["text"][block])
-            ids, dealt = batch["doc_id"][block].to_numpy(), []
-            for shard, at in by_shard(layout.shard_of(words, contexts, dishes)):
-                present, sizes = np.unique(rows[at], return_counts=True)
-                dealt.append((shard, pack(*narrowed(words, contexts[at], dishes[at]), ids[present], sizes)))
-            yield from parcels(dealt).to_batches()
+            yield from route.send([*pairs_of(batch["text"][block]), batch["doc_id"][block].to_numpy()]).to_batches()
+
+
+def _take_tokens(block: Arrays, at: np.ndarray) -> Arrays:
+    """In a parcel, a document's tokens follow each other, and it has its id and their number."""
+    words, contexts, dishes, rows, ids = block
+    present, sizes = np.unique(rows[at], return_counts=True)
+    return *narrowed(words, contexts[at], dishes[at]), ids[present], sizes
+
+
+def _join_tokens(contents: Sequence[Arrays]) -> Arrays:
+    *pairs, ids, sizes = joined_pairs(contents)
+    return *pairs, np.repeat(np.arange(len(ids)), sizes), ids
 
 
 def _figures(shard: Shard, dealt: pa.Table, model: LanguageModel) -> Iterator[list[np.ndarray]]:

@@ -9,9 +9,10 @@ import pytest
 
 from candlehouse.llm import stirling
 from candlehouse.llm.bigrams import Shard
-from candlehouse.llm.packing import pack, unpack
+from candlehouse.llm.packing import PARCELS, pack, unpack
 from candlehouse.llm.perplexity import DISCOUNT, STRENGTH, fit_language_model, score_texts
 from candlehouse.llm.queries import language_model_scores
+from candlehouse.llm.routing import Route
 from candlehouse.llm.seating import LISTED, Seating
 from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
 
@@ -36,6 +37,20 @@ def test_arrays_survive_packing():
         assert before.dtype == after.dtype and np.array_equal(before, after)
 
 
+def test_parcels_grow_with_the_data_and_not_with_blocks_times_shards(spark):
+    route = Route(60, 4, lambda block: block[0] % 60)
+
+    def send(batches):
+        for block in (number for batch in batches for number in batch["id"].to_pylist()):
+            yield from route.send([np.arange(120 * block, 120 * (block + 1))]).to_batches()
+
+    sent = spark.range(100).mapInArrow(send, PARCELS)
+    delivered = [(row.shard, *unpack(row.payload)) for row in route.deliver(sent).collect()]
+    assert sent.count() == 100 * 4 and len(delivered) <= 100 * 4
+    assert all(set(values % 60) == {shard} for shard, values in delivered)
+    assert sorted(np.concatenate([values for _, values in delivered])) == list(range(12_000))
+
+
 def test_tables_are_drawn_as_enumerating_all_seatings_says():
     discount, opening, parent, customers = 0.6, 2.0, 0.3, 5
     weights = np.zeros(customers + 1)
@@ -114,7 +129,8 @@ def scores_by_reseating_one_customer_at_a_time(training, texts, sweeps=300):
 def test_scores_agree_with_a_plain_sampler_and_do_not_depend_on_the_shards(spark):
     training = [*(prose(seed, 25) for seed in range(6)), *["the river is green"] * 15]
     texts = [training[0], training[-1], prose(9, 25), "the river is unheard of"]
-    models = [fit_language_model(documents(spark, training), shard_bytes=size) for size in (10**6, 25)]
+    layouts = [{}, {"shard_bytes": 25, "fan_out": 7}]
+    models = [fit_language_model(documents(spark, training), **layout) for layout in layouts]
     few, many = ([row.score for row in sorted(score_texts(documents(spark, texts), each).collect())] for each in models)
     assert models[0].layout.shards != models[1].layout.shards and few == pytest.approx(many, rel=1e-12)
     assert few == pytest.approx(scores_by_reseating_one_customer_at_a_time(training, texts), rel=0.03)
