@@ -34,11 +34,6 @@ def accounted_rows(log: DataFrame, added: Mapping[str, DataType]) -> DataFrame:
     return archive_rows(with_extras(classify(log), added), *added, "partition", "offset", "reject_reason")
 
 
-def message_rows(log: DataFrame, added: Mapping[str, DataType]) -> DataFrame:
-    """The archive row of each well-formed message, with the ``added`` columns."""
-    return accounted_rows(log, added).where(F.col("reject_reason").isNull()).select(*ARCHIVE.names, *added)
-
-
 def by_trading_date(archive: DataFrame) -> DataFrame:
     """Re-date archive rows by their end time in Seoul. Rows with no readable end keep their date."""
     parts = {name: F.coalesce(part, F.col(name)) for name, part in date_parts("_date").items()}

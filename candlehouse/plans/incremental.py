@@ -4,9 +4,11 @@ import json
 import logging
 from collections.abc import Mapping
 
-from candlehouse.operators.layout import message_rows
+from candlehouse.operators.layout import accounted_rows
+from candlehouse.plans.replays import Replay
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.log import LogSource, OffsetRange
+from candlehouse.sources.marks import Mark
 from candlehouse.storage import Files
 
 logger = logging.getLogger(__name__)
@@ -17,7 +19,7 @@ class IncrementalArchiver:
 
     Every run has a numbered folder there. It records the positions that it will reach before it appends,
     and marks itself done after. A run that was cut short is finished first, with its own offsets, by
-    whichever run comes next.
+    whichever run comes next. That includes one whose read ended before those offsets.
     """
 
     def __init__(self, source: LogSource, topic: str, archive: Archive, progress_path: str):
@@ -52,16 +54,17 @@ class IncrementalArchiver:
         return self._positions(self._last_run())
 
     def _append(self, number: int, held: Mapping[int, OffsetRange]) -> int:
-        starts, ranges = self._positions(number - 1), []
+        starts, marks = self._positions(number - 1), []
         for partition, end in self._positions(number).items():
             earliest = held[partition].low if partition in held else end
             start = starts.get(partition, earliest)
             if start < min(earliest, end):
                 logger.warning("topic %s, partition %d: offsets from %d expired unread", self.topic, partition, start)
             if max(start, earliest) < end:
-                ranges.append(OffsetRange(partition, max(start, earliest), end))
-        rows = message_rows(self.source.read(self.topic, ranges), self.archive.added)
-        added = self.archive.append_once(rows, receipt=self._folder(number))
+                marks.append(Mark(partition, max(start, earliest), end))
+        read = Replay(self.source, self.topic, marks, pinned=True)
+        rows = accounted_rows(read.messages(), self.archive.added)
+        added = self.archive.append_once(rows, receipt=self._folder(number), vet=read.verify)
         self._files.touch(f"{self._folder(number)}/done")
         logger.info("topic %s, run %d: appended %d rows", self.topic, number, added)
         return added

@@ -99,13 +99,14 @@ def archive_verified_runs(source: LogSource, marks: DataFrame, topic: str, archi
 
 
 def archive_to_store(
-    spark: SparkSession, source: LogSource, topic: str, store: ObjectStore, path: str
+    spark: SparkSession, source: LogSource, topic: str, store: ObjectStore, path: str, *other_paths: str
 ) -> tuple[StoreAccess, int, int]:
     """The main job under a store's settings, which hold for the bucket of ``path`` alone and end with the job.
 
+    Name the log or the shared folder among ``other_paths`` if it lies in another bucket of the same store.
     Returns the settings that were in force for the write, and the rows and folders read back.
     """
-    with store.in_force(spark, path):
+    with store.in_force(spark, path, *other_paths):
         archive = Archive(spark, path)
         archive_topic(source, topic, archive)
         return StoreAccess.of(spark, path), *size_of(archive.read())

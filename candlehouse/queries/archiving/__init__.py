@@ -15,7 +15,13 @@ from candlehouse.operators.layout import accounted_rows
 from candlehouse.plans import ingest, republish
 from candlehouse.plans.incremental import IncrementalArchiver
 from candlehouse.plans.replays import Replay
-from candlehouse.queries.targets import new_archive, new_published_archive, published, stored_archive
+from candlehouse.queries.targets import (
+    new_archive,
+    new_catalogued_archive,
+    new_published_archive,
+    published,
+    stored_archive,
+)
 from candlehouse.schemas import BOOLEAN, INT, LONG, POSITION, STRING, TIMESTAMP, schema_of
 from candlehouse.session import small_table
 from candlehouse.sources.archive import Archive
@@ -35,8 +41,11 @@ EXAMPLE_STORES = (
 
 
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: replay the feed, skip what cannot be read, and replace the archive with the rest."""
-    archive = new_archive(RunFolder(spark, "archive_topic"))
+    """The main job: replay the feed, skip what cannot be read, and replace the archive with the rest.
+
+    The result is read through the catalog, so a filter on it decides which folders are listed at all.
+    """
+    archive = new_catalogued_archive(RunFolder(spark, "archive_topic"))
     ingest.archive_topic(Tables(spark, data_dir).log, FEED_TOPIC, archive)
     return archive.read()
 

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from candlehouse.sources.archive import Archive
-from candlehouse.sources.catalog import PublishedArchive
+from candlehouse.sources.catalog import CataloguedArchive, PublishedArchive
 from candlehouse.sources.tables import Tables
 from candlehouse.storage import RunFolder, write_table
 
@@ -15,6 +15,11 @@ def new_archive(run: RunFolder) -> Archive:
     return Archive(run.spark, run.path("archive"))
 
 
+def new_catalogued_archive(run: RunFolder) -> CataloguedArchive:
+    """An archive that holds nothing yet, and gets a new name in the session's catalog when it is first used."""
+    return CataloguedArchive(run.spark, run.path("archive"), f"candles_{uuid.uuid4().hex}")
+
+
 def new_published_archive(run: RunFolder) -> PublishedArchive:
     """An archive without a version yet, under a new name in the session's catalog."""
     return PublishedArchive(run.spark, run.path("archive"), f"candles_{uuid.uuid4().hex}")

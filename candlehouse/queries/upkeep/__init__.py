@@ -3,10 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlehouse.operators.inventory import manifest
 from candlehouse.plans import upkeep
-from candlehouse.queries.targets import new_archive, published, stored_archive
+from candlehouse.queries.targets import new_archive, new_catalogued_archive, published, stored_archive
 from candlehouse.sources.tables import Tables
 from candlehouse.storage import RunFolder
 
@@ -18,6 +19,13 @@ def stock_day_candles(
     return stored_archive(RunFolder(spark, "stock_day"), Tables(spark, data_dir)).read_stock_day(stock_code, day)
 
 
+def stock_history(spark: SparkSession, data_dir: str, stock_code: str = "000417") -> DataFrame:
+    """One stock's candles of all days. The catalog knows its folders, so those of other stocks are never listed."""
+    archive = new_catalogued_archive(RunFolder(spark, "stock_history"))
+    archive.replace(Tables(spark, data_dir).archive, allow_empty=True)
+    return archive.read().where(F.col("stock_code") == stock_code)
+
+
 def upsert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive after merging in the backfilled and corrected records."""
     tables, run = Tables(spark, data_dir), RunFolder(spark, "backfill")

@@ -50,13 +50,13 @@ class ArchiveAppender(StreamJob):
         self._this_run = Counts()
 
     def plan(self, log: DataFrame) -> DataFrame:
-        return accounted_rows(log, self.archive.added)
+        return log.select("partition", "offset", "value")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         # The entry comes last, so it also says that all the batch's rows have landed.
         if not self.ledger.has(batch_id):
-            tallies, receipt = [], self.receipt("archive")
-            self.archive.append_once(batch, receipt, batch_id, vet=lambda staged: tallies.extend(tallies_of(staged)))
+            rows, tallies, receipt = accounted_rows(batch, self.archive.added), [], self.receipt("archive")
+            self.archive.append_once(rows, receipt, batch_id, vet=lambda staged: tallies.extend(tallies_of(staged)))
             self.ledger.record(batch_id, tallies)
         self._this_run = Counts.total([self._this_run, self.ledger.counts(batch_id)])
 

@@ -26,7 +26,9 @@ from candlehouse.sources.folders import FolderTable
 from candlehouse.storage import Files, RunFolder, write_table
 from candlehouse.streaming.job import AggregationJob, StreamJob
 
-_LATEST = schema_of(stock_code=STRING, candle=STRING, bar_end=TIMESTAMP, **PRICE_TYPES)
+PRICE_BUCKETS = 8
+
+_LATEST = schema_of(stock_code=STRING, candle=STRING, bar_end=TIMESTAMP, **PRICE_TYPES, bucket=INT)
 _MINUTES = schema_of(stock_code=STRING, bar_end=TIMESTAMP, **PUBLICATION_TYPES, **PRICE_TYPES, date=DATE, hour=INT)
 _HOURS = schema_of(stock_code=STRING, hour_end=TIMESTAMP, **PRICE_TYPES, minutes=LONG, date=DATE, hour=INT)
 _ALERTS = schema_of(
@@ -40,16 +42,25 @@ def sound_candles(log: DataFrame, *labels: str) -> DataFrame:
 
 
 class LatestPrices(AggregationJob):
-    """Each stock's newest candle of each width. A correction to an older window never displaces a newer one."""
+    """Each stock's newest candle of each width. A correction to an older window never displaces a newer one.
+
+    Stocks are hashed into ``buckets`` folders for each width, and a batch rewrites only those in which a price changed.
+    A table must keep the number of buckets that it began with.
+    """
 
     key = ("stock_code", "candle")
 
-    def __init__(self, spark: SparkSession, path: str, checkpoint: str, topic: str):
+    def __init__(self, spark: SparkSession, path: str, checkpoint: str, topic: str, buckets: int = PRICE_BUCKETS):
         super().__init__(spark, checkpoint, topic)
-        self.table = FolderTable(spark, path, _LATEST, ["candle"])
+        self.table = FolderTable(spark, path, _LATEST, ["candle", "bucket"])
+        self.buckets = buckets
 
     def plan(self, log: DataFrame) -> DataFrame:
-        return latest(sound_candles(log, ONE_MINUTE, FIVE_MINUTES), self.key, ["bar_end", *PUBLICATION_ORDER], PRICES)
+        newest = latest(sound_candles(log, ONE_MINUTE, FIVE_MINUTES), self.key, ["bar_end", *PUBLICATION_ORDER], PRICES)
+        return newest.withColumn("bucket", F.pmod(F.xxhash64("stock_code"), F.lit(self.buckets)))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("bucket")
 
 
 class HourlyBars(StreamJob):

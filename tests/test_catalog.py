@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from candlehouse import __main__ as command
 from candlehouse.errors import EmptyInputError, SettingsError, VersionError
 from candlehouse.plans import upkeep
+from candlehouse.queries.archiving import archive_topic
 from candlehouse.schemas import ARCHIVE, CANDLE_KEY, LONG
 from candlehouse.settings import Settings
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.catalog import CataloguedArchive, PublishedArchive
-from tests.builders import archive_row, at, deliver, frame, messages, payload
+from tests.builders import archive_row, at, data_folder, deliver, frame, messages, payload
 from tests.comparing import assert_rows, rows_of
 
 OLD = [archive_row(code, at(5, days), 1.0) for code in ("000100", "000200") for days in range(3)]
@@ -124,6 +125,12 @@ def test_a_filtered_read_lists_only_the_folders_that_it_needs(spark, published):
     assert files_listed_by(spark, lambda: assert_rows(plain.read().where(ONE_FOLDER), OLD[-1:])) == len(OLD)
 
 
+def test_the_result_of_the_main_job_is_listed_only_as_far_as_it_is_used(spark, tmp_path):
+    sent = [payload(code, at(5, days), 1.0) for code in ("000100", "000200") for days in range(3)]
+    archived = archive_topic(spark, data_folder(tmp_path, candle_log=messages(sent)))
+    assert files_listed_by(spark, lambda: assert_rows(archived.where(ONE_FOLDER), OLD[-1:])) == 1
+
+
 @pytest.mark.parametrize("write", ["replace", "append"])
 def test_odd_folder_values_survive_the_catalog(spark, tmp_path, name, rows, write):
     codes = ["000100", "100", "000100 ", "a", "A", "a/b", "%41", "x=y:z", "it's", "\\", "${x}", "NULL", "종목", None]

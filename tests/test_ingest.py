@@ -155,9 +155,9 @@ def test_an_interrupted_incremental_run_is_finished_by_the_next(spark, tmp_path,
     log = deliver(spark, tmp_path / "log", messages(priced(1, 1, 3)))
     archiver, append = IncrementalArchiver(log, "candles", archive, str(tmp_path / "progress")), archive.append_once
 
-    def crash(rows, receipt):
+    def crash(rows, receipt, vet):
         if rows_landed:
-            append(rows, receipt)
+            append(rows, receipt, vet=vet)
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):

@@ -9,6 +9,7 @@ import pytest
 from candlehouse.errors import IncompleteReadError
 from candlehouse.operators.layout import accounted_rows
 from candlehouse.plans import ingest
+from candlehouse.plans.incremental import IncrementalArchiver
 from candlehouse.plans.replays import Replay
 from candlehouse.schemas import ARCHIVE, LONG, MARKS
 from candlehouse.sources.archive import Archive
@@ -103,6 +104,15 @@ def test_messages_that_arrive_after_the_read_do_not_make_it_complete(spark, tmp_
         read.verify(staged)
 
 
+def test_an_incremental_run_that_falls_short_skips_no_offset(spark, tmp_path, archive, broker):
+    progress = str(tmp_path / "progress")
+    with pytest.raises(IncompleteReadError):
+        IncrementalArchiver(broker([0, 1], (0, 2)), "candles", archive, progress).run()
+    assert archive.read().count() == 1
+    caught_up = deliver(spark, tmp_path / "log", messages([payload()] * 2, 2, partition=1))
+    assert IncrementalArchiver(caught_up, "candles", archive, progress).run() == 7
+
+
 def test_a_short_night_fails_alone(spark, tmp_path, archive, caplog):
     log = deliver(spark, tmp_path / "log", messages([payload(), payload(), b"{"], 5))
     nights = [[(0, 3, 6), (1, None, 4)], [(0, 5, 8), (1, 0, 1)], [(0, 7, 8), (1, 2, 2)], [(0, 5, 8)]]

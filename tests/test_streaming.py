@@ -13,7 +13,7 @@ from candlehouse.streaming.archiving import ArchiveAppender, ArchiveUpserter, Di
 from candlehouse.streaming.closing import FinalCandles
 from candlehouse.streaming.monitoring import FeedSessions, IngestHealth
 from candlehouse.streaming.prices import HourlyBars, LatestPrices, PriceAlerts
-from tests.builders import archive_row, at, data_folder, deliver, file_names, message, payload
+from tests.builders import archive_row, at, data_folder, deliver, file_names, message, messages, payload
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.odd_data import odd_tables
 
@@ -84,6 +84,15 @@ def test_an_older_version_that_comes_later_rewrites_nothing(spark, tmp_path):
     assert file_names(job.archive.path) == written
 
 
+def test_a_new_price_rewrites_only_its_own_bucket(spark, tmp_path):
+    job, codes = LatestPrices(spark, *places(tmp_path), "candles"), [f"{number:06d}" for number in range(20)]
+    job.catch_up(deliver(spark, tmp_path / "log", messages(map(payload, codes))))
+    before = file_names(job.table.path)
+    result = job.catch_up(deliver(spark, tmp_path / "log", [message(payload(codes[0], at(10), 7.0), 20)]))
+    assert_rows(result.select("stock_code", "open"), zip(codes, [7.0] + [100.0] * 19))
+    assert len(before) > 4 and len(before - file_names(job.table.path)) == 1
+
+
 def test_a_candle_is_published_once_when_the_clock_passes_its_deadline(spark, tmp_path):
     job = FinalCandles(spark, *places(tmp_path), "candles")
 
