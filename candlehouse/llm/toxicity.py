@@ -1,71 +1,61 @@
 """Classify toxic text by compression distance, with one Zstandard dictionary for toxic text and one for ordinary text.
 
-Every window of a text is compressed with both. One that comes out shorter with the toxic dictionary, by a calibrated
-number of bytes, is flagged, and a logistic curve turns a document's flagged windows into a probability.
-
-An insult is a few bytes in a hundred, which is less than what chance matches with any dictionary save. So a text is
-first rewritten with a fixed-width code for each word and one for its stem. Only whole codes then match, and each match
-saves alike. For the same reason a dictionary is trained to hold what sets its class apart, not what is frequent in it.
-Where toxic texts are ordinary ones with insults added, nothing sets the ordinary class apart and its dictionary stays
-empty. The comparison then amounts to looking for the learned words.
+Each dictionary is trained on its own class alone, and every window of a text is compressed with both. Everyday words
+are in both and save nothing. A window that comes out shorter with the toxic dictionary, by a margin, is flagged, and a
+logistic curve turns a document's flagged windows into a probability. The width of a window, the sizes of the
+dictionaries, the margin and the curve are all calibrated by cross-validation.
 
 A null or blank text has no window, and is scored like any text without a flag. Equal texts get equal scores. Unless
-both labels occur, every score is the smoothed share of toxic examples. A very long text is scored in slices of two
-megabytes, each with windows of its own. An empty table gives an empty one. Only ``text`` is an input. Other columns
-pass through, unless an output column of that name replaces them.
+both labels occur, every score is the smoothed share of toxic examples. A very long text is scored a slice at a time. An
+empty table gives an empty one. Only ``text`` is an input. Other columns pass through, unless an output column of that
+name replaces them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlehouse.llm.dictionaries import commonest, compressed_lengths, dictionary_of, windows_of
 from candlehouse.llm.sampling import collect_by_label, labelled_texts
 from candlehouse.llm.texts import (
     BLOCK_BYTES,
+    Words,
     added_up,
     blocks,
     blockwise,
-    offsets_of,
-    pieces_of,
-    ranges,
     sigmoid,
     sizes_of,
     struct_of,
     whole_text,
     with_fields,
-    words_of,
 )
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 50_000
-MAX_TRAINING_BYTES = 24 * 2**20
+MAX_TRAINING_BYTES = 16 * 2**20
 
-WINDOW_WORDS = 32
-STEM_CHARS = 5
-DICTIONARY_CODES = 4096
-MIN_ODDS_RATIO = 8
+# What calibration chooses from. Sizes count windows, and the ordinary dictionary is always the larger.
+WIDTHS = (6, 7)
+ORDINARY_SIZES = (512, 1024, 2048, 4096, 8192)
+TOXIC_SIZES = (256, 512, 1024, 2048)
+MARGINS = (2, 3, 4, 5)
 
-_LEVEL = 3
-_MATCHING = {"strategy": zstandard.STRATEGY_DFAST, "window_log": 17, "hash_log": 17, "chain_log": 16, "min_match": 7}
-_CONTEXT_BITS = 16
-# Zstandard stores a block raw unless it saves some bytes, so each window starts with codes that always do.
-_LEAD_CODES = 4
-_MARGINS = range(1, 13)
+_FOLDS = 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A window is flagged if the ``toxic`` dictionary beats the ``ordinary`` one by ``margin`` bytes."""
+    """A window of ``width`` is flagged if the ``toxic`` dictionary beats the ``ordinary`` one by ``margin`` bytes."""
 
     ordinary: bytes
     toxic: bytes
+    width: int
     margin: int
     coefficients: np.ndarray
 
@@ -75,8 +65,9 @@ class ToxicityModel:
         return struct_of(score=scores, n_windows=windows, n_flagged=flagged)
 
     def _count_windows(self, texts: pa.Array) -> np.ndarray:
-        savings, rows = _savings(texts, self.ordinary, self.toxic)
-        return np.stack([np.bincount(each, minlength=len(texts)) for each in (rows[savings >= self.margin], rows)])
+        distinct, ids, rows = windows_of(texts, self.width)
+        flags = compressed_lengths(distinct, self.ordinary) - compressed_lengths(distinct, self.toxic) >= self.margin
+        return np.stack([np.bincount(each, minlength=len(texts)) for each in (rows[flags[ids]], rows)])
 
 
 def fit_toxicity(
@@ -89,31 +80,9 @@ def fit_toxicity(
     """Learn from whole documents of at most ``max_bytes`` in all, among at most ``max_rows`` rows of ``labels``.
 
     A document of over an eighth of ``max_bytes`` is not learned from, since a piece of it need not share its label.
-    The margin and the curve are calibrated on savings from dictionaries that have not seen the document in question.
     """
     sample = collect_by_label(labelled_texts(docs, labels, label, max_rows), max_bytes)
-    classes, totals = zip(*(sample.get(each, ([], 0)) for each in (0, 1)))
-    if not all(classes):
-        prior = np.log((totals[1] + 0.5) / (totals[0] + 0.5))
-        return ToxicityModel(*_dictionaries([], []), 1, np.array([prior, 0, 0, 0]))
-    contexts = [[_in_context(texts[fold::3]) for fold in range(3)] for texts in classes]
-    savings, rows, truth, weights = [], [], [], []
-    for fold in range(3):
-        dictionaries = _dictionaries(*(each[:fold] + each[fold + 1 :] for each in contexts))
-        for toxic, texts in enumerate(classes):
-            for block in _in_blocks(texts[fold::3]):
-                saved, row = _savings(block, *dictionaries)
-                savings.append(saved)
-                rows.append(row + len(truth))
-                truth += [toxic] * len(block)
-                weights += [totals[toxic] / len(texts)] * len(block)
-    savings, rows, truth, weights = np.concatenate(savings), np.concatenate(rows), np.array(truth), np.array(weights)
-    windows, fits = np.bincount(rows, minlength=len(truth)), {}
-    for margin in _MARGINS:
-        flagged = np.bincount(rows[savings >= margin], minlength=len(truth))
-        fits[margin] = _fit_logistic(_evidence(flagged, windows), truth, weights)
-    margin = min(fits, key=lambda each: fits[each][0])
-    return ToxicityModel(*_dictionaries(*contexts), margin, fits[margin][1])
+    return _calibrated(*zip(*(sample.get(each, ([], 0)) for each in (0, 1))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -123,82 +92,50 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     return assessed.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row for each lower-cased run of letters and digits, with its stem's code and its own, and its text's number."""
-    spaced = words_of(pc.utf8_lower(texts))
-    words = pieces_of(pc.split_pattern_regex(spaced.vocabulary, r"[^\pL\pN\pM]+"))
-    forms = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_CHARS), words.vocabulary
-    codes = [
-        np.fromiter((xxhash.xxh3_64_intdigest(each, seed) for each in form.cast(pa.binary()).to_pylist()), np.uint64)
-        for seed, form in enumerate(forms)
-    ]
-    bounds = offsets_of(np.bincount(words.rows, minlength=len(spaced.vocabulary)))
-    counts = np.diff(bounds)[spaced.ids]
-    by_word = np.stack(codes, axis=1) >> _CONTEXT_BITS
-    return by_word[words.ids[ranges(bounds[spaced.ids], counts)]], np.repeat(spaced.rows, counts)
-
-
-def _spelled(codes: np.ndarray) -> np.ndarray:
-    """Each code as eight bytes that all vary."""
-    return codes * np.uint64(0x9E3779B97F4A7C15)
-
-
-def _savings(texts: pa.Array, ordinary: bytes, toxic: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For every window: the bytes by which the toxic dictionary compresses it better, and its text's number."""
-    codes, rows = _coded(texts)
-    firsts = np.flatnonzero((np.arange(len(rows)) - np.searchsorted(rows, rows)) % WINDOW_WORDS == 0)
-    if not len(firsts):
-        return firsts, firsts
-    led = np.insert(_spelled(codes).ravel(), np.repeat(2 * firsts, _LEAD_CODES), 0)
-    bounds = 8 * np.append(2 * firsts + _LEAD_CODES * np.arange(len(firsts)), len(led))
-    windows = zstandard.BufferWithSegments(led.tobytes(), np.stack([bounds[:-1], np.diff(bounds)], axis=1).tobytes())
-    settings, sizes = zstandard.ZstdCompressionParameters.from_level(_LEVEL, **_MATCHING), []
-    for content in (ordinary, toxic):
-        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(compression_params=settings)
-        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-        frames = compressor.multi_compress_to_buffer(windows)
-        sizes.append(np.fromiter((len(frames[at]) for at in range(len(firsts))), np.int64))
-    return sizes[0] - sizes[1], rows[firsts]
-
-
-def _in_blocks(texts: Sequence[str]) -> list[pa.Array]:
-    array = pa.array(texts, pa.string())
-    return [array[block] for block in blocks(sizes_of(array), BLOCK_BYTES)]
-
-
-def _in_context(texts: Sequence[str]) -> np.ndarray:
-    """Each code followed by some bits of the word before it."""
-    found = [np.zeros(0, np.uint64)]
-    for block in _in_blocks(texts):
-        codes, _ = _coded(block)
-        found.append(_distinct(codes << _CONTEXT_BITS | np.roll(codes[:, 1:], 1, axis=0) % 2**_CONTEXT_BITS)[0])
-    return np.concatenate(found)
-
-
-def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(values, return_counts=True)
-
-
-def _dictionaries(ordinary: Sequence[np.ndarray], toxic: Sequence[np.ndarray]) -> tuple[bytes, bytes]:
-    """Fill each dictionary with the codes that are commoner in its class by far, and by more than chance allows.
-
-    A code counts once per word that it follows, so that a much copied document cannot pass off its words as typical.
-    """
-    pairs = (_distinct(np.concatenate([np.zeros(0, np.uint64), *each]))[0] for each in (ordinary, toxic))
-    tallies = [_distinct(each >> _CONTEXT_BITS) for each in pairs]
-    codes, _ = _distinct(np.concatenate([codes for codes, _ in tallies]))
-    counts = np.zeros((2, len(codes)))
-    for row, (own, times) in zip(counts, tallies):
-        row[np.searchsorted(codes, own)] = times
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    surprise = (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
-    rates, contents = counts / shares, []
-    for own, other in (rates, rates[::-1]):
-        typical = np.flatnonzero((own >= MIN_ODDS_RATIO * other) & (surprise >= np.log(len(codes) + 1)))
-        chosen = codes[typical[np.argsort(-surprise[typical], kind="stable")[:DICTIONARY_CODES]]]
-        contents.append(bytes([255] * 16) + _spelled(chosen).tobytes() + bytes([255] * 16))
-    return contents[0], contents[1]
+def _calibrated(classes: Sequence[list[str]], totals: Sequence[int]) -> ToxicityModel:
+    """The model of least loss, from ordinary and toxic texts that stand for these numbers of documents."""
+    if not all(classes):
+        nothing, prior = dictionary_of(pa.array([], pa.string())), np.log((totals[1] + 0.5) / (totals[0] + 0.5))
+        return ToxicityModel(nothing, nothing, WIDTHS[0], 1, np.array([prior, 0, 0, 0]))
+    texts, sizes = pa.array([*classes[0], *classes[1]], pa.string()), list(map(len, classes))
+    truth, weights = np.repeat([0, 1], sizes), np.repeat(np.divide(totals, sizes), sizes)
+    return min((each for width in WIDTHS for each in _candidates(texts, truth, weights, width)), key=itemgetter(0))[1]
+
+
+def _candidates(
+    texts: pa.Array, truth: np.ndarray, weights: np.ndarray, width: int
+) -> Iterator[tuple[float, ToxicityModel]]:
+    """Every model of one width, with its loss when each text meets dictionaries that were trained without it."""
+    vocabulary, ids, rows = _all_windows(texts, width)
+    toxic, folds = truth.astype(bool)[rows], rows % _FOLDS
+
+    def trained(seen: np.ndarray) -> dict[tuple[bool, int], bytes]:
+        ranked = {kind: commonest(ids[seen & (toxic == kind)], vocabulary) for kind in (False, True)}
+        choices = [*product([False], ORDINARY_SIZES), *product([True], TOXIC_SIZES)]
+        return {(kind, size): dictionary_of(ranked[kind][:size]) for kind, size in choices}
+
+    final = trained(np.ones(len(ids), bool))
+    lengths = {choice: np.zeros((_FOLDS, len(vocabulary)), np.int16) for choice in final}
+    for fold in range(_FOLDS):
+        met = np.flatnonzero(np.bincount(ids[folds == fold]))
+        for choice, dictionary in trained(folds != fold).items():
+            lengths[choice][fold, met] = compressed_lengths(vocabulary.take(met), dictionary)
+
+    cells, windows = folds * len(vocabulary) + ids, np.bincount(rows, minlength=len(texts))
+    for large, small in (sizes for sizes in product(ORDINARY_SIZES, TOXIC_SIZES) if sizes[0] >= 2 * sizes[1]):
+        savings = (lengths[False, large] - lengths[True, small]).take(cells)
+        for margin in MARGINS:
+            flagged = np.bincount(rows[savings >= margin], minlength=len(texts))
+            loss, coefficients = _fit_logistic(_evidence(flagged, windows), truth, weights)
+            yield loss, ToxicityModel(final[False, large], final[True, small], width, margin, coefficients)
+
+
+def _all_windows(texts: pa.Array, width: int) -> Words:
+    """``windows_of`` a block at a time, which takes far less memory."""
+    parts = {block.start: windows_of(texts[block], width) for block in blocks(sizes_of(texts), BLOCK_BYTES)}
+    joined = pa.concat_arrays([pa.DictionaryArray.from_arrays(part.ids, part.vocabulary) for part in parts.values()])
+    rows = np.concatenate([(first + part.rows).astype(np.int32) for first, part in parts.items()])
+    return Words(joined.dictionary, joined.indices.to_numpy(), rows)
 
 
 def _evidence(flagged: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -209,7 +146,7 @@ def _evidence(flagged: np.ndarray, windows: np.ndarray) -> np.ndarray:
 def _fit_logistic(evidence: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The loss and the coefficients of a lightly penalised logistic regression, by damped Newton steps."""
     coefficients, penalty = np.zeros(evidence.shape[1]), 0.1
-    for _ in range(60):
+    for _ in range(30):
         chances = sigmoid(evidence @ coefficients)
         slope = evidence.T @ (weights * (chances - truth)) + penalty * coefficients
         curve = evidence.T * (weights * chances * (1 - chances)) @ evidence + penalty * np.eye(len(coefficients))

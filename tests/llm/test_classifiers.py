@@ -1,6 +1,8 @@
 import math
 import random
+import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlehouse.llm import queries
 from candlehouse.llm.boosting import fit_forest
+from candlehouse.llm.dictionaries import compressed_lengths, dictionary_of, windows_of
 from candlehouse.llm.language import BUCKET_BITS, LanguageIdentifier, fit_languages, identify_languages
 from candlehouse.llm.quality import fit_quality, keep_good, score_quality
 from candlehouse.llm.sampling import collect_by_label, in_fold, labelled_texts
@@ -143,6 +146,31 @@ def test_toxicity_finds_an_insult_anywhere_and_scores_odd_rows(spark):
     assert rows[None].score == rows[1].score and all(0 <= row.score <= 1 for row in rows.values())
 
 
+def test_both_dictionaries_hold_their_class_and_neither_can_be_spared(spark):
+    ordinary, toxic = [prose(seed, 60, ENGLISH + GERMAN) for seed in range(90)], list(map(rude, range(30)))
+    model, nothing = fit_toxicity(*labelled(spark, "toxic", ordinary, toxic)), dictionary_of(pa.array([], pa.string()))
+    held = [[word in each.split() for word in (b"the", b"der", b"fnub")] for each in (model.ordinary, model.toxic)]
+    assert held == [[True, True, False], [True, False, True]]
+
+    def flags(model):
+        return [row["score"] >= 0.3 for row in model.assess(pa.array([prose(500, 60), rude(500)])).to_pylist()]
+
+    assert flags(model) == [False, True]
+    assert flags(replace(model, ordinary=nothing)) == [True, True]
+    assert flags(replace(model, toxic=nothing)) == [False, False]
+
+
+def test_windows_cover_every_word_and_are_compressed_as_if_alone():
+    texts = ["Donaudampfschiff, the-END!", "", "很长的没有空格的一句话 the the"]
+    vocabulary, ids, rows = windows_of(pa.array(texts), 6)
+    words = [(row, f" {word}") for row, text in enumerate(texts) for word in re.findall(r"\w+", text.lower())]
+    expected = [(row, word[at : at + 6]) for row, word in words for at in range(0, len(word), 6)]
+    assert list(zip(rows, vocabulary.take(ids).to_pylist())) == expected
+    dictionary = dictionary_of(vocabulary[:2])
+    alone = [compressed_lengths(vocabulary[at : at + 1], dictionary)[0] for at in range(len(vocabulary))]
+    assert list(compressed_lengths(vocabulary, dictionary)) == alone
+
+
 def test_languages_are_learned_and_an_unknown_one_is_not_accepted(spark):
     words = {"en": ENGLISH, "de": GERMAN, "es": SPANISH}
     rows = [(prose(seed, 80, each), name) for name, each in words.items() for seed in range(30)]
