@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
+from candlehouse.errors import SettingsError
 from candlehouse.plans import ingest
 from candlehouse.plans.incremental import IncrementalArchiver
 from candlehouse.session import build_session
@@ -29,11 +30,11 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="candlehouse", description="Archive a topic of candles as Parquet folders.")
     parser.add_argument(
         "--mode",
-        choices=[*_REPLAYS, *_RESUMING],
+        choices=[*_REPLAYS, *_RESUMING, "rollback"],
         default="replace",
         help="replace the whole archive (the default), only the folders that the topic touches, the whole "
         "archive with only each candle's latest version, or add what no earlier run took: by offsets (append) "
-        "or as a stream that stops when it has caught up (stream)",
+        "or as a stream that stops when it has caught up (stream). rollback shows the previous version of a table",
     )
     parser.add_argument("--progress", metavar="FOLDER", help="where append and stream keep their progress between runs")
     options = parser.parse_args(arguments)
@@ -44,6 +45,8 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
 
 def run(spark: SparkSession, settings: Settings, mode: str = "replace", progress: str | None = None) -> int:
     """Run the job in the caller's session and return the number of rows archived."""
+    if mode == "rollback":
+        return _roll_back(spark, settings)
     source, archive = _source(spark, settings), _target(spark, settings, mode)
     if mode == "append":
         return IncrementalArchiver(source, settings.topic, archive, progress).run()
@@ -54,6 +57,13 @@ def run(spark: SparkSession, settings: Settings, mode: str = "replace", progress
     return _REPLAYS[mode](source, settings.topic, archive)
 
 
+def _roll_back(spark: SparkSession, settings: Settings) -> int:
+    if settings.table is None:
+        raise SettingsError("only an archive that is published as ARCHIVE_TABLE has earlier versions")
+    published = PublishedArchive(spark, settings.target, settings.table)
+    return published.rows_in(published.roll_back())
+
+
 def _source(spark: SparkSession, settings: Settings) -> LogSource:
     if settings.kafka_servers:
         return KafkaLog(spark, settings.kafka_servers, transactional=settings.transactional)

@@ -6,6 +6,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,20 @@ def test_the_command_keeps_a_table_if_one_is_named(spark, tmp_path, name, mode):
     settings = Settings.from_environment(environment | {"ARCHIVE_TABLE": f"default.{name}"})
     assert command.run(spark, settings, mode, str(tmp_path / "progress")) == 1
     assert_rows(spark.table(name), [archive_row()])
+
+
+def test_the_command_can_go_back_a_version(spark, published, rows):
+    published.replace(rows(*NEW))
+    assert command.run(spark, Settings("candles", published.path, table=published.name), "rollback") == len(OLD)
+    assert_rows(published.read(), OLD)
+    with pytest.raises(SettingsError):
+        command.run(spark, Settings("candles", published.path), "rollback")
+
+
+def test_a_registration_that_was_cut_short_is_finished_by_the_next_use(spark, tmp_path, name, rows, monkeypatch):
+    Archive(spark, str(tmp_path / "archive")).replace(rows(*OLD))
+    archive = CataloguedArchive(spark, str(tmp_path / "archive"), name)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(archive, "sync", Mock(side_effect=ConnectionError))
+        archive.register()
+    assert_rows(archive.read(), OLD)
