@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlehouse.llm.texts import (
-    BLOCK_BYTES,
     blocks,
     blockwise,
     flat_bytes,
@@ -37,10 +36,12 @@ from candlehouse.llm.vocabularies import Encoded, Vocabulary, word_starts
 from candlehouse.operators.joins import join_lookup
 from candlehouse.storage import stage
 
+SLICE_BYTES = 2**20
+
 # A pair takes about 60 bytes in a hash table. More pairs than this are joined by shuffling.
 MAX_BROADCAST_PAIRS = 2_000_000
 
-_SLICES_OF_KNOWN_WORDS = 6
+_SLICES_OF_KNOWN_WORDS = 12
 _PAIR = ["a_id", "b_id"]
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 _COLUMNS = ", ".join(
@@ -60,13 +61,14 @@ class _Side(NamedTuple):
     stops: np.ndarray
 
 
-def align(docs: DataFrame, a: Vocabulary, b: Vocabulary, slice_bytes: int = BLOCK_BYTES) -> DataFrame:
+def align(docs: DataFrame, a: Vocabulary, b: Vocabulary, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The documents with their ``groups`` and ``links``, and the counts ``n_a``, ``n_b``, ``n_groups`` and ``n_links``.
 
     ``groups`` has all ids in order, written as ``a1,a2|b1;a3|b2,b3``; ``group_ids`` turns it into arrays. ``links`` has
     each linked pair of ``a_id`` and ``b_id`` once, with the number of ``times`` that the document links them.
     """
-    return with_fields(docs, blockwise(Aligner(a, b, slice_bytes).align_texts, _COLUMNS)(whole_text("text")))
+    aligned = blockwise(Aligner(a, b, slice_bytes).align_texts, _COLUMNS, limit=slice_bytes)
+    return with_fields(docs, aligned(whole_text("text")))
 
 
 def group_ids(groups: Column | str) -> Column:
@@ -150,10 +152,16 @@ class Aligner:
         """Encode those of the words that are new, and return the number of each among all that are known."""
         if self._words.nbytes > _SLICES_OF_KNOWN_WORDS * self.slice_bytes:
             self._forget_words()
-        known, merged = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, new = merged.dictionary, merged.dictionary[known:]
+        distinct = words.dictionary_encode()
+        # Looking the many known words up among the few of this slice needs only a small hash table.
+        places = pc.index_in(self._words, distinct.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct.dictionary), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.dictionary.filter(numbers < 0)
+        numbers[numbers < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
         self._encoded = [so_far.followed_by(side.encode(new)) for so_far, side in zip(self._encoded, (self.a, self.b))]
-        return merged.indices[known:].to_numpy()
+        return numbers[distinct.indices.to_numpy()]
 
     def _forget_words(self) -> None:
         self._words = pa.array([], pa.large_string())
