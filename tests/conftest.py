@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -6,9 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+# Without its native library, Hadoop starts a process for each local file. Linux has a way that takes half as long.
+LAUNCHING = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+COMPILING = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 # Tests run thousands of tiny jobs, so they gain from quick compiling and from keeping what was compiled.
 QUICK_START = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": f"{COMPILING} {LAUNCHING}",
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
