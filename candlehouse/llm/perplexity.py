@@ -50,7 +50,7 @@ from candlehouse.storage import RunFolder, stage
 
 DISCOUNT = 0.85
 STRENGTH = 10.0
-BURN_IN = 2
+BURN_IN = 1
 SAMPLES = 3
 SHARD_BYTES = 12 * 2**20
 
@@ -91,10 +91,11 @@ def fit_language_model(
     with lean_jobs(spark), RunFolder(spark, "seating") as run:
         state = run.stage(count_shards(texts, sampler.layout, discount))
         parent, unknown = _Parent(0, 0, 0), 0.0
-        for sweep in range(burn_in + samples):
+        # The seating that the first sweep starts from is a guess and not a draw, so it never counts as a sample.
+        for sweep in range(1 + burn_in + samples):
             answers = run.stage(sampler.reseat_parent(state, parent, sweep))
             parent = _Parent(*answers.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in _Parent._fields)).first())
-            weight, last = (sweep >= burn_in) / samples, sweep == burn_in + samples - 1
+            weight, last = (sweep > burn_in) / samples, sweep == burn_in + samples
             unknown += weight * sampler.unknown(parent)
             swept = sampler.reseat_contexts(state, answers, parent, sweep, weight, last)
             state, superseded = (stage if last else run.stage)(swept), state
