@@ -92,7 +92,8 @@ def test_other_ways_of_falling_short(archive, broker, served, marks_by_then, tra
 def test_other_gaps_are_at_most_reported(archive, broker, caplog, served, marks_by_then, transactional, warning):
     count = ingest.archive_topic(broker(served, marks_by_then, transactional=transactional), "candles", archive)
     assert count == archive.read().count() == 3 + sum(offset < 4 for offset in served)
-    assert warning in caplog.text and bool(caplog.text) == bool(warning)
+    warned = "".join(record.getMessage() for record in caplog.records if record.levelname == "WARNING")
+    assert warning in warned and bool(warned) == bool(warning)
 
 
 def test_messages_that_arrive_after_the_read_do_not_make_it_complete(spark, tmp_path):
