@@ -65,12 +65,13 @@ def _blocks_of(benchmark: DataFrame, block_chars: int) -> list[DataFrame]:
 
 
 def _indexed(block: DataFrame, error_rate: float, min_chars: int) -> Broadcast:
-    return block.sparkSession.sparkContext.broadcast(ItemIndex(block.collect(), error_rate, min_chars))
+    """Only the index's arrays are broadcast, since an executor may be unable to import its class."""
+    return block.sparkSession.sparkContext.broadcast(vars(ItemIndex(block.collect(), error_rate, min_chars)))
 
 
 def _search(index: Broadcast) -> Column:
     def search(texts: pa.Array) -> pa.Array:
-        return index.value.search(texts)
+        return ItemIndex.of_arrays(index.value).search(texts)
 
     return blockwise(search, "array<struct<item_id: long, edits: int>>")(whole_text("text"))
 

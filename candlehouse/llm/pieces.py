@@ -61,6 +61,13 @@ class ItemIndex:
         self._sieve = np.zeros(2 ** (32 - self._shift), bool)
         self._sieve[hashes >> self._shift] = True
 
+    @classmethod
+    def of_arrays(cls, arrays: dict) -> "ItemIndex":
+        """The index whose ``vars`` these are."""
+        index = cls.__new__(cls)
+        vars(index).update(arrays)
+        return index
+
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it contains and the fewest edits with which it does."""
         plain = [normalise(text) for text in texts.to_pylist()]

@@ -5,8 +5,6 @@ distribution is a generalised Stirling number times the weight of opening that m
 Every dish is drawn from that distribution: by listing it if the dish is small, and by rejection if it is not.
 """
 
-from functools import cached_property
-
 import numpy as np
 
 from candlehouse.llm import stirling
@@ -23,6 +21,7 @@ class Seating:
 
     def __init__(self, discount: float):
         self._discount = discount
+        self._log_stirling: np.ndarray | None = None
 
     def draw(self, customers: np.ndarray, opening: np.ndarray, parent: np.ndarray, seeds: np.ndarray) -> np.ndarray:
         """Reseat all customers of each dish, given the rest of its restaurant.
@@ -30,6 +29,9 @@ class Seating:
         ``opening`` is the strength plus the discount times the other dishes' tables, and ``parent`` is the dish's
         probability one level up. A dish's draw depends on its own integer in ``seeds``, and on no other dish.
         """
+        # The table is made in the task, which is quicker than sending it there.
+        if self._log_stirling is None:
+            self._log_stirling = stirling.log_table(self._discount, LISTED)
         tables, several = np.minimum(customers, 1), np.flatnonzero(customers > 1)
         for width in 2 ** np.arange(1, LISTED.bit_length()):
             alike = several[(customers[several] > width // 2) & (customers[several] <= width)]
@@ -44,10 +46,6 @@ class Seating:
             tables[at] = _LargeDishes(self._discount, customers[at], opening[at], parent[at]).draw(seeds[at])
         return tables
 
-    @cached_property
-    def _log_stirling(self) -> np.ndarray:
-        return stirling.log_table(self._discount, LISTED)
-
 
 class _LargeDishes:
     """The distribution has a single peak. So steps that widen away from it, each as high as its start, cover it."""

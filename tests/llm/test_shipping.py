@@ -1,3 +1,4 @@
+import pickle
 import subprocess
 import sys
 
@@ -8,6 +9,7 @@ from candlehouse.llm import (
     bigrams,
     bpe,
     credentials,
+    decontamination,
     fingerprints,
     infilling,
     language,
@@ -41,6 +43,15 @@ RUN_IN_TASKS = [
 ]
 
 
-def test_tasks_load_on_an_executor_that_lacks_the_library(tmp_path):
+def load_without_the_library(pickled, folder):
     load = "import pickle, sys; sys.modules['candlehouse'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(RUN_IN_TASKS), cwd=tmp_path, check=True)
+    subprocess.run([sys.executable, "-c", load], input=pickled, cwd=folder, check=True)
+
+
+def test_tasks_load_on_an_executor_that_lacks_the_library(tmp_path):
+    load_without_the_library(cloudpickle.dumps(RUN_IN_TASKS), tmp_path)
+
+
+def test_so_does_the_broadcast_index_of_a_benchmark(spark, tmp_path):
+    index = decontamination._indexed(spark.sql("SELECT 1L, 'an item'"), 0.1, 20)
+    load_without_the_library(pickle.dumps(index.value), tmp_path)
