@@ -2,24 +2,24 @@
 
 The value is split into pieces: ranked words, dates, repeats of what came just before, walks along the keyboard or the
 alphabet, and spans that only brute force finds. A piece costs the base-2 logarithm of the guesses that it takes, and a
-little more for the choice of its kind. Dynamic programming over the positions finds the cheapest split.
+little more for the choice of its kind. Dynamic programming over the positions finds the cheapest split of the
+whole value, however long, in time that grows in proportion and a table of 13 bytes for each character.
 """
 
 import re
 import string
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from heapq import merge
+from itertools import chain, groupby, islice
 from math import comb, inf, log2
-from operator import eq
+from operator import attrgetter, countOf, eq
 from typing import NamedTuple
 
-PIECE_BITS = log2(5)
+KINDS = ("brute", "word", "date", "repeat", "walk")
+PIECE_BITS = log2(len(KINDS))
 SHORTEST, LONGEST = 3, 32
 
-# No piece reaches from one stretch of this many characters into the next, which bounds the memory for any value.
-STRETCH = 4096
-
 # Well-known passwords and the words of placeholders, which are tried before any word of a corpus.
 COMMON_WORDS = """
 password admin welcome letmein login secret test example changeme default root user guest master iloveyou monkey dragon
@@ -57,6 +57,11 @@ _ALPHABETS = [
     )
 ]
 _ANY_CHARACTER_BITS = 8
+_IN_NO_ALPHABET = [*[inf] * len(_ALPHABETS), _ANY_CHARACTER_BITS]
+_CHARACTER_BITS = {
+    character: [*(log2(len(each)) if character in each else inf for each in _ALPHABETS), _ANY_CHARACTER_BITS]
+    for character in chain(*_ALPHABETS)
+}
 
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)?[0-9]{2}"
 _DATE_ORDERS = ((_YEAR, _MONTH, _DAY), (_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR))
@@ -86,62 +91,85 @@ def _layout(rows: Iterable[tuple[str, str, int]]) -> dict[str, tuple[int, int, i
 _LAYOUTS = [_layout(_KEYBOARD), _layout(_ALPHABET)]
 
 
+class _Table:
+    """For each prefix of a value: the cost of its cheapest split so far, and the start and kind of the last piece."""
+
+    def __init__(self, length: int):
+        self.costs = array("d", [inf]) * (length + 1)
+        self.costs[0] = 0.0
+        self._starts, self._kinds = array("i", [0]) * (length + 1), bytearray(length + 1)
+
+    def offer(self, kind: str, start: int, stop: int, cost: float) -> None:
+        if cost < self.costs[stop]:
+            self.costs[stop], self._starts[stop], self._kinds[stop] = cost, start, KINDS.index(kind)
+
+    def backwards(self) -> Iterator[Piece]:
+        stop = len(self.costs) - 1
+        while stop:
+            start = self._starts[stop]
+            yield Piece(KINDS[self._kinds[stop]], start, stop, self.costs[stop] - self.costs[start] - PIECE_BITS)
+            stop = start
+
+
 class Guesser:
     """An attacker who tries ``COMMON_WORDS`` and then ``words``, which are in lower case, the likeliest first."""
 
     def __init__(self, words: Iterable[str] = ()):
         self.ranks = {word: rank for rank, word in enumerate(dict.fromkeys(chain(COMMON_WORDS, words)), 1)}
+        # By their first letters, the lengths that words have. At most places of a random value, none starts.
+        self._lengths = {
+            opening: sorted(set(map(len, alike)))
+            for opening, alike in groupby(sorted(self.ranks), lambda word: word[:SHORTEST])
+            if len(opening) == SHORTEST
+        }
 
     def bits(self, value: str) -> float:
         """The cost of the cheapest split of the whole value. An empty one costs nothing."""
-        return sum((PIECE_BITS + piece.bits for piece in self.split(value)), 0.0)
+        return self._cheapest(value).costs[-1]
 
-    def split(self, value: str) -> Iterator[Piece]:
+    def split(self, value: str) -> list[Piece]:
         """The pieces of the cheapest split, in order. Of splits that tie, always the same one is chosen."""
-        for origin in range(0, len(value), STRETCH):
-            for piece in self._cheapest(value[origin : origin + STRETCH]):
-                yield piece._replace(start=origin + piece.start, stop=origin + piece.stop)
+        return list(self._cheapest(value).backwards())[::-1]
 
     def patterns(self, value: str) -> Iterator[Piece]:
-        """Every piece that a split may use, apart from brute force."""
-        return chain(self._words(value), _dates(value), _repeats(value), *(_walks(value, each) for each in _LAYOUTS))
-
-    def _cheapest(self, value: str) -> list[Piece]:
-        ending = defaultdict(list)
-        for piece in self.patterns(value):
-            ending[piece.stop].append(piece)
+        """Every piece that a split may use, apart from brute force, in the order of their starts."""
+        lower = value.translate({ord(character): character.lower()[0] for character in set(value)})
+        words = (self._words(value, lower, reading) for reading in dict.fromkeys(map(lower.translate, _LOOKALIKES)))
+        repeats = (_repeats(value, period) for period in range(1, min(LONGEST, len(value) // 2) + 1))
+        walks = (_walks(value, layout) for layout in _LAYOUTS)
+        return merge(*words, _dates(value), *repeats, *walks, key=attrgetter("start"))
+
+    def _cheapest(self, value: str) -> _Table:
+        table, patterns = _Table(len(value)), self.patterns(value)
+        piece = next(patterns, None)
         # Brute force costs the same for each character, so only the best span still open in each alphabet matters.
-        costs, lasts = [0.0], []
-        spans = [Piece("brute", 0, 0, inf)] * (len(_ALPHABETS) + 1)
+        spans = [(inf, 0)] * len(_IN_NO_ALPHABET)
         for at, character in enumerate(value):
+            opening = table.costs[at] + PIECE_BITS
+            while piece and piece.start == at:
+                table.offer(piece.kind, at, piece.stop, opening + piece.bits)
+                piece = next(patterns, None)
             spans = [
-                Piece("brute", span.start, at + 1, span.bits + bits)
-                if costs[span.start] + span.bits <= costs[at]
-                else Piece("brute", at, at + 1, bits)
-                for span, bits in zip(spans, character_bits(character))
+                (cost + bits, start) if cost <= opening else (opening + bits, at)
+                for (cost, start), bits in zip(spans, character_bits(character))
             ]
-            last = min(chain(ending[at + 1], spans), key=lambda piece: costs[piece.start] + piece.bits)
-            costs.append(costs[last.start] + PIECE_BITS + last.bits)
-            lasts.append(last)
-        pieces = lasts[-1:]
-        while pieces[-1].start:
-            pieces.append(lasts[pieces[-1].start - 1])
-        return pieces[::-1]
-
-    def _words(self, value: str) -> Iterator[Piece]:
+            cost, start = min(spans)
+            table.offer("brute", start, at + 1, cost)
+        return table
+
+    def _words(self, value: str, lower: str, reading: str) -> Iterator[Piece]:
         """A word costs its rank, the ways of placing its capitals, and a bit for each look-alike."""
-        lower = "".join(character.lower()[0] for character in value)
-        for reading in dict.fromkeys(lower.translate(each) for each in _LOOKALIKES):
-            for start in range(len(value)):
-                for stop in range(start + SHORTEST, min(start + LONGEST, len(value)) + 1):
-                    if rank := self.ranks.get(reading[start:stop]):
-                        swapped = stop - start - sum(map(eq, lower[start:stop], reading[start:stop]))
-                        yield Piece("word", start, stop, log2(rank) + _capital_bits(value[start:stop]) + swapped)
+        for start in range(len(value)):
+            for length in self._lengths.get(reading[start : start + SHORTEST], ()):
+                stop = start + length
+                if stop <= len(value) and (rank := self.ranks.get(reading[start:stop])):
+                    swapped = length - sum(map(eq, lower[start:stop], reading[start:stop]))
+                    yield Piece("word", start, stop, log2(rank) + _capital_bits(value[start:stop]) + swapped)
 
 
 def character_bits(character: str) -> list[float]:
     """What brute force pays for a character in each alphabet. One that lacks it would never finish."""
-    return [*(log2(len(each)) if character in each else inf for each in _ALPHABETS), _ANY_CHARACTER_BITS]
+    return _CHARACTER_BITS.get(character, _IN_NO_ALPHABET)
 
 
 def _capital_bits(word: str) -> float:
@@ -160,16 +188,15 @@ def _dates(value: str) -> Iterator[Piece]:
                 yield Piece("date", start, stop, _DATE_BITS + (0 if value[start:stop].isdigit() else 2))
 
 
-def _repeats(value: str) -> Iterator[Piece]:
-    """One or more copies of the characters just before, which are paid for as any others are."""
-    for period in range(1, min(LONGEST, len(value) // 2) + 1):
-        start = period
-        for same, run in groupby(map(eq, value, value[period:])):
-            end = start + len(list(run))
-            if same and end - start >= period:
-                for stop in (*range(start + period, end, period), end):
-                    yield Piece("repeat", start, stop, 1 + log2(stop - start))
-            start = end
+def _repeats(value: str, period: int) -> Iterator[Piece]:
+    """One or more copies of the ``period`` characters just before, which are paid for as any others are."""
+    start = period
+    for same, run in groupby(map(eq, value, islice(value, period, None))):
+        end = start + countOf(run, same)
+        if same and end - start >= period:
+            for stop in chain(range(start + period, end, period), [end]):
+                yield Piece("repeat", start, stop, 1 + log2(stop - start))
+        start = end
 
 
 def _walks(value: str, layout: dict[str, tuple[int, int, int]]) -> Iterator[Piece]:
