@@ -17,13 +17,15 @@ from candlehouse.sources.catalog import CataloguedArchive, PublishedArchive
 from candlehouse.sources.kafka import KafkaLog
 from candlehouse.sources.log import FileLog, LogSource
 from candlehouse.streaming.archiving import ArchiveAppender
+from candlehouse.streaming.periods import PeriodAppender
 
 _REPLAYS = {
     "replace": ingest.archive_topic,
     "touched": ingest.archive_touched_folders,
     "latest": ingest.archive_latest_versions,
 }
-_REPLACING, _RESUMING = ("replace", "latest"), ("append", "stream")
+_BY_PERIOD = {"periods": PeriodAppender.run, "recheck": PeriodAppender.recheck}
+_REPLACING, _RESUMING = ("replace", "latest"), ("append", "stream", *_BY_PERIOD)
 
 
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
@@ -34,12 +36,13 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
         default="replace",
         help="replace the whole archive (the default), only the folders that the topic touches, the whole "
         "archive with only each candle's latest version, or add what no earlier run took: by offsets (append) "
-        "or as a stream that stops when it has caught up (stream). rollback shows the previous version of a table",
+        "or as a stream that stops when it has caught up (stream). periods streams a log that has a folder for each "
+        "period, and recheck looks for late files in its closed ones. rollback shows the previous version of a table",
     )
-    parser.add_argument("--progress", metavar="FOLDER", help="where append and stream keep their progress between runs")
+    parser.add_argument("--progress", metavar="FOLDER", help="where the modes that add keep their progress between runs")
     options = parser.parse_args(arguments)
     if (options.mode in _RESUMING) != bool(options.progress):
-        parser.error("--progress goes with --mode append or --mode stream, and they need it")
+        parser.error(f"--progress goes with the modes {', '.join(_RESUMING)}, and they need it")
     return options
 
 
@@ -54,6 +57,10 @@ def run(spark: SparkSession, settings: Settings, mode: str = "replace", progress
         job = ArchiveAppender(archive, progress, settings.topic)
         with job.reporting():
             return job.run(source).accepted
+    if mode in _BY_PERIOD:
+        if settings.log_path is None:
+            raise SettingsError("only a log in files, named by LOG_PATH, has periods")
+        return _BY_PERIOD[mode](PeriodAppender(settings.log_path, settings.topic, archive, progress)).accepted
     return _REPLAYS[mode](source, settings.topic, archive)
 
 

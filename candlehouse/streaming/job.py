@@ -33,6 +33,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, checkpoint: str, *topics: str):
         self.spark = spark
         self.checkpoint = checkpoint.rstrip("/")
+        self.stream_progress = f"{self.checkpoint}/stream"
         self.topics = topics
         self.name = f"{type(self).__name__}-{hashlib.sha256(self.checkpoint.encode()).hexdigest()[:16]}"
 
@@ -55,7 +56,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .queryName(self.name)
             .foreachBatch(self.absorb)
-            .option("checkpointLocation", f"{self.checkpoint}/stream")
+            .option("checkpointLocation", self.stream_progress)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         with ExitStack() as settings:

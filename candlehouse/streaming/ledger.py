@@ -57,7 +57,7 @@ class Ledger:
         """Enter the next batch, unless it has an entry already. An entry appears whole or not at all."""
         if self.has(batch):
             return
-        totals = {total.partition: total for total in self._totals()}
+        totals = {total.partition: total for total in self.tallies()}
         for tally in tallies:
             totals[tally.partition] = totals[tally.partition].plus(tally) if tally.partition in totals else tally
         parts = {"tallies": tallies, "totals": sorted(totals.values())}
@@ -78,9 +78,10 @@ class Ledger:
 
     def totals(self) -> DataFrame:
         """A row for each partition, over all batches."""
-        return small_table(self.spark, self._totals(), TALLY)
+        return small_table(self.spark, self.tallies(), TALLY)
 
-    def _totals(self) -> list[Tally]:
+    def tallies(self) -> list[Tally]:
+        """The rows of ``totals``, read without a Spark job."""
         last = self._last_entry()
         return self._part(last, "totals") if last else []
 
