@@ -1,12 +1,14 @@
 """Tell prose from junk with gradient-boosted trees over statistics of each whole document.
 
 A null text is read as empty, and is scored like any other. Equal texts get equal scores, so repeated rows stay or go
-together. A very long text is measured whole, in some 60 bytes for each word. An empty table gives an empty one. Only
+together. A very long text is measured whole, in some 20 bytes for each word. An empty table gives an empty one. Only
 ``text`` is an input. Other columns pass through, unless an output column of that name replaces them.
 """
 
 import string
 import zlib
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,16 @@ from pyspark.sql import functions as F
 
 from candlehouse.llm.boosting import Forest, fit_forest
 from candlehouse.llm.sampling import labelled_texts
-from candlehouse.llm.texts import Words, added_up, blockwise, flat_bytes, pieces_of, sizes_of, whole_text, words_of
+from candlehouse.llm.texts import (
+    Words,
+    added_up,
+    blockwise,
+    flat_bytes,
+    pieces_of,
+    sizes_of,
+    whole_text,
+    words_of_block,
+)
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 50_000
@@ -39,6 +50,16 @@ CHARACTER_KINDS = (
 _KINDS = {ord(character): kind for kind, characters in enumerate(CHARACTER_KINDS) for character in characters}
 _KIND_OF_BYTE = np.array([_KINDS.get(byte, len(CHARACTER_KINDS)) for byte in range(256)])
 
+_ITEMS_AT_ONCE = 2**20
+
+
+class _Counted(NamedTuple):
+    """Text number ``rows[i]`` has ``items[i]`` so many ``times[i]``."""
+
+    rows: np.ndarray
+    items: np.ndarray
+    times: np.ndarray
+
 
 def fit_quality(
     docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = MAX_TRAINING_ROWS
@@ -79,23 +100,20 @@ def statistics(texts: pa.Array) -> np.ndarray:
     count, sizes = len(texts), sizes_of(texts)
     mix = added_up(_kinds_of_bytes, texts) / np.maximum(sizes, 1)[:, None]
 
-    words, lines = words_of(texts), pieces_of(pc.split_pattern(texts, "\n"))
-    n_words = np.bincount(words.rows, minlength=count)
-    lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.ids]
-    alphabetic = pc.utf8_is_alpha(words.vocabulary).to_numpy(zero_copy_only=False)[words.ids]
-    echoes = np.diff(words.ids + words.rows * len(words.vocabulary), prepend=-1) == 0
-    per_word = (lengths, lengths**2.0, lengths <= 3, lengths >= 20, alphabetic, echoes)
-    means = [np.bincount(words.rows, values, count) / np.maximum(n_words, 1) for values in per_word]
+    lines = pieces_of(pc.split_pattern(texts, "\n"))._replace(vocabulary=None)
+    words = words_of_block(texts)
+    counted_words = list(_counted(words.ids, words.rows))
+    n_words, *sums = _word_sums(words, counted_words, count)
 
     columns = [
         np.log1p(sizes),
         np.log1p(n_words),
         n_words / np.maximum(np.bincount(lines.rows, minlength=count), 1),
         *mix.T,
-        *means,
-        *_repetition(words.ids, words.rows, count),
-        *_repetition(*_word_triples(words), count),
-        *_repetition(lines.ids, lines.rows, count),
+        *(sums / np.maximum(n_words, 1)),
+        *_repetition(counted_words, count),
+        *_repetition(_counted(*_word_triples(words)), count),
+        *_repetition(_counted(lines.ids, lines.rows), count),
     ]
     return np.stack(columns, axis=1).astype(np.float32)
 
@@ -111,17 +129,38 @@ def _statistics_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
-def _word_triples(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A 32-bit hash of every three words in a row, and the text that they are in."""
-    hashes = np.fromiter(map(zlib.crc32, words.vocabulary.cast(pa.binary()).to_pylist()), np.int64)[words.ids]
-    inside = words.rows[:-2] == words.rows[2:]
-    return ((hashes[:-2] * 961 + hashes[1:-1] * 31 + hashes[2:]) & 0xFFFFFFFF)[inside], words.rows[2:][inside]
+def _word_sums(words: Words, counted: Iterable[_Counted], count: int) -> list[np.ndarray]:
+    """Per text: its words, their lengths and squared lengths, and how many are short, long, alphabetic or an echo."""
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()
+    alphabetic = pc.utf8_is_alpha(words.vocabulary).to_numpy(zero_copy_only=False)
+    traits = (np.ones(len(lengths)), lengths, lengths**2.0, lengths <= 3, lengths >= 20, alphabetic)
+    sums = np.zeros((len(traits), count))
+    for rows, ids, times in counted:
+        sums += [np.bincount(rows, times * trait[ids], count) for trait in traits]
+    echoes = (words.ids[1:] == words.ids[:-1]) & (words.rows[1:] == words.rows[:-1])
+    return [*sums, np.bincount(words.rows[1:][echoes], minlength=count)]
+
+
+def _word_triples(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 32-bit hash of every three words in a row, the text that the last is in, and whether all three are."""
+    hashes = np.fromiter(map(zlib.crc32, words.vocabulary.cast(pa.binary()).to_pylist()), np.uint32)[words.ids]
+    return hashes[:-2] * 961 + hashes[1:-1] * 31 + hashes[2:], words.rows[2:], words.rows[:-2] == words.rows[2:]
+
+
+def _counted(items: np.ndarray, rows: np.ndarray, wanted: np.ndarray | bool = True) -> Iterator[_Counted]:
+    """The distinct items of each text. Very many are counted in several parts, of which each item falls in one."""
+    parts = 1 << (len(items) // _ITEMS_AT_ONCE).bit_length()
+    for part in range(parts):
+        chosen = (items & (parts - 1) == part) & wanted
+        cells, times = np.unique(rows[chosen] << 32 | items[chosen], return_counts=True)
+        yield _Counted(cells >> 32, cells & 0xFFFFFFFF, times)
 
 
-def _repetition(items: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _repetition(counted: Iterable[_Counted], count: int) -> np.ndarray:
     """The share of each text's items that repeat an earlier one, and the share that repeat its commonest."""
-    cells, times = np.unique(rows << 32 | items, return_counts=True)
-    most = np.zeros(count, np.int64)
-    np.maximum.at(most, cells >> 32, times - 1)
-    total = np.maximum(np.bincount(rows, minlength=count), 1)
-    return np.bincount(cells >> 32, times - 1, count) / total, most / total
+    total, distinct, most = np.zeros((3, count), np.int64)
+    for rows, _, times in counted:
+        np.add.at(total, rows, times)
+        np.maximum.at(most, rows, times - 1)
+        distinct += np.bincount(rows, minlength=count)
+    return np.stack([total - distinct, most]) / np.maximum(total, 1)

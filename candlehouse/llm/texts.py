@@ -133,6 +133,15 @@ def words_of(texts: pa.Array) -> Words:
     return pieces_of(pc.ascii_split_whitespace(texts))
 
 
+def words_of_block(block: pa.Array) -> Words:
+    """``words_of`` a block. A lone text may be very long, so it is split in slices and keeps four bytes for a word."""
+    if len(block) != 1:
+        return words_of(block)
+    parts = [pa.DictionaryArray.from_arrays(ids, words) for words, ids, _ in map(words_of, in_slices(block))]
+    joined = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
+    return Words(joined.dictionary, joined.indices.to_numpy(), np.broadcast_to(np.int64(0), len(joined)))
+
+
 def pieces_of(lists: pa.ListArray) -> Words:
     """The strings in each list, without the empty ones."""
     pieces = lists.flatten()
