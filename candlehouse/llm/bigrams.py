@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from candlehouse.llm.packing import PARCELS, opened, pack, parcels
 from candlehouse.llm.routing import Arrays, Route
-from candlehouse.llm.texts import blocks, hashes_of, offsets_of, sizes_of, words_of
+from candlehouse.llm.texts import blocks, hashes_of, offsets_of, sizes_of, words_of_block
 from candlehouse.session import freeing_shuffles, session_setting
 
 BLOCK_BYTES = 10 * 2**20
+BLOCK_TOKENS = 2**21
 SHARD_ROWS = f"{PARCELS}, tokens long"
 
 # No word holds white space, so this can stand for both the start of a text and its end.
@@ -118,14 +119,19 @@ def find(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return places
 
 
-def pairs_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct words, and for each token: the token before it, itself, and its text's number."""
-    vocabulary, ids, rows = words_of(pc.ascii_lower(texts))
-    dishes = np.zeros(len(ids) + len(texts), np.int32)
-    dishes[np.arange(len(ids)) + rows] = ids + 1
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.bincount(rows, minlength=len(texts)) + 1)
+def pairs_of(texts: pa.Array, limit: int = BLOCK_TOKENS) -> Iterator[Arrays]:
+    """The hashes of the distinct words, and for each token: the token before it, itself, and its text's number.
+
+    The tokens come ``limit`` at a time, so a very long text travels as several blocks.
+    """
+    vocabulary, ids, rows = words_of_block(pc.ascii_lower(texts))
+    sizes = np.bincount(rows, minlength=len(texts)) + 1
+    is_word, dishes = np.ones(sizes.sum(), bool), np.zeros(sizes.sum(), np.int32)
+    is_word[np.cumsum(sizes) - 1] = False
+    dishes[is_word] = ids + 1
+    tokens = np.roll(dishes, 1), dishes, np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
     words = np.concatenate([hashes_of(pa.array([_BOUNDARY])), hashes_of(vocabulary)]).view(np.int64)
-    return words, np.roll(dishes, 1), dishes, rows
+    return ([words, *(each[at : at + limit] for each in tokens)] for at in range(0, len(dishes), limit))
 
 
 def narrowed(words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -151,9 +157,9 @@ def _take_counts(block: Arrays, at: np.ndarray) -> Arrays:
 def _count_pairs(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(sizes_of(batch["text"]), BLOCK_BYTES):
-            words, contexts, dishes, _ = pairs_of(batch["text"][block])
-            keys, counts = np.unique(contexts.astype(np.int64) << 32 | dishes, return_counts=True)
-            yield from route.send([words, keys >> 32, keys & 0xFFFFFFFF, counts.astype(np.int32)]).to_batches()
+            for words, contexts, dishes, _ in pairs_of(batch["text"][block]):
+                keys, counts = np.unique(contexts.astype(np.int64) << 32 | dishes, return_counts=True)
+                yield from route.send([words, keys >> 32, keys & 0xFFFFFFFF, counts.astype(np.int32)]).to_batches()
 
 
 def _merged(table: pa.Table, busy: np.ndarray, discount: float) -> Shard:

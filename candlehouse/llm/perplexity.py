@@ -11,7 +11,7 @@ answers with the totals. All dishes then move at once, each given the totals of
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end. They are told apart by a
 64-bit hash. A null or blank text is just an end. With no training text, every token is unknown and has probability one.
 Repeated rows count each time in training. Rows that share a ``doc_id``, or have none, are scored as one document whose
-figures add up. A very long text is counted and scored whole, in memory some tens of times its size. An empty table
+figures add up. A very long text is counted and scored whole, a bounded block of its tokens at a time. An empty table
 gives no scores. Other columns play no part.
 """
 
@@ -217,7 +217,8 @@ class _Sampler:
 def _deal_tokens(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(sizes_of(batch["text"]), BLOCK_BYTES):
-            yield from route.send([*pairs_of(batch["text"][block]), batch["doc_id"][block].to_numpy()]).to_batches()
+            for pairs in pairs_of(batch["text"][block]):
+                yield from route.send([*pairs, batch["doc_id"][block].to_numpy()]).to_batches()
 
 
 def _take_tokens(block: Arrays, at: np.ndarray) -> Arrays:

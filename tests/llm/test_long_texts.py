@@ -1,14 +1,20 @@
 """A text of several blocks is worked through in slices, which must give what working on it whole gives."""
 
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from candlehouse.llm import quality, simhash
+from candlehouse.llm.bigrams import pairs_of
 from candlehouse.llm.language import BUCKET_BITS, LanguageIdentifier
 from candlehouse.llm.pieces import normalise
 from candlehouse.llm.tables import multilingual_tokenizer
-from candlehouse.llm.texts import BLOCK_BYTES, in_slices
+from candlehouse.llm.texts import BLOCK_BYTES, hashes_of, in_slices
 from tests.llm.corpus import GERMAN, prose
 
 LONG = "".join(f"{prose(seed % 50, 200, GERMAN).title()}  {seed}\n" for seed in range(4000))
@@ -26,6 +32,35 @@ def test_statistics():
     assert np.array_equal(quality.statistics(SLICED)[0], quality.statistics(WHOLE)[0])
 
 
+def word_statistics_by_counting(text):
+    words, lines = text.split(), list(filter(None, text.split("\n")))
+    lengths = list(map(len, words))
+    traits = [lengths, [each**2 for each in lengths], [each <= 3 for each in lengths], [each >= 20 for each in lengths]]
+    traits += [map(str.isalpha, words), [one == other for one, other in pairwise(words)]]
+    figures = [sum(trait) / max(len(words), 1) for trait in traits]
+    for counts in map(Counter, (words, zip(words, words[1:], words[2:]), lines)):
+        total = max(counts.total(), 1)
+        figures += [(counts.total() - len(counts)) / total, (max(counts.values(), default=1) - 1) / total]
+    return figures
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"ab7  \n", "grün", "x" * 20])).map("".join), min_size=1, max_size=3))
+def test_words_counted_in_parts_give_the_statistics_of_plain_counting(texts):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "_ITEMS_AT_ONCE", 3)
+        for row, expected in zip(quality.statistics(pa.array(texts)), map(word_statistics_by_counting, texts)):
+            assert row[-len(expected) :].tolist() == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("texts", [[LONG.lower()], [""], ["a b a", "", " ", prose(1, 9000)]])
+def test_blocks_of_pairs_lose_none_at_their_edges(texts):
+    found = np.hstack([[words[one], words[other], rows] for words, one, other, rows in pairs_of(pa.array(texts), 4096)])
+    tokens = [hashes_of(pa.array([" ", *text.split(), " "])).view(np.int64) for text in texts]
+    expected = np.hstack([[each[:-1], each[1:], np.full(len(each) - 1, row)] for row, each in enumerate(tokens)])
+    assert np.array_equal(found, expected)
+
+
 def test_language_probabilities():
     chance = np.random.default_rng(0)
     model = LanguageIdentifier("xy", chance.normal(size=(2**BUCKET_BITS, 2)), np.eye(2), np.zeros(2), 0)
