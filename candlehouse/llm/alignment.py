@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlehouse.llm.texts import (
-    blocks,
     blockwise,
     flat_bytes,
     offsets_of,
@@ -48,8 +47,8 @@ _COLUMNS = ", ".join(
     [*(f"{name} long" for name in _FIGURES), "groups string", "links array<struct<a_id: int, b_id: int, times: int>>"]
 )
 
-# What follows an id in ``groups``: more of its side, the other side, or the next group.
-_SEPARATORS = ",|;"
+# What stands before an id in ``groups``: within its side, at the start of side B, of a group, and of the document.
+_SEPARATORS = (",", "|", ";", "")
 
 
 class _Side(NamedTuple):
@@ -111,7 +110,7 @@ class Aligner:
     def __init__(self, a: Vocabulary, b: Vocabulary, slice_bytes: int):
         self.a, self.b, self.slice_bytes = a, b, slice_bytes
         numbers = range(max(len(a.tokens), len(b.tokens)))
-        self._labels = pa.array([f"{number}{separator}" for number in numbers for separator in _SEPARATORS])
+        self._labels = pa.array([f"{separator}{number}" for number in numbers for separator in _SEPARATORS])
         self._forget_words()
 
     def align_texts(self, texts: pa.Array) -> pa.Array:
@@ -126,17 +125,19 @@ class Aligner:
             last_a, last_b = np.sort(in_a[closing]), np.sort(in_b[closing])
             counted = (a.documents, b.documents, a.documents[last_a], a.documents[in_a])
             tallies = np.stack([np.bincount(documents, minlength=count) for documents in counted])
-            labels, bounds = flat_bytes(self._labels.take(_in_group_order(a, b, last_a, last_b)))
+            ordered, firsts = _in_group_order(a, b, last_a, last_b), offsets_of(tallies[0] + tallies[1])
+            ordered[firsts[:-1][(tallies[0] > 0) & (widths == 0)]] += 1
+            labels, bounds = flat_bytes(self._labels.take(ordered))
             figures += tallies
             written += labels.data
-            widths += np.diff(bounds[offsets_of(tallies[0] + tallies[1])])
+            widths += np.diff(bounds[firsts])
             keys, times = _added(keys, times, np.ravel_multi_index((counted[-1], a.ids[in_a], b.ids[in_b]), shape))
 
         documents, a_ids, b_ids = np.unravel_index(keys, shape)
         kept = faithful[documents]
         pairs = struct_of(**dict(zip([*_PAIR, "times"], np.stack([a_ids, b_ids, times]).astype(np.int32)[:, kept])))
         links = pa.ListArray.from_arrays(offsets_of(np.bincount(documents[kept], minlength=count)), pairs)
-        groups = pc.ascii_rtrim(_strings(written, offsets_of(widths)), ";").cast(pa.string())
+        groups = _strings(written, offsets_of(widths)).cast(pa.string())
         groups = groups if faithful.all() else pc.if_else(faithful, groups, "")
         return struct_of(**dict(zip(_FIGURES, figures * faithful)), groups=groups, links=links)
 
@@ -173,11 +174,13 @@ def _slices(texts: pa.Array, limit: int) -> Iterator[tuple[pa.Array, np.ndarray]
     data, bounds = flat_bytes(texts)
     filled = np.flatnonzero(np.diff(bounds))
     data, firsts = np.insert(data, bounds[filled], ord(" ")), bounds[filled] + np.arange(len(filled))
-    inner = word_starts(data)
-    edges = np.sort(np.concatenate([firsts, inner[~np.isin(inner, firsts)], [len(data)]]))
-    for part in blocks(np.diff(edges), limit):
-        owners = filled[np.searchsorted(firsts, edges[part], "right") - 1]
-        yield _strings(data, edges[part.start : part.stop + 1]), owners
+    forced, reached = np.append(firsts, len(data)), 0
+    for origin in range(0, len(data), limit):
+        inner = origin + word_starts(data[origin : origin + limit + 2])
+        edges = np.sort(np.concatenate([[reached], forced[(origin < forced) & (forced <= origin + limit)], inner]))
+        edges, reached = edges[np.diff(edges, prepend=-1) > 0], edges[-1]
+        if len(edges) > 1:
+            yield _strings(data, edges), filled[np.searchsorted(firsts, edges[:-1], "right") - 1]
 
 
 def _strings(data: np.ndarray | bytearray, bounds: np.ndarray) -> pa.Array:
@@ -211,7 +214,7 @@ def _in_group_order(a: _Side, b: _Side, last_a: np.ndarray, last_b: np.ndarray)
     of_a = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
     labels = np.empty(len(of_a), np.int32)
     labels[of_a], labels[~of_a] = a.ids * len(_SEPARATORS), b.ids * len(_SEPARATORS)
-    labels[np.cumsum(sizes) - 1] += 1 + np.arange(len(sizes), dtype=np.int32) % 2
+    labels[offsets_of(sizes)[:-1]] += 2 - np.arange(len(sizes), dtype=np.int32) % 2
     return labels
 
 
