@@ -39,7 +39,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
         "or as a stream that stops when it has caught up (stream). periods streams a log that has a folder for each "
         "period, and recheck looks for late files in its closed ones. rollback shows the previous version of a table",
     )
-    parser.add_argument("--progress", metavar="FOLDER", help="where the modes that add keep their progress between runs")
+    parser.add_argument("--progress", metavar="FOLDER", help="where the modes that add rows keep their progress")
     options = parser.parse_args(arguments)
     if (options.mode in _RESUMING) != bool(options.progress):
         parser.error(f"--progress goes with the modes {', '.join(_RESUMING)}, and they need it")

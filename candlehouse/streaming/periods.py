@@ -60,7 +60,7 @@ class PeriodAppender:
         return Counts.total(counts)
 
     def recheck(self, since: str = "") -> Counts:
-        """Archive the files that came late to closed periods, from the one named ``since`` on, and report the counts."""
+        """Archive the files that came late to closed periods, from the one named ``since`` on."""
         closed = [period for period in _in_state(self.states(), CLOSED) if period >= since]
         return Counts.total([self._finish_recheck(), *map(self._recheck, closed)])
 

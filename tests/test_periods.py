@@ -113,4 +113,4 @@ def test_the_command_runs_and_rechecks(spark, job, arrive):
     arrive(1, 1, 2)
     assert [command.run(spark, settings, mode, job.checkpoint) for mode in ("periods", "recheck")] == [1, 2]
     with pytest.raises(SettingsError, match="LOG_PATH"):
-        command.run(spark, Settings("candles", job.archive.path, kafka_servers="broker:9092"), "periods", job.checkpoint)
+        command.run(spark, Settings("candles", job.archive.path, kafka_servers="broker"), "periods", job.checkpoint)
