@@ -136,8 +136,13 @@ def pairs_of(texts: pa.Array, limit: int = BLOCK_TOKENS) -> Iterator[Arrays]:
 
 def narrowed(words: np.ndarray, contexts: np.ndarray, dishes: np.ndarray) -> tuple[np.ndarray, ...]:
     """The same pairs over just the words that they use."""
-    used = pa.array(np.concatenate([contexts, dishes])).dictionary_encode()
-    return words[used.dictionary.to_numpy()], *np.split(used.indices.to_numpy(), 2)
+    used, places = np.concatenate([contexts, dishes], dtype=np.intp), np.empty(len(words), np.int32)
+    # Each word is left with the number of just one of its uses, which tells the distinct ones without hashing.
+    numbers = np.arange(len(used), dtype=np.int32)
+    places[used[::-1]] = numbers[::-1]
+    distinct = used.compress(places.take(used) == numbers)
+    places[distinct] = numbers[: len(distinct)]
+    return words[distinct], *np.split(places.take(used), 2)
 
 
 def joined_pairs(contents: Sequence[Arrays]) -> Arrays:

@@ -17,7 +17,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     parts = [stream.compress(header.encode() + b"\n")]
     for array, width in zip(arrays, widths):
         for plane in _planes(np.ascontiguousarray(array))[:width]:
-            parts += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            parts += [stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 

@@ -195,9 +195,12 @@ class _Sampler:
             shard.mean_tables[:] += weight * shard.tables
             shard.counts[:] = counts
             if not last:
-                opening = self.strength + self.discount * (restaurant_tables[shard.contexts] - shard.tables)
-                seeds = mixed(shard.words, 2 * sweep + 1).view(np.int64)[shard.contexts] ^ shard.words[shard.dishes]
-                shard.tables[:] = self.seating.draw(shard.customers, opening, shared[shard.dishes], seeds)
+                # Most dishes have one customer, for whom there is only one seating.
+                several = np.flatnonzero(shard.customers > 1)
+                contexts, dishes = shard.contexts[several], shard.dishes[several]
+                opening = self.strength + self.discount * (restaurant_tables[contexts] - shard.tables[several])
+                seeds = mixed(shard.words, 2 * sweep + 1).view(np.int64)[contexts] ^ shard.words[dishes]
+                shard.tables[several] = self.seating.draw(shard.customers[several], opening, shared[dishes], seeds)
             return shard_row(key[0].as_py(), shard)
 
         delivered = self.replies.deliver(answers.select("shard", "payload"))
