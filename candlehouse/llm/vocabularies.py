@@ -1,8 +1,8 @@
 """Two kinds of published tokenizer behind one face: the tokens of words, and the bytes that each token stands for.
 
-A *word* here starts with a space. Neither kind has a token that reaches from one word into the next, so a text's tokens
-are those of its words, and a word that occurs often need be encoded only once. A vocabulary carries its file's contents
-with it, so executors need no copy of the file.
+A *word* here starts with a space or a line feed, so a script without spaces has a word for each line. Neither kind has
+a token that reaches from one word into the next, so a text's tokens are those of its words, and a word that occurs
+often need be encoded only once. A vocabulary carries its file's contents with it, so executors need no copy.
 """
 
 from abc import ABC, abstractmethod
@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from candlehouse.llm.texts import offsets_of, sizes_of
 
-_SPACE = 0x20
+_SPACE, _LINE_FEED = 0x20, 0x0A
 _SPACE_MARK = "\u2581"
 _WORDS_PER_CALL = 256
 
@@ -70,8 +70,10 @@ class ByteVocabulary(Vocabulary):
 
     def __init__(self, path: str | Path):
         self._tokenizer = Tokenizer.from_file(str(path))
-        if self._tokenizer.normalizer or not isinstance(self._tokenizer.pre_tokenizer, ByteLevel):
+        splitter = self._tokenizer.pre_tokenizer
+        if self._tokenizer.normalizer or not (isinstance(splitter, ByteLevel) and splitter.use_regex):
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
+        self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
@@ -92,20 +94,26 @@ class PieceVocabulary(Vocabulary):
     def __init__(self, path: str | Path):
         self._model = sentencepiece.SentencePieceProcessor(model_file=str(path))
         pieces = enumerate(map(self._model.id_to_piece, range(self._model.get_piece_size())))
-        super().__init__([self._bytes_of(number, piece) for number, piece in pieces])
+        tokens = [self._bytes_of(number, piece) for number, piece in pieces]
+        if any(_LINE_FEED in token for token in tokens if len(token) > 1):
+            raise ValueError(f"{path} has pieces that join a line feed to something else")
+        super().__init__(tokens)
 
     def _bytes_of(self, number: int, piece: str) -> bytes:
         return bytes.fromhex(piece[3:-1]) if self._model.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
 
     def _encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._model.encode([word[1:] for word in _listed(words)], num_threads=1)
+        """The model's own space stands for a word's. Before a line feed it is a token too many, and is dropped."""
+        listed = _listed(words)
+        spaced = self._model.encode([word.removeprefix(" ") for word in listed], num_threads=1)
+        encoded = [ids[1:] if word[0] == "\n" else ids for word, ids in zip(listed, spaced)]
         return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(list(map(len, encoded)))
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
-    """The offsets in UTF-8 bytes of the spaces that follow no space and are not followed by white space."""
-    spaces = 1 + np.flatnonzero(data[1:-1] == _SPACE)
-    return spaces[(data[spaces - 1] != _SPACE) & ~_MAY_BE_BLANK[data[spaces + 1]]]
+    """The offsets in UTF-8 of the spaces and line feeds that follow no space and are not followed by white space."""
+    gaps = 1 + np.flatnonzero((data[1:-1] == _SPACE) | (data[1:-1] == _LINE_FEED))
+    return gaps[(data[gaps - 1] != _SPACE) & ~_MAY_BE_BLANK[data[gaps + 1]]]
 
 
 def _listed(words: pa.Array) -> list[str]:
