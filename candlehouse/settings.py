@@ -1,19 +1,26 @@
 """The archive job's settings, taken from the environment."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import chain
 
 from candlehouse.errors import SettingsError
 from candlehouse.sources.kafka import KAFKA_PACKAGE
-from candlehouse.sources.object_store import S3_PACKAGE, ObjectStore
+from candlehouse.sources.object_store import S3_PACKAGE, ObjectStore, bucket_of, in_store
 from candlehouse.storage import SHARED_FOLDER_SETTING
 
-_STORE_VARIABLES = ("MINIO_URL", "MINIO_ACCESS_KEY", "MINIO_SECRET_KEY")
+_STORE_PARTS = ("URL", "ACCESS_KEY", "SECRET_KEY")
+
+# The paths that may lie in another store than the archive, by how the variables of that store begin.
+_OWN_STORES = {"LOG_STORE": "LOG_PATH", "CHECKPOINT_STORE": "CHECKPOINT_DIR"}
 
 
 @dataclass(frozen=True)
 class Settings:
-    """What to archive, from where, and to where. The README describes each variable."""
+    """What to archive, from where, and to where. The README describes each variable.
+
+    ``store`` serves every bucket but those in ``bucket_stores``.
+    """
 
     topic: str
     target: str
@@ -26,38 +33,60 @@ class Settings:
     log_level: str = "INFO"
     table: str | None = None
     transactional: bool = False
+    bucket_stores: Mapping[str, ObjectStore] = field(default_factory=dict)
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str]) -> "Settings":
         """Read and check the settings, so that a mistake shows before Spark starts."""
         given = {name: value for name, value in environment.items() if value}
-        uses_store = any(name in given for name in _STORE_VARIABLES)
-        required = ("TOPIC_NAME", "MINIO_PATH", *(_STORE_VARIABLES if uses_store else ()))
+        variables = {prefix: [f"{prefix}_{part}" for part in _STORE_PARTS] for prefix in ("MINIO", *_OWN_STORES)}
+        used = {prefix: names for prefix, names in variables.items() if given.keys() & names}
+        required = chain(["TOPIC_NAME", "MINIO_PATH"], *used.values())
         missing = [name for name in required if name not in given]
         if missing:
             raise SettingsError(f"missing environment variables: {', '.join(missing)}")
         if ("KAFKA_URL" in given) == ("LOG_PATH" in given):
             raise SettingsError("set exactly one of KAFKA_URL and LOG_PATH")
+        stores = {prefix: ObjectStore(*map(given.get, names)) for prefix, names in used.items()}
         return cls(
             topic=given["TOPIC_NAME"],
             target=given["MINIO_PATH"],
             kafka_servers=given.get("KAFKA_URL"),
             log_path=given.get("LOG_PATH"),
-            store=ObjectStore(*(given[name] for name in _STORE_VARIABLES)) if uses_store else None,
+            store=stores.get("MINIO"),
             master=given.get("SPARK_URL"),
             shared_folder=given.get("CHECKPOINT_DIR"),
             fetch_connectors=given.get("FETCH_CONNECTORS", "true").lower() != "false",
             log_level=given.get("LOGGING_LEVEL", cls.log_level).upper(),
             table=given.get("ARCHIVE_TABLE"),
             transactional=given.get("KAFKA_TRANSACTIONAL", "false").lower() == "true",
+            bucket_stores=_bucket_stores(given, stores),
         )
 
     def spark_settings(self) -> dict[str, str]:
         """What the Spark session must be started with."""
         settings = self.store.spark_settings() if self.store else {}
+        for bucket, store in self.bucket_stores.items():
+            settings |= {f"spark.hadoop.{name}": value for name, value in store.bucket_settings(bucket).items()}
         if self.shared_folder:
             settings[SHARED_FOLDER_SETTING] = self.shared_folder
-        packages = [name for name, used in [(KAFKA_PACKAGE, self.kafka_servers), (S3_PACKAGE, self.store)] if used]
+        connectors = {KAFKA_PACKAGE: self.kafka_servers, S3_PACKAGE: self.store or self.bucket_stores}
+        packages = [name for name, used in connectors.items() if used]
         if packages and self.fetch_connectors:
             settings["spark.jars.packages"] = ",".join(packages)
         return settings
+
+
+def _bucket_stores(given: Mapping[str, str], stores: Mapping[str, ObjectStore]) -> dict[str, ObjectStore]:
+    """The buckets that have a store of their own. Hadoop knows a bucket by its name alone, so it can have only one."""
+    target, own = given["MINIO_PATH"], {}
+    taken = {bucket_of(target): stores.get("MINIO")} if in_store(target) else {}
+    for prefix, variable in _OWN_STORES.items():
+        if store := stores.get(prefix):
+            if not in_store(given.get(variable, "")):
+                raise SettingsError(f"{prefix}_URL needs a {variable} that starts with s3a://")
+            bucket = bucket_of(given[variable])
+            if taken.setdefault(bucket, store) != store:
+                raise SettingsError(f"bucket {bucket} of {variable} is in use with other settings")
+            own[bucket] = store
+    return own

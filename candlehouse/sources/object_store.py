@@ -30,10 +30,14 @@ _CLAIMS_LOCK = threading.Lock()
 _claims: list[tuple[SparkSession, str, "ObjectStore"]] = []
 
 
+def in_store(path: str) -> bool:
+    return urlsplit(path).scheme == _SCHEME
+
+
 def bucket_of(path: str) -> str:
     """The bucket that an ``s3a://`` path lies in. Any other folder stands in for a bucket of its own name."""
     url = urlsplit(path)
-    return url.netloc if url.scheme == _SCHEME else PurePosixPath(url.path).name
+    return url.netloc if in_store(path) else PurePosixPath(url.path).name
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,7 @@ class ObjectStore:
                 for name, value in settings.items():
                     applied.enter_context(session_setting(spark, name, value))
                 # Hadoop keeps a bucket's first client for good. If that has other keys, each use must make its own.
-                if urlsplit(each).scheme == _SCHEME and not Files(spark, each).made_with(settings):
+                if in_store(each) and not Files(spark, each).made_with(settings):
                     applied.enter_context(session_setting(spark, "fs.s3a.impl.disable.cache", "true"))
             yield
 
