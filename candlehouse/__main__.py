@@ -25,7 +25,7 @@ _REPLAYS = {
     "latest": ingest.archive_latest_versions,
 }
 _BY_PERIOD = {"periods": PeriodAppender.run, "recheck": PeriodAppender.recheck}
-_REPLACING, _RESUMING = ("replace", "latest"), ("append", "stream", *_BY_PERIOD)
+_RESUMING = ("append", "stream", *_BY_PERIOD)
 
 
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
@@ -80,7 +80,7 @@ def _source(spark: SparkSession, settings: Settings) -> LogSource:
 def _target(spark: SparkSession, settings: Settings, mode: str) -> Archive | PublishedArchive:
     if settings.table is None:
         return Archive(spark, settings.target)
-    return (PublishedArchive if mode in _REPLACING else CataloguedArchive)(spark, settings.target, settings.table)
+    return (PublishedArchive if mode in _REPLAYS else CataloguedArchive)(spark, settings.target, settings.table)
 
 
 def main(arguments: Sequence[str] | None = None, environment: Mapping[str, str] = os.environ) -> None:

@@ -130,13 +130,13 @@ def archive_latest_versions(source: LogSource, topic: str, archive: Archive | Pu
         return write_records(latest_versions(records, *archive.added), archive)
 
 
-def archive_touched_folders(source: LogSource, topic: str, archive: Archive) -> int:
+def archive_touched_folders(source: LogSource, topic: str, archive: Archive | PublishedArchive) -> int:
     """Replace just the folders that the topic has data for, so that history outlives the broker's retention."""
     read = Replay.of_topic(source, topic)
     return archive.replace_folders(accounted_rows(read.messages(), archive.added), vet=read.verify)
 
 
-def archive_period(source: LogSource, topic: str, archive: Archive, first: date, last: date) -> int:
+def archive_period(source: LogSource, topic: str, archive: Archive | PublishedArchive, first: date, last: date) -> int:
     """Rebuild the days from ``first`` to ``last`` from the topic, and leave all other days alone."""
     with _verified_records(source, topic, archive.added) as records:
         return archive.replace_period(archive_rows(records, *archive.added), first, last)

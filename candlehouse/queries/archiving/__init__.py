@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from candlehouse.queries.targets import (
 from candlehouse.schemas import BOOLEAN, INT, LONG, POSITION, STRING, TIMESTAMP, schema_of
 from candlehouse.session import small_table
 from candlehouse.sources.archive import Archive
+from candlehouse.sources.catalog import PublishedArchive
 from candlehouse.sources.folders import folder_name
 from candlehouse.sources.log import FileLog
 from candlehouse.sources.marks import marks_at, run_times
@@ -88,10 +89,7 @@ def publish_archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What SQL users see under one name while a refresh from the feed is written, published and taken back."""
     tables, run = Tables(spark, data_dir), RunFolder(spark, "published")
     archive, feed = new_published_archive(run), Replay.of_topic(tables.log, FEED_TOPIC)
-
-    def seen(moment: str) -> DataFrame:
-        return run.stage(folder_counts(spark.table(archive.name)).select(F.lit(moment).alias("moment"), "*"))
-
+    seen = partial(_seen, run, archive)
     archive.replace(tables.archive, allow_empty=True)
     moments = [seen("first")]
     try:
@@ -107,6 +105,18 @@ def publish_archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, moments)
 
 
+def publish_touched_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL users see once the feed's folders are published over the uncopied history, and after going back."""
+    tables, run = Tables(spark, data_dir), RunFolder(spark, "amended")
+    archive = new_published_archive(run)
+    archive.replace(tables.archive, allow_empty=True)
+    written = ingest.archive_touched_folders(tables.log, FEED_TOPIC, archive)
+    refreshed = _seen(run, archive, "refreshed")
+    if written:
+        archive.roll_back()
+    return refreshed.union(_seen(run, archive, "rolled_back"))
+
+
 def evolve_archive_schema(
     spark: SparkSession,
     data_dir: str,
@@ -226,3 +236,8 @@ def replay_archive_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FileLog(spark, RunFolder(spark, "replay").path("log"))
     republish.replay_archive(Tables(spark, data_dir).archive, topic)
     return republish.in_sequence(topic.topic(republish.REPLAY_TOPIC))
+
+
+def _seen(run: RunFolder, archive: PublishedArchive, moment: str) -> DataFrame:
+    """The counts of each folder that the archive's name shows now."""
+    return run.stage(folder_counts(archive.read()).select(F.lit(moment).alias("moment"), "*"))

@@ -46,7 +46,16 @@ class Archive(FolderTable):
 
     def _dated_folders(self) -> dict[_Day, str]:
         dated = (path for path in self.branches() if NULL_FOLDER not in path[len(self.path) :])
-        return {tuple(int(name.partition("=")[2]) for name in path.split("/")[-3:]): path for path in dated}
+        return {_day_of(path): path for path in dated}
+
+
+def date_of(day_folder: str) -> date | None:
+    """The date of a folder such as ``year=2025/month=1/day=3``, unless a part is null or there is no such day."""
+    return None if NULL_FOLDER in day_folder else _real_date(_day_of(day_folder))
+
+
+def _day_of(path: str) -> _Day:
+    return tuple(int(name.partition("=")[2]) for name in path.split("/")[-3:])
 
 
 def _parts(day: date) -> _Day:
