@@ -55,17 +55,23 @@ _CONTEXT = rf"(?i:{'|'.join(_LEADS)}){_VALUE}|://[^\s/:@]*:([^\s/@]+)@"
 _REFERENCE = re.compile(r"\$[A-Z_][A-Z0-9_]*|\$?\{.*\}|\$\(.*|<.*>|%\w+%|[a-z_][a-z_.]*[(\[](?:[\w.]*[)\]])?", re.ASCII)
 
 _ANY_PATTERN = "|".join([*(pattern for pattern, _ in _SHAPES.values()), _CONTEXT])
-_SECRETS = "array<struct<kind: string, start: long, stop: long, bits: double>>"
-_SECRET = pa.struct({"kind": pa.string(), "start": pa.int64(), "stop": pa.int64(), "bits": pa.float64()})
+_SECRETS = "array<struct<kind: string, start: long, stop: long, bits: double, lead: long>>"
+_SECRET = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "stop": pa.int64(), "bits": pa.float64(), "lead": pa.int64()}
+)
 
 
 class Secret(NamedTuple):
-    """The code points from ``start`` up to ``stop``. Only an unguessable secret has ``bits``, its cost to guess."""
+    """The code points from ``start`` up to ``stop``. Only an unguessable secret has ``bits``, its cost to guess.
+
+    The match of a shape begins ``lead`` code points before the secret itself: that of an assignment, with the name.
+    """
 
     kind: str
     start: int
     stop: int
     bits: float | None = None
+    lead: int = 0
 
 
 def fit_guesser(docs: DataFrame, max_words: int = MAX_WORDS) -> Guesser:
@@ -107,7 +113,7 @@ def redact(docs: DataFrame, guesser: Guesser, min_bits: float = MIN_BITS, mask:
 def secrets_in(text: str, guesser: Guesser, min_bits: float = MIN_BITS) -> list[Secret]:
     """The secrets of one text. Matches of a kind are leftmost and do not overlap, even those that prove too short."""
     found = [
-        Secret(kind, *match.span(1))
+        Secret(kind, *match.span(1), lead=match.start(1) - match.start())
         for kind, (pattern, least) in _SHAPES.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least

@@ -116,7 +116,10 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets: those known by their shape, and credentials that would be hard to guess."""
+    """Where each document holds secrets: those known by their shape, and credentials that would be hard to guess.
+
+    The span of a shape is its whole match, so that of an assignment starts with the name.
+    """
     docs = read_table(spark, data_dir, "documents")
     found = credentials.find_secrets(docs, credentials.fit_guesser(docs))
     shapes = (credentials.ASSIGN, credentials.ACCESS, credentials.HEX)
@@ -124,8 +127,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def span(secret: Column) -> Column:
+        start, rank = secret.start - secret.lead, F.array_position(F.lit(list(credentials.KINDS)), secret.kind)
+        return F.struct(start, rank, F.concat_ws(":", secret.kind, start, secret.stop).alias("text"))
+
     def written(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda each: F.concat_ws(":", each.kind, each.start, each.stop)), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
 
     *counts, added = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.KINDS)
     digest = F.sha2(written(of_kinds(*shapes)), 256).alias("base_sha256")
