@@ -26,9 +26,9 @@ from candlehouse.schemas import BOOLEAN, INT, LONG, POSITION, STRING, TIMESTAMP,
 from candlehouse.session import small_table
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.catalog import PublishedArchive
-from candlehouse.sources.folders import folder_name
 from candlehouse.sources.log import FileLog
 from candlehouse.sources.marks import marks_at, run_times
+from candlehouse.sources.names import folder_name
 from candlehouse.sources.object_store import ObjectStore
 from candlehouse.sources.tables import FEED_TOPIC, Tables
 from candlehouse.storage import RunFolder

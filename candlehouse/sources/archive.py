@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlehouse.schemas import ARCHIVE, FOLDER_KEY
-from candlehouse.sources.folders import NULL_FOLDER, FolderTable
+from candlehouse.sources.folders import FolderTable
+from candlehouse.sources.names import NULL_FOLDER
 from candlehouse.storage import RunFolder
 
 _Day = tuple[int, int, int]
