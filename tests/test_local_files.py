@@ -70,3 +70,10 @@ def test_files_are_bounded_across_batches(spark, archive):
         table.replace(frame(spark, stored, ARCHIVE))
     assert all(0 < pq.read_metadata(Path(table.path, name)).num_rows <= 10 for name in file_names(table.path))
     assert_rows(table.read(), stored)
+
+
+def test_replaced_folders_get_no_checksum_files(spark, archive):
+    archive.replace(frame(spark, [*ODD, LATER], ARCHIVE))
+    archive.replace_folders(frame(spark, [archive_row(end=at(10, 1))], ARCHIVE))
+    assert_rows(archive.read(), [*ODD, archive_row(end=at(10, 1))])
+    assert not checksum_files(archive)
