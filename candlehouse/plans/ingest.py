@@ -21,6 +21,7 @@ from candlehouse.operators.repair import retry_rejected
 from candlehouse.operators.versions import latest_versions
 from candlehouse.plans.replays import PartitionRead, Replay
 from candlehouse.schemas import FIELDS, POSITION
+from candlehouse.session import compiled_in_parts
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.catalog import PublishedArchive
 from candlehouse.sources.log import LogSource
@@ -180,7 +181,8 @@ def archive_with_quarantine(source: LogSource, topic: str, archive: Archive, qua
     reason, whole_topic = F.col("reject_reason"), Replay.of_topic(source, topic)
     with RunFolder(archive.spark, "snapshot") as run:
         classified = decode.with_extras(decode.classify(whole_topic.messages()), archive.added).drop("key")
-        snapshot = run.stage(classified.withColumn("value", F.when(reason.isNotNull(), F.col("value"))))
+        with compiled_in_parts(archive.spark):
+            snapshot = run.stage(classified.withColumn("value", F.when(reason.isNotNull(), F.col("value"))))
         whole_topic.verify(snapshot)
         read = sum(partition.accepted + partition.rejected for partition in whole_topic.partitions)
         rejects = snapshot.where(reason.isNotNull()).select(*decode.REJECT_COLUMNS)
@@ -217,6 +219,7 @@ def _verified_records(source: LogSource, topic: str, extras: Mapping[str, DataTy
     read = Replay.of_topic(source, topic)
     classified = decode.with_extras(decode.classify(read.messages()), extras).drop("key", "value")
     with RunFolder(classified.sparkSession, "snapshot") as run:
-        snapshot = run.stage(classified)
+        with compiled_in_parts(classified.sparkSession):
+            snapshot = run.stage(classified)
         read.verify(snapshot)
         yield snapshot.where(F.col("reject_reason").isNull()).drop("reject_reason")
