@@ -1,10 +1,13 @@
 """Writing many folders to a local disk. The failures here are simulated."""
 
 import math
+import shutil
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from candlehouse.schemas import ARCHIVE, FOLDER_KEY
@@ -77,3 +80,21 @@ def test_replaced_folders_get_no_checksum_files(spark, archive):
     archive.replace_folders(frame(spark, [archive_row(end=at(10, 1))], ARCHIVE))
     assert_rows(archive.read(), [*ODD, archive_row(end=at(10, 1))])
     assert not checksum_files(archive)
+
+
+def test_large_days_are_cleared_side_by_side_but_not_through_a_link(spark, archive, tmp_path, monkeypatch):
+    archive.replace(frame(spark, [*ODD, LATER], ARCHIVE))
+    elsewhere = shutil.copytree(archive.folder([2024, 12]), tmp_path / "elsewhere")
+    Path(archive.folder([2024, 11])).symlink_to(elsewhere)
+    days, kept = {day for day in archive.branches() if "month=11" not in day}, set(elsewhere.rglob("*"))
+    threads, parquet = {}, DataFrameWriter.parquet
+
+    def watched(writer, path):
+        threads[path] = threading.current_thread()
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    archive.replace(frame(spark, [LATER], ARCHIVE))
+    assert {path for path, thread in threads.items() if thread is not threading.current_thread()} == days
+    assert archive.branches() == [archive.folder([2024, 12, 17])] and set(elsewhere.rglob("*")) == kept
+    assert_rows(archive.read(), [LATER])
