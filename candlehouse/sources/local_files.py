@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from candlehouse.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, schema_of
-from candlehouse.session import ship_with_tasks, small_table
+from candlehouse.session import batched_by_rows, ship_with_tasks, small_table
 from candlehouse.sources.names import folder_name
 from candlehouse.storage import RunFolder
 
@@ -41,6 +41,9 @@ ROWS_PER_PIECE = 20_000
 
 _FILES_PER_BATCH = 10_000
 
+# In a file of fewer rows, dictionaries save no space, yet double the pages to write and to read.
+_ROWS_FOR_DICTIONARIES = 500
+
 # The types and codecs that Arrow and Spark store alike, whatever the session's other settings.
 _TYPES = (BOOLEAN, DOUBLE, INT, LONG, STRING)
 _CODECS = ("snappy", "gzip", "zstd")
@@ -94,9 +97,8 @@ def read_files(files: DataFrame, stored: StructType) -> DataFrame:
 
 def add_files(rows: DataFrame, keys: Sequence[str], root: str, file_prefix: str, rows_per_file: int) -> None:
     """Append ``rows`` to the folders under the plain path ``root``. Each partition writes the folders that it holds."""
-    texts = {key: F.make_valid_utf8(F.col(key).cast("string")) for key in keys}
-    named, limit = rows.withColumns(texts).sortWithinPartitions(*keys), min(rows_per_file, MAX_ROWS_PER_FILE)
-    with RunFolder(rows.sparkSession, "_incoming", parent=f"file:{root}") as run:
+    named, limit = _by_folder(rows, keys), min(rows_per_file, MAX_ROWS_PER_FILE)
+    with RunFolder(rows.sparkSession, "_incoming", parent=f"file:{root}") as run, batched_by_rows(rows.sparkSession):
         incoming = run.root.removeprefix("file:")
         write = partial(_write, keys=list(keys), root=incoming, prefix=file_prefix, limit=limit, codec=_codec(rows))
         # Each attempt at a task has a folder of its own, and only one that succeeded reports it.
@@ -104,6 +106,17 @@ def add_files(rows: DataFrame, keys: Sequence[str], root: str, file_prefix: str,
             _move_into(root, f"{incoming}/{attempt}")
 
 
+def _by_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each partition's rows folder by folder, with keys that Python spells as Spark would.
+
+    A sort is quick only where its first column decides, and nearly all rows share their year. So a hash comes first.
+    """
+    spelt = (key for key in keys if rows.schema[key].dataType not in (INT, LONG))
+    texts = {key: F.make_valid_utf8(F.col(key).cast("string")) for key in spelt}
+    hashed = rows.withColumns(texts).withColumn("_folder", F.xxhash64(*keys))
+    return hashed.sortWithinPartitions("_folder", *keys).drop("_folder")
+
+
 def _codec(rows: DataFrame) -> str:
     return rows.sparkSession.conf.get("spark.sql.parquet.compression.codec").lower()
 
@@ -121,8 +134,8 @@ def _write(
             # Arrow leaves NaN out of a column's bounds, so Spark, for which it is the greatest, would skip such rows.
             bounded = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
             options = {"write_statistics": bounded, "write_page_checksum": True, "store_schema": False}
-            encoded = pa.BufferOutputStream()
-            pq.write_table(table, encoded, compression=codec, **options)
+            encoded, large = pa.BufferOutputStream(), len(table) >= _ROWS_FOR_DICTIONARIES
+            pq.write_table(table, encoded, compression=codec, use_dictionary=large, **options)
             with open(f"{folder}/{stem}.c{number:03d}.{codec}.parquet", "xb") as file:
                 file.write(encoded.getvalue())
     yield pa.record_batch({"attempt": [attempt]})

@@ -98,3 +98,23 @@ def test_large_days_are_cleared_side_by_side_but_not_through_a_link(spark, archi
     assert {path for path, thread in threads.items() if thread is not threading.current_thread()} == days
     assert archive.branches() == [archive.folder([2024, 12, 17])] and set(elsewhere.rglob("*")) == kept
     assert_rows(archive.read(), [LATER])
+
+
+def test_only_large_files_get_dictionaries(spark, archive):
+    archive.replace(frame(spark, [archive_row()] * 1000 + [LATER] * 10, ARCHIVE))
+    groups = (pq.read_metadata(Path(archive.path, name)).row_group(0) for name in file_names(archive.path))
+    assert {group.num_rows: group.column(0).has_dictionary_page for group in groups} == {1000: True, 10: False}
+
+
+def test_folders_whose_keys_hash_alike_stay_apart(spark, archive):
+    # Spark's hash passes over nulls.
+    stored = [(*LATER[:6], *day, "000100") for day in ((1, None, None), (None, 1, None), (None, None, 1))] * 3
+    archive.replace(frame(spark, stored, ARCHIVE))
+    assert len(file_names(archive.path)) == 3
+    assert_rows(archive.read(), stored)
+
+
+def test_a_table_with_only_integer_keys_is_written(spark, archive):
+    monthly = FolderTable(spark, archive.path, ARCHIVE, ["year", "month"])
+    monthly.replace(frame(spark, ODD, ARCHIVE))
+    assert_rows(monthly.read(), ODD)
