@@ -48,9 +48,8 @@ def deduplicate(archive: Archive) -> None:
 def compact(archive: Archive, target_path: str, rows_per_file: int = ROWS_PER_FILE) -> FolderTable:
     """Copy the archive into few large files in monthly folders, and check every month's row count."""
     monthly = FolderTable(archive.spark, target_path, archive.schema, MONTH_KEY, rows_per_file)
-    rows = archive.read()
-    monthly.replace(rows, allow_empty=True)
-    expected, written = _rows_per_month(rows), _rows_per_month(monthly.read())
+    monthly.replace(archive.read(), allow_empty=True)
+    expected, written = _rows_per_month(archive.read_keys()), _rows_per_month(monthly.read_keys())
     if written != expected:
         raise RowCountError(f"rows per month are {expected} in {archive.path} but {written} in {target_path}")
     return monthly
@@ -78,7 +77,7 @@ def validate(rows: DataFrame, clean: Archive, quarantine_path: str) -> DataFrame
     expected = rows.count()
     quarantine = write_table(checked.where(F.col("problem").isNotNull()), quarantine_path)
     clean.replace(checked.where(F.col("problem").isNull()), allow_empty=True)
-    _check_count(expected, clean.read().count() + quarantine.count(), clean.path)
+    _check_count(expected, clean.read_keys().count() + quarantine.count(), clean.path)
     return quarantine
 
 
@@ -91,7 +90,7 @@ def repair_codes(rows: DataFrame, listings: DataFrame, target: Archive) -> DataF
     """Write archive rows with garbled codes put right. Returns every unknown code and what became of it."""
     unknown, expected = stage(unknown_codes(rows, listings)), rows.count()
     target.replace(with_listed_codes(rows, unknown), allow_empty=True)
-    _check_count(expected, target.read().count(), target.path)
+    _check_count(expected, target.read_keys().count(), target.path)
     return unknown
 
 

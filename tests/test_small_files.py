@@ -99,3 +99,13 @@ def test_a_repeated_append_reads_only_the_files_that_it_wrote(spark, archive, tm
     shutil.rmtree(archive.folder([2024, 12, 17]))
     assert archive.append_once(batch, str(receipt)) == 1
     assert_rows(archive.read(), [*STORED, STORED[0], LATER])
+
+
+@pytest.mark.parametrize("rows_per_piece", [2, 100])
+def test_rows_are_counted_without_reading_a_page(archive, monkeypatch, rows_per_piece):
+    monkeypatch.setattr("candlehouse.sources.local_files.ROWS_PER_PIECE", rows_per_piece)
+    with first_file(archive).open("r+b") as file:
+        file.write(b"PAR1 made-up damage")
+    assert_rows(archive.read_keys(), [row[6:] for row in STORED])
+    monkeypatch.setattr("candlehouse.sources.folders.MANY_FOLDERS_TO_READ", 1000)
+    assert_rows(archive.read_keys(), [row[6:] for row in STORED])
