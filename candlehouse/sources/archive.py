@@ -25,8 +25,7 @@ class Archive(FolderTable):
 
     def read_period(self, first: date, last: date) -> DataFrame:
         """The rows filed under the days from ``first`` to ``last``. No other day is listed."""
-        days = ((_real_date(day), path) for day, path in self._dated_folders().items())
-        return self._load(path for day, path in days if day and first <= day <= last)
+        return self._load(self._days_within(first, last))
 
     def replace_period(self, rows: DataFrame, first: date, last: date) -> int:
         """Replace every day from ``first`` to ``last`` with those of ``rows`` that are dated on it.
@@ -38,13 +37,17 @@ class Archive(FolderTable):
         with RunFolder(self.spark, "period") as run:
             staged = run.stage(self._conform(rows).where(F.make_date("year", "month", "day").between(first, last)))
             if count := staged.count():
-                self.rewrite(self.read_period(first, last).select(*self.keys).distinct(), staged)
+                self.rewrite(self._load(self._days_within(first, last), keys_only=True).distinct(), staged)
         return count
 
     def expired_folders(self, cutoff: date) -> list[str]:
         """The paths of the day folders before ``cutoff``. A folder with a null date part never expires."""
         return [path for day, path in sorted(self._dated_folders().items()) if day < _parts(cutoff)]
 
+    def _days_within(self, first: date, last: date) -> list[str]:
+        days = ((_real_date(day), path) for day, path in self._dated_folders().items())
+        return [path for day, path in days if day and first <= day <= last]
+
     def _dated_folders(self) -> dict[_Day, str]:
         dated = (path for path in self.branches() if NULL_FOLDER not in path[len(self.path) :])
         return {_day_of(path): path for path in dated}

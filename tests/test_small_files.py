@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
@@ -109,3 +110,10 @@ def test_rows_are_counted_without_reading_a_page(archive, monkeypatch, rows_per_
     assert_rows(archive.read_keys(), [row[6:] for row in STORED])
     monkeypatch.setattr("candlehouse.sources.folders.MANY_FOLDERS_TO_READ", 1000)
     assert_rows(archive.read_keys(), [row[6:] for row in STORED])
+
+
+def test_a_period_is_replaced_without_reading_its_old_rows(spark, archive):
+    with first_file(archive).open("r+b") as file:
+        file.write(b"PAR1 made-up damage")
+    assert archive.replace_period(frame(spark, [LATER], ARCHIVE), date(2024, 12, 16), date(2024, 12, 17)) == 1
+    assert_rows(archive.read(), [STORED[-1], LATER])
