@@ -104,7 +104,7 @@ class ArchiveUpserter(StreamJob):
         days = F.collect_set(F.struct(utc_date(instant("window_start")).alias("filed_on"))).alias("days")
         self.winners.recover()
         with RunFolder(self.spark, "batch") as run:
-            versions = run.stage(latest(batch, key, PUBLICATION_ORDER, values))
+            versions = run.stage(batch)
             if self.winners.branches():
                 versions = versions.unionByName(matching(self.winners.read_folders(versions), versions, key))
             candles = run.stage(latest(versions, key, PUBLICATION_ORDER, values, days))

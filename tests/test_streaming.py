@@ -2,10 +2,12 @@
 
 import random
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from candlehouse.operators.versions import latest
 from candlehouse.queries import archiving, live, sql_of
 from candlehouse.sources.archive import Archive
 from candlehouse.sources.tables import Tables
@@ -165,3 +167,12 @@ def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, tmp_path
     finally:
         running.stop()
     assert spark.conf.getAll == settings
+
+
+def test_a_batch_of_upserts_is_grouped_once_and_its_last_version_wins(spark, tmp_path, monkeypatch):
+    grouping = Mock(side_effect=latest)
+    monkeypatch.setattr("candlehouse.streaming.archiving.latest", grouping)
+    job = ArchiveUpserter(Archive(spark, str(tmp_path / "table")), str(tmp_path / "checkpoint"), "candles")
+    sent = [message(payload(price=float(minute)), offset, time=at(minute)) for offset, minute in enumerate((8, 9, 7))]
+    assert_rows(job.catch_up(deliver(spark, tmp_path / "log", sent)), [archive_row(price=9.0)])
+    assert grouping.call_count == 1
