@@ -1,11 +1,14 @@
-"""Replacing many folders on a local disk with Spark's own writer."""
+"""Replacing many folders on a local disk with Spark's own writer. The failure here is simulated."""
 
+from itertools import count
 from pathlib import Path
 
-from candlehouse.schemas import ARCHIVE
+import pytest
+
+from candlehouse.schemas import ARCHIVE, CANDLE_KEY
 from candlehouse.session import session_setting
 from candlehouse.sources.archive import Archive
-from tests.builders import archive_row, frame
+from tests.builders import archive_row, file_names, frame
 from tests.comparing import assert_rows
 
 
@@ -33,3 +36,25 @@ def test_replaced_folders_get_the_permissions_that_any_session_asks_for(spark, t
         Archive(session, str(tmp_path)).replace_folders(frame(session, [archive_row()], ARCHIVE))
     (file,) = tmp_path.rglob("*.parquet")
     assert (file.stat().st_mode & 0o777, file.parent.stat().st_mode & 0o777) == (0o640, 0o750)
+
+
+def test_a_rewrite_is_shared_among_overwrites_and_recovers_from_the_loss_of_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("candlehouse.sources.folders.MANY_FOLDERS", 1)
+    monkeypatch.setattr("candlehouse.sources.folders.FOLDERS_PER_OVERWRITE", 5)
+    archive, codes = Archive(spark, str(tmp_path / "archive")), [None, *(f"{code:06d}" for code in range(40))]
+    old, new = ([archive_row(code, price=price) for code in codes] for price in (1.0, 2.0))
+    archive.replace(frame(spark, [*old, archive_row("kept")], ARCHIVE))
+    before, calls, overwriter = file_names(archive.path), count(), archive._overwriter
+
+    def second_fails(*share):
+        if next(calls) == 1:
+            raise ConnectionError
+        return overwriter(*share)
+
+    monkeypatch.setattr(archive, "_overwriter", second_fails)
+    with pytest.raises(ConnectionError):
+        archive.upsert(frame(spark, new, ARCHIVE), CANDLE_KEY)
+    assert archive.read().count() == len(codes) + 1
+    archive.recover()
+    assert_rows(archive.read(), [*new, archive_row("kept")])
+    assert len(before & file_names(archive.path)) == 1
