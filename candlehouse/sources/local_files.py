@@ -8,6 +8,7 @@ Spark's reader likewise spends most of its time on a small file in getting ready
 on the driver. Here that list is a DataFrame, which Spark filters and deals out, and its tasks read with Arrow.
 """
 
+import itertools
 import os
 import uuid
 from collections.abc import Iterator, Sequence
@@ -115,12 +116,14 @@ def add_files(rows: DataFrame, keys: Sequence[str], root: str, file_prefix: str,
 def _by_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each partition's rows folder by folder, with keys that Python spells as Spark would.
 
-    A sort is quick only where its first column decides, and nearly all rows share their year. So a hash comes first.
+    Spark sorts by a single number without comparing any rows, so they go by a hash of their keys alone. Folders
+    that share a hash may come out mingled, which only gives them more files.
     """
     spelt = (key for key in keys if rows.schema[key].dataType not in (INT, LONG))
     texts = {key: F.make_valid_utf8(F.col(key).cast("string")) for key in spelt}
-    hashed = rows.withColumns(texts).withColumn("_folder", F.xxhash64(*keys))
-    return hashed.sortWithinPartitions("_folder", *keys).drop("_folder")
+    # The hash passes over nulls, so it is told where they are.
+    hashed = rows.withColumns(texts).withColumn("_folder", F.xxhash64(*keys, *map(F.isnull, keys)))
+    return hashed.sortWithinPartitions("_folder").drop("_folder")
 
 
 def _codec(rows: DataFrame) -> str:
@@ -130,13 +133,13 @@ def _codec(rows: DataFrame) -> str:
 def _write(
     batches: Iterator[pa.RecordBatch], keys: list[str], root: str, prefix: str, limit: int, codec: str
 ) -> Iterator[pa.RecordBatch]:
-    attempt = uuid.uuid4().hex
+    attempt, numbers = uuid.uuid4().hex, itertools.count()
     stem = f"{prefix}-{TaskContext.get().partitionId():05d}-{attempt}"
     os.makedirs(f"{root}/{attempt}")
     for values, runs in groupby(_runs(batches, keys), itemgetter(0)):
         folder = "/".join([root, attempt, *map(folder_name, keys, values)])
-        os.makedirs(folder)
-        for number, table in enumerate(_tables(map(itemgetter(1), runs), limit)):
+        os.makedirs(folder, exist_ok=True)
+        for table, number in zip(_tables(map(itemgetter(1), runs), limit), numbers):
             # Arrow leaves NaN out of a column's bounds, so Spark, for which it is the greatest, would skip such rows.
             bounded = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
             options = {"write_statistics": bounded, "write_page_checksum": True, "store_schema": False}
