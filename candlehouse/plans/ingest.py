@@ -179,22 +179,26 @@ def archive_with_quarantine(source: LogSource, topic: str, archive: Archive, qua
     no well-formed message the archive is left as it was, but the quarantine still shows why.
     """
     reason, whole_topic = F.col("reject_reason"), Replay.of_topic(source, topic)
-    with RunFolder(archive.spark, "snapshot") as run:
-        classified = decode.with_extras(decode.classify(whole_topic.messages()), archive.added).drop("key")
-        with compiled_in_parts(archive.spark):
-            snapshot = run.stage(classified.withColumn("value", F.when(reason.isNotNull(), F.col("value"))))
-        whole_topic.verify(snapshot)
-        read = sum(partition.accepted + partition.rejected for partition in whole_topic.partitions)
-        rejects = snapshot.where(reason.isNotNull()).select(*decode.REJECT_COLUMNS)
-        outcomes = write_table(rejects, quarantine_path).select(reason)
-        try:
-            write_records(snapshot.where(reason.isNull()), archive)
-        except EmptyInputError as error:
-            logger.warning("topic %s: %s", topic, error)
-        else:
-            filed_as = F.when(F.col("year").isNull(), ARCHIVED_UNDATED).otherwise(ARCHIVED)
-            outcomes = outcomes.union(archive.read_keys().select(filed_as))
+    classified = decode.with_extras(decode.classify(whole_topic.messages()), archive.added)
+    snapshot = classified.withColumn("value", F.when(reason.isNotNull(), F.col("value")))
+    quarantined = []
 
+    def quarantine(staged: DataFrame) -> None:
+        whole_topic.verify(staged)
+        rejects = staged.where(reason.isNotNull()).select(*decode.REJECT_COLUMNS)
+        quarantined.append(write_table(rejects, quarantine_path).select(reason))
+
+    try:
+        count = archive.replace(archive_rows(snapshot, *archive.added, *decode.REJECT_COLUMNS), vet=quarantine)
+    except EmptyInputError as error:
+        logger.warning("topic %s: %s", topic, error)
+        outcomes = quarantined[0]
+    else:
+        logger.info("archived %d accepted messages in %s", count, archive.path)
+        filed_as = F.when(F.col("year").isNull(), ARCHIVED_UNDATED).otherwise(ARCHIVED)
+        outcomes = quarantined[0].union(archive.read_keys().select(filed_as))
+
+    read = sum(partition.accepted + partition.rejected for partition in whole_topic.partitions)
     counts = dict.fromkeys(OUTCOMES, 0) | dict(outcomes.groupBy(reason).count().collect())
     if sum(counts.values()) != read:
         raise RowCountError(f"read {read} messages of topic {topic}, but wrote {counts}")

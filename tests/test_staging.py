@@ -1,7 +1,9 @@
+from candlehouse.plans import ingest
 from candlehouse.schemas import ARCHIVE
 from candlehouse.sources.archive import Archive
 from candlehouse.storage import RunFolder
-from tests.builders import archive_row, frame
+from tests.builders import archive_row, deliver, frame, messages, payload
+from tests.comparing import assert_rows
 
 LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
@@ -16,3 +18,17 @@ def test_rows_are_staged_by_code_that_the_jvm_can_compile(spark, tmp_path, monke
     monkeypatch.setattr(RunFolder, "stage", recorded)
     Archive(spark, str(tmp_path / "archive")).append(frame(spark, [archive_row()], ARCHIVE))
     assert limits == [8000] and spark.conf.get(LIMIT) == before
+
+
+def test_the_archive_and_its_quarantine_come_from_one_staged_copy(spark, tmp_path, monkeypatch):
+    staged, stage = [], RunFolder.stage
+
+    def recorded(run, rows):
+        staged.append(rows)
+        return stage(run, rows)
+
+    monkeypatch.setattr(RunFolder, "stage", recorded)
+    log, archive = deliver(spark, tmp_path / "log", messages([payload(), None])), Archive(spark, f"{tmp_path}/archive")
+    counts = ingest.archive_with_quarantine(log, "candles", archive, str(tmp_path / "quarantine"))
+    assert len(staged) == 1 and counts == dict.fromkeys(ingest.OUTCOMES, 0) | {"archived": 1, "tombstone": 1}
+    assert_rows(archive.read(), [archive_row()])
