@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -55,18 +56,18 @@ def compact(archive: Archive, target_path: str, rows_per_file: int = ROWS_PER_FI
     return monthly
 
 
-def expire(archive: Archive, cutoff: date, delete: Callable[[str], object]) -> list[str]:
+def expire(archive: Archive, cutoff: date, delete: Callable[[str], object], at_once: int = 1) -> list[str]:
     """Hand each day folder before ``cutoff`` to ``delete``, and return their paths. No kept file is rewritten.
 
     The library deletes nothing that it has not made itself, so the archive's owner says how that is done:
-    with a file system call, say, or by tagging the folder for the store's lifecycle rules.
+    with a file system call, say, or by tagging the folder for the store's lifecycle rules. A day holds a
+    folder for each stock, so if ``delete`` is safe to call from several threads, ``at_once`` days can go side by side.
     """
     archive.recover()
     expired = archive.expired_folders(cutoff)
     if expired:
-        with archive.changing():
-            for folder in expired:
-                delete(folder)
+        with archive.changing(), ThreadPoolExecutor(at_once) as pool:
+            list(pool.map(delete, expired) if at_once > 1 else map(delete, expired))
     logger.info("%d days before %s expired from %s", len(expired), cutoff, archive.path)
     return expired
 

@@ -11,6 +11,8 @@ from candlehouse.queries.targets import new_archive, new_catalogued_archive, pub
 from candlehouse.sources.tables import Tables
 from candlehouse.storage import RunFolder
 
+_DELETIONS_AT_ONCE = 8
+
 
 def stock_day_candles(
     spark: SparkSession, data_dir: str, stock_code: str = "000417", day: date = date(2024, 12, 17)
@@ -54,7 +56,7 @@ def expire_old_partitions(spark: SparkSession, data_dir: str, cutoff: date = dat
     """
     run = RunFolder(spark, "retention")
     archive = stored_archive(run, Tables(spark, data_dir))
-    upkeep.expire(archive, cutoff, delete=run.remove)
+    upkeep.expire(archive, cutoff, delete=run.remove, at_once=_DELETIONS_AT_ONCE)
     return archive.read()
 
 
