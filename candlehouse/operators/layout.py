@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from candlehouse.functions.candles import folder_code
-from candlehouse.functions.times import date_parts, instant, seoul_date, utc_date
+from candlehouse.functions.times import date_parts, instant, seoul_date, written_date
 from candlehouse.operators.decode import classify, with_extras
 from candlehouse.schemas import ARCHIVE, FIELDS, require_columns
 
@@ -20,7 +20,7 @@ def archive_rows(records: DataFrame, *others: str) -> DataFrame:
     """
     require_columns(records, FIELDS)
     return (
-        records.withColumn("_date", utc_date(instant(F.col("window_start").cast("string"))))
+        records.withColumn("_date", written_date(F.col("window_start").cast("string")))
         .withColumns({**date_parts("_date"), "stock_code": folder_code()})
         .select(*ARCHIVE.names, *others)
     )
